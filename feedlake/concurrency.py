@@ -1,0 +1,29 @@
+"""Submitting independent Spark jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_CONCURRENT_JOBS = 8
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``job`` for every item and return the results in order.
+
+    A feed holds a few huge tables and many small ones. Written one after another, the small
+    ones would each leave most of the cluster idle. Jobs keep the caller's job group, and if
+    one fails, those under way finish before its error is raised.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]

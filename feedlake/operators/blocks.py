@@ -1,0 +1,85 @@
+"""Cutting long ordered groups into blocks that one task can handle.
+
+One file can hold a third of a feed and one account a third of a ledger. A window partitioned by
+such a key would put all those rows in one task. Partitioned by key *and block* it does not, and
+:func:`feedlake.operators.scans.scan` restores what crosses from block to block.
+
+The cuts come from a sample of the rows rather than from a calendar or a number range, so they
+work however the rows are spread, and groups of ordinary size are not cut at all.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BLOCK = "block"
+BLOCK_ROWS_SETTING = "spark.feedlake.blockRows"
+
+_DEFAULT_BLOCK_ROWS = 65_536
+_SAMPLES_PER_BLOCK = 16
+_MAX_CUTS = 32_768
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def block_rows(spark: SparkSession) -> int:
+    """The number of rows from which a group counts as long, or a join key as hot."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
+
+
+def block_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Sample the rows and return an expression for the block that a row falls in.
+
+    The block is null in a group that needs no cutting. In a long group it is 0 for the first
+    block and rises with ``order``. Blocks grow beyond :func:`block_rows` where that is needed to
+    keep the list of cuts, which travels with the plan, to about 32,000 entries.
+    """
+    target = block_rows(rows.sparkSession)
+    per_block = max(2, min(_SAMPLES_PER_BLOCK, target))
+    stride = max(1, target // per_block)
+
+    sizes = _sample(rows, keys, order, stride).groupBy("group").count()
+    in_long_groups = sizes.where(F.col("count") >= per_block).agg(F.sum("count")).first()[0]
+    if not in_long_groups:
+        return F.lit(None).cast("int")
+
+    thinning = math.ceil(in_long_groups / (per_block * _MAX_CUTS))
+    sample = _sample(rows, keys, order, stride * thinning)
+    place = F.row_number().over(Window.partitionBy("group").orderBy(*order))
+    cuts = sample.select(F.when(place % per_block == 0, F.struct("*")).alias("cut"))
+    listed = cuts.agg(F.to_json(F.collect_list("cut"), _JSON_OPTIONS)).first()[0]
+    return _block_between(listed, sample.schema, keys, order)
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int) -> DataFrame:
+    """One in ``stride`` of the distinct places, with each key reduced to a hash."""
+    drawn = rows.where(F.xxhash64(*keys, *order) % stride == 0)
+    return drawn.select(F.xxhash64(*keys).alias("group"), *order).distinct()
+
+
+def _block_between(
+    listed_cuts: str, cut_type: T.StructType, keys: Sequence[str], order: Sequence[str]
+) -> Column:
+    """Binary search for the last cut at or before a row, skipped for rows of uncut groups."""
+    long_groups = ", ".join(sorted({str(cut["group"]) for cut in json.loads(listed_cuts)}))
+    if not long_groups:
+        return F.lit(None).cast("int")
+    cut_count = len(json.loads(listed_cuts))
+    cuts = F.sort_array(F.from_json(F.lit(listed_cuts), T.ArrayType(cut_type), _JSON_OPTIONS))
+    group = F.xxhash64(*keys)
+    place = F.struct(group.alias("group"), *order)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    def within_group(passed: Column) -> Column:
+        return F.when(F.get(cuts, passed - 1)["group"] == group, passed).otherwise(0)
+
+    steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
+    is_long = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) IN ({long_groups})")
+    return F.when(is_long, F.aggregate(steps, F.lit(0), advance, within_group))

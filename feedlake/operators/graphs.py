@@ -1,0 +1,124 @@
+"""Following links between rows to any depth, in a logarithmic number of passes.
+
+Each pass is written to scratch space, which keeps plans short and survives lost executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlake.operators.joins import skew_join
+from feedlake.sources.metrics import Tally
+from feedlake.sources.scratch import Scratch, materialize
+
+
+def resolve_chains(links: DataFrame) -> DataFrame:
+    """Follow each ``node`` to its ``parent``, which is another node or null, until the chain ends.
+
+    The result has the ``node``, the ``top`` where its chain ends and the ``depth`` below it,
+    both null if the chain runs into a circle, and the number of other nodes whose chain passes
+    through it, its ``descendants``.
+
+    This is pointer doubling: after pass *k* a node knows what lies ``2**k`` steps above it and
+    how many nodes lie fewer steps below. There is always one row per node, never one per pair
+    of node and ancestor.
+    """
+    with Scratch(links.sparkSession, "chains") as scratch:
+        state = scratch.keep(
+            links.select(
+                "node",
+                F.coalesce("parent", "node").alias("reach"),
+                F.isnotnull("parent").cast("bigint").alias("steps"),
+                F.lit(1).cast("bigint").alias("below"),
+                F.col("node").alias("lowest"),
+            )
+        )
+        span, reached_before = 1, None
+        while True:
+            tally = Tally(
+                _double(state, span),
+                climbing=F.col("steps") == 2 * span,
+                reached=F.col("reached"),
+                lowered=F.col("lowered"),
+            )
+            state, span = scratch.keep(tally.rows), 2 * span
+            # Once the set of nodes that are reached stops shrinking it consists of circles,
+            # and once no node finds a lower id ahead, each circle has a name: its lowest id.
+            only_circles = tally["reached"] == reached_before and not tally["lowered"]
+            if only_circles or not tally["climbing"]:
+                return materialize(_chain_ends(state, span))
+            reached_before = tally["reached"]
+
+
+def _double(state: DataFrame, span: int) -> DataFrame:
+    climbing = state.where(F.col("steps") == span)
+    ahead = state.select(
+        F.col("node").alias("reach"), F.struct("reach", "steps", "lowest").alias("ahead")
+    )
+    gains = climbing.groupBy(F.col("reach").alias("node")).agg(F.sum("below").alias("gain"))
+    return (
+        skew_join(climbing, ahead, "reach")
+        .unionByName(state.where(F.col("steps") < span), allowMissingColumns=True)
+        .join(gains, "node", "left")
+        .selectExpr(
+            "node",
+            "coalesce(ahead.reach, reach) AS reach",
+            "steps + coalesce(ahead.steps, 0) AS steps",
+            "below + coalesce(gain, 0) AS below",
+            "least(lowest, ahead.lowest) AS lowest",
+            "ahead.lowest AS circle",
+            "ahead.lowest < lowest AS lowered",
+            "gain IS NOT NULL AS reached",
+        )
+    )
+
+
+def _chain_ends(state: DataFrame, span: int) -> DataFrame:
+    endless = F.col("steps") == span
+    # Every node that runs into a circle is a descendant of all the nodes on it.
+    circles = state.where(endless).groupBy("circle").agg(F.count("*").alias("below"))
+    on_circle = endless & F.col("reached")
+    counted = skew_join(state.where(on_circle).drop("below"), circles, "circle")
+    return counted.unionByName(state.where(~on_circle)).select(
+        "node",
+        F.when(~endless, F.col("reach")).alias("top"),
+        F.when(~endless, F.col("steps")).alias("depth"),
+        (F.col("below") - 1).alias("descendants"),
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges ``(high, low)`` with ``high > low``: each ``node`` with its component's ``root``.
+
+    The root is the component's lowest node and has no row of its own. Edges are rewired by the
+    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), until every component is a star. Their number never grows.
+    """
+    with Scratch(edges.sparkSession, "components") as scratch:
+        edges = scratch.keep(edges.select("high", "low").distinct())
+        while True:
+            tally = Tally(_small_star(_large_star(edges), edges), moved=F.col("moved"))
+            edges = scratch.keep(tally.rows).drop("moved")
+            if not tally["moved"]:
+                return materialize(edges.toDF("node", "root"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach each node's higher neighbours to its lowest neighbour."""
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    return skew_join(edges, lowest, "low", "left").select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
+    )
+
+
+def _small_star(edges: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Attach each node and its lower neighbours to the lowest of them."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    moves = F.col("low") != F.col("lowest")
+    rewired = skew_join(edges, lowest, "high", keys_like=keys_like).select(
+        F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("lowest").alias("low"),
+        (moves | F.col("moved")).alias("moved"),
+    )
+    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

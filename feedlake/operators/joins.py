@@ -1,0 +1,83 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlake.operators.blocks import block_rows
+from feedlake.sources.metrics import broadcast_threshold, estimated_bytes
+
+_SAMPLES_PER_BLOCK = 32
+_MAX_HOT_KEYS = 1024
+_SALTS_PER_PARTITION = 4
+_SALT = "join_salt"
+
+
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    condition: Column | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join a large, possibly skewed ``left`` to ``right`` on equally named and typed keys.
+
+    A right side within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond that, the
+    hot keys of the left side are found by sampling; their left rows are spread over several
+    salts and their right rows repeated for each. Adaptive execution cannot be relied on for
+    this: it skips joins next to an aggregate, and with thousands of shuffle partitions it sees
+    only average block sizes.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the
+    match further. ``keys_like`` is sampled in place of a left side that is costly to compute.
+    The result has the left columns, then the right ones without the keys.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would repeat the salted rows of its right side")
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(right):
+        right = F.broadcast(right)
+    elif hot := _hot_keys(left if keys_like is None else keys_like, keys):
+        salts = _salt_count(hot, keys)
+        # Unlike a random number, this salt is the same when a lost task is run again. The
+        # partition id spreads even rows that are copies of each other.
+        spread = F.xxhash64(F.spark_partition_id(), left.columns[0])
+        left = left.withColumn(_SALT, F.pmod(spread, salts).cast("int"))
+        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, _SALT]
+
+    renamed = {key: f"right_{key}" for key in keys}
+    match = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    if condition is not None:
+        match.append(condition)
+    return left.join(right.withColumnsRenamed(renamed), match, how).drop(_SALT, *renamed.values())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size for the rows is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the commonest keys with over a block of rows, and the salts each needs."""
+    spark = rows.sparkSession
+    per_block = min(_SAMPLES_PER_BLOCK, block_rows(spark))
+    sample = rows.select(*keys).sample(fraction=per_block / block_rows(spark), seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > per_block)
+    most = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        key: min(math.ceil(count / per_block), most)
+        for key, count in counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    }
+
+
+def _salt_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    key = F.xxhash64(*keys)
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), F.element_at(salts, key)).otherwise(1)

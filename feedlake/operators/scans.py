@@ -1,0 +1,71 @@
+"""Running values over ordered groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from feedlake.operators.blocks import BLOCK
+
+
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    previous: Mapping[str, Column] | None = None,
+    total: Mapping[str, Column] | None = None,
+    final: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add columns that look along each group of ``keys``, without gathering a group in one task.
+
+    Each mapping goes from the name of a new column to the expression that it follows:
+
+    ``previous``
+        the last non-null value on an earlier row of the group
+    ``total``
+        the sum over all earlier rows of the group, 0 if there are none
+    ``final``
+        the last non-null value in the whole group
+
+    ``rows`` must have non-null keys and a ``block`` column, see
+    :mod:`feedlake.operators.blocks`. A group runs in the order of its blocks, and of ``order``
+    within a block. The same window is applied twice: to the rows of each block, and to one
+    summary row per block, which gives what each block inherits from the others.
+    """
+    previous, total, final = previous or {}, total or {}, final or {}
+    block = [*keys, BLOCK]
+
+    def along(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {
+            **{name: F.last(name, ignorenulls=True).over(earlier) for name in previous},
+            **{name: F.sum(name).over(earlier) for name in total},
+            **{name: F.last(name, ignorenulls=True).over(whole) for name in final},
+        }
+
+    own = rows.withColumns({**previous, **total, **final})
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    summaries = (
+        own.where(F.isnotnull(BLOCK))
+        .groupBy(*block)
+        .agg(
+            *[F.max_by(n, F.when(F.isnotnull(n), place)).alias(n) for n in (*previous, *final)],
+            *[F.sum(name).alias(name) for name in total],
+        )
+    )
+    across = along(Window.partitionBy(*keys).orderBy(BLOCK))
+    carried = {name: f"carried_{name}" for name in across}
+    inherited = summaries.select(*block, *[across[name].alias(carried[name]) for name in across])
+
+    within = own.withColumns(along(Window.partitionBy(*block).orderBy(*order)))
+    zero = F.lit(0)
+    combined = {
+        **{name: F.coalesce(name, carried[name]) for name in previous},
+        **{name: F.coalesce(name, zero) + F.coalesce(carried[name], zero) for name in total},
+        **{name: F.coalesce(carried[name], name) for name in final},
+    }
+    return within.join(inherited, block, "left").withColumns(combined).select(own.columns)

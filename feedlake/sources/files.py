@@ -1,0 +1,71 @@
+"""Small file operations on any file system that Spark can read, such as HDFS or object stores."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers treat every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder, existing or not, and the few bookkeeping files that jobs keep in it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not str(path).strip():
+            raise ValueError("A location must not be empty")
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> str:
+        """The location of a file or folder inside this one."""
+        return f"{self.path}/{name}" if name else self.path
+
+    def uri(self) -> str:
+        """The absolute, percent-encoded form in which Spark reports the folder's files."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toString()
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._to_path(self.path))
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._to_path(self.child(name)))
+
+    def has(self, pattern: str) -> bool:
+        """Whether anything inside the folder matches the pattern."""
+        return len(self._matches(pattern)) > 0
+
+    def glob(self, pattern: str) -> list[str]:
+        """The matches of a pattern, relative to the folder."""
+        depth = pattern.count("/") + 1
+        paths = (match.getPath().toString() for match in self._matches(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._to_path(self.child(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str = "") -> None:
+        """Create a small file that appears whole or not at all."""
+        final = self._to_path(self.child(name))
+        draft = self._to_path(final.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, final):
+            raise OSError(f"Could not create {self.child(name)}")
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []

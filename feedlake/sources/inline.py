@@ -1,0 +1,30 @@
+"""Small tables of settings and run statistics, made from Python values."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def inline_table(
+    spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str
+) -> DataFrame:
+    """A DataFrame whose few rows are a constant in the plan.
+
+    Unlike ``createDataFrame`` on a list, it starts no Python workers on the executors.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    listed = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    values = F.from_json(F.lit(listed), T.ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(0, 1, 1, 1).select(F.inline(values))
+
+
+def union_all(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The rows of all parts, matched by position to a schema. There may be no parts."""
+    return reduce(DataFrame.union, parts, inline_table(spark, [], schema).limit(0))

@@ -1,0 +1,28 @@
+"""Sizes and counts that cost no pass over the data of their own."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for the rows: that of its files for a table, a bound for the rest."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+class Tally:
+    """How many rows meet each named condition. Write :attr:`rows`, then look up the counts."""
+
+    def __init__(self, rows: DataFrame, **conditions: Column):
+        self._observation = Observation()
+        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        self.rows = rows.observe(self._observation, *counts)
+
+    def __getitem__(self, name: str) -> int:
+        return self._observation.get.get(name) or 0

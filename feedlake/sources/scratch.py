@@ -1,0 +1,60 @@
+"""Working space that outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlake.sources.files import Folder, escape_glob
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlake-"))
+    return context.getCheckpointDir()
+
+
+class Scratch(Folder):
+    """A new folder of this run's own inside the cluster's checkpoint folder.
+
+    Used as a context manager it is removed when the block ends. Otherwise it lasts as long as
+    the application, so that DataFrames which read from it stay valid.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{shared_folder(spark)}/feedlake-{purpose}-{uuid.uuid4().hex}")
+        self._own = self._to_path(self.path)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._fs.delete(self._own, True)
+        self._fs.cancelDeleteOnExit(self._own)
+
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute the rows once and return them as a written table.
+
+        This cuts their lineage, survives the loss of executors, and tells the optimizer their
+        true size.
+        """
+        path = self.child(uuid.uuid4().hex)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """:meth:`Scratch.keep` for rows that must last as long as the application."""
+    return Scratch(rows.sparkSession, "table").keep(rows)
