@@ -8,13 +8,15 @@ from feedlake.plans.silver import build_bucketed_silver, build_silver, refresh_s
 from feedlake.plans.typed_load import load_resumable, load_section, load_typed, reload_daily
 from feedlake.schemas import BANK_TABLES, TableSpec, declare
 from feedlake.sources.bronze import BronzeStore
-from feedlake.sources.feeds import number_lines, read_archive, read_feed
+from feedlake.sources.feeds import export_feed, read_archive, read_feed
+from feedlake.sources.outline import Feed
 from feedlake.sources.stores import CatalogStore, FolderStore, SwapStore, TableStore
 
 __all__ = [
     "BANK_TABLES",
     "BronzeStore",
     "CatalogStore",
+    "Feed",
     "FolderStore",
     "SwapStore",
     "TableSpec",
@@ -24,6 +26,7 @@ __all__ = [
     "build_bucketed_silver",
     "build_silver",
     "declare",
+    "export_feed",
     "feed_to_silver",
     "load_raw",
     "load_resumable",
@@ -32,7 +35,6 @@ __all__ = [
     "load_typed",
     "load_with_quarantine",
     "merge_feed",
-    "number_lines",
     "read_archive",
     "read_feed",
     "refresh_silver",

@@ -1,40 +1,42 @@
 """What a feed holds, and what the loads would silently drop or misread.
 
-Unless stated otherwise, ``lines`` is an archive read with ``read_archive``, or text files read
-with ``read_feed`` and passed through ``number_lines``.
+Most of these audits need only the feed's outline, so after the one scan that makes it they cost
+next to nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.fields import split_plain
+from feedlake.functions.constants import constant
+from feedlake.functions.fields import FOOTER, MARKER, split_plain
 from feedlake.functions.text import (
     BYTE_ORDER_MARK,
     is_blank,
     strip_byte_order_mark,
     strip_carriage_returns,
 )
-from feedlake.operators.joins import skew_join
-from feedlake.operators.records import infer_column_types, raw_rows
-from feedlake.operators.scans import scan
+from feedlake.operators.records import infer_column_types
 from feedlake.operators.sections import (
-    FOOTER,
-    MARKER,
+    SECTION_KEY,
     TYPED,
+    raw_rows,
+    read_headers,
+    route_known_sections,
     route_raw,
     route_typed,
     tag_sections,
 )
 from feedlake.operators.versions import least_per_key
-from feedlake.schemas import BANK_TABLES, FILE_KEY, TableSpec
-from feedlake.sources.inline import inline_table
-from feedlake.sources.scratch import materialize
+from feedlake.scaling.blocks import in_blocks
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scans import scan
+from feedlake.schemas import BANK_TABLES, FILE_KEY, LINE_KEY, TableSpec
+from feedlake.sources.outline import Feed
 
-_SECTION = (*FILE_KEY, "section_line", "section_name")
 _DECLARED_COUNT = r"\AFTR\|RECORDCOUNT\|([0-9]{1,18})\z"
 
 
@@ -59,52 +61,43 @@ def count_feed_lines(archive: DataFrame) -> DataFrame:
     return archive.groupBy(*FILE_KEY).agg(F.count("*").alias("line_count"), *counts)
 
 
-def line_roles(lines: DataFrame, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
+def line_roles(feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
     """Every line with its section and role, and whether the typed load takes it."""
-    return route_typed(lines, tables).select(
-        *FILE_KEY,
-        "line_no",
-        "section_line",
-        "section_name",
-        "line_role",
-        F.isnotnull("table_name").alias("loaded"),
-    )
+    routed = route_typed(feed, tables).withColumn("loaded", F.isnotnull("table_name"))
+    tags = ["section_line", "section_name", "line_role", "loaded"]
+    return feed.lines(routed, *tags).drop("line_text")
 
 
-def section_index(lines: DataFrame, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
+def section_index(feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
     """Every section with its extent and its fate in the typed load."""
-    declared = [table.section for table in tables]
     sections = (
-        tag_sections(lines, TYPED, last_of=declared)
+        route_typed(feed, tables)
         .where(F.isnotnull("section_line"))
-        .groupBy(*_SECTION, "in_last_section")
-        .agg(
-            F.max("line_no").alias("last_line"),
-            F.count_if(F.col("line_role") == "row").alias("row_count"),
-        )
+        .groupBy(*SECTION_KEY, "section_name", "declared_table", "in_last_section")
+        .agg(F.max("last_line").alias("last_line"), _lines("line_role = 'row'").alias("row_count"))
     )
     outcome = (
-        F.when(~F.col("section_name").isin(declared), "undeclared")
+        F.when(F.isnull("declared_table"), "undeclared")
         .when(~F.col("in_last_section"), "superseded")
         .when(F.col("row_count") == 0, "empty")
         .otherwise("loaded")
     )
-    return sections.withColumn("outcome", outcome).drop("in_last_section")
+    return sections.withColumn("outcome", outcome).drop("declared_table", "in_last_section")
 
 
-def footer_reconciliation(lines: DataFrame) -> DataFrame:
+def footer_reconciliation(feed: Feed) -> DataFrame:
     """Every section's rows against the count in its first footer, to find cut or padded files."""
-    role, after_footer = F.col("line_role"), F.col("after_footer")
-    stated = F.nullif(F.regexp_extract("line_text", _DECLARED_COUNT, 1), F.lit("")).cast("bigint")
+    is_footer = F.col("line_role") == "footer"
+    stated = F.regexp_extract("line_text", _DECLARED_COUNT, 1).try_cast("bigint")
     sections = (
-        tag_sections(lines, TYPED)
+        tag_sections(feed, TYPED)
         .where(F.isnotnull("section_line"))
-        .groupBy(*_SECTION)
+        .groupBy(*SECTION_KEY, "section_name")
         .agg(
-            F.count_if((role == "row") & ~after_footer).alias("row_count"),
-            F.count_if((role == "row") & after_footer).alias("rows_after_footer"),
-            F.max(F.when((role == "footer") & ~after_footer, stated)).alias("declared_count"),
-            F.bool_or(role == "footer").alias("has_footer"),
+            _lines("line_role = 'row' AND NOT after_footer").alias("row_count"),
+            _lines("line_role = 'row' AND after_footer").alias("rows_after_footer"),
+            F.max(F.when(is_footer & ~F.col("after_footer"), stated)).alias("declared_count"),
+            F.bool_or(is_footer).alias("has_footer"),
         )
     )
     outcome = (
@@ -117,26 +110,20 @@ def footer_reconciliation(lines: DataFrame) -> DataFrame:
     return sections.withColumn("outcome", outcome).drop("has_footer")
 
 
-def header_drift(lines: DataFrame, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
+def header_drift(feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
     """Every declared section's header against its schema.
 
     The typed load binds by position, so a moved or missing column puts values in wrong columns
     without any error.
     """
-    declared = inline_table(
-        lines.sparkSession,
-        [(t.section, t.name, [name.lower() for name in t.columns]) for t in tables],
-        "section_name string, table_name string, expected array<string>",
+    tagged = route_known_sections(tag_sections(feed, TYPED), tables)
+    declared = tagged.where(F.isnotnull("declared_table"))
+    sections = declared.where("line_role = 'marker'").join(
+        read_headers(feed, declared, TYPED), list(SECTION_KEY), "left"
     )
-    header = F.max(F.when(F.col("line_role") == "header", F.col("line_text")))
-    sections = (
-        tag_sections(lines, TYPED)
-        .where(F.col("line_role").isin("marker", "header"))
-        .groupBy(*_SECTION)
-        .agg(split_plain(F.lower(header)).alias("found"))
-        .join(F.broadcast(declared), "section_name")
-    )
-    found, expected = F.col("found"), F.col("expected")
+    names = {table.name: [name.lower() for name in table.columns] for table in tables}
+    expected = F.element_at(constant(names, "map<string, array<string>>"), F.col("declared_table"))
+    found = split_plain(F.lower("header"))
     missing = F.array_except(expected, found)
     extra = F.filter(found, lambda name: ~F.array_contains(expected, name))
     outcome = (
@@ -148,69 +135,79 @@ def header_drift(lines: DataFrame, tables: Sequence[TableSpec] = BANK_TABLES) ->
         .otherwise("ok")
     )
     return sections.select(
-        *FILE_KEY,
-        "section_line",
-        "table_name",
+        *SECTION_KEY,
+        F.col("declared_table").alias("table_name"),
         F.array_join(missing, ",").alias("missing_columns"),
         F.array_join(extra, ",").alias("extra_columns"),
         outcome.alias("outcome"),
     )
 
 
-def loader_disagreement(lines: DataFrame, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
+def loader_disagreement(feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
     """Per file and table, the rows that the typed and the raw load take, and those only one does.
 
-    Both readings run over the same partitions, so no line has to be joined to itself.
+    Both loads read the same outline, so whole stretches are compared rather than lines.
     """
-    typed = route_typed(lines, tables).select(*lines.columns, F.col("table_name").alias("typed"))
-    readings = route_raw(typed).groupBy(*FILE_KEY, "typed", F.col("table_name").alias("raw"))
-    named = F.array_distinct(F.array_compact(F.array("typed", "raw")))
-    in_typed, in_raw = (F.col(side).eqNullSafe(F.col("table_name")) for side in ("typed", "raw"))
-    counted = {
-        "typed_rows": in_typed,
-        "raw_rows": in_raw,
-        "typed_only": in_typed & ~in_raw,
-        "raw_only": in_raw & ~in_typed,
-    }
-    totals = [F.sum(F.col("count") * test.cast("int")).alias(n) for n, test in counted.items()]
-    per_table = readings.count().withColumn("table_name", F.explode(named))
-    return per_table.groupBy(*FILE_KEY, "table_name").agg(*totals)
+    typed = route_typed(feed, tables).selectExpr(*LINE_KEY, "line_count", "table_name AS typed")
+    raw = route_raw(feed).selectExpr(*LINE_KEY, "table_name AS raw")
+    return (
+        typed.join(raw, list(LINE_KEY))
+        .selectExpr("*", "explode(array_distinct(array(typed, raw))) AS table_name")
+        .where(F.isnotnull("table_name"))
+        .groupBy(*FILE_KEY, "table_name")
+        .agg(
+            _lines("typed = table_name").alias("typed_rows"),
+            _lines("raw = table_name").alias("raw_rows"),
+            _lines("raw IS DISTINCT FROM table_name").alias("typed_only"),
+            _lines("typed IS DISTINCT FROM table_name").alias("raw_only"),
+        )
+    )
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
+def resent_files(feed: Feed) -> DataFrame:
     """Every file with the earliest file of the same content, which an append would load twice.
 
     Files are compared by line count and a 128-bit fingerprint. It combines hashes of each line
-    with its position, so order matters and yet no task has to see a whole file.
+    with its place in the file, so order matters and yet no task has to see a whole file. Only
+    the hashes are shuffled.
     """
-    placed = scan(lines, FILE_KEY, ["line_no"], total={"position": F.lit(1)})
     text = strip_carriage_returns(F.col("line_text"))
-    files = materialize(
-        placed.groupBy(*FILE_KEY).agg(
+    halves = ["high_bits", "low_bits"]
+    hashed = feed.lines().select(*LINE_KEY, *[F.xxhash64(F.lit(n), text).alias(n) for n in halves])
+    blocks = in_blocks(feed.scratch.keep(hashed), FILE_KEY, ["line_no"])
+    files = feed.scratch.keep(
+        scan(blocks, FILE_KEY, ["line_no"], total={"place": F.lit(1)})
+        .groupBy(*FILE_KEY)
+        .agg(
             F.count("*").alias("line_count"),
-            F.bit_xor(F.xxhash64("position", text)).alias("high_bits"),
-            F.bit_xor(F.xxhash64(text, "position")).alias("low_bits"),
+            *[F.bit_xor(F.xxhash64(half, "place")).alias(half) for half in halves],
         )
     )
-    content = ["line_count", "high_bits", "low_bits"]
+    content = ["line_count", *halves]
     firsts = least_per_key(files, content, FILE_KEY).withColumnsRenamed(
         {"feed_date": "first_date", "file_name": "first_file"}
     )
-    resent = (F.col("feed_date") != F.col("first_date")) | (
-        F.col("file_name") != F.col("first_file")
-    )
-    return skew_join(files, firsts, content).select(
-        *FILE_KEY, "line_count", "first_date", "first_file", resent.alias("resent")
+    return skew_join(files, firsts, content).selectExpr(
+        *FILE_KEY,
+        "line_count",
+        "first_date",
+        "first_file",
+        "feed_date <> first_date OR file_name <> first_file AS resent",
     )
 
 
-def type_drift(lines: DataFrame) -> DataFrame:
+def type_drift(feed: Feed) -> DataFrame:
     """Each bronze column's inferred type per delivery, against that of the delivery before."""
     earlier = Window.partitionBy("table_name", "column_name").orderBy("feed_date")
     changed = F.coalesce(F.col("data_type") != F.col("previous_type"), F.lit(False))
     return (
-        infer_column_types(raw_rows(lines), by=["feed_date"])
+        infer_column_types(feed.spread(raw_rows(feed)), by=["feed_date"])
         .select("table_name", "column_name", "feed_date", "data_type")
         .withColumn("previous_type", F.lag("data_type").over(earlier))
         .withColumn("changed", changed)
     )
+
+
+def _lines(condition: str) -> Column:
+    """Aggregate: the lines of the stretches that meet a condition."""
+    return F.sum(F.expr(f"if({condition}, line_count, 0)"))

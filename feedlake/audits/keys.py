@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.money import total
-from feedlake.operators.joins import skew_join
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch
 from feedlake.schemas import FOREIGN_KEYS, TableSpec
-from feedlake.sources.scratch import Scratch
 from feedlake.sources.stores import TableStore
 
 

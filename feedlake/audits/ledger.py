@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.money import TOTAL
 from feedlake.functions.times import day_of
 from feedlake.operators.ledger import distinct_entries, last_entry, with_balance
-from feedlake.operators.scans import scan
+from feedlake.scaling.scans import scan
 
 
 def account_conflicts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.functions.constants import constant, union_all
 from feedlake.functions.inference import type_name
-from feedlake.functions.text import exact_column
+from feedlake.functions.text import quoted
 from feedlake.plans.raw_load import feed_fields
-from feedlake.schemas import FILE_KEY
-from feedlake.sources.inline import union_all
+from feedlake.schemas import FILE_KEY, TEXT
 
 _CONTROL_TOTALS = (
     "table_name string, column_name string, row_count bigint, null_count bigint,"
@@ -25,19 +25,20 @@ _BRONZE_COLUMNS = (
 
 def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its rows and nulls, the sum of a number, the latest of a time."""
-    row_count, nothing = F.count("*"), F.lit(None)
 
-    def figures(table: str, field: T.StructField) -> list[Column]:
-        total = latest = nothing
-        if isinstance(field.dataType, T.NumericType):
-            total = F.sum(F.col(field.name).cast("decimal(38,6)"))
-        elif isinstance(field.dataType, T.TimestampNTZType):
-            latest = F.max(field.name)
-        nulls = F.count_if(F.isnull(field.name))
-        return [F.lit(table), F.lit(field.name), row_count, nulls, total, latest]
+    def figures(field: T.StructField) -> str:
+        value, total, latest = quoted(field.name), "NULL", "NULL"
+        match field.dataType:
+            case T.IntegralType():
+                total = f"sum({value}::decimal(20,0))"
+            case T.NumericType():
+                total = f"sum({value})"
+            case T.TimestampNTZType():
+                latest = f"max({value})"
+        return f"count(*), count(*) - count({value}), {total}::decimal(38,6), {latest}"
 
     parts = [
-        _one_row_each(rows, [figures(table, field) for field in rows.schema])
+        _one_row_each(table, rows, {field.name: figures(field) for field in rows.schema})
         for table, rows in tables.items()
     ]
     return union_all(spark, parts, _CONTROL_TOTALS)
@@ -46,13 +47,13 @@ def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 def bronze_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per feed column of the bronze tables: its non-empty values and its stored type."""
 
-    def figures(table: str, header: str, field: T.StructField) -> list[Column]:
-        value = exact_column(field.name)
-        filled = F.count_if(value != "") if field.dataType == T.StringType() else F.count(value)
-        return [F.lit(table), F.lit(header), F.count("*"), filled, F.lit(type_name(field.dataType))]
+    def figures(field: T.StructField) -> str:
+        value = quoted(field.name)
+        filled = f"count_if({value} <> '')" if field.dataType == TEXT else f"count({value})"
+        return f"count(*), {filled}, '{type_name(field.dataType)}'"
 
     parts = [
-        _one_row_each(rows, [figures(table, *named) for named in feed_fields(rows.schema).items()])
+        _one_row_each(table, rows, {n: figures(f) for n, f in feed_fields(rows.schema).items()})
         for table, rows in tables.items()
     ]
     return union_all(spark, parts, _BRONZE_COLUMNS)
@@ -67,10 +68,12 @@ def rows_per_file(
     return origins.groupBy(origins.columns).agg(F.count("*").alias("row_count"))
 
 
-def _one_row_each(rows: DataFrame, figures: Sequence[Sequence[Column]]) -> DataFrame:
-    """Compute lists of aggregates in one pass, and lay them out as one row per list."""
-    records = [
-        F.struct(*[figure.alias(f"figure_{place}") for place, figure in enumerate(listed)])
-        for listed in figures
-    ]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline_outer("records"))
+def _one_row_each(table: str, rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """Compute every column's list of aggregates in one pass, and give each column a row."""
+    records = ", ".join(f"struct({aggregates})" for aggregates in figures.values())
+    name = F.get(constant(list(figures), "array<string>"), F.col("place"))
+    return (
+        rows.selectExpr(f"array({records}) AS records")
+        .selectExpr("posexplode_outer(records) AS (place, record)")
+        .select(F.lit(table), name, "record.*")
+    )

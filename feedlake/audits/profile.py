@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.sources.inline import inline_table
+from feedlake.functions.constants import inline_table
+from feedlake.scaling.sizes import estimated_bytes
 
-_LOT_BITS = 16
+_FEWEST_LOTS, _MOST_LOTS = 512, 65_536
+_LOT_BYTES = 2**20
 
 
 def preview_table(rows: DataFrame, n: int = 5, order_by: str | None = None) -> DataFrame:
@@ -57,7 +59,8 @@ def _profile(rows: DataFrame) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
     )
-    names = inline_table(rows.sparkSession, enumerate(rows.columns), "place int, column_name string")
+    places = enumerate(rows.columns)
+    names = inline_table(rows.sparkSession, places, "place int, column_name string")
     counts = ["row_count", "null_count", "distinct_count", "top_count"]
     return names.join(figures, "place", "left").fillna(0, counts).drop("place")
 
@@ -67,15 +70,16 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int = 100, seed: in
 
     Each row's ticket is a seeded hash of its values and the lowest tickets win, so the sample
     depends on neither row order nor partitioning. Ranking a whole stratum would put it in one
-    task. Instead tickets are counted in 65,536 lots, and only the winning lots are ranked.
+    task. Instead tickets are counted in ranges, the lots, and only the winning lots are ranked.
     """
+    lot_count = min(_MOST_LOTS, max(_FEWEST_LOTS, estimated_bytes(rows) // _LOT_BYTES))
     # A hash skips nulls, so their positions are hashed as well.
     ticket = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
     drawn = rows.distinct().withColumns(
         {
             "stratum": F.struct(stratum),
             "ticket": ticket,
-            "lot": F.shiftright(ticket, 64 - _LOT_BITS),
+            "lot": F.shiftright(ticket, 65 - lot_count.bit_length()),
         }
     )
     lots = Window.partitionBy("stratum")

@@ -19,37 +19,37 @@ def feed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_line_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line with its section and role, and whether the typed load takes it."""
-    return feeds.line_roles(Dataset(spark, data_dir).lines())
+    return feeds.line_roles(Dataset(spark, data_dir).feed())
 
 
 def feed_section_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every section of every file, and whether the typed load takes or discards it."""
-    return feeds.section_index(Dataset(spark, data_dir).lines())
+    return feeds.section_index(Dataset(spark, data_dir).feed())
 
 
 def footer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every section's declared record count against the rows that arrived."""
-    return feeds.footer_reconciliation(Dataset(spark, data_dir).lines())
+    return feeds.footer_reconciliation(Dataset(spark, data_dir).feed())
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared section's header against its schema."""
-    return feeds.header_drift(Dataset(spark, data_dir).lines())
+    return feeds.header_drift(Dataset(spark, data_dir).feed())
 
 
 def loader_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why bronze and typed tables differ: the rows that each load takes and the other does not."""
-    return feeds.loader_disagreement(Dataset(spark, data_dir).lines())
+    return feeds.loader_disagreement(Dataset(spark, data_dir).feed())
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed file with the earliest file of the same content."""
-    return feeds.resent_files(Dataset(spark, data_dir).lines())
+    return feeds.resent_files(Dataset(spark, data_dir).feed())
 
 
 def raw_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze column's inferred type per delivery, flagged where it changes."""
-    return feeds.type_drift(Dataset(spark, data_dir).lines())
+    return feeds.type_drift(Dataset(spark, data_dir).feed())
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

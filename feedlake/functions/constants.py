@@ -1,4 +1,4 @@
-"""Small tables of settings and run statistics, made from Python values."""
+"""Settings and run statistics as constants in a plan."""
 
 from __future__ import annotations
 
@@ -6,23 +6,24 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def constant(value: object, data_type: T.DataType | str) -> Column:
+    """Nested lists and dictionaries as a single literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
+
+
 def inline_table(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str
 ) -> DataFrame:
-    """A DataFrame whose few rows are a constant in the plan.
-
-    Unlike ``createDataFrame`` on a list, it starts no Python workers on the executors.
-    """
+    """A DataFrame of a few rows. Unlike ``createDataFrame``, it starts no Python workers."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    listed = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    values = F.from_json(F.lit(listed), T.ArrayType(schema), {"mode": "FAILFAST"})
-    return spark.range(0, 1, 1, 1).select(F.inline(values))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, T.ArrayType(schema))))
 
 
 def union_all(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:

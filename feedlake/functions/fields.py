@@ -1,10 +1,13 @@
-"""Splitting a feed line into its pipe-separated fields."""
+"""The form of a feed line: how markers and footers start, and how a row splits into fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MARKER = "HDR|"
+FOOTER = "FTR|"
+
 # What may stand between wrapping quotes: text with pipes, provided its own quotes come in pairs
 # that enclose no pipe, or else any text without a pipe.
 _WRAPPED = r'(?:[^"]*+(?:"[^"|]*+"[^"]*+)*+|[^|]*)'

@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.functions.values import BOOLEAN_FORM, read_time
+from feedlake.functions.text import quoted
+from feedlake.functions.values import BOOLEAN_FORM, as_time
 
 # The types that can be inferred, in order of preference. Every value fits the last.
 INFERRED_TYPES: dict[str, T.DataType] = {
@@ -26,33 +27,35 @@ _BITS = {name: 1 << place for place, name in enumerate(INFERRED_TYPES)}
 
 # A number that decimal(38,9) holds exactly. Leading zeros mark a code, which must stay text.
 _NUMBER = r"\A[+-]?(?:0|[1-9][0-9]{0,28})(?:\.[0-9]{1,9})?\z"
+_BOOLEAN = rf"\A{BOOLEAN_FORM}\z"
 
 
 def _fitting(*names: str) -> int:
     return sum(_BITS[name] for name in (*names, "string"))
 
 
-def fitting_types(value: Column) -> Column:
+def fitting_types(column: str) -> Column:
     """The bit set of the types that a value fits; null for an empty value, which fits all."""
-    number = (
-        F.when(value.contains("."), _fitting("decimal"))
-        .when(value.try_cast("bigint").isNull(), _fitting("decimal"))
-        .otherwise(_fitting("bigint", "decimal"))
-    )
-    moment = F.when(F.length(value) == len("yyyy-MM-dd"), _fitting("date", "timestamp"))
-    return (
-        F.when(value == "", None)
-        .when(value.rlike(_NUMBER), number)
-        .when(value != F.trim(value), _fitting())
-        .when(read_time(value).isNotNull(), moment.otherwise(_fitting("timestamp")))
-        .when(value.rlike(rf"\A{BOOLEAN_FORM}\z"), _fitting("boolean"))
-        .otherwise(_fitting())
-    )
-
-
-def preferred_type(fitting: Column) -> Column:
-    """The name of the first type in a bit set; null for a column without values."""
-    return F.coalesce(*[F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _BITS.items()])
+    value = quoted(column)
+    # Numbers and times start with a sign or a digit, and those sort from "+" to just before ":".
+    return F.expr(f"""CASE
+        WHEN {value} = '' THEN NULL
+        WHEN {value} < '+' OR {value} >= ':' THEN
+            if(octet_length({value}) <= length('false') AND {value} RLIKE r'{_BOOLEAN}',
+               {_fitting("boolean")}, {_fitting()})
+        WHEN {value} RLIKE r'{_NUMBER}' THEN
+            if(contains({value}, '.') OR try_cast({value} AS bigint) IS NULL,
+               {_fitting("decimal")}, {_fitting("bigint", "decimal")})
+        WHEN endswith({value}, ' ') OR {as_time(value)} IS NULL THEN {_fitting()}
+        WHEN length({value}) = length('yyyy-MM-dd') THEN {_fitting("date", "timestamp")}
+        ELSE {_fitting("timestamp")}
+    END""")
+
+
+def preferred_type(fitting: str) -> Column:
+    """The name of the first type in a column of bit sets; ``string`` if there were no values."""
+    cases = (f"WHEN {quoted(fitting)} & {bit} > 0 THEN '{name}'" for name, bit in _BITS.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'string' END")
 
 
 def type_name(data_type: T.DataType) -> str:

@@ -18,11 +18,6 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def blank_to_null(text: Column) -> Column:
-    """Null for blank text; any other text unchanged, padding included."""
-    return F.when(F.trim(text) != "", text)
-
-
 def strip_carriage_returns(line: Column) -> Column:
     """The line without the carriage returns that a CRLF file leaves at its end."""
     return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
@@ -30,7 +25,10 @@ def strip_carriage_returns(line: Column) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming decodes the whole text, so it is skipped where both ends are visible ASCII.
+    ends = (F.substring(text.cast("binary"), place, 1) for place in (1, -1))
+    first, last = (end.between(b"!", b"~") for end in ends)
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_byte_order_mark(line: Column) -> Column:
@@ -43,11 +41,16 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def code_word(text: Column | str) -> Column:
     """A status or category in lower case without surrounding spaces; null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 
-def exact_column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in the form that is safe in SQL and in ``col``, even with dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"

@@ -4,6 +4,9 @@ Spark's casts are too forgiving for a bank feed: they take ``2020`` as a date an
 trailing tab. Each reader first checks the form of the text, then casts. Text that is not
 *readable*, because it has another form or does not fit the type, gives null. Results depend on
 neither the session's ANSI mode nor its time zone.
+
+The readers take and return Spark SQL. A load converts about a hundred columns, and text reaches
+the JVM in one call where a tree of ``Column`` objects takes one per node.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.functions.text import blank_to_null
+from feedlake.functions.text import quoted
 
 BOOLEAN_FORM = "(?i:true|false)"
 INTEGER_FORM = "[+-]?[0-9]+"
@@ -26,57 +29,58 @@ _EXPONENT_FORM = DECIMAL_FORM + "[eE][+-]?0*[0-9]{1,4}"
 _VANISHING_FORM = rf"[+-]?0+(?:\.0+)?[eE][+-]?[0-9]+|{DECIMAL_FORM}[eE]-0*[1-9][0-9]{{4,}}"
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A *(?:{form}) *\z")
+def read_value(column: str, data_type: T.DataType) -> Column:
+    """A text column as values of a declared type; null where it is blank or unreadable."""
+    text, target = quoted(column), data_type.simpleString()
+    match data_type:
+        case T.StringType():
+            return F.expr(as_text(text))
+        case T.IntegralType():
+            return F.expr(as_integer(text, target))
+        case T.DecimalType():
+            return F.expr(as_decimal(text, target))
+        case T.TimestampNTZType():
+            return F.expr(as_time(text))
+        case T.DateType():
+            return F.expr(_cast_if_formed(text, DATE_FORM, target))
+        case T.BooleanType():
+            return F.expr(_cast_if_formed(text, BOOLEAN_FORM, target))
+    raise TypeError(f"A feed column cannot be declared as {target}")
 
 
-def read_integer(text: Column, data_type: T.DataType | str = "bigint") -> Column:
-    """An optional sign and digits. ``1.5`` is unreadable, not 1."""
-    return F.when(_has_form(text, INTEGER_FORM), text.try_cast(data_type))
+def as_text(text: str) -> str:
+    """Null for blank text; any other text unchanged, with its padding and leading zeros."""
+    return f"CASE WHEN trim({text}) <> '' THEN {text} END"
 
 
-def read_decimal(text: Column, data_type: T.DataType | str) -> Column:
-    """A number with optional fraction and exponent. Halves are rounded away from zero."""
-    number = text.try_cast(data_type)
-    return (
-        F.when(_has_form(text, DECIMAL_FORM), number)
-        .when(_has_form(text, _VANISHING_FORM), F.lit(0).cast(data_type))
-        .when(_has_form(text, _EXPONENT_FORM), number)
-    )
+def as_integer(text: str, target: str) -> str:
+    """An optional sign and digits. ``1.5`` is unreadable, not 1."""
+    return _cast_if_formed(text, INTEGER_FORM, target)
 
 
-def read_boolean(text: Column) -> Column:
-    """``true`` or ``false`` in any case."""
-    return F.when(_has_form(text, BOOLEAN_FORM), text.try_cast("boolean"))
+def as_decimal(text: str, target: str) -> str:
+    """A number with optional fraction and exponent. Halves are rounded away from zero."""
+    return f"""CASE
+        WHEN {_has_form(text, DECIMAL_FORM)} THEN try_cast({text} AS {target})
+        WHEN {_has_form(text, _VANISHING_FORM)} THEN cast(0 AS {target})
+        WHEN {_has_form(text, _EXPONENT_FORM)} THEN try_cast({text} AS {target})
+    END"""
 
 
-def read_date(text: Column) -> Column:
-    """A real date written ``yyyy-MM-dd``."""
-    return F.when(_has_form(text, DATE_FORM), text.try_cast("date"))
+def as_time(text: str) -> str:
+    """A real date with optional time of day and offset, as UTC. A bare date is midnight."""
+    since_epoch = f"unix_micros(try_cast({text} AS timestamp_ltz))"
+    return f"""CASE
+        WHEN {_has_form(text, f"{DATE_FORM}(?:{CLOCK_FORM})?")}
+            THEN try_cast({text} AS timestamp_ntz)
+        WHEN {_has_form(text, DATE_FORM + CLOCK_FORM + ZONE_FORM)}
+            THEN timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01')
+    END"""
 
 
-def read_time(text: Column) -> Column:
-    """A date with optional time of day and offset, as UTC. A bare date is midnight."""
-    since_epoch = F.unix_micros(text.try_cast("timestamp_ltz"))
-    in_utc = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.when(
-        _has_form(text, f"{DATE_FORM}(?:{CLOCK_FORM})?"), text.try_cast("timestamp_ntz")
-    ).when(_has_form(text, DATE_FORM + CLOCK_FORM + ZONE_FORM), in_utc)
+def _has_form(text: str, form: str) -> str:
+    return rf"{text} RLIKE r'\A *(?:{form}) *\z'"
 
 
-def read_value(text: Column, data_type: T.DataType) -> Column:
-    """The text as a value of a declared type; null if it is blank or unreadable."""
-    match data_type:
-        case T.StringType():
-            return blank_to_null(text)
-        case T.IntegralType():
-            return read_integer(text, data_type.simpleString())
-        case T.DecimalType():
-            return read_decimal(text, data_type.simpleString())
-        case T.TimestampNTZType():
-            return read_time(text)
-        case T.DateType():
-            return read_date(text)
-        case T.BooleanType():
-            return read_boolean(text)
-    raise TypeError(f"A feed column cannot be declared as {data_type.simpleString()}")
+def _cast_if_formed(text: str, form: str, target: str) -> str:
+    return f"CASE WHEN {_has_form(text, form)} THEN try_cast({text} AS {target}) END"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from feedlake.functions.money import TOTAL, total
 from feedlake.functions.times import day_of
 from feedlake.history.changes import extract_dates, history, versions
-from feedlake.operators.joins import skew_join
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import materialize
 from feedlake.schemas import ACCOUNTS, CUSTOMERS, TableSpec
-from feedlake.sources.scratch import materialize
 
 # Day numbers before and after every date, for periods without a start or an end.
 _EVER = -(2**31)
@@ -39,7 +39,8 @@ def transactions_as_of(
         {"since": "holder_since", "until": "holder_until"}
     )
     since, until = F.greatest("since", "holder_since"), F.least("until", "holder_until")
-    merged = skew_join(held, holders, "customerid", "left", condition=since < until, keys_like=accounts)
+    overlap = since < until
+    merged = skew_join(held, holders, "customerid", "left", condition=overlap, keys_like=accounts)
     timeline = merged.select(
         "accountid", *account_columns, *customer_columns, since.alias("since"), until.alias("until")
     )

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.functions.constants import inline_table
 from feedlake.functions.times import to_seconds_text
 from feedlake.operators.versions import greatest_per_key
 from feedlake.schemas import EXTRACT_ORDER, TableSpec
-from feedlake.sources.inline import inline_table
+
+_FINDING = "struct<feed_date date, previous_date date, change_kind string, changed_columns string>"
 
 
 def versions(stored: DataFrame | None, updates: DataFrame, table: TableSpec) -> DataFrame:
@@ -78,7 +80,7 @@ def change_log(states: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def compare_days(updates: DataFrame, table: TableSpec) -> DataFrame:
-    """Each extract against the one before: ids that are ``new``, ``absent``, ``changed`` or ``same``.
+    """Each extract's ids against the one before: ``new``, ``absent``, ``changed`` or ``same``.
 
     An extract holds only some ids, so ``absent`` does not mean deleted.
     """
@@ -101,10 +103,9 @@ def compare_days(updates: DataFrame, table: TableSpec) -> DataFrame:
     kind = F.when(~was_there, "new").when(differing == "", "same").otherwise("changed")
     today = F.struct("feed_date", "previous_date", kind, differing)
     tomorrow = F.struct("next_date", "feed_date", F.lit("absent"), F.lit(""))
-    finding = "struct<feed_date date, previous_date date, change_kind string, changed_columns string>"
     findings = F.array(
-        F.when(F.isnotnull("previous_date"), today.cast(finding)),
-        F.when(~F.equal_null("seen_again", "next_date"), tomorrow.cast(finding)),
+        F.when(F.isnotnull("previous_date"), today.cast(_FINDING)),
+        F.when(~F.equal_null("seen_again", "next_date"), tomorrow.cast(_FINDING)),
     )
     return (
         days.join(F.broadcast(calendar), "feed_date")

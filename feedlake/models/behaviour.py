@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.details import account_holdings
-from feedlake.operators.joins import skew_join
-from feedlake.sources.scratch import materialize
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import materialize
 
 #: The shares that describe a customer, and the channels that count towards each.
 CHANNEL_SHARES = {
@@ -24,7 +24,7 @@ def channel_shares(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each customer with a transaction, the fraction made through each kind of channel."""
     per_account = transactions.groupBy("accountid").agg(
         F.count("*").alias("transactions"),
-        *[F.count_if(F.col("channel").isin(*of)).alias(name) for name, of in CHANNEL_SHARES.items()],
+        *[F.count_if(F.col("channel").isin(*of)).alias(n) for n, of in CHANNEL_SHARES.items()],
     )
     held = skew_join(account_holdings(accounts), per_account, "accountid", keys_like=accounts)
     shares = [(F.sum(name) / F.sum("transactions")).alias(name) for name in CHANNEL_SHARES]

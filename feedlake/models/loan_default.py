@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import code_word
 from feedlake.functions.times import day_of
 from feedlake.models.holdout import held_out
-from feedlake.operators.joins import skew_join
 from feedlake.operators.versions import one_per_id
-from feedlake.sources.scratch import materialize
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import materialize
 
 log = logging.getLogger(__name__)
 

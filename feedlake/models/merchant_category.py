@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.models.holdout import held_out
-from feedlake.operators.joins import skew_join
 from feedlake.operators.versions import one_per_id
-from feedlake.sources.scratch import Scratch, materialize
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,10 @@ def report_accuracy(filled: DataFrame) -> float | None:
 
 
 def _clues() -> Column:
-    """The words of the description, without store numbers, and the channel with the amount's size."""
+    """The description's words, without store numbers, and the channel with the amount's size."""
     words = F.regexp_extract_all(F.upper(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    setting = F.concat_ws("/", F.lit(""), F.upper(F.trim("channel")), F.floor(F.log1p(F.abs("amount"))))
+    size = F.floor(F.log1p(F.abs("amount")))
+    setting = F.concat_ws("/", F.lit(""), F.upper(F.trim("channel")), size)
     return F.array_union(words, F.array(setting, F.lit(_ANY_PAYMENT))).alias("clues")
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import code_word
 from feedlake.models.behaviour import CHANNEL_SHARES
-from feedlake.operators.joins import skew_join
 from feedlake.operators.ledger import without_nulls
 from feedlake.operators.versions import one_per_id
-from feedlake.sources.scratch import Scratch, materialize
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch, materialize
 
 # The segment's habits weigh as much as this many of the account's own transactions.
 _PRIOR_TRANSACTIONS = 5.0

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.functions.constants import constant
 from feedlake.functions.fields import split_delimited
-from feedlake.functions.text import is_blank
-from feedlake.functions.values import read_value
+from feedlake.functions.text import is_blank, quoted
+from feedlake.functions.values import as_text, read_value
 from feedlake.schemas import TEXT, TableSpec
-from feedlake.sources.inline import inline_table
+
+_DECLARATIONS = "map<string, array<struct<place int, column_name string, data_type string>>>"
 
 
 def name_columns(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -21,15 +23,13 @@ def name_columns(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
     Extra fields are dropped and missing ones are null.
     """
     split = rows.select(*keep, split_delimited(F.col("line_text")).alias("fields"))
-    fields = [f"get(fields, {place})" for place in range(len(names))]
-    return split.selectExpr(*keep, *fields).toDF(*keep, *names)
+    fields = [f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(names)]
+    return split.selectExpr(*keep, *fields)
 
 
 def convert_columns(texts: DataFrame, schema: T.StructType) -> DataFrame:
     """Read the schema's columns as their types. Blank and unreadable values become null."""
-    return texts.withColumns(
-        {field.name: read_value(F.col(field.name), field.dataType) for field in schema}
-    )
+    return texts.withColumns({f.name: read_value(f.name, f.dataType) for f in schema})
 
 
 def conform_to_schema(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,54 +37,70 @@ def conform_to_schema(rows: DataFrame, schema: T.StructType, keep: Sequence[str]
     return convert_columns(name_columns(rows, schema.names, keep), schema)
 
 
+def conform_readable(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Like :func:`conform_to_schema`, but without the rows that hold an unreadable value."""
+    texts = {field: f"text of {field.name}" for field in schema}
+    values = {field.name: read_value(text, field.dataType) for field, text in texts.items()}
+    readable = " AND ".join(
+        f"({quoted(field.name)} IS NOT NULL OR {as_text(quoted(text))} IS NULL)"
+        for field, text in texts.items()
+    )
+    # Exploding one element or none drops rows as a filter would. A filter, though, would be
+    # pushed below the parsing, and then split the line again for every column that it tests.
+    return (
+        name_columns(rows, list(texts.values()))
+        .withColumns(values)
+        .selectExpr(*map(quoted, schema.names), f"explode(if({readable}, array(0), NULL)) AS _kept")
+        .drop("_kept")
+    )
+
+
 def declared_fields(
-    routed: DataFrame, tables: Sequence[TableSpec], of_type: Callable[[T.DataType], bool]
+    rows: DataFrame, tables: Sequence[TableSpec], of_type: Callable[[T.DataType], bool]
 ) -> DataFrame:
     """One row per field whose declared type passes ``of_type``, for all tables in one pass.
 
-    The columns of ``routed`` are kept, and ``column_name``, ``data_type`` and ``raw_value`` added.
+    The columns of ``rows`` are kept, and ``column_name``, ``data_type`` and ``raw_value`` added.
     """
-    declared = inline_table(
-        routed.sparkSession,
-        [
-            (table.name, place, field.name, field.dataType.simpleString())
-            for table in tables
+    declarations = {
+        table.name: [
+            {"place": place, "column_name": field.name, "data_type": field.dataType.simpleString()}
             for place, field in enumerate(table.schema)
             if of_type(field.dataType)
-        ],
-        "table_name string, place int, column_name string, data_type string",
-    )
-    fields = F.posexplode_outer(split_delimited(F.col("line_text"))).alias("place", "raw_value")
+        ]
+        for table in tables
+    }
+    declared = F.try_element_at(constant(declarations, _DECLARATIONS), "table_name")
     return (
-        routed.select("*", fields)
-        .join(F.broadcast(declared), ["table_name", "place"])
-        .select(*routed.columns, "column_name", "data_type", "raw_value")
+        rows.withColumn("fields", split_delimited(F.col("line_text")))
+        .select("*", F.inline(declared))
+        .where("place < size(fields)")
+        .selectExpr(*rows.columns, "column_name", "data_type", "get(fields, place) AS raw_value")
     )
 
 
 def read_fields(
-    routed: DataFrame, tables: Sequence[TableSpec], family: type[T.DataType]
+    rows: DataFrame, tables: Sequence[TableSpec], family: type[T.DataType]
 ) -> DataFrame:
     """:func:`declared_fields` for one family of types, each with the ``value`` it is read as."""
     readings = [
-        F.when(F.col("data_type") == kind.simpleString(), read_value(F.col("raw_value"), kind))
+        F.when(F.col("data_type") == kind.simpleString(), read_value("raw_value", kind))
         for kind in _declared_types(tables)
         if isinstance(kind, family)
     ]
-    fields = declared_fields(routed, tables, lambda kind: isinstance(kind, family))
+    fields = declared_fields(rows, tables, lambda kind: isinstance(kind, family))
     return fields.withColumn("value", F.coalesce(*readings, F.lit(None)))
 
 
-def unreadable_values(routed: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+def unreadable_values(rows: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """The :func:`declared_fields` that are not blank and yet cannot be read as their type."""
-    text = F.col("raw_value")
     failures = [
-        F.when(F.col("data_type") == kind.simpleString(), read_value(text, kind).isNull())
+        F.when(F.col("data_type") == kind.simpleString(), read_value("raw_value", kind).isNull())
         for kind in _declared_types(tables)
         if kind != TEXT
     ]
-    fields = declared_fields(routed, tables, lambda kind: kind != TEXT)
-    return fields.where(~is_blank(text) & F.coalesce(*failures, F.lit(False)))
+    fields = declared_fields(rows, tables, lambda kind: kind != TEXT)
+    return fields.where(~is_blank(F.col("raw_value")) & F.coalesce(*failures, F.lit(False)))
 
 
 def _declared_types(tables: Sequence[TableSpec]) -> list[T.DataType]:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedlake.operators.joins import skew_join
 from feedlake.operators.ledger import without_nulls
-from feedlake.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.sizes import fits_broadcast, use_idle_cores
+from feedlake.schemas import ACCOUNTS, CUSTOMERS, SILVER_INPUTS, TRANSACTIONS
 
 # Columns whose names would be ambiguous side by side, and their names in the silver table.
 _TRANSACTION_NAMES = {"currency": "transactioncurrency"}
@@ -37,18 +38,16 @@ SILVER_SCHEMA = StructType(
 def join_account_customers(
     accounts: DataFrame, customers: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Every account with its holder. A null or unknown ``customerid`` drops the account."""
-    held = accounts.select(*ACCOUNTS.columns, *within).where(F.isnotnull(CUSTOMERS.key))
-    return skew_join(held, customers.select(*CUSTOMERS.columns, *within), [CUSTOMERS.key, *within])
+    """Every account row with its holder. A null or unknown ``customerid`` drops the row."""
+    return skew_join(without_nulls(accounts, CUSTOMERS.key), customers, [CUSTOMERS.key, *within])
 
 
 def join_transaction_accounts(
     transactions: DataFrame, accounts: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Every transaction with its account. A null or unknown ``accountid`` drops it."""
-    booked = transactions.select(*TRANSACTIONS.columns, *within).where(F.isnotnull(ACCOUNTS.key))
     return skew_join(
-        booked.withColumnsRenamed(_TRANSACTION_NAMES),
+        without_nulls(transactions, ACCOUNTS.key).withColumnsRenamed(_TRANSACTION_NAMES),
         accounts.withColumnsRenamed(_ACCOUNT_NAMES),
         [ACCOUNTS.key, *within],
     )
@@ -59,25 +58,37 @@ def transaction_details(
 ) -> DataFrame:
     """The 34 silver columns for every combination of a transaction, its account and its holder.
 
-    Nothing is filtered or deduplicated, so repeated keys multiply rows. Accounts meet their
-    customers first, so that the transactions, by far the largest table, move at most once.
-    Rows match only if they also agree in the columns ``within``, which lead the result.
+    Nothing is filtered or deduplicated, so repeated keys multiply rows. Rows match only if they
+    also agree in the columns ``within``, which lead the result.
+
+    The transactions, by far the largest table, move at most once: a small book is broadcast to
+    them, and in a large one the accounts meet their customers first.
     """
-    holders = join_account_customers(accounts, customers, within)
-    joined = join_transaction_accounts(transactions, holders, within)
+    transactions, accounts, customers = (
+        rows.select(*table.columns, *within)
+        for table, rows in zip(SILVER_INPUTS, (transactions, accounts, customers), strict=True)
+    )
+    if fits_broadcast(accounts) and fits_broadcast(customers):
+        spread = use_idle_cores(transactions)
+        booked = join_transaction_accounts(spread, accounts, within)
+        joined = join_account_customers(booked, customers, within)
+    else:
+        holders = join_account_customers(accounts, customers, within)
+        joined = join_transaction_accounts(transactions, holders, within)
     return joined.select(*within, *SILVER_SCHEMA.names)
 
 
-def silver_weights(
+def with_silver_weights(
+    totals: DataFrame,
     accounts: DataFrame,
     customers: DataFrame,
     account_columns: Sequence[str] = (),
     customer_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Per account, holder and the chosen columns: how many silver rows one transaction makes.
+    """Totals per ``accountid`` with their ``customerid``, the chosen columns and a ``weight``.
 
-    Totals per account times this ``weight`` equal the totals of the silver table, without any
-    transaction passing through the join.
+    The weight is the number of such silver rows that one transaction makes. Totals times weight
+    therefore equal the totals of the silver table, without any transaction passing through a join.
     """
     held = (
         without_nulls(accounts, ACCOUNTS.key, CUSTOMERS.key)
@@ -87,11 +98,12 @@ def silver_weights(
     holders = customers.groupBy(CUSTOMERS.key, *customer_columns).agg(
         F.count("*").alias("customer_rows")
     )
-    return (
+    weights = (
         skew_join(held, holders, CUSTOMERS.key, keys_like=accounts)
         .withColumn("weight", F.col("account_rows") * F.col("customer_rows"))
         .drop("account_rows", "customer_rows")
     )
+    return skew_join(weights, totals, ACCOUNTS.key, keys_like=accounts)
 
 
 def account_holdings(accounts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.blocks import BLOCK, block_of
+from feedlake.scaling.blocks import in_blocks
 
 #: The order in which an account's running balances follow each other.
 BALANCE_ORDER = ("transactiondatetime", "transactionid", "balanceafter")
@@ -18,7 +18,7 @@ def distinct_entries(
 ) -> DataFrame:
     """The distinct combinations of ``keys`` and ``order`` without a null, ready for a scan."""
     complete = without_nulls(transactions, *keys, *order).select(*keys, *order)
-    return complete.distinct().withColumn(BLOCK, block_of(complete, keys, order))
+    return in_blocks(complete.distinct(), keys, order, like=complete)
 
 
 def with_balance(transactions: DataFrame) -> DataFrame:

@@ -9,84 +9,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.functions import fields, text
+from feedlake.functions import fields
+from feedlake.functions.values import read_value
 from feedlake.operators import conform, details, records, sections
 from feedlake.operators.sections import RAW, TYPED
-from feedlake.schemas import ACCOUNTS, BANK_TABLES, CUSTOMERS, FILE_KEY, LOANS, TableSpec
+from feedlake.schemas import ACCOUNTS, BANK_TABLES, CUSTOMERS, LINE_KEY, LOANS, TEXT, TableSpec
 from feedlake.sources.dataset import Dataset
-from feedlake.sources.feeds import number_lines, read_feed
-
-_LINE = (*FILE_KEY, "line_no")
+from feedlake.sources.feeds import read_feed
+from feedlake.sources.outline import Feed
 
 
 def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the feed's text files, read in parallel and numbered within each file."""
-    lines = number_lines(read_feed(spark, Dataset(spark, data_dir).feed_files()))
-    return lines.select(*_LINE, "line_text")
+    return read_feed(spark, Dataset(spark, data_dir).feed_files()).lines()
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines as the raw load sees them: without surrounding white space, and none empty."""
-    cleaned = sections.clean_lines(_lines(spark, data_dir), RAW)
-    return cleaned.where(F.col("line_text") != "").select(*_LINE, "line_text")
+    return sections.clean_lines(_feed(spark, data_dir).lines(), RAW).where("line_text <> ''")
 
 
 def tag_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's section and role in the raw load, which accepts only one-word section names."""
-    tagged = sections.tag_sections(_lines(spark, data_dir), RAW)
-    return tagged.select(*_LINE, "section_line", "section_name", "line_role")
+    feed = _feed(spark, data_dir)
+    tags = ["section_line", "section_name", "line_role"]
+    return feed.lines(sections.tag_sections(feed, RAW), *tags).drop("line_text")
 
 
 def apply_footers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and rows that the raw load keeps: those between a marker and its footer."""
-    tagged = sections.tag_sections(_lines(spark, data_dir), RAW)
-    inside = tagged.where(F.col("line_role").isin("header", "row"))
-    return inside.select(*_LINE, "section_name", "line_text")
+    feed = _feed(spark, data_dir)
+    inside = sections.tag_sections(feed, RAW).where("line_role IN ('header', 'row')")
+    lines = sections.clean_lines(feed.lines(inside, "section_name"), RAW)
+    return lines.select(*LINE_KEY, "section_name", "line_text")
 
 
 def bind_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the raw load with the header line that names its fields."""
-    rows = records.raw_rows(_lines(spark, data_dir))
-    return rows.select(*_LINE, "table_name", "header", "line_text")
+    rows = sections.raw_rows(_feed(spark, data_dir))
+    return rows.select(*LINE_KEY, "table_name", "header", "line_text")
 
 
 def route_known_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all declared sections with their table, superseded sections included."""
-    tagged = sections.tag_sections(_lines(spark, data_dir), TYPED)
-    routed = tagged.withColumn("table_name", sections.declared_table(BANK_TABLES))
-    known = routed.where((F.col("line_role") == "row") & F.isnotnull("table_name"))
-    return known.select(*_LINE, "section_line", "table_name")
+    feed = _feed(spark, data_dir)
+    routed = sections.route_known_sections(sections.tag_sections(feed, TYPED), BANK_TABLES)
+    known = routed.where("line_role = 'row' AND declared_table IS NOT NULL")
+    lines = feed.lines(known, "section_line", "declared_table")
+    return lines.selectExpr(*LINE_KEY, "section_line", "declared_table AS table_name")
 
 
 def keep_last_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the typed load takes: those of each file's last section per table."""
-    return _typed_rows(spark, data_dir).select(*_LINE, "table_name", "line_text")
+    return sections.typed_rows(_feed(spark, data_dir)).select(*LINE_KEY, "table_name", "line_text")
 
 
 def count_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that the typed load takes for each table."""
-    return _typed_rows(spark, data_dir).groupBy("table_name").agg(F.count("*").alias("row_count"))
+    taken = sections.route_typed(_feed(spark, data_dir)).where(F.isnotnull("table_name"))
+    return taken.groupBy("table_name").agg(F.sum("line_count").alias("row_count"))
 
 
 def skip_empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that each delivery would replace. It leaves all others as they are."""
-    return _typed_rows(spark, data_dir).select("feed_date", "table_name").distinct()
+    taken = sections.route_typed(_feed(spark, data_dir)).where(F.isnotnull("table_name"))
+    return taken.select("feed_date", "table_name").distinct()
 
 
 def split_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every typed row by its ``place``, with quoted pipes kept inside."""
     split = F.posexplode(fields.split_delimited(F.col("line_text"))).alias("place", "raw_value")
-    return _typed_rows(spark, data_dir).select(*_LINE, split)
+    return sections.typed_rows(_feed(spark, data_dir)).select(*LINE_KEY, split)
 
 
 def name_columns(spark: SparkSession, data_dir: str, table: TableSpec = ACCOUNTS) -> DataFrame:
     """A table's feed rows as text under their declared column names, bound by position."""
-    return conform.name_columns(_typed_rows(spark, data_dir, table), table.columns, _LINE)
+    rows = sections.typed_rows(_feed(spark, data_dir), [table])
+    return conform.name_columns(rows, table.columns, LINE_KEY)
 
 
 def blank_to_null(spark: SparkSession, data_dir: str, table: TableSpec = CUSTOMERS) -> DataFrame:
     """A table's feed rows as text, with blank fields as null and all others untrimmed."""
-    filled = {name: text.blank_to_null(F.col(name)) for name in table.columns}
+    filled = {name: read_value(name, TEXT) for name in table.columns}
     return name_columns(spark, data_dir, table).withColumns(filled)
 
 
@@ -112,26 +116,31 @@ def keep_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_to_schema(spark: SparkSession, data_dir: str, table: TableSpec = LOANS) -> DataFrame:
     """A table's feed rows in its declared types, each with the line it came from."""
-    return conform.conform_to_schema(_typed_rows(spark, data_dir, table), table.schema, _LINE)
+    rows = sections.typed_rows(_feed(spark, data_dir), [table])
+    return conform.conform_to_schema(rows, table.schema, LINE_KEY)
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every section as named text values, by the section's own header."""
-    rows = records.raw_rows(_lines(spark, data_dir))
-    return records.named_values(rows, [*_LINE, "table_name"])
+    feed = _feed(spark, data_dir)
+    rows = feed.spread(sections.raw_rows(feed))
+    return records.named_values(rows, [*LINE_KEY, "table_name"]).drop("place")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the raw load would give each column, without loading anything."""
-    inferred = records.infer_column_types(records.raw_rows(_lines(spark, data_dir)))
+    feed = _feed(spark, data_dir)
+    inferred = records.infer_column_types(feed.spread(sections.raw_rows(feed)))
     return inferred.select("table_name", "column_name", "value_count", "data_type")
 
 
 def raw_customers_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows of all customer sections, united by column name, in the declared types."""
     data = Dataset(spark, data_dir)
-    rows = records.raw_rows(data.lines()).where(F.col("table_name") == CUSTOMERS.name)
-    return data.publish(records.conform_by_name(rows, CUSTOMERS.schema, _LINE), CUSTOMERS.name)
+    with data.feed() as feed:
+        rows = sections.raw_rows(feed).where(F.col("table_name") == CUSTOMERS.name)
+        conformed = records.conform_by_name(rows, CUSTOMERS.schema, LINE_KEY)
+        return data.publish(conformed, CUSTOMERS.name)
 
 
 def join_transaction_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,15 +154,11 @@ def join_account_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.join_account_customers(*Dataset(spark, data_dir).stored("accounts", "customers"))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).lines()
-
-
-def _typed_rows(spark: SparkSession, data_dir: str, *tables: TableSpec) -> DataFrame:
-    routed = sections.route_typed(_lines(spark, data_dir), tables or BANK_TABLES)
-    return routed.where(F.isnotnull("table_name"))
+def _feed(spark: SparkSession, data_dir: str) -> Feed:
+    return Dataset(spark, data_dir).feed()
 
 
 def _fields_as_read(spark: SparkSession, data_dir: str, family: type[T.DataType]) -> DataFrame:
-    read = conform.read_fields(_typed_rows(spark, data_dir), BANK_TABLES, family)
-    return read.select(*_LINE, "table_name", "column_name", "raw_value", "value")
+    feed = _feed(spark, data_dir)
+    read = conform.read_fields(feed.spread(sections.typed_rows(feed)), BANK_TABLES, family)
+    return read.select(*LINE_KEY, "table_name", "column_name", "raw_value", "value")

@@ -1,51 +1,67 @@
-"""Turning the rows of any section into named values, by its own header."""
+"""Turning the rows of any section into named values, by its own header.
+
+Lines split at every pipe. Names and values pair up to the shorter list, and a repeated name takes
+its last value. ``rows`` come from :func:`feedlake.operators.sections.raw_rows`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.functions.constants import constant
 from feedlake.functions.fields import split_plain
 from feedlake.functions.inference import fitting_types, preferred_type
+from feedlake.functions.text import quoted
 from feedlake.operators.conform import convert_columns
-from feedlake.operators.sections import bind_headers, route_raw
+from feedlake.operators.sections import split_header
 
 
-def raw_rows(lines: DataFrame) -> DataFrame:
-    """The lines that the raw load takes, each with its ``table_name`` and ``header``."""
-    return bind_headers(route_raw(lines)).where(F.isnotnull("table_name"))
+def named_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per pair: ``keep``, ``column_name``, ``field_value`` and its ``place`` from 1."""
+    return (
+        _paired(rows)
+        .selectExpr("*", "posexplode_outer(fields) AS (slot, field_value)")
+        .where("slot < size(names)")
+        .where("NOT doubled OR array_position(names, get(names, slot)) = slot + 1")
+        .selectExpr(
+            *keep,
+            "get(names, slot) AS column_name",
+            "field_value",
+            "if(doubled, size(names) - slot, slot + 1) AS place",
+        )
+    )
 
 
-def zip_records(rows: DataFrame) -> DataFrame:
-    """Add ``record``, a map from the names in ``header`` to the fields of ``line_text``.
+def columns_by_name(
+    rows: DataFrame, headers: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns ``keep``, then for each entry of ``headers`` a column with that header's value.
 
-    Names and values pair up to the shorter list, and a repeated name takes its last value.
+    This unites sections whose columns differ in order or number. A value is null where the row
+    has no pair of that name.
     """
-    names, values = F.col("names"), F.col("values")
-    width = F.least(F.size(names), F.size(values))
-    backwards = rows.withColumns(
-        {"names": split_plain("header"), "values": split_plain("line_text")}
-    ).withColumns({name: F.reverse(F.slice(name, 1, width)) for name in ("names", "values")})
-
-    distinct = F.col("distinct_names")
-    firsts = F.transform(distinct, lambda name: F.get(values, _index_of(names, name)))
-    chosen = F.when(F.size(distinct) == F.size(names), values).otherwise(firsts)
-    return backwards.withColumn("distinct_names", F.array_distinct(names)).select(
-        *rows.columns, F.map_from_arrays(distinct, chosen).alias("record")
-    )
-
+    # Most sections list their columns in the usual order, which spares the search.
+    values = [
+        f"""get(fields, if(NOT doubled AND get(names, {slot}) = wanted[{slot}],
+                {slot}, int(array_position(names, wanted[{slot}])) - 1)) AS {quoted(column)}"""
+        for slot, column in enumerate(headers)
+    ]
+    wanted = constant(list(headers.values()), "array<string>")
+    return _paired(rows).withColumn("wanted", wanted).selectExpr(*keep, *values)
 
-def _index_of(names: Column, name: Column) -> Column:
-    return F.array_position(names, name).cast("int") - 1
 
+def conform_by_name(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, then each schema column from the field of that name in any case.
 
-def named_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per paired name of each row: ``keep``, ``column_name`` and ``field_value``."""
-    pairs = F.explode_outer("record").alias("column_name", "field_value")
-    return zip_records(rows).select(*keep, pairs)
+    Other names are dropped. Unpaired, blank and unreadable values are null.
+    """
+    headers = {name: name.lower() for name in schema.names}
+    in_lower_case = split_header(rows.withColumn("header", F.lower("header")))
+    return convert_columns(columns_by_name(in_lower_case, headers, keep), schema)
 
 
 def infer_column_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,28 +72,26 @@ def infer_column_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``place`` is the earliest position of the name in a header.
     """
     groups = ["table_name", *by]
-    value = F.col("field_value")
-    pairs = F.posexplode_outer("record").alias("from_end", "column_name", "field_value")
-    values = zip_records(rows).select(*groups, F.size("record").alias("width"), "record")
-    columns = (
-        values.select(*groups, "width", pairs)
+    return (
+        named_values(rows, groups)
+        .withColumn("fitting", fitting_types("field_value"))
         .groupBy(*groups, "column_name")
         .agg(
-            F.bit_and(fitting_types(value)).alias("fitting"),
-            F.count_if(value != "").alias("value_count"),
-            F.min(F.col("width") - F.col("from_end")).alias("place"),
+            F.bit_and("fitting").alias("fitting"),
+            F.count_if(F.col("field_value") != "").alias("value_count"),
+            F.min("place").alias("place"),
         )
+        .withColumn("data_type", preferred_type("fitting"))
+        .drop("fitting")
     )
-    data_type = F.coalesce(preferred_type(F.col("fitting")), F.lit("string"))
-    return columns.withColumn("data_type", data_type).drop("fitting")
 
 
-def conform_by_name(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep``, then each schema column from the field of that name in any case.
-
-    This unites sections whose columns differ in order or number. Other names are dropped.
-    Unpaired, blank and unreadable values are null.
-    """
-    records = zip_records(rows.withColumn("header", F.lower("header")))
-    texts = [F.try_element_at("record", F.lit(name.lower())).alias(name) for name in schema.names]
-    return convert_columns(records.select(*keep, *texts), schema)
+def _paired(rows: DataFrame) -> DataFrame:
+    """Add ``fields`` beside ``names``, both in an order in which a name's first match counts."""
+    named = rows if "names" in rows.columns else split_header(rows)
+    width = "least(size(names), size(fields))"
+    in_order = {
+        name: F.expr(f"if(doubled, reverse(slice({name}, 1, {width})), {name})")
+        for name in ("names", "fields")
+    }
+    return named.withColumn("fields", split_plain("line_text")).withColumns(in_order)

@@ -1,9 +1,8 @@
-"""Finding the sections of a feed in parallel.
+"""Finding the sections of a feed, and the rows that each kind of load takes from them.
 
-A section is a marker ``HDR|NAME``, a header line, rows, and usually a footer ``FTR|…``. What a
-line means depends on lines that may lie gigabytes earlier in its file, so the state of a reader
-is expressed as "last value seen" columns, which :func:`feedlake.operators.scans.scan` computes
-block by block. Nothing carries over from one file to the next.
+A section is a marker ``HDR|NAME``, a header line, rows, and usually a footer ``FTR|…``. Sections
+are found on the feed's outline (see :mod:`feedlake.sources.outline`), where the state of a reader
+is a few "last value seen" columns. Nothing carries over from one file to the next.
 """
 
 from __future__ import annotations
@@ -14,12 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import is_blank, strip_carriage_returns, strip_white_space
-from feedlake.operators.scans import scan
+from feedlake.functions.constants import constant
+from feedlake.functions.fields import FOOTER, MARKER, split_plain
+from feedlake.functions.text import ascii_lower, is_blank, strip_carriage_returns, strip_white_space
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scans import scan
 from feedlake.schemas import BANK_TABLES, FILE_KEY, TableSpec
+from feedlake.sources.outline import Feed
 
-MARKER = "HDR|"
-FOOTER = "FTR|"
+#: The columns that identify a section: its file and the line of its marker.
+SECTION_KEY = (*FILE_KEY, "section_line")
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ def _any_name(line: Column) -> Column:
 
 def _word_name(line: Column) -> Column:
     name = _any_name(line)
-    return F.when(name.rlike(r"\A\w+\z"), F.lower(name))
+    return F.when(name.rlike(r"\A\w+\z"), ascii_lower(name))
 
 
 #: For declared tables. Any text after ``HDR|`` is a name, rows may follow a footer, padding is
@@ -56,87 +59,111 @@ def clean_lines(lines: DataFrame, profile: Profile) -> DataFrame:
     return decoded.withColumn("line_text", profile.strip(F.col("line_text")))
 
 
-def tag_sections(lines: DataFrame, profile: Profile, last_of: Sequence[str] = ()) -> DataFrame:
-    """Clean every line and add where it stands.
+def tag_sections(feed: Feed, profile: Profile) -> DataFrame:
+    """The feed's outline, with where each stretch stands.
 
     ``section_line``, ``section_name``
         the nearest marker at or above it; null before a file's first marker
     ``line_role``
         ``marker``, ``blank``, ``footer``, ``outside`` (of any section), ``header`` or ``row``
     ``after_footer``
-        whether a footer lies between that marker and the line
-    ``in_last_section``
-        whether its section has one of the names ``last_of`` and is the file's last of that name
+        whether a footer lies between that marker and the stretch
     """
-    text, line_no, opens = F.col("line_text"), F.col("line_no"), F.col("opens")
-    is_marker, is_footer, blank = opens.isNotNull(), text.startswith(FOOTER), is_blank(text)
-    last_markers = {name: f"last_marker_{place}" for place, name in enumerate(last_of)}
-
+    text = F.col("line_text")
+    kind = (
+        F.when(F.isnotnull("opens"), "marker")
+        .when(is_blank(text), "blank")
+        .when(text.startswith(FOOTER), "footer")
+        .otherwise("content")
+    )
+    marked = clean_lines(feed.outline, profile).withColumn("opens", profile.marker_name(text))
     seen = scan(
-        clean_lines(lines, profile).withColumn("opens", profile.marker_name(text)),
+        marked.withColumn("kind", kind),
         FILE_KEY,
         ["line_no"],
         previous={
-            "section_line": F.when(is_marker, line_no),
-            "section_name": opens,
-            "after_footer": F.when(is_marker | is_footer, is_footer),
-            "awaits_header": F.when(~(blank | is_footer), is_marker),
+            "marker": F.expr("if(kind = 'marker', struct(line_no, opens), NULL)"),
+            "last_edge": F.expr("if(kind IN ('marker', 'footer'), kind, NULL)"),
+            "last_filled": F.expr("if(kind IN ('marker', 'content'), kind, NULL)"),
         },
-        final={column: F.when(opens == name, line_no) for name, column in last_markers.items()},
-    ).withColumns(
-        {
-            "section_line": F.when(is_marker, line_no).otherwise(F.col("section_line")),
-            "section_name": F.coalesce(opens, "section_name"),
-            "after_footer": ~is_marker & F.coalesce("after_footer", F.lit(False)),
-        }
     )
-
-    outside = F.isnull("section_line")
-    if profile.footer_closes:
-        outside = outside | F.col("after_footer")
-    role = (
-        F.when(is_marker, "marker")
-        .when(blank, "blank")
-        .when(is_footer, "footer")
-        .when(outside, "outside")
-        .when(F.col("awaits_header"), "header")
-        .otherwise("row")
+    return seen.selectExpr(
+        *feed.outline.columns,
+        "if(kind = 'marker', line_no, marker.line_no) AS section_line",
+        "coalesce(opens, marker.opens) AS section_name",
+        f"""CASE WHEN kind <> 'content' THEN kind
+                 WHEN marker IS NULL THEN 'outside'
+                 WHEN {profile.footer_closes} AND last_edge = 'footer' THEN 'outside'
+                 WHEN last_filled = 'marker' THEN 'header'
+                 ELSE 'row' END AS line_role""",
+        "kind <> 'marker' AND last_edge <=> 'footer' AS after_footer",
     )
-    is_last = F.col("section_line").isin([F.col(column) for column in last_markers.values()])
-    tagged = seen.withColumns(
-        {"line_role": role, "in_last_section": F.coalesce(is_last, F.lit(False))}
-    )
-    return tagged.drop("opens", "awaits_header", *last_markers.values())
 
 
-def bind_headers(tagged: DataFrame) -> DataFrame:
-    """Give each tagged row the text of its section's header line, as ``header``."""
-    header = F.when(F.col("line_role") == "header", F.col("line_text"))
-    return scan(tagged, FILE_KEY, ["line_no"], previous={"header": header})
+def route_known_sections(tagged: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Add ``declared_table``: the table declared for the section's exact name, if any."""
+    names = constant({table.section: table.name for table in tables}, "map<string, string>")
+    return tagged.withColumn("declared_table", F.try_element_at(names, "section_name"))
+
 
+def mark_last_sections(tagged: DataFrame) -> DataFrame:
+    """Add ``in_last_section``: whether no later section of the file has the same name."""
+    namesakes = [*FILE_KEY, "section_name"]
+    latest = scan(tagged, namesakes, ["line_no"], final={"latest": F.col("section_line")})
+    return latest.withColumn("in_last_section", F.expr("section_line = latest")).drop("latest")
 
-def route_typed(lines: DataFrame, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
-    """Tag all lines and add ``table_name``, which is null unless the typed load takes the line.
+
+def route_typed(feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
+    """The tagged outline with ``table_name``, null unless the typed load takes the stretch.
 
     It takes the rows of each file's last section of a declared name. An empty last section
     therefore cancels the earlier ones.
     """
-    tagged = tag_sections(lines, TYPED, last_of=[table.section for table in tables])
-    taken = F.col("in_last_section") & (F.col("line_role") == "row")
-    return tagged.withColumn("table_name", F.when(taken, declared_table(tables)))
+    tagged = route_known_sections(mark_last_sections(tag_sections(feed, TYPED)), tables)
+    return tagged.selectExpr(
+        "*", "if(in_last_section AND line_role = 'row', declared_table, NULL) AS table_name"
+    )
 
 
-def route_raw(lines: DataFrame) -> DataFrame:
-    """Tag all lines and add ``table_name``, which is null unless the raw load takes the line.
+def route_raw(feed: Feed) -> DataFrame:
+    """The tagged outline with ``table_name``, null unless the raw load takes the stretch.
 
     It takes the rows of every section, whatever its name and however often it is repeated.
     """
-    taken = F.col("line_role") == "row"
-    return tag_sections(lines, RAW).withColumn("table_name", F.when(taken, F.col("section_name")))
+    tagged = tag_sections(feed, RAW)
+    return tagged.selectExpr("*", "if(line_role = 'row', section_name, NULL) AS table_name")
+
+
+def read_headers(feed: Feed, tagged: DataFrame, profile: Profile) -> DataFrame:
+    """The ``header`` of every section that has one, beside the columns of :data:`SECTION_KEY`."""
+    lines = feed.lines(tagged.where("line_role = 'header'"), "section_line")
+    return clean_lines(lines, profile).selectExpr(*SECTION_KEY, "line_text AS header")
+
+
+def split_header(rows: DataFrame) -> DataFrame:
+    """Add the ``names`` in ``header``, and whether any of them is ``doubled``."""
+    named = rows.withColumn("names", split_plain("header"))
+    return named.withColumn("doubled", F.expr("size(array_distinct(names)) < size(names)"))
+
+
+def bind_headers(feed: Feed) -> DataFrame:
+    """:func:`route_raw` with the ``header`` of each stretch's section, split into its names."""
+    routed = route_raw(feed)
+    headers = split_header(read_headers(feed, routed, RAW))
+    return feed.scratch.keep(skew_join(routed, headers, SECTION_KEY, "left"))
+
+
+def routed_rows(feed: Feed, routed: DataFrame, profile: Profile) -> DataFrame:
+    """The cleaned lines that have a ``table_name``, with their header if it is bound."""
+    tags = [name for name in ("table_name", "header", "names", "doubled") if name in routed.columns]
+    return clean_lines(feed.lines(routed.where(F.isnotnull("table_name")), *tags), profile)
+
+
+def typed_rows(feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFrame:
+    """The lines that the typed load takes, each with its ``table_name``."""
+    return routed_rows(feed, route_typed(feed, tables), TYPED)
 
 
-def declared_table(tables: Sequence[TableSpec]) -> Column:
-    """The name of the table declared for the row's ``section_name``; null if there is none."""
-    sections = F.lit([table.section for table in tables])
-    names = F.lit([table.name for table in tables])
-    return F.try_element_at(F.map_from_arrays(sections, names), F.col("section_name"))
+def raw_rows(feed: Feed) -> DataFrame:
+    """The lines that the raw load takes, each with its ``table_name`` and ``header``."""
+    return routed_rows(feed, bind_headers(feed), RAW)

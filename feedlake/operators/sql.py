@@ -57,7 +57,8 @@ def inferred_type(value: str) -> str:
         "timestamp": moment,
     }
     cases = " ".join(
-        f"WHEN bool_and({test}) FILTER ({value} <> '') THEN '{name}'" for name, test in tests.items()
+        f"WHEN bool_and({test}) FILTER ({value} <> '') THEN '{name}'"
+        for name, test in tests.items()
     )
     return f"CASE {cases} ELSE 'string' END"
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.concurrency import run_together
 from feedlake.operators.conform import conform_to_schema
 from feedlake.operators.details import transaction_details
-from feedlake.operators.sections import route_typed
 from feedlake.plans.merges import merge_feed, stored_or_empty
 from feedlake.plans.silver import SILVER
-from feedlake.plans.staging import LoadReport, stage
+from feedlake.plans.staging import LoadReport, split_typed
+from feedlake.scaling.concurrency import run_together
 from feedlake.schemas import (
     ACCOUNTS,
     BANK_TABLES,
@@ -23,13 +22,11 @@ from feedlake.schemas import (
     TableSpec,
     extended,
 )
-from feedlake.sources.feeds import as_lines
+from feedlake.sources.outline import Feed
 from feedlake.sources.stores import FolderStore, SwapStore, as_store
 
 
-def feed_to_silver(
-    spark: SparkSession, feed: DataFrame | str, target: FolderStore | str
-) -> LoadReport:
+def feed_to_silver(spark: SparkSession, feed: Feed | str, target: FolderStore | str) -> LoadReport:
     """Give every delivery of the feed its own typed tables and its own silver table.
 
     A delivery's table is the partition ``feed_date=<date>`` of the stored one, so any number
@@ -37,15 +34,16 @@ def feed_to_silver(
     different deliveries never meet.
     """
     store = as_store(spark, target)
-    with stage(route_typed(as_lines(spark, feed))) as staged:
-        deliveries = staged.deliveries()
+    with split_typed(spark, feed, BANK_TABLES) as split:
+        deliveries = split.deliveries()
 
         def write(table: TableSpec) -> None:
-            rows = conform_to_schema(staged.rows(table.name), table.schema, ["feed_date"])
+            rows = conform_to_schema(split.rows(table.name), table.schema, ["feed_date"])
             store.overwrite_partitions(rows, table.name, "feed_date", deliveries)
 
-        run_together(spark, write, BANK_TABLES)
-        report = staged.report()
+        split.stage_minor_tables()
+        run_together(spark, write, split.largest_first(BANK_TABLES))
+        report = split.report()
 
     delivered = F.col("feed_date").isin(deliveries)
     typed = [read_deliveries(store, t.name, t.schema).where(delivered) for t in SILVER_INPUTS]
@@ -59,7 +57,7 @@ def read_deliveries(store: FolderStore, name: str, schema: T.StructType) -> Data
     return store.read(name, extended(schema, feed_date=DATE)).select("feed_date", *schema.names)
 
 
-def run_daily(spark: SparkSession, feed: DataFrame | str, target: SwapStore | str) -> LoadReport:
+def run_daily(spark: SparkSession, feed: Feed | str, target: SwapStore | str) -> LoadReport:
     """The daily job: upsert accounts and customers, append new transactions, rewrite silver.
 
     Every step can be repeated, so after a stop the job is simply started again.

@@ -9,14 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.concurrency import run_together
-from feedlake.operators.conform import conform_to_schema, unreadable_values
-from feedlake.operators.joins import skew_join
-from feedlake.operators.sections import route_typed
-from feedlake.plans.staging import LINE_KEY, LoadReport, StagedFeed, stage
-from feedlake.schemas import BANK_TABLES, FILE_KEY, TableSpec
-from feedlake.sources.feeds import as_lines, number_lines, read_feed
-from feedlake.sources.scratch import Scratch
+from feedlake.operators.conform import conform_readable, conform_to_schema, unreadable_values
+from feedlake.plans.staging import LoadReport, SplitFeed, split_typed
+from feedlake.scaling.concurrency import run_together
+from feedlake.schemas import BANK_TABLES, FILE_KEY, LINE_KEY, TableSpec
+from feedlake.sources.outline import Feed
 from feedlake.sources.stores import TableStore, as_store
 
 log = logging.getLogger(__name__)
@@ -35,7 +32,7 @@ class QuarantineReport(LoadReport):
 
 def load_strict(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: TableStore | str,
     tables: Sequence[TableSpec] = BANK_TABLES,
 ) -> LoadReport:
@@ -45,20 +42,22 @@ def load_strict(
     ``refused_files``, the list to send back to the source.
     """
     store = as_store(spark, target)
-    routed = route_typed(as_lines(spark, feed), tables)
-    with stage(routed) as staged, Scratch(spark, "checks") as scratch:
-        checks = scratch.keep(_check_files(staged, tables))
-        refused = checks.where(~F.col("accepted"))
-        accepted = skew_join(staged.rows(), refused.select(*FILE_KEY), FILE_KEY, "left_anti")
-        counts = _rows_per_table(accepted)
-        outputs = _typed_tables(accepted, [table for table in tables if table.name in counts])
+    with split_typed(spark, feed, tables) as split:
+        checks = split.scratch.keep(_check_files(split, tables))
+        refused = checks.where("NOT accepted")
+        accepted = split.without_files(refused)
+        accepted.stage_minor_tables()
+        outputs = {
+            table.name: conform_to_schema(accepted.rows(table.name), table.schema)
+            for table in accepted.with_rows(tables)
+        }
         _overwrite_all(store, {**outputs, FILE_CHECKS: checks, REFUSED_FILES: refused})
-        return staged.report(counts)
+        return split.report(accepted.row_counts())
 
 
 def load_with_quarantine(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: TableStore | str,
     tables: Sequence[TableSpec] = BANK_TABLES,
 ) -> QuarantineReport:
@@ -66,49 +65,50 @@ def load_with_quarantine(
 
     A quarantined row has its file, line number and text, a ``reason`` for people, and
     ``problems``, the same as a list of ``column_name``, ``data_type`` and ``raw_value``.
-    Lines given as a DataFrame must have a ``line_no`` that is unique within their file.
     """
     store = as_store(spark, target)
-    lines = feed if isinstance(feed, DataFrame) else number_lines(read_feed(spark, feed))
-    with stage(route_typed(lines, tables)) as staged, Scratch(spark, "checks") as scratch:
-        bad = scratch.keep(_bad_rows(staged, tables))
-        quarantined = _rows_per_table(bad)
+    with split_typed(spark, feed, tables) as split:
+        bad = split.scratch.keep(_bad_rows(split, tables))
+        quarantined = dict(bad.groupBy("table_name").count().collect())
         loaded = {
             name: count - quarantined.get(name, 0)
-            for name, count in staged.row_counts().items()
+            for name, count in split.row_counts().items()
             if count > quarantined.get(name, 0)
         }
-        good = staged.rows().join(bad, [*FILE_KEY, "line_no"], "left_anti")
-        outputs = _typed_tables(good, [table for table in tables if table.name in loaded])
+        split.stage_minor_tables()
+        outputs = {
+            table.name: conform_readable(split.rows(table.name), table.schema)
+            for table in split.with_rows(tables)
+            if table.name in loaded
+        }
         _overwrite_all(store, {**outputs, QUARANTINE: bad})
         log.info("Quarantined %s", quarantined)
-        return QuarantineReport(staged.report(loaded).lines_read, loaded, quarantined)
+        return QuarantineReport(split.report(loaded).lines_read, loaded, quarantined)
 
 
-def _check_files(staged: StagedFeed, tables: Sequence[TableSpec]) -> DataFrame:
-    files = staged.lines.groupBy(*FILE_KEY).agg(F.count("table_name").alias("row_count"))
+def _check_files(split: SplitFeed, tables: Sequence[TableSpec]) -> DataFrame:
+    taken = F.sum(F.expr("if(table_name IS NULL, 0, line_count)"))
+    files = split.routed.groupBy(*FILE_KEY).agg(taken.alias("row_count"))
     faults = (
-        unreadable_values(staged.rows(), tables)
-        .groupBy(*LINE_KEY)
-        .count()
+        unreadable_values(split.all_rows(), tables)
         .groupBy(*FILE_KEY)
-        .agg(F.count("*").alias("bad_rows"), F.sum("count").alias("bad_values"))
+        .agg(F.count_distinct("line_no").alias("bad_rows"), F.count("*").alias("bad_values"))
     )
-    accepted = F.col("bad_values") == 0
-    stored = F.when(accepted, F.col("row_count")).otherwise(0)
     return (
         files.join(faults, list(FILE_KEY), "left")
         .fillna(0, ["bad_rows", "bad_values"])
-        .withColumns({"accepted": accepted, "rows_stored": stored})
+        .selectExpr("*", "bad_values = 0 AS accepted")
+        .selectExpr("*", "if(accepted, row_count, 0) AS rows_stored")
     )
 
 
-def _bad_rows(staged: StagedFeed, tables: Sequence[TableSpec]) -> DataFrame:
+def _bad_rows(split: SplitFeed, tables: Sequence[TableSpec]) -> DataFrame:
+    """One row per line with unreadable values. Its lists are no longer than its table is wide."""
     problem = F.struct("column_name", "data_type", "raw_value")
     reason = F.format_string("%s: '%s' is not a %s", "column_name", "raw_value", "data_type")
     return (
-        unreadable_values(staged.rows(), tables)
-        .groupBy(*FILE_KEY, "line_no", "table_name", "line_text")
+        unreadable_values(split.all_rows(), tables)
+        .groupBy(*LINE_KEY, "table_name", "line_text")
         .agg(
             F.array_join(F.sort_array(F.collect_list(reason)), "; ").alias("reason"),
             F.sort_array(F.collect_list(problem)).alias("problems"),
@@ -116,16 +116,5 @@ def _bad_rows(staged: StagedFeed, tables: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def _rows_per_table(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy("table_name").count().collect())
-
-
-def _typed_tables(rows: DataFrame, tables: Sequence[TableSpec]) -> dict[str, DataFrame]:
-    return {
-        table.name: conform_to_schema(rows.where(F.col("table_name") == table.name), table.schema)
-        for table in tables
-    }
-
-
 def _overwrite_all(store: TableStore, tables: dict[str, DataFrame]) -> None:
     run_together(store.spark, lambda name: store.overwrite(tables[name], name), tables)

@@ -12,23 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.concurrency import run_together
+from feedlake.functions.constants import inline_table
 from feedlake.operators.conform import conform_to_schema
-from feedlake.operators.sections import route_typed
 from feedlake.operators.versions import greatest_per_key, in_id_range, least_per_key, upsert
-from feedlake.plans.staging import LINE_KEY, LoadReport, stage
-from feedlake.plans.typed_load import tables_with_rows
-from feedlake.schemas import EXTRACT_ORDER, FILE_KEY, TableSpec
-from feedlake.sources.feeds import as_lines
-from feedlake.sources.inline import inline_table
-from feedlake.sources.metrics import Tally
-from feedlake.sources.scratch import Scratch
+from feedlake.plans.staging import LoadReport, split_typed
+from feedlake.scaling.concurrency import run_together
+from feedlake.scaling.sizes import Tally
+from feedlake.schemas import EXTRACT_ORDER, FILE_KEY, LINE_KEY, TableSpec
+from feedlake.sources.outline import Feed
 from feedlake.sources.stores import SwapStore, TableStore, as_store
 
+_INSERTED = "_inserted"
+
 
 def merge_feed(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: SwapStore | str,
     *,
     upserted: Sequence[TableSpec] = (),
@@ -39,27 +38,30 @@ def merge_feed(
     Rows are ordered by date, file name and line, and those without id are ignored. In an
     ``upserted`` table, such as accounts, each id's last row replaces its stored rows and is
     stamped with its ``feed_date`` and ``file_name``. In an ``appended`` table, such as
-    transactions, each id's first row is added unless the id is stored; it is stamped only if
-    the table has those columns.
+    transactions, each id's first row is added unless the id is stored; see :func:`last_inserted`.
     """
     store = as_store(spark, target, SwapStore)
-    tables = [*upserted, *appended]
-    routed = route_typed(as_lines(spark, feed), tables)
-    with stage(routed) as staged, Scratch(spark, "merge") as scratch:
+    with split_typed(spark, feed, [*upserted, *appended]) as split:
 
         def merge(table: TableSpec) -> int:
-            rows = conform_to_schema(staged.rows(table.name), table.schema, LINE_KEY)
+            rows = conform_to_schema(split.rows(table.name), table.schema, LINE_KEY)
             pick = greatest_per_key if table in upserted else least_per_key
-            winners = pick(rows, [table.key], LINE_KEY).select(*table.columns, *FILE_KEY)
-            arriving = scratch.keep(winners).where(F.isnotnull(table.key))
+            winners = pick(rows, [table.key], LINE_KEY).drop("line_no")
+            arriving = split.scratch.keep(winners).where(F.isnotnull(table.key))
             if table in appended:
                 return _append_new(store, table, arriving)
-            upsert_table(store, table, arriving, FILE_KEY)
+            upsert_table(store, table, arriving.select(*table.columns, *FILE_KEY), FILE_KEY)
             return arriving.count()
 
-        touched = tables_with_rows(staged, tables)
+        split.stage_minor_tables()
+        touched = [*appended, *split.with_rows(upserted)]
         counts = run_together(spark, merge, touched)
-        return staged.report({table.name: n for table, n in zip(touched, counts, strict=True)})
+        return split.report({table.name: n for table, n in zip(touched, counts, strict=True)})
+
+
+def last_inserted(store: TableStore, table: TableSpec) -> DataFrame:
+    """The rows that the latest merge appended to a table, with ``feed_date`` and ``file_name``."""
+    return store.read(table.name + _INSERTED)
 
 
 def apply_extracts(store: SwapStore, table: TableSpec, updates: DataFrame) -> None:
@@ -81,10 +83,10 @@ def stored_or_empty(store: TableStore, table: TableSpec) -> DataFrame:
     return inline_table(store.spark, [], table.schema)
 
 
-def _append_new(store: TableStore, table: TableSpec, arriving: DataFrame) -> int:
-    stored = stored_or_empty(store, table)
-    stored_ids = in_id_range(stored, arriving, table.key).select(table.key).distinct()
-    new = arriving.join(stored_ids, table.key, "left_anti").select(stored.columns)
-    tally = Tally(new, inserted=F.lit(True))
-    store.append(tally.rows, table.name)
+def _append_new(store: SwapStore, table: TableSpec, arriving: DataFrame) -> int:
+    stored = in_id_range(stored_or_empty(store, table), arriving, table.key)
+    new = arriving.join(stored.select(table.key).distinct(), table.key, "left_anti")
+    tally = Tally(new.select(*table.columns, *FILE_KEY), inserted=F.lit(1))
+    store.overwrite(tally.rows, table.name + _INSERTED)
+    store.append(last_inserted(store, table).select(table.columns), table.name)
     return tally["inserted"]

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.audits.loads import bronze_columns, control_totals, rows_per_file
+from feedlake.functions.constants import inline_table
 from feedlake.operators.details import SILVER_SCHEMA
 from feedlake.plans import chains, checked_load, merges, silver
 from feedlake.plans.raw_load import append_daily, load_raw
 from feedlake.plans.typed_load import load_resumable, load_section, load_typed, reload_daily
+from feedlake.scaling.concurrency import side_by_side
 from feedlake.schemas import (
     ACCOUNTS,
     CUSTOMERS,
@@ -18,10 +20,12 @@ from feedlake.schemas import (
     SILVER_INPUTS,
     TRANSACTIONS,
     extended,
+    table_for,
 )
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.dataset import Dataset
-from feedlake.sources.stores import SwapStore
+
+_BOOK = tuple(table.name for table in SILVER_INPUTS)
 
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +36,16 @@ def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(spark, store.read_all(report.rows))
 
 
-def typed_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the transactions out of the feed files; the stored rows with their source."""
+def typed_load_transactions(
+    spark: SparkSession, data_dir: str, section: str = TRANSACTIONS.section
+) -> DataFrame:
+    """Load only one section's table out of the feed files; the stored rows with their source."""
     data = Dataset(spark, data_dir)
     store = data.new_store()
-    if load_section(spark, data.feed_files(), store, "TRANSACTIONS").rows:
-        return store.read(TRANSACTIONS.name)
-    columns = f"feed_date date, file_name string, {TRANSACTIONS.schema.toDDL()}"
-    return spark.createDataFrame([], columns)
+    table = table_for(section)
+    if load_section(spark, data.feed_files(), store, section).rows:
+        return store.read(table.name)
+    return inline_table(spark, [], f"feed_date date, file_name string, {table.schema.toDDL()}")
 
 
 def typed_reload_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def typed_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good feed rows and quarantine the others; one row per unreadable value."""
     data = Dataset(spark, data_dir)
     store = data.new_store()
-    checked_load.load_with_quarantine(spark, data.lines(), store)
+    checked_load.load_with_quarantine(spark, data.feed(), store)
     problems = store.read(checked_load.QUARANTINE).select("*", F.inline("problems"))
     return problems.select(*FILE_KEY, "line_no", "column_name", "table_name", "raw_value")
 
@@ -108,27 +114,25 @@ def feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored book and rebuild the silver table, which is returned."""
     data = Dataset(spark, data_dir)
-    store = data.working_copy(*[table.name for table in SILVER_INPUTS])
-    chains.run_daily(spark, data.feed_files(), store)
+    store, feed = side_by_side(spark, lambda: data.working_copy(*_BOOK), data.feed_files)
+    chains.run_daily(spark, feed, store)
     return store.read(silver.SILVER)
 
 
 def feed_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's accounts; the merged table, with the date of each row that was fed."""
     data = Dataset(spark, data_dir)
-    store = data.working_copy(ACCOUNTS.name)
-    merges.merge_feed(spark, data.feed_files(), store, upserted=[ACCOUNTS])
+    store, feed = side_by_side(spark, lambda: data.working_copy(ACCOUNTS.name), data.feed_files)
+    merges.merge_feed(spark, feed, store, upserted=[ACCOUNTS])
     return store.read(ACCOUNTS.name, extended(ACCOUNTS.schema, feed_date=DATE))
 
 
 def feed_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's transactions that are not stored yet; the inserted rows."""
     data = Dataset(spark, data_dir)
-    store = SwapStore(spark, data.new_location("tables"))
-    undated = data.table(TRANSACTIONS.name).withColumn("feed_date", F.lit(None).cast("date"))
-    store.overwrite(undated, TRANSACTIONS.name)
-    merges.merge_feed(spark, data.feed_files(), store, appended=[TRANSACTIONS])
-    return store.read(TRANSACTIONS.name).where(F.isnotnull("feed_date"))
+    store, feed = side_by_side(spark, lambda: data.working_copy(TRANSACTIONS.name), data.feed_files)
+    merges.merge_feed(spark, feed, store, appended=[TRANSACTIONS])
+    return merges.last_inserted(store, TRANSACTIONS).drop("file_name")
 
 
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +146,7 @@ def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table, then refresh it in place for the account and customer extracts."""
     data = Dataset(spark, data_dir)
-    store = data.working_copy(*[table.name for table in SILVER_INPUTS])
+    store = data.working_copy(*_BOOK)
     silver.build_bucketed_silver(store, buckets=spark.sparkContext.defaultParallelism)
     silver.refresh_silver(store, data.account_updates(), data.customer_updates())
     return silver.read_bucketed_silver(store)

@@ -2,28 +2,27 @@
 
 Columns come from the section's header and types from the values, so nothing has to be declared.
 Each row also records its source as ``_feed_date`` and ``_file_name``. ``feed`` is a location of
-text files or a DataFrame of lines; ``target`` is a store, or a folder for a ``BronzeStore``.
+text files or a ``Feed``; ``target`` is a store, or a folder for a ``BronzeStore``.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.concurrency import run_together
+from feedlake.functions.constants import inline_table
 from feedlake.functions.inference import INFERRED_TYPES, common_type
-from feedlake.functions.values import read_value
-from feedlake.operators.records import infer_column_types, zip_records
-from feedlake.operators.sections import bind_headers, route_raw
-from feedlake.plans.staging import LoadReport, StagedFeed, stage
+from feedlake.operators.conform import convert_columns
+from feedlake.operators.records import columns_by_name, infer_column_types
+from feedlake.plans.staging import LoadReport, SplitFeed, split_raw
+from feedlake.scaling.concurrency import run_together, side_by_side
 from feedlake.sources.bronze import BronzeStore
-from feedlake.sources.feeds import as_lines
-from feedlake.sources.inline import inline_table
+from feedlake.sources.outline import Feed
 from feedlake.sources.stores import TableStore, as_store
 
 SOURCE_FIELDS = (
@@ -42,7 +41,7 @@ class SchemaChangeError(ValueError):
 
 def load_raw(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: TableStore | str,
     *,
     load_id: str | None = None,
@@ -55,18 +54,19 @@ def load_raw(
     """
     store = as_store(spark, target, BronzeStore)
     once = {} if load_id is None else {"load_id": load_id}
-    with stage(bind_headers(route_raw(as_lines(spark, feed)))) as staged:
-        inferred = _inferred_columns(staged)
-        schemas = {name: _schema_for(store, name, inferred[name,]) for name in staged.row_counts()}
+    with split_raw(spark, feed) as split:
+        infer = partial(_inferred_columns, split)
+        inferred, _ = side_by_side(spark, infer, split.stage_minor_tables)
+        schemas = {name: _schema_for(store, name, inferred[name,]) for name in split.row_counts()}
 
         def append(name: str) -> None:
-            store.append(_bronze_rows(staged.rows(name), schemas[name]), name, **once)
+            store.append(_bronze_rows(split.rows(name), schemas[name]), name, **once)
 
         run_together(spark, append, schemas)
-        return staged.report()
+        return split.report()
 
 
-def append_daily(spark: SparkSession, feed: DataFrame | str, target: TableStore | str) -> DataFrame:
+def append_daily(spark: SparkSession, feed: Feed | str, target: TableStore | str) -> DataFrame:
     """Append each delivery in date order, as if it had been loaded on its day.
 
     Returns one row per delivery and table that got rows from it: how many were added, how many
@@ -74,21 +74,22 @@ def append_daily(spark: SparkSession, feed: DataFrame | str, target: TableStore
     deliveries, and the tables advance through the dates side by side.
     """
     store = as_store(spark, target, BronzeStore)
-    with stage(bind_headers(route_raw(as_lines(spark, feed))), by_delivery=True) as staged:
-        inferred = _inferred_columns(staged, by=["feed_date"])
+    with split_raw(spark, feed) as split:
+        infer = partial(_inferred_columns, split, by=["feed_date"])
+        inferred, _ = side_by_side(spark, infer, split.stage_by_delivery)
 
         def append(name: str) -> Iterator[tuple]:
             exists = store.exists(name)
             stored = store.read(name).count() if exists else 0
-            for delivery in staged.deliveries():
-                if added := staged.row_counts(delivery).get(name):
+            for delivery in split.deliveries():
+                if added := split.row_counts(delivery).get(name):
                     schema = _schema_for(store, name, inferred[name, delivery])
-                    store.append(_bronze_rows(staged.rows(name, delivery), schema), name)
+                    store.append(_bronze_rows(split.rows(name, delivery), schema), name)
                     stored += added
                     yield delivery, name, added, stored, not exists
                     exists = True
 
-        logs = run_together(spark, lambda name: list(append(name)), staged.row_counts())
+        logs = run_together(spark, lambda name: list(append(name)), split.row_counts())
     return inline_table(spark, [entry for log in logs for entry in log], _APPEND_LOG)
 
 
@@ -100,10 +101,10 @@ def feed_fields(schema: T.StructType) -> dict[str, T.StructField]:
     }
 
 
-def _inferred_columns(staged: StagedFeed, by: Sequence[str] = ()) -> dict[tuple, list[Row]]:
+def _inferred_columns(split: SplitFeed, by: Sequence[str] = ()) -> dict[tuple, list[Row]]:
     """The columns of each table and ``by``, in header order. Only schemas are collected."""
     columns = defaultdict(list)
-    found = infer_column_types(staged.rows(), by).collect()
+    found = infer_column_types(split.all_rows(), by).collect()
     for column in sorted(found, key=lambda column: (column.place, column.column_name)):
         columns[tuple(column[name] for name in ("table_name", *by))].append(column)
     return columns
@@ -137,10 +138,8 @@ def _free_name(header: str, fields: Sequence[T.StructField]) -> str:
 
 def _bronze_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows in a bronze schema. An empty value stays empty in text and is null in other types."""
-    values = []
-    for header, field in feed_fields(schema).items():
-        text = F.try_element_at("record", F.lit(header))
-        value = text if field.dataType == T.StringType() else read_value(text, field.dataType)
-        values.append(value.alias(field.name, metadata=field.metadata))
-    source = [F.col(field.name.removeprefix("_")).alias(field.name) for field in SOURCE_FIELDS]
-    return zip_records(rows).select(*source, *values)
+    fields = feed_fields(schema)
+    source = [f"{field.name.removeprefix('_')} AS {field.name}" for field in SOURCE_FIELDS]
+    texts = columns_by_name(rows, {field.name: header for header, field in fields.items()}, source)
+    typed = [field for field in fields.values() if field.dataType != T.StringType()]
+    return convert_columns(texts, T.StructType(typed)).to(schema)

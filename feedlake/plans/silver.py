@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from feedlake.concurrency import run_together
 from feedlake.operators.details import SILVER_SCHEMA, transaction_details
-from feedlake.operators.joins import skew_join
 from feedlake.plans.merges import apply_extracts
+from feedlake.scaling.concurrency import run_together
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch
+from feedlake.scaling.sizes import fits_broadcast
 from feedlake.schemas import ACCOUNTS, CUSTOMERS, SILVER_INPUTS, extended
-from feedlake.sources.scratch import Scratch
 from feedlake.sources.stores import SwapStore, TableStore, as_store
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,11 @@ def refresh_silver(
         touched = sorted(row[0] for row in affected.select(_bucket(buckets)).distinct().collect())
         stored = store.read(SILVER, extended(SILVER_SCHEMA, **{_BUCKET: IntegerType()}))
         in_touched = stored.where(F.col(_BUCKET).isin(touched))
-        kept = skew_join(in_touched, affected.select(ACCOUNTS.key), ACCOUNTS.key, "left_anti")
+        replaced = affected.select(ACCOUNTS.key).distinct()
+        kept = skew_join(in_touched, replaced, ACCOUNTS.key, "left_anti")
+        if not fits_broadcast(replaced):
+            # The join has then shuffled the kept rows out of their buckets.
+            kept = _bucketed(kept, buckets)
         fresh = _bucketed(transaction_details(transactions, affected, customers), buckets)
         store.overwrite_partitions(kept.unionByName(fresh), SILVER, _BUCKET, touched)
     log.info("Refreshed %d of %d silver buckets", len(touched), buckets)

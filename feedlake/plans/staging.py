@@ -5,21 +5,26 @@ from __future__ import annotations
 import datetime
 import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.blocks import BLOCK
-from feedlake.schemas import FILE_KEY
-from feedlake.sources.scratch import Scratch
+from feedlake.operators.sections import RAW, TYPED, Profile, bind_headers, route_typed, routed_rows
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch
+from feedlake.schemas import FILE_KEY, TableSpec
+from feedlake.sources.feeds import open_feed
+from feedlake.sources.outline import Feed
 
 log = logging.getLogger(__name__)
 
-#: The columns that identify a line and put the lines of all files in order.
-LINE_KEY = (*FILE_KEY, BLOCK, "line_no")
+# A table with this share of a feed's lines is cheaper to read from the feed again than to copy.
+_BULK_SHARE = 1 / 3
+# Fewer rows than this do not deserve a task, and so a file, of their own.
+_SMALLEST_TASK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -30,22 +35,53 @@ class LoadReport:
     rows: dict[str, int]
 
 
-class StagedFeed:
-    """A feed's lines, stored by table so that each table's job reads only its own rows.
+class SplitFeed:
+    """A feed's rows by table. All counts come from its outline, before any row is parsed."""
 
-    Lines that no table takes are present with a null ``table_name`` and without their text.
-    """
-
-    def __init__(self, lines: DataFrame):
-        self.lines = lines
-        counts = lines.groupBy("table_name", "feed_date").count().collect()
+    def __init__(self, feed: Feed, routed: DataFrame, profile: Profile, scratch: Scratch):
+        self.routed = routed
+        self.scratch = scratch
+        self._feed = feed
+        self._profile = profile
+        self._in_feed = routed_rows(feed, routed, profile)
+        self._staged: DataFrame | None = None
+        self._staged_tables: set[str] = set()
+        counts = routed.groupBy("table_name", "feed_date").sum("line_count").collect()
         self._counts = {(table, date): count for table, date, count in counts}
 
-    def rows(self, table: str | None = None, delivery: datetime.date | None = None) -> DataFrame:
-        """The rows of one table or of all, from one delivery or from all."""
-        name = F.col("table_name")
-        rows = self.lines.where(name.isNotNull() if table is None else name == table)
-        return rows if delivery is None else rows.where(F.col("feed_date") == delivery)
+    def without_files(self, files: DataFrame) -> SplitFeed:
+        """The same feed without some files. They leave the outline, so no row is joined to them."""
+        others = skew_join(self.routed, files.select(*FILE_KEY), FILE_KEY, "left_anti")
+        return SplitFeed(self._feed, self.scratch.keep(others), self._profile, self.scratch)
+
+    def stage_minor_tables(self) -> None:
+        """Copy the smaller tables to scratch space, so that each need not read the whole feed."""
+        bulk = _BULK_SHARE * sum(self._counts.values())
+        minor = {table for table, count in self.row_counts().items() if count < bulk}
+        if len(minor) > 1:
+            self._stage(minor, ["table_name"])
+
+    def stage_by_delivery(self) -> None:
+        """Copy all rows to scratch space, for a job that reads them one delivery at a time."""
+        if len(self.deliveries()) > 1:
+            self._stage(set(self.row_counts()), ["table_name", "feed_date"])
+        else:
+            self.stage_minor_tables()
+
+    def all_rows(self) -> DataFrame:
+        """The rows of all tables."""
+        return self._feed.spread(self._in_feed)
+
+    def rows(self, table: str, delivery: datetime.date | None = None) -> DataFrame:
+        """The rows of one table, from one delivery or from all."""
+        chosen = F.col("table_name") == table
+        if delivery is not None:
+            chosen &= F.col("feed_date") == delivery
+        if table in self._staged_tables:
+            rows = self._staged.where(chosen)
+            return rows.coalesce(self.row_counts(delivery).get(table, 0) // _SMALLEST_TASK_ROWS + 1)
+        rows = self._feed.spread(self._in_feed.where(chosen))
+        return rows if table in self.row_counts(delivery) else rows.limit(0)
 
     def row_counts(self, delivery: datetime.date | None = None) -> dict[str, int]:
         """The rows per table, largest first. A table without rows is left out."""
@@ -55,6 +91,15 @@ class StagedFeed:
                 counts[table] += count
         return dict(sorted(counts.items(), key=lambda entry: (-entry[1], entry[0])))
 
+    def largest_first(self, tables: Sequence[TableSpec]) -> list[TableSpec]:
+        """The tables in the order in which their jobs should start."""
+        counts = self.row_counts()
+        return sorted(tables, key=lambda table: -counts.get(table.name, 0))
+
+    def with_rows(self, tables: Sequence[TableSpec]) -> list[TableSpec]:
+        """Those of the tables for which the feed has rows, largest first."""
+        return self.largest_first([table for table in tables if table.name in self.row_counts()])
+
     def deliveries(self) -> list[datetime.date]:
         """The feed's dates in order, including those that bring no rows."""
         return sorted({date for _, date in self._counts})
@@ -65,18 +110,23 @@ class StagedFeed:
         log.info("Read %d lines and stored %s", report.lines_read, report.rows)
         return report
 
+    def _stage(self, tables: set[str], layout: Sequence[str]) -> None:
+        rows = self._in_feed.where(F.col("table_name").isin(sorted(tables)))
+        self._staged = self.scratch.keep(rows.drop("names", "doubled"), partition_by=layout)
+        self._staged_tables = tables
+
+
+@contextmanager
+def split_typed(
+    spark: SparkSession, feed: Feed | str, tables: Sequence[TableSpec]
+) -> Iterator[SplitFeed]:
+    """The rows that the typed load takes, for the length of a ``with`` block."""
+    with open_feed(spark, feed) as opened, Scratch(spark, "staging") as scratch:
+        yield SplitFeed(opened, scratch.keep(route_typed(opened, tables)), TYPED, scratch)
+
 
 @contextmanager
-def stage(routed: DataFrame, *, by_delivery: bool = False) -> Iterator[StagedFeed]:
-    """Write routed lines to scratch space for the length of a ``with`` block.
-
-    Set ``by_delivery`` if the rows will be read one delivery at a time.
-    """
-    taken = F.isnotnull("table_name")
-    texts = [name for name in ("header", "line_text") if name in routed.columns]
-    lines = routed.select(
-        *LINE_KEY, "table_name", *[F.when(taken, F.col(name)).alias(name) for name in texts]
-    )
-    layout = ["table_name", "feed_date"] if by_delivery else ["table_name"]
-    with Scratch(routed.sparkSession, "staging") as scratch:
-        yield StagedFeed(scratch.keep(lines, partition_by=layout))
+def split_raw(spark: SparkSession, feed: Feed | str) -> Iterator[SplitFeed]:
+    """The rows that the raw load takes, with their headers, for the length of a ``with`` block."""
+    with open_feed(spark, feed) as opened, Scratch(spark, "staging") as scratch:
+        yield SplitFeed(opened, bind_headers(opened), RAW, scratch)

@@ -1,7 +1,7 @@
 """The typed load: feed files replace the contents of the declared tables.
 
 In every variant a table that gets no rows is not written and keeps its old contents. ``feed`` is
-a location of text files or a DataFrame of lines; ``target`` is a store or a folder.
+a location of text files or a ``Feed``; ``target`` is a store or a folder.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.concurrency import run_together
+from feedlake.files import Folder
+from feedlake.functions.constants import inline_table
 from feedlake.operators.conform import conform_to_schema, unreadable_values
-from feedlake.operators.sections import route_typed
-from feedlake.plans.staging import LoadReport, StagedFeed, stage
+from feedlake.plans.staging import LoadReport, SplitFeed, split_typed
+from feedlake.scaling.concurrency import run_together
 from feedlake.schemas import BANK_TABLES, FILE_KEY, TableSpec, table_for
-from feedlake.sources.feeds import as_lines
-from feedlake.sources.files import Folder
-from feedlake.sources.inline import inline_table
+from feedlake.sources.outline import Feed
 from feedlake.sources.stores import TableStore, as_store
 
 _RELOAD_LOG = (
@@ -33,7 +32,7 @@ class UnreadableValueError(ValueError):
 
 def load_typed(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: TableStore | str,
     tables: Sequence[TableSpec] = BANK_TABLES,
     *,
@@ -48,22 +47,23 @@ def load_typed(
     if on_error not in ("null", "fail"):
         raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
     store = as_store(spark, target)
-    with stage(route_typed(as_lines(spark, feed), tables)) as staged:
+    with split_typed(spark, feed, tables) as split:
         if on_error == "fail":
-            _require_readable(staged, tables)
+            _require_readable(split, tables)
 
         def write(table: TableSpec) -> None:
             keep = FILE_KEY if with_source else ()
-            rows = conform_to_schema(staged.rows(table.name), table.schema, keep)
+            rows = conform_to_schema(split.rows(table.name), table.schema, keep)
             store.overwrite(rows, table.name)
 
-        run_together(spark, write, tables_with_rows(staged, tables))
-        return staged.report()
+        split.stage_minor_tables()
+        run_together(spark, write, split.with_rows(tables))
+        return split.report()
 
 
 def load_section(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: TableStore | str,
     section: str,
     tables: Sequence[TableSpec] = BANK_TABLES,
@@ -74,7 +74,7 @@ def load_section(
 
 def load_resumable(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: TableStore | str,
     progress: str,
     tables: Sequence[TableSpec] = BANK_TABLES,
@@ -91,23 +91,25 @@ def load_resumable(
     pending = [table for table in tables if not journal.exists(f"{table.name}.done")]
     if not pending:
         return LoadReport(lines_read=0, rows={})
-    with stage(route_typed(as_lines(spark, feed), pending)) as staged:
-        counts = staged.row_counts()
+    with split_typed(spark, feed, pending) as split:
+        counts = split.row_counts()
 
         def complete(table: TableSpec) -> None:
             if table.name in counts:
-                rows = conform_to_schema(staged.rows(table.name), table.schema, FILE_KEY)
+                rows = conform_to_schema(split.rows(table.name), table.schema, FILE_KEY)
                 store.overwrite(rows, table.name)
             journal.create(f"{table.name}.done", f"{counts.get(table.name, 0)} rows\n")
 
-        chosen = tables_with_rows(staged, pending)[:max_tables]
+        chosen = split.with_rows(pending)[:max_tables]
+        if len(chosen) > 1:
+            split.stage_minor_tables()
         run_together(spark, complete, chosen + [t for t in pending if t.name not in counts])
-        return staged.report({table.name: counts[table.name] for table in chosen})
+        return split.report({table.name: counts[table.name] for table in chosen})
 
 
 def reload_daily(
     spark: SparkSession,
-    feed: DataFrame | str,
+    feed: Feed | str,
     target: TableStore | str,
     tables: Sequence[TableSpec] = BANK_TABLES,
 ) -> DataFrame:
@@ -118,33 +120,30 @@ def reload_daily(
     once for all deliveries, and the tables advance through the dates side by side.
     """
     store = as_store(spark, target)
-    with stage(route_typed(as_lines(spark, feed), tables), by_delivery=True) as staged:
-        logs = run_together(spark, lambda table: list(_reload(staged, store, table)), tables)
+    with split_typed(spark, feed, tables) as split:
+        split.stage_by_delivery()
+        in_turn = split.largest_first(tables)
+        logs = run_together(spark, lambda table: list(_reload(split, store, table)), in_turn)
     return inline_table(spark, [entry for log in logs for entry in log], _RELOAD_LOG)
 
 
-def tables_with_rows(staged: StagedFeed, tables: Sequence[TableSpec]) -> list[TableSpec]:
-    """The tables for which the feed has rows, largest first."""
-    by_name = {table.name: table for table in tables}
-    return [by_name[name] for name in staged.row_counts()]
-
-
-def _reload(staged: StagedFeed, store: TableStore, table: TableSpec) -> Iterator[tuple]:
+def _reload(split: SplitFeed, store: TableStore, table: TableSpec) -> Iterator[tuple]:
     exists = store.exists(table.name)
     row_count = store.read(table.name).count() if exists else 0
     source: datetime.date | None = None
-    for delivery in staged.deliveries():
+    for delivery in split.deliveries():
         outcome = "kept" if exists else "absent"
-        if arriving := staged.row_counts(delivery).get(table.name):
-            rows = conform_to_schema(staged.rows(table.name, delivery), table.schema)
+        if arriving := split.row_counts(delivery).get(table.name):
+            rows = conform_to_schema(split.rows(table.name, delivery), table.schema)
             store.overwrite(rows, table.name)
             outcome, exists, source, row_count = "replaced", True, delivery, arriving
         yield delivery, table.name, outcome, source, row_count
 
 
-def _require_readable(staged: StagedFeed, tables: Sequence[TableSpec]) -> None:
-    if bad := unreadable_values(staged.rows(), tables).first():
+def _require_readable(split: SplitFeed, tables: Sequence[TableSpec]) -> None:
+    if bad := unreadable_values(split.all_rows(), tables).first():
         raise UnreadableValueError(
-            f"{bad.raw_value!r} in {bad.file_name} of {bad.feed_date} cannot be read as"
-            f" {bad.table_name}.{bad.column_name}, a {bad.data_type}; nothing was written"
+            f"{bad.raw_value!r} in line {bad.line_no} of {bad.file_name} of {bad.feed_date} cannot"
+            f" be read as {bad.table_name}.{bad.column_name}, a {bad.data_type}."
+            " Nothing was written."
         )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.money import TOTAL, flows, outflow
 from feedlake.functions.times import day_of, month_of
-from feedlake.operators.blocks import BLOCK, block_of
-from feedlake.operators.joins import skew_join
 from feedlake.operators.ledger import BALANCE_ORDER, last_entry, with_balance, without_nulls
-from feedlake.operators.scans import scan
 from feedlake.operators.versions import one_per_id
+from feedlake.scaling.blocks import BLOCK, block_of, in_blocks
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scans import scan
+from feedlake.scaling.scratch import materialize
 from feedlake.schemas import MONEY
-from feedlake.sources.scratch import materialize
 
 
 def monthly_statements(transactions: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def daily_balances(transactions: DataFrame, start: datetime.date, end: datetime.
 def dormant_accounts(
     accounts: DataFrame, transactions: DataFrame, report_date: datetime.date, idle_days: int = 90
 ) -> DataFrame:
-    """Open accounts whose last transaction, or else their opening, is ``idle_days`` old or unknown."""
+    """Open accounts whose last transaction, or else opening, is ``idle_days`` old or unknown."""
     activity = (
         transactions.where(day_of("transactiondatetime") <= report_date)
         .groupBy("accountid")
@@ -99,11 +99,8 @@ def overdraft_spells(
         *BALANCE_ORDER, "accountid"
     )
     overdrawn = materialize(_ever_overdrawn(ledger, accounts, account_types))
-    entries = (
-        skew_join(ledger, overdrawn, "accountid")
-        .distinct()
-        .withColumn(BLOCK, block_of(ledger, ["accountid"], BALANCE_ORDER))
-    )
+    distinct = skew_join(ledger, overdrawn, "accountid").distinct()
+    entries = in_blocks(distinct, ["accountid"], BALANCE_ORDER, like=ledger)
     beyond = F.col("balanceafter") < -F.col("overdraft_limit")
     starts = (beyond & ~F.col("was_beyond").eqNullSafe(True)).cast("int")
     linked = scan(entries, ["accountid"], BALANCE_ORDER, previous={"was_beyond": beyond})
@@ -127,7 +124,7 @@ def _ever_overdrawn(ledger: DataFrame, accounts: DataFrame, account_types: DataF
         .agg(F.coalesce(F.max("limit"), F.lit(0)).cast(MONEY).alias("overdraft_limit"))
     )
     lows = ledger.groupBy("accountid").agg(F.min("balanceafter").alias("low"))
-    return lows.join(limits, "accountid").where(F.col("low") < -F.col("overdraft_limit")).drop("low")
+    return lows.join(limits, "accountid").where("low < -overdraft_limit").drop("low")
 
 
 def transaction_velocity(transactions: DataFrame) -> DataFrame:
@@ -136,28 +133,30 @@ def transaction_velocity(transactions: DataFrame) -> DataFrame:
     ledger = without_nulls(transactions, "accountid", *order).select("accountid", *order)
     block = block_of(ledger, ["accountid"], order)
     entries = ledger.distinct()
+    if block is None:
+        return _velocity_by_window(entries)
 
     ordinary = _velocity_by_window(entries.where(block.isNull()))
     events = _with_movements(entries.where(block.isNotNull())).withColumn(BLOCK, block)
     figures = {name: F.col(name) for name in ("count_24h", "money_out_24h")}
     busy = scan(events, ["accountid"], order, total=figures).where(F.isnotnull("transactionid"))
-    return ordinary.unionByName(busy.drop(BLOCK)).withColumn(
-        "money_out_24h", F.col("money_out_24h").cast(TOTAL)
-    )
+    return ordinary.unionByName(busy.drop(BLOCK).to(ordinary.schema.toNullable()))
 
 
 def _velocity_by_window(entries: DataFrame) -> DataFrame:
     """The difference of two running totals. A sliding frame would be summed anew for each row."""
-    since_start = "PARTITION BY accountid ORDER BY transactiondatetime RANGE BETWEEN UNBOUNDED PRECEDING"
+    ledger = "PARTITION BY accountid ORDER BY transactiondatetime RANGE BETWEEN UNBOUNDED PRECEDING"
 
     def last_day(value: str) -> str:
         return (
-            f"sum({value}) OVER ({since_start} AND CURRENT ROW)"
-            f" - coalesce(sum({value}) OVER ({since_start} AND INTERVAL 24 HOURS PRECEDING), 0)"
+            f"sum({value}) OVER ({ledger} AND CURRENT ROW)"
+            f" - coalesce(sum({value}) OVER ({ledger} AND INTERVAL 24 HOURS PRECEDING), 0)"
         )
 
     return entries.withColumn("outflow", outflow()).selectExpr(
-        *entries.columns, f"{last_day('1')} AS count_24h", f"{last_day('outflow')} AS money_out_24h"
+        *entries.columns,
+        f"{last_day('1')} AS count_24h",
+        f"cast({last_day('outflow')} AS {TOTAL}) AS money_out_24h",
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.money import combined_flows, flows, total
 from feedlake.functions.times import month_of
-from feedlake.operators.details import silver_weights
-from feedlake.operators.graphs import resolve_chains
-from feedlake.operators.joins import skew_join
+from feedlake.operators.details import with_silver_weights
 from feedlake.operators.ledger import without_nulls
+from feedlake.scaling.graphs import resolve_chains
+from feedlake.scaling.joins import skew_join
 
 
 def flow_rollup(transactions: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -22,8 +22,9 @@ def flow_rollup(transactions: DataFrame, accounts: DataFrame, branches: DataFram
         .groupBy("accountid", *period)
         .agg(*flows())
     )
+    placed = accounts.groupBy("accountid", "branchid").count()
     per_branch = (
-        per_account.join(accounts.groupBy("accountid", "branchid").count(), "accountid")
+        skew_join(placed, per_account, "accountid", keys_like=accounts)
         .groupBy(*period, "branchid")
         .agg(*combined_flows(F.col("count")))
     )
@@ -56,7 +57,7 @@ def top_customers(
         .agg(F.sum(F.abs("amount")).alias("turnover"), F.count("*").alias("transactions"))
     )
     per_customer = (
-        per_account.join(silver_weights(accounts, customers, ["branchid"]), "accountid")
+        with_silver_weights(per_account, accounts, customers, ["branchid"])
         .groupBy("branchid", "currency", "customerid")
         .agg(
             total(F.col("turnover") * F.col("weight")).alias("turnover"),

@@ -1,7 +1,7 @@
 """Holdings, spending, compliance and identity per customer.
 
 Reports over the silver join total the transactions per account first and then apply
-:func:`feedlake.operators.details.silver_weights`, so a busy account is a handful of rows.
+:func:`feedlake.operators.details.with_silver_weights`, so a busy account is a handful of rows.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from feedlake.functions.money import combined_flows, flows, total
 from feedlake.functions.text import ascii_upper, code_word
 from feedlake.functions.times import month_of
-from feedlake.operators.details import account_holdings, silver_weights
-from feedlake.operators.graphs import connected_components
-from feedlake.operators.joins import skew_join
+from feedlake.operators.details import account_holdings, with_silver_weights
 from feedlake.operators.ledger import without_nulls
-from feedlake.sources.scratch import Scratch
+from feedlake.scaling.graphs import connected_components
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch
 
 _PHONE_DIGITS = 10
 
@@ -76,9 +76,8 @@ def segment_category_spend(
         .agg(F.count("*").alias("payments"), F.sum(-F.col("amount")).alias("spend"))
     )
     segment = ["month_start", "currency", "customersegment"]
-    weights = silver_weights(accounts, customers, customer_columns=["customersegment"])
     categories = (
-        payments.join(weights, "accountid")
+        with_silver_weights(payments, accounts, customers, customer_columns=["customersegment"])
         .groupBy(*segment, "merchantcategory")
         .agg(
             F.sum(F.col("payments") * F.col("weight")).alias("payment_count"),
@@ -94,12 +93,11 @@ def kyc_exposure(transactions: DataFrame, accounts: DataFrame, customers: DataFr
     """The money moved by customers without a passed identity check, per status and currency."""
     status = F.coalesce(code_word("kycstatus"), F.lit("unknown"))
     unchecked = customers.where(status != "passed").withColumn("check_status", status)
-    weights = silver_weights(accounts, unchecked, customer_columns=["check_status"])
     moved = transactions.groupBy("accountid", "currency").agg(
         *flows(), F.max("transactiondatetime").alias("last_transaction")
     )
     return (
-        moved.join(weights, "accountid")
+        with_silver_weights(moved, accounts, unchecked, customer_columns=["check_status"])
         .groupBy("customerid", "check_status", "currency")
         .agg(
             F.count("*").alias("account_count"),

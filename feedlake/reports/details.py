@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedlake.operators.joins import skew_join
+from feedlake.scaling.joins import skew_join
 from feedlake.schemas import LOAN_PAYMENTS, LOANS
 
 _ENRICHED_COLUMNS = (
@@ -24,7 +24,14 @@ _ENRICHED_COLUMNS = (
     "employeelastname",
     "jobtitle",
 )
-_BORROWER_COLUMNS = ("customerid", "firstname", "lastname", "postcode", "customersegment", "kycstatus")
+_BORROWER_COLUMNS = (
+    "customerid",
+    "firstname",
+    "lastname",
+    "postcode",
+    "customersegment",
+    "kycstatus",
+)
 
 
 def enriched_transactions(

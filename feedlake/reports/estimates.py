@@ -15,6 +15,7 @@ from feedlake.functions.text import ascii_upper
 from feedlake.functions.times import month_of
 from feedlake.operators.details import account_holdings
 from feedlake.operators.ledger import without_nulls
+from feedlake.scaling.joins import skew_join
 from feedlake.schemas import MONEY
 
 _SHARDS = 1024
@@ -25,7 +26,7 @@ _QUANTILE_SKETCH_SIZE = 8192
 def active_customers(
     transactions: DataFrame, accounts: DataFrame, relative_error: float = 0.02
 ) -> DataFrame:
-    """The distinct customers with a transaction per month, by channel and overall (HyperLogLog++)."""
+    """The customers with a transaction per month, by channel and overall (HyperLogLog++)."""
     active = (
         without_nulls(transactions, "transactiondatetime")
         .select("accountid", month_of("transactiondatetime").alias("month_start"), "channel")
@@ -34,7 +35,7 @@ def active_customers(
     grain = F.when(F.grouping("channel") == 1, "month").otherwise("channel")
     estimate = F.approx_count_distinct("customerid", relative_error)
     return (
-        active.join(account_holdings(accounts), "accountid")
+        skew_join(account_holdings(accounts), active, "accountid", keys_like=accounts)
         .groupingSets([["month_start", "channel"], ["month_start"]], "month_start", "channel")
         .agg(grain.alias("grain"), estimate.alias("active_customers"))
         .select("grain", "month_start", "channel", "active_customers")
@@ -81,7 +82,9 @@ def frequent_payees(transactions: DataFrame, share: float = 0.001) -> DataFrame:
         transactions.where((F.col("amount") < 0) & (F.trim("description") != ""))
         .select(payee.alias("payee"))
         .groupBy(_shard())
-        .agg(F.expr(f"approx_top_k_accumulate(payee, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(payee, {tracked}) AS sketch"), F.count("*").alias("n")
+        )
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
     )
     return (

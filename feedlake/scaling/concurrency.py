@@ -27,3 +27,8 @@ def run_together(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """:func:`run_together` for jobs of different kinds."""
+    return run_together(spark, lambda job: job(), jobs)

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import skew_join
-from feedlake.sources.metrics import Tally
-from feedlake.sources.scratch import Scratch, materialize
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch, materialize
+from feedlake.scaling.sizes import Tally
 
 
 def resolve_chains(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that broadcast only what is small, and stay balanced when one key is very common."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.blocks import block_rows
-from feedlake.sources.metrics import broadcast_threshold, estimated_bytes
+from feedlake.functions.text import quoted
+from feedlake.scaling.sizes import block_rows, fits_broadcast, fits_one_task
 
 _SAMPLES_PER_BLOCK = 32
 _MAX_HOT_KEYS = 1024
@@ -25,6 +25,7 @@ def skew_join(
     *,
     condition: Column | None = None,
     keys_like: DataFrame | None = None,
+    size_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed ``left`` to ``right`` on equally named and typed keys.
 
@@ -32,22 +33,24 @@ def skew_join(
     hot keys of the left side are found by sampling; their left rows are spread over several
     salts and their right rows repeated for each. Adaptive execution cannot be relied on for
     this: it skips joins next to an aggregate, and with thousands of shuffle partitions it sees
-    only average block sizes.
+    only average block sizes. The sample decides only where rows go, never which rows match.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the
-    match further. ``keys_like`` is sampled in place of a left side that is costly to compute.
-    The result has the left columns, then the right ones without the keys.
+    match further. ``keys_like`` is sampled in place of a left side that is costly to compute,
+    and ``size_like`` is measured in place of a right side that it is known to bound. The result
+    has the left columns, then the right ones without the keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the salted rows of its right side")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
+    if fits_broadcast(right if size_like is None else size_like):
         right = F.broadcast(right)
     elif hot := _hot_keys(left if keys_like is None else keys_like, keys):
         salts = _salt_count(hot, keys)
         # Unlike a random number, this salt is the same when a lost task is run again. The
         # partition id spreads even rows that are copies of each other.
-        spread = F.xxhash64(F.spark_partition_id(), left.columns[0])
+        telling = next((name for name in left.columns if name not in keys), keys[0])
+        spread = F.xxhash64(F.spark_partition_id(), quoted(telling))
         left = left.withColumn(_SALT, F.pmod(spread, salts).cast("int"))
         right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, _SALT]
@@ -59,17 +62,17 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(_SALT, *renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for the rows is within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the commonest keys with over a block of rows, and the salts each needs."""
+    """The hashes of the commonest keys with over a block of rows, and the salts each needs.
+
+    A key that is left out holds under a thousandth of the rows, and is joined without salt.
+    """
+    if fits_one_task(rows):
+        return {}
     spark = rows.sparkSession
     per_block = min(_SAMPLES_PER_BLOCK, block_rows(spark))
     sample = rows.select(*keys).sample(fraction=per_block / block_rows(spark), seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > per_block)
+    counts = sample.groupBy(F.expr(_hash_of(keys))).count().where(F.col("count") > per_block)
     most = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return {
         key: min(math.ceil(count / per_block), most)
@@ -77,7 +80,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    """Hashed as text, so that both sides agree even if one holds the key in a wider integer."""
+    return f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
+
+
 def _salt_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
-    key = F.xxhash64(*keys)
-    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key.isin(list(hot)), F.element_at(salts, key)).otherwise(1)
+    key, listed = _hash_of(keys), ", ".join(f"{key}L" for key in hot)
+    salts = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    return F.expr(f"if({key} IN ({listed}), map({salts})[{key}], 1)")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedlake.operators.blocks import BLOCK
+from feedlake.scaling.blocks import BLOCK
 
 
 def scan(
@@ -30,24 +30,26 @@ def scan(
     ``final``
         the last non-null value in the whole group
 
-    ``rows`` must have non-null keys and a ``block`` column, see
-    :mod:`feedlake.operators.blocks`. A group runs in the order of its blocks, and of ``order``
-    within a block. The same window is applied twice: to the rows of each block, and to one
-    summary row per block, which gives what each block inherits from the others.
+    ``rows`` must have non-null keys and come from :func:`feedlake.scaling.blocks.in_blocks`.
+    Where that has cut a group, the same window is applied twice: to the rows of each block, and
+    to one summary row per block, which gives what each block inherits from the others.
     """
     previous, total, final = previous or {}, total or {}, final or {}
-    block = [*keys, BLOCK]
 
     def along(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
             **{name: F.last(name, ignorenulls=True).over(earlier) for name in previous},
-            **{name: F.sum(name).over(earlier) for name in total},
+            **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in total},
             **{name: F.last(name, ignorenulls=True).over(whole) for name in final},
         }
 
     own = rows.withColumns({**previous, **total, **final})
+    if BLOCK not in own.columns:
+        return own.withColumns(along(Window.partitionBy(*keys).orderBy(*order)))
+
+    block = [*keys, BLOCK]
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = (
         own.where(F.isnotnull(BLOCK))
@@ -62,10 +64,9 @@ def scan(
     inherited = summaries.select(*block, *[across[name].alias(carried[name]) for name in across])
 
     within = own.withColumns(along(Window.partitionBy(*block).orderBy(*order)))
-    zero = F.lit(0)
     combined = {
         **{name: F.coalesce(name, carried[name]) for name in previous},
-        **{name: F.coalesce(name, zero) + F.coalesce(carried[name], zero) for name in total},
+        **{name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in total},
         **{name: F.coalesce(carried[name], name) for name in final},
     }
     return within.join(inherited, block, "left").withColumns(combined).select(own.columns)

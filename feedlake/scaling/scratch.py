@@ -9,7 +9,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.sources.files import Folder, escape_glob
+from feedlake.files import Folder, escape_glob
+from feedlake.scaling.sizes import fits_one_task
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +42,10 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that was kept in it."""
         self._fs.delete(self._own, True)
         self._fs.cancelDeleteOnExit(self._own)
 
@@ -54,6 +59,10 @@ class Scratch(Folder):
         rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
+    def keep_if_large(self, rows: DataFrame) -> DataFrame:
+        """:meth:`keep`, unless the rows come from so little data that recomputing is cheaper."""
+        return rows if fits_one_task(rows) else self.keep(rows)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """:meth:`Scratch.keep` for rows that must last as long as the application."""

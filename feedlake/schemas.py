@@ -16,6 +16,9 @@ DATE = T.DateType()
 #: The columns that identify a feed file. All files of one date are a *delivery*.
 FILE_KEY = ("feed_date", "file_name")
 
+#: The columns that identify a feed line and put the lines of all files in order.
+LINE_KEY = (*FILE_KEY, "line_no")
+
 #: The columns that say which of two rows of the daily extracts is the later one.
 EXTRACT_ORDER = ("feed_date", "update_no")
 
@@ -48,6 +51,7 @@ def declare(section: str, /, **columns: T.DataType) -> TableSpec:
     return TableSpec(section, section.lower(), extended(T.StructType(), **columns))
 
 
+# The bank's ten tables: section names, and columns in the order in which the feed sends them.
 BRANCHES = declare(
     "BRANCHES",
     branchid=ID,

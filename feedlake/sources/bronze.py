@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.functions.text import exact_column
-from feedlake.sources.files import Folder, escape_glob
+from feedlake.files import Folder, escape_glob
+from feedlake.functions.text import quoted
 from feedlake.sources.stores import TableStore
 
 _SCHEMA_FILE = "_schema.json"
@@ -92,9 +92,9 @@ class BronzeStore(TableStore):
 def _widened(older: T.StructType, field: T.StructField) -> Column:
     if field.name not in older.names:
         return F.lit(None).cast(field.dataType).alias(field.name)
-    value = exact_column(field.name).cast(field.dataType)
+    value = F.col(quoted(field.name)).cast(field.dataType)
     if isinstance(older[field.name].dataType, T.DecimalType) and field.dataType == T.StringType():
         # Written out in full, without the zeros that the stored scale added.
-        digits = F.to_char(exact_column(field.name), F.lit(f"MI{'9' * 28}0.{'0' * 9}"))
+        digits = F.to_char(quoted(field.name), F.lit(f"MI{'9' * 28}0.{'0' * 9}"))
         value = F.regexp_replace(digits, r" |\.?0*\z", "")
     return value.alias(field.name)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlake.concurrency import run_together
+from feedlake.files import escape_glob
+from feedlake.scaling.concurrency import run_together
+from feedlake.scaling.scratch import Scratch
 from feedlake.sources.feeds import export_feed, read_archive
-from feedlake.sources.files import escape_glob
-from feedlake.sources.scratch import Scratch
+from feedlake.sources.outline import Feed
 from feedlake.sources.stores import FolderStore, SwapStore
 
 STORED_PREFIX = "bank_"
@@ -50,14 +51,14 @@ class Dataset:
         """The feed archive as it is stored."""
         return self._read("feed_lines")
 
-    def lines(self) -> DataFrame:
-        """The archived feed as lines that keep their archived line numbers."""
+    def feed(self) -> Feed:
+        """The archived feed, whose lines keep their archived numbers."""
         return read_archive(self.archive())
 
-    def feed_files(self, *, whole_files: bool = False) -> str:
+    def feed_files(self) -> str:
         """Restore the archived feed to text files and return their location."""
         location = self.new_location("feed")
-        export_feed(self.archive(), location, whole_files=whole_files)
+        export_feed(self.archive(), location)
         return location
 
     def stream(self, name: str, schema: StructType) -> DataFrame:

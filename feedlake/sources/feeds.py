@@ -1,149 +1,172 @@
-"""Feeds as DataFrames of lines, from text files or from an archive table.
-
-A DataFrame has no order, so every source gives each line its place as columns:
-
-``feed_date``, ``file_name``
-    the file it belongs to
-``block``
-    a stretch of that file small enough for one task; null if the file is one such stretch
-``line_no``
-    its order within the block
-``line_text``
-    the line without its line feed, and without the byte-order mark that may start the file
-"""
+"""Reading a feed from text files or from an archive table, and restoring files from an archive."""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
+import re
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
+from feedlake.files import Folder, escape_glob
+from feedlake.functions.constants import union_all
 from feedlake.functions.text import BYTE_ORDER_MARK, strip_byte_order_mark
-from feedlake.operators.blocks import BLOCK, block_of
-from feedlake.operators.scans import scan
+from feedlake.scaling.blocks import block_of
+from feedlake.scaling.scans import scan
+from feedlake.scaling.scratch import Scratch
+from feedlake.scaling.sizes import idle_cores
 from feedlake.schemas import FILE_KEY
-from feedlake.sources.files import Folder, escape_glob
+from feedlake.sources.outline import Feed, find_landmarks, link_landmarks, outlined
 
-_EXPORT_SCHEMA = "value string, feed_date date, file_name string, piece bigint"
+# The path of one piece of an exported file: its date, the piece's number and its encoded name.
+_PIECE_PATH = r"/feed_date=([^/]+)/piece=([0-9]{5})-([^/]*)/[^/]+$"
 _OFFSET_BITS = 44
+_SCANNED_TEXT = (
+    "path string, offset bigint, modified timestamp_ltz, position bigint, line_text string"
+)
+# Spark's default would pack a delivery's few large files into one task and its many small ones
+# into all the others.
+_FILE_OPENING_COST = "128k"
 
 
 def read_feed(
-    spark: SparkSession, location: str, feed_date: datetime.date | None = None
-) -> DataFrame:
-    """The lines of one text file, of all files below a folder, or of an exported feed.
+    spark: SparkSession,
+    location: str,
+    feed_date: datetime.date | None = None,
+    *,
+    only: Sequence[str] = (),
+) -> Feed:
+    """One text file, all files below a folder, or ``only`` some of those files.
 
     A file's name is its path below ``location``. Its date is ``feed_date`` if given, else the
-    last ``yyyy-MM-dd`` in its path, else the day it was last modified. Large files are read in
-    parallel, one block per split. ``line_no`` only orders the lines of a block; use
-    :func:`number_lines` where true line numbers are needed.
+    last ``yyyy-MM-dd`` in its path, else the day it was last modified. Files written by
+    :func:`export_feed` keep their archived name and date. Large files are read in parallel, and
+    lines are numbered from 1 in each file. The files must not change while the feed is in use.
     """
     folder = Folder(spark, location)
     if not (folder.is_file() or folder.has("*")):
         raise ValueError(f"The feed location {location!r} is missing or empty")
-    # By default the split size follows the number of executors. Fix it at its present value, so
-    # that two scans of a feed agree on its blocks even if the cluster is resized between them.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    return in_reading_order(_text_lines(spark.read, folder, feed_date))
+    text = _scan_text(spark, only or [folder.path])
+    part = F.xxhash64("path", "offset").alias("part")
+
+    scratch = Scratch(spark, "feed")
+    landmarks = find_landmarks(text, ["path", "offset", "modified"])
+    placed = landmarks.select("*", part, *_place_of_split(folder, feed_date))
+    counted = scan(
+        link_landmarks(scratch.keep(placed.drop("path", "offset", "modified"))),
+        FILE_KEY,
+        ["split", "position"],
+        total={"lines_before": F.expr("position - run_start + 1")},
+    )
+    numbered = counted.selectExpr("*", "lines_before + 1 - run_start AS shift")
+    return outlined(numbered, text.select(part, "position", "line_text"), ["part"], scratch)
 
 
-def watch_feed(spark: SparkSession, location: str, **options: object) -> DataFrame:
-    """A stream of the lines of the whole files that arrive below a folder.
+def read_archive(archive: DataFrame) -> Feed:
+    """An archive table, with ``feed_date``, ``file_name``, ``line_no`` and ``line_text``.
 
-    Pass each micro-batch through :func:`in_reading_order`. ``options`` are those of Spark's
-    file source, such as ``maxBytesPerTrigger``.
+    Rows may lie in any order. Lines keep their numbers, which must be unique in a file and may
+    skip.
     """
-    return _text_lines(spark.readStream.options(**options), Folder(spark, location), None)
-
-
-def in_reading_order(lines: DataFrame) -> DataFrame:
-    """Record as ``line_no`` the order in which a scan yields its lines. Apply before shuffling."""
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
-
+    scratch = Scratch(archive.sparkSession, "feed")
+    scanned = archive.selectExpr(*FILE_KEY, "bigint(line_no) AS position", "line_text")
+    landmarks = find_landmarks(scanned, FILE_KEY).selectExpr("*", "0L AS split", "0L AS shift")
+    text = F.col("line_text")
+    content = F.when(F.col("starts_file"), strip_byte_order_mark(text)).otherwise(text)
+    linked = link_landmarks(scratch.keep_if_large(landmarks)).withColumn("line_text", content)
+    feed = outlined(linked, scanned, FILE_KEY, scratch)
+    return dataclasses.replace(feed, idle_cores=idle_cores(archive))
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line_no`` with the line's number in its file, counted from 1."""
-    counted = scan(lines, FILE_KEY, ["line_no"], total={"lines_before": F.lit(1)})
-    return counted.withColumn("line_no", F.col("lines_before") + 1).drop("lines_before")
 
+def watch_feed(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
+    """A stream with the ``path`` of each feed file that arrives below a folder.
 
-def read_archive(archive: DataFrame) -> DataFrame:
-    """The lines of an archive table: ``feed_date, file_name, line_no, line_text`` in any order."""
-    lines = archive.withColumn(BLOCK, block_of(archive, FILE_KEY, ["line_no"]))
-    place = F.row_number().over(Window.partitionBy(*FILE_KEY, BLOCK).orderBy("line_no"))
-    starts_file = (F.coalesce(BLOCK, F.lit(0)) == 0) & (place == 1)
-    text = F.col("line_text")
-    content = F.when(starts_file, strip_byte_order_mark(text)).otherwise(text)
-    return lines.withColumn("line_text", content)
+    A file that was exported in pieces comes once, as its first piece.
+    """
+    arrivals = spark.readStream.load(
+        escape_glob(Folder(spark, location).path),
+        format="binaryFile",
+        schema="path string, modificationTime timestamp_ltz, length bigint, content binary",
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+    )
+    return arrivals.select("path").where(F.regexp_extract("path", _PIECE_PATH, 2).isin("", "00000"))
 
 
-def as_lines(spark: SparkSession, feed: DataFrame | str) -> DataFrame:
-    """The lines themselves, or those at a location."""
-    return feed if isinstance(feed, DataFrame) else read_feed(spark, feed)
+def open_feed(spark: SparkSession, feed: Feed | str) -> AbstractContextManager[Feed]:
+    """For a ``with`` block: the feed itself, which stays usable, or the one at a location."""
+    return nullcontext(feed) if isinstance(feed, Feed) else read_feed(spark, feed)
 
 
-def export_feed(archive: DataFrame, location: str, *, whole_files: bool = False) -> None:
+def export_feed(archive: DataFrame, location: str) -> None:
     """Write an archive table back to text files at a new location, byte for byte.
 
-    The layout is ``feed_date=…/file_name=…/piece=…/``. A long file is written as several
-    pieces in parallel, and :func:`read_feed` reads them as one file again. With ``whole_files``
-    every file is a single piece, which a stream needs but which takes one task per file.
+    The layout is ``feed_date=<date>/piece=<number>-<name>/``. A long file is written as
+    several pieces in parallel, and :func:`read_feed` reads them as one file again.
     """
-    piece = F.lit(0)
-    if not whole_files:
-        # A reader drops a byte-order mark that starts a piece, so none may start with one.
-        cuttable = archive.where(~F.col("line_text").startswith(BYTE_ORDER_MARK))
-        piece = F.coalesce(block_of(cuttable, FILE_KEY, ["line_no"]), piece)
-    layout = [*FILE_KEY, "piece"]
-    pieces = archive.withColumns({"piece": piece, "file_name": _to_folder_name("file_name")})
-    ordered = pieces.repartition(*layout).sortWithinPartitions(*layout, "line_no")
-    writer = ordered.select(*layout, "line_text").write.option("maxRecordsPerFile", 0)
-    writer.partitionBy(*layout).text(location)
-
-
-def _to_folder_name(name: str) -> Column:
-    """Any file name as ASCII that is never empty and that Spark need not escape again."""
-    return F.concat(F.translate(F.url_encode(name), "%", "~"), F.lit(".d"))
-
-
-def _from_folder_name(name: str) -> Column:
-    encoded = F.left(name, F.length(name) - len(".d"))
-    escaped = encoded.contains("~") | encoded.contains("+")
-    return F.when(escaped, F.url_decode(F.translate(encoded, "~", "%"))).otherwise(encoded)
-
-
-def _text_lines(
-    reader: DataFrameReader | DataStreamReader, folder: Folder, feed_date: datetime.date | None
-) -> DataFrame:
-    reader = reader.option("lineSep", "\n")
-    block = F.col("_metadata.file_block_start")
-    if folder.has("feed_date=*/file_name=*"):
-        text = reader.schema(_EXPORT_SCHEMA).text(escape_glob(folder.path))
-        date, name = F.col("feed_date"), _from_folder_name("file_name")
-        block = F.shiftleft("piece", _OFFSET_BITS) + block
-    else:
-        text = reader.text(escape_glob(folder.path), recursiveFileLookup=True)
-        date, name = _date_of_file(), _name_below(folder)
-    return text.select(
-        (F.lit(feed_date) if feed_date else date).alias("feed_date"),
-        name.alias("file_name"),
-        block.alias(BLOCK),
-        F.col("value").alias("line_text"),
+    # A reader drops a byte-order mark that starts a piece, so only the first may start with one.
+    cuttable = archive.where(~F.col("line_text").startswith(BYTE_ORDER_MARK))
+    block = block_of(cuttable, FILE_KEY, ["line_no"])
+    piece = F.lit(0) if block is None else F.coalesce(block, F.lit(0))
+    plain_name = "replace(url_encode(file_name), '%', '~')"
+    ordered = (
+        archive.withColumn("number", piece)
+        .repartition(*FILE_KEY, "number")
+        .withColumn("piece", F.expr(f"concat(lpad(number, 5, '0'), '-', {plain_name})"))
+        .sortWithinPartitions("feed_date", "piece", "line_no")
+        .select("feed_date", "piece", "line_text")
     )
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("feed_date", "piece").text(location)
 
 
-def _date_of_file() -> Column:
-    written = F.regexp_extract("_metadata.file_path", r"\A.*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    modified = F.col("_metadata.file_modification_time").cast("date")
-    return F.coalesce(F.nullif(written, F.lit("")).try_cast("date"), modified)
+def _scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files, at a ``position`` that rises by 1 from line to line of a split.
 
-
-def _name_below(folder: Folder) -> Column:
-    path = F.col("_metadata.file_name")
-    if not folder.is_file():
-        path = F.substr("_metadata.file_path", F.lit(len(folder.uri().rstrip("/")) + 2))
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    Every scan must give a line the same position, and so must cut the same splits. Their size
+    follows the number of executors and the settings of the session that opened the files, both
+    of which may change. The files are therefore opened in a session of their own.
+    """
+    reading = spark.newSession()
+    defaults = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": _FILE_OPENING_COST,
+    }
+    inherited = reading.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            reading.conf.set(name, value)
+    text = reading.read.text(list(map(_all_pieces, paths)), lineSep="\n", recursiveFileLookup=True)
+    lines = text.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "_metadata.file_modification_time",
+        "monotonically_increasing_id()",
+        "value",
+    )
+    return union_all(spark, [lines], _SCANNED_TEXT)
+
+
+def _all_pieces(path: str) -> str:
+    """A pattern for the path itself or, if it is a piece of an exported file, for that file."""
+    return re.sub(_PIECE_PATH, r"/feed_date=\1/piece=?????-\3", escape_glob(path))
+
+
+def _place_of_split(folder: Folder, feed_date: datetime.date | None) -> list[Column]:
+    """The file that the split at ``path`` and ``offset`` belongs to, and its order in that file."""
+    exported = F.col("path").rlike(_PIECE_PATH)
+    kept_date, piece, kept_name = (F.regexp_extract("path", _PIECE_PATH, n) for n in (1, 2, 3))
+    written_date = F.regexp_extract("path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    date = F.when(exported, kept_date).otherwise(written_date).try_cast("date")
+
+    above = folder.uri().rpartition("/")[0] if folder.is_file() else folder.uri().rstrip("/")
+    below = F.replace(F.substr("path", F.lit(len(above) + 2)), F.lit("+"), F.lit("%2B"))
+    name = F.when(exported, F.regexp_replace(kept_name, "~|%25", "%")).otherwise(below)
+    start = F.when(exported, F.shiftleft(piece.try_cast("bigint"), _OFFSET_BITS)).otherwise(0)
+    return [
+        F.coalesce(F.lit(feed_date), date, F.col("modified").cast("date")).alias("feed_date"),
+        F.url_decode(name).alias("file_name"),
+        (start + F.col("offset")).alias("split"),
+    ]

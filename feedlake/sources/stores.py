@@ -11,8 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlake.concurrency import run_together
-from feedlake.sources.files import Folder, escape_glob
+from feedlake.files import Folder, escape_glob
+from feedlake.scaling.concurrency import run_together
 
 
 class TableStore(ABC):

@@ -19,7 +19,7 @@ from feedlake.plans.raw_load import load_raw
 from feedlake.plans.silver import SILVER
 from feedlake.schemas import ACCOUNTS, CUSTOMERS, EXTRACT_ORDER, TableSpec
 from feedlake.sources.bronze import BronzeStore
-from feedlake.sources.feeds import in_reading_order, watch_feed
+from feedlake.sources.feeds import read_feed, watch_feed
 from feedlake.sources.stores import FolderStore, SwapStore, TableStore
 from feedlake.streaming.sinks import LiveTable, run_stream
 
@@ -35,17 +35,20 @@ def ingest_feed(
     target: BronzeStore | str,
     checkpoint: str,
     every: str | None = None,
-    **source_options: object,
+    files_per_batch: int = 10_000,
 ) -> None:
     """Run the raw load on the text files that arrive below ``inbox``, each exactly once.
 
-    Files must appear whole, for example by being moved into the folder.
+    Files must appear whole, for example by being moved into the folder. The stream tracks their
+    paths, and each micro-batch reads its files as a feed, so no section is cut between batches.
     """
 
-    def load(lines: DataFrame, label: str) -> None:
-        load_raw(spark, in_reading_order(lines), target, load_id=label)
+    def load(arrivals: DataFrame, label: str) -> None:
+        if paths := [file.path for file in arrivals.collect()]:
+            with read_feed(spark, inbox, only=paths) as feed:
+                load_raw(spark, feed, target, load_id=label)
 
-    run_stream(watch_feed(spark, inbox, **source_options), load, checkpoint, every)
+    run_stream(watch_feed(spark, inbox, files_per_batch), load, checkpoint, every)
 
 
 def grow_silver(
@@ -93,7 +96,11 @@ def upserted_table(store: SwapStore, table: TableSpec) -> LiveTable:
 
 
 def upsert_extracts(
-    updates: DataFrame, store: SwapStore, table: TableSpec, checkpoint: str, every: str | None = None
+    updates: DataFrame,
+    store: SwapStore,
+    table: TableSpec,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Keep :func:`upserted_table` current from extract rows that may come late or twice."""
     changes = updates.select(*table.columns, *EXTRACT_ORDER)

@@ -17,8 +17,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append feed files to the bronze tables as they arrive; stored rows per table and file."""
     data = Dataset(spark, data_dir)
     store = BronzeStore(spark, data.new_location("bronze"))
-    inbox = data.feed_files(whole_files=True)
-    jobs.ingest_feed(spark, inbox, store, data.new_location("checkpoint"))
+    jobs.ingest_feed(spark, data.feed_files(), store, data.new_location("checkpoint"))
     source = [field.name for field in SOURCE_FIELDS]
     return rows_per_file(spark, store.read_all(store.tables()), source)
 

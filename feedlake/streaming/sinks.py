@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from feedlake.sources.metrics import estimated_bytes
+from feedlake.scaling.sizes import estimated_bytes
 from feedlake.sources.stores import SwapStore
 
 
