@@ -1,5 +1,6 @@
 """Feedlake: multi-table bank feeds to typed, bronze and silver tables on Apache Spark."""
 
+from feedlake.audits.report import audit_feed
 from feedlake.plans.chains import feed_to_silver, run_daily
 from feedlake.plans.checked_load import load_strict, load_with_quarantine
 from feedlake.plans.merges import apply_extracts, merge_feed
@@ -10,7 +11,8 @@ from feedlake.schemas import BANK_TABLES, TableSpec, declare
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.feeds import export_feed, read_archive, read_feed
 from feedlake.sources.outline import Feed
-from feedlake.sources.stores import CatalogStore, FolderStore, SwapStore, TableStore
+from feedlake.sources.stores import CatalogStore, FolderStore, SwapStore, TableStore, seed_tables
+from feedlake.streaming.jobs import ingest_feed
 
 __all__ = [
     "BANK_TABLES",
@@ -23,11 +25,13 @@ __all__ = [
     "TableStore",
     "append_daily",
     "apply_extracts",
+    "audit_feed",
     "build_bucketed_silver",
     "build_silver",
     "declare",
     "export_feed",
     "feed_to_silver",
+    "ingest_feed",
     "load_raw",
     "load_resumable",
     "load_section",
@@ -40,4 +44,5 @@ __all__ = [
     "refresh_silver",
     "reload_daily",
     "run_daily",
+    "seed_tables",
 ]

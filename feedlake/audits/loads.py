@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from feedlake.functions.constants import constant, union_all
 from feedlake.functions.inference import type_name
-from feedlake.functions.text import quoted
 from feedlake.plans.raw_load import feed_fields
 from feedlake.schemas import FILE_KEY, TEXT
 
@@ -26,9 +25,9 @@ _BRONZE_COLUMNS = (
 def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its rows and nulls, the sum of a number, the latest of a time."""
 
-    def figures(field: T.StructField) -> str:
-        value, total, latest = quoted(field.name), "NULL", "NULL"
-        match field.dataType:
+    def figures(value: str, data_type: T.DataType) -> str:
+        total = latest = "NULL"
+        match data_type:
             case T.IntegralType():
                 total = f"sum({value}::decimal(20,0))"
             case T.NumericType():
@@ -38,7 +37,7 @@ def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         return f"count(*), count(*) - count({value}), {total}::decimal(38,6), {latest}"
 
     parts = [
-        _one_row_each(table, rows, {field.name: figures(field) for field in rows.schema})
+        _one_row_each(table, rows, {field.name: field for field in rows.schema}, figures)
         for table, rows in tables.items()
     ]
     return union_all(spark, parts, _CONTROL_TOTALS)
@@ -47,13 +46,12 @@ def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 def bronze_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per feed column of the bronze tables: its non-empty values and its stored type."""
 
-    def figures(field: T.StructField) -> str:
-        value = quoted(field.name)
-        filled = f"count_if({value} <> '')" if field.dataType == TEXT else f"count({value})"
-        return f"count(*), {filled}, '{type_name(field.dataType)}'"
+    def figures(value: str, data_type: T.DataType) -> str:
+        filled = f"count_if({value} <> '')" if data_type == TEXT else f"count({value})"
+        return f"count(*), {filled}, '{type_name(data_type)}'"
 
     parts = [
-        _one_row_each(table, rows, {n: figures(f) for n, f in feed_fields(rows.schema).items()})
+        _one_row_each(table, rows, feed_fields(rows.schema), figures)
         for table, rows in tables.items()
     ]
     return union_all(spark, parts, _BRONZE_COLUMNS)
@@ -68,12 +66,19 @@ def rows_per_file(
     return origins.groupBy(origins.columns).agg(F.count("*").alias("row_count"))
 
 
-def _one_row_each(table: str, rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
-    """Compute every column's list of aggregates in one pass, and give each column a row."""
-    records = ", ".join(f"struct({aggregates})" for aggregates in figures.values())
-    name = F.get(constant(list(figures), "array<string>"), F.col("place"))
+def _one_row_each(
+    table: str,
+    rows: DataFrame,
+    fields: Mapping[str, T.StructField],
+    figures: Callable[[str, T.DataType], str],
+) -> DataFrame:
+    """One row per labelled field, with the SQL aggregates ``figures``, all from a single pass."""
+    slots = {name: f"value_{place}" for place, name in enumerate(rows.columns)}
+    records = ", ".join(f"struct({figures(slots[f.name], f.dataType)})" for f in fields.values())
+    label = F.get(constant(list(fields), "array<string>"), F.col("place"))
     return (
-        rows.selectExpr(f"array({records}) AS records")
+        rows.toDF(*slots.values())
+        .selectExpr(f"array({records}) AS records")
         .selectExpr("posexplode_outer(records) AS (place, record)")
-        .select(F.lit(table), name, "record.*")
+        .select(F.lit(table), label, "record.*")
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.audits import feeds, keys, ledger, profile
+from feedlake.audits import deliveries, feeds, keys, ledger, products, profile
 from feedlake.schemas import SILVER_INPUTS, STORED_TABLES, TRANSACTIONS, TableSpec
 from feedlake.sources.dataset import STORED_PREFIX, Dataset
 
@@ -52,6 +53,27 @@ def raw_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.type_drift(Dataset(spark, data_dir).feed())
 
 
+def feed_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with too few or too many fields, which the typed load pads or cuts, per file."""
+    return deliveries.ragged_rows(Dataset(spark, data_dir).feed())
+
+
+def feed_delivery_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows per delivery against its recent median, to notice missing files."""
+    return deliveries.delivery_volumes(Dataset(spark, data_dir).feed())
+
+
+def feed_posting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's transactions by their age, which says how far back it changes the books."""
+    return deliveries.posting_delays(Dataset(spark, data_dir).feed())
+
+
+def feed_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's transactions that the daily merge would drop although their values are new."""
+    data = Dataset(spark, data_dir)
+    return deliveries.ignored_corrections(data.feed(), data.table("transactions"), TRANSACTIONS)
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the stored tables' foreign keys that point to no row."""
     return _with_stored_names(keys.orphan_keys(_tables(spark, data_dir, STORED_TABLES)))
@@ -113,6 +135,18 @@ def extract_balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return ledger.extract_balance_reconciliation(data.account_updates(), data.table("transactions"))
 
 
+def stale_cards(
+    spark: SparkSession, data_dir: str, report_date: date = date(2025, 11, 30)
+) -> DataFrame:
+    """The cards stored as active that have expired, or whose account is closed or unknown."""
+    return products.stale_cards(*Dataset(spark, data_dir).stored("cards", "accounts"), report_date)
+
+
+def loan_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months missing from the middle of a loan's monthly instalments."""
+    return products.schedule_gaps(Dataset(spark, data_dir).table("loanpayments"))
+
+
 def _tables(
     spark: SparkSession, data_dir: str, tables: Sequence[TableSpec]
 ) -> dict[str, DataFrame]:

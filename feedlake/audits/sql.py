@@ -5,12 +5,23 @@ from __future__ import annotations
 from feedlake.operators.sql import (
     BOTH_READINGS,
     FILE_LINES,
+    FLOWS,
     RAW_READING,
     TYPED_READING,
     greatest_first,
     inferred_type,
+    one_per_id,
+    typed_rows_of,
+)
+from feedlake.schemas import (
+    ACCOUNTS,
+    CARDS,
+    FOREIGN_KEYS,
+    SILVER_INPUTS,
+    STORED_TABLES,
+    TEXT,
+    TRANSACTIONS,
 )
-from feedlake.schemas import FOREIGN_KEYS, SILVER_INPUTS, STORED_TABLES, TEXT, TRANSACTIONS
 
 LINE_COUNTS = f"""WITH {FILE_LINES}
 SELECT feed_date, file_name, count(*) AS line_count,
@@ -90,6 +101,48 @@ SELECT *, lag(data_type) OVER (PARTITION BY table_name, column_name ORDER BY fee
 FROM (SELECT table_name, column_name, feed_date, {inferred_type("field_value")} AS data_type
       FROM raw_values GROUP BY table_name, column_name, feed_date)"""
 
+RAGGED_ROWS = f"""{TYPED_READING}
+SELECT feed_date, file_name, table_name,
+       count(*) FILTER (len(fields) < len(names)) AS short_rows,
+       count(*) FILTER (len(fields) > len(names)) AS long_rows,
+       sum(len([1 FOR field IN fields[len(names) + 1:] IF trim(field, ' ') <> '']))::BIGINT
+           AS lost_values,
+       min(line_no) AS first_line
+FROM typed_rows JOIN declared USING (table_name) WHERE len(fields) <> len(names) GROUP BY ALL"""
+
+DELIVERY_VOLUMES = f"""{TYPED_READING},
+expected AS (SELECT feed_date, unnest((SELECT list(table_name) FROM declared)) AS table_name
+             FROM (SELECT DISTINCT feed_date FROM feed_lines)),
+volumes AS (SELECT feed_date, table_name, count(line_no) AS row_count
+            FROM expected LEFT JOIN typed_rows USING (feed_date, table_name) GROUP BY ALL)
+SELECT *, median(row_count) OVER (PARTITION BY table_name ORDER BY feed_date
+                                  ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+       CASE WHEN usual_rows IS NULL THEN 'first'
+            WHEN row_count = 0 AND usual_rows > 0 THEN 'missing'
+            WHEN row_count < usual_rows / 2 THEN 'low' WHEN row_count > usual_rows * 2 THEN 'high'
+            ELSE 'ok' END AS outcome
+FROM volumes"""
+
+POSTING_DELAYS = f"""{TYPED_READING}
+SELECT feed_date, (feed_date - transactiondatetime::DATE)::INT AS age_days, currency, {FLOWS}
+FROM {typed_rows_of(TRANSACTIONS)} GROUP BY ALL"""
+
+_CORRECTED = ", ".join(
+    f"if(sent.{name} IS DISTINCT FROM kept.{name}, '{name}', NULL)" for name in TRANSACTIONS.columns
+)
+
+IGNORED_CORRECTIONS = f"""{TYPED_READING},
+sent AS MATERIALIZED {typed_rows_of(TRANSACTIONS)},
+kept AS (
+    SELECT *, 'stored' AS kept_from FROM {one_per_id(TRANSACTIONS)}
+    UNION ALL BY NAME
+    SELECT *, 'feed' AS kept_from FROM sent ANTI JOIN bank_transactions USING (transactionid)
+    QUALIFY row_number() OVER (
+        PARTITION BY transactionid ORDER BY feed_date, file_name, line_no) = 1)
+SELECT sent.feed_date, sent.file_name, sent.line_no, transactionid, kept_from,
+       concat_ws(',', {_CORRECTED}) AS changed_columns
+FROM sent JOIN kept USING (transactionid) WHERE changed_columns <> ''"""
+
 _KEYS = {table.name: table.key for table in STORED_TABLES}
 
 ORPHAN_KEYS = " UNION ALL ".join(
@@ -199,3 +252,20 @@ SELECT *, reported_balance::DECIMAL(38, 2) - ledger_balance AS difference,
        CASE WHEN difference IS NULL THEN 'unknown' WHEN difference = 0 THEN 'match'
             ELSE 'differs' END AS outcome
 FROM paired"""
+
+STALE_CARDS = f"""
+SELECT cardid, c.accountid, expirydate, closedate,
+       CASE WHEN expirydate < TIMESTAMP '2025-11-30' THEN 'expired'
+            WHEN a.accountid IS NULL THEN 'unknown_account'
+            WHEN closedate < TIMESTAMP '2025-12-01' THEN 'account_closed' END AS reason
+FROM {one_per_id(CARDS)} c LEFT JOIN {one_per_id(ACCOUNTS)} a ON a.accountid = c.accountid
+WHERE lower(trim(c.status, ' ')) = 'active' AND reason IS NOT NULL"""
+
+SCHEDULE_GAPS = """
+WITH months AS (
+    SELECT DISTINCT loanid, date_trunc('month', duedate)::DATE AS month FROM bank_loanpayments)
+SELECT loanid, (earlier.month + INTERVAL 1 MONTH)::DATE AS first_missing,
+       (min(later.month) - INTERVAL 1 MONTH)::DATE AS last_missing,
+       (date_diff('month', earlier.month, min(later.month)) - 1)::INT AS months_missing
+FROM months earlier JOIN months later USING (loanid) WHERE later.month > earlier.month
+GROUP BY loanid, earlier.month HAVING months_missing > 0"""

@@ -28,9 +28,9 @@ class Folder:
         """The location of a file or folder inside this one."""
         return f"{self.path}/{name}" if name else self.path
 
-    def uri(self) -> str:
-        """The absolute, percent-encoded form in which Spark reports the folder's files."""
-        return self._fs.makeQualified(self._to_path(self.path)).toUri().toString()
+    def encoded_path(self) -> str:
+        """The absolute path, without scheme and host, percent-encoded as Spark reports paths."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().getRawPath()
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._to_path(self.path))

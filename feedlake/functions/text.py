@@ -52,5 +52,5 @@ def code_word(text: Column | str) -> Column:
 
 
 def quoted(name: str) -> str:
-    """A column name in the form that is safe in SQL and in ``col``, even with dots or backticks."""
+    """A column name in backticks, so that its dots and spaces mean nothing to Spark."""
     return "`" + name.replace("`", "``") + "`"

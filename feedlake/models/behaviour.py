@@ -36,7 +36,8 @@ def behaviour_groups(
 ) -> DataFrame:
     """:func:`channel_shares` with a ``group_no`` from k-means over those shares."""
     shares = materialize(channel_shares(transactions, accounts))
-    if shares.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if shares.select(*CHANNEL_SHARES).distinct().limit(2).count() < 2:
         return shares.withColumn("group_no", F.lit(0))
     points = VectorAssembler(inputCols=list(CHANNEL_SHARES), outputCol="features").transform(shares)
     model = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3, predictionCol="group_no").fit(points)

@@ -24,6 +24,11 @@ def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, Dataset(spark, data_dir).feed_files()).lines()
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str = "transactions") -> DataFrame:
+    """A whole stored table with its own schema, as the silver job reads it."""
+    return Dataset(spark, data_dir).table(name)
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines as the raw load sees them: without surrounding white space, and none empty."""
     return sections.clean_lines(_feed(spark, data_dir).lines(), RAW).where("line_text <> ''")
@@ -127,6 +132,12 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.named_values(rows, [*LINE_KEY, "table_name"]).drop("place")
 
 
+def union_sections(spark: SparkSession, data_dir: str, table: TableSpec = ACCOUNTS) -> DataFrame:
+    """The rows of all of a table's sections as text, united by column name."""
+    rows = sections.raw_rows(_feed(spark, data_dir)).where(F.col("table_name") == table.name)
+    return records.union_sections(rows, table.columns, LINE_KEY)
+
+
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the raw load would give each column, without loading anything."""
     feed = _feed(spark, data_dir)
@@ -154,6 +165,12 @@ def join_account_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.join_account_customers(*Dataset(spark, data_dir).stored("accounts", "customers"))
 
 
+def project_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows as a view: a filter or a few columns of it cost only what they read."""
+    tables = Dataset(spark, data_dir).stored("transactions", "accounts", "customers")
+    return details.transaction_details(*tables)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> Feed:
     return Dataset(spark, data_dir).feed()
 

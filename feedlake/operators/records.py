@@ -54,14 +54,15 @@ def columns_by_name(
     return _paired(rows).withColumn("wanted", wanted).selectExpr(*keep, *values)
 
 
-def conform_by_name(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep``, then each schema column from the field of that name in any case.
-
-    Other names are dropped. Unpaired, blank and unreadable values are null.
-    """
-    headers = {name: name.lower() for name in schema.names}
+def union_sections(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`columns_by_name` for headers that may write the names in any case."""
     in_lower_case = split_header(rows.withColumn("header", F.lower("header")))
-    return convert_columns(columns_by_name(in_lower_case, headers, keep), schema)
+    return columns_by_name(in_lower_case, {name: name.lower() for name in names}, keep)
+
+
+def conform_by_name(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`union_sections` in a schema's types. Blank and unreadable values become null."""
+    return convert_columns(union_sections(rows, schema.names, keep), schema)
 
 
 def infer_column_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -233,17 +233,25 @@ SELECT table_name, column_name, count(*) FILTER (field_value <> '') AS value_cou
        {inferred_type("field_value")} AS data_type
 FROM raw_values GROUP BY table_name, column_name"""
 
-_CUSTOMER_TEXTS = ", ".join(
-    f"arg_max(field_value, place) FILTER (lower(column_name) = '{name}') AS {name}"
-    for name in CUSTOMERS.columns
-)
+
+def _texts_by_name(table: TableSpec) -> str:
+    columns = ", ".join(
+        f"arg_max(field_value, place) FILTER (lower(column_name) = '{name}') AS {name}"
+        for name in table.columns
+    )
+    return f"""SELECT feed_date, file_name, line_no, {columns}
+        FROM raw_pairs WHERE table_name = '{table.name}' GROUP BY ALL"""
+
+
+ACCOUNT_TEXTS_BY_NAME = f"{RAW_READING} {_texts_by_name(ACCOUNTS)}"
+
 _CUSTOMER_VALUES = ", ".join(
     f"{read_as(field.name, field.dataType)} AS {field.name}" for field in CUSTOMERS.schema
 )
 CUSTOMERS_BY_NAME = f"""{RAW_READING}
-SELECT feed_date, file_name, line_no, {_CUSTOMER_VALUES}
-FROM (SELECT feed_date, file_name, line_no, {_CUSTOMER_TEXTS}
-      FROM raw_pairs WHERE table_name = 'customers' GROUP BY ALL)"""
+SELECT feed_date, file_name, line_no, {_CUSTOMER_VALUES} FROM ({_texts_by_name(CUSTOMERS)})"""
+
+STORED_TRANSACTIONS = "SELECT * FROM bank_transactions"
 
 TRANSACTIONS_WITH_ACCOUNTS = """
 SELECT t.* RENAME (currency AS transactioncurrency),

@@ -43,16 +43,16 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str]
     ``order`` names the columns of ``updates`` that say which row is later. They stay in the
     result, null on rows that were never updated, so that an update which arrives late cannot
     replace a newer one: applying updates at once, in any batches or twice gives the same rows.
-    Updates without id are ignored, and an id that is absent from the updates keeps its rows.
+    On a tie the update wins, so a corrected file can be sent again under its old name. Updates
+    without id are ignored, and an id that is absent from the updates keeps its rows.
     """
-    updates = updates.where(F.isnotnull(key))
-    ids = updates.select(key).distinct()
-    contenders = updates
-    if set(order) <= set(stored.columns):
+    contenders = updates.where(F.isnotnull(key)).withColumn("is_update", F.lit(True))
+    ids = contenders.select(key).distinct()
+    if order[0] in stored.columns:
         updated_before = stored.where(F.isnotnull(order[0])).join(ids, key, "left_semi")
-        contenders = updates.unionByName(updated_before, allowMissingColumns=True)
+        contenders = contenders.unionByName(updated_before, allowMissingColumns=True)
     untouched = skew_join(stored, ids, key, "left_anti")
-    winners = greatest_per_key(contenders, [key], order)
+    winners = greatest_per_key(contenders, [key], [*order, "is_update"]).drop("is_update")
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 

@@ -9,7 +9,7 @@ from feedlake.audits.loads import bronze_columns, control_totals, rows_per_file
 from feedlake.functions.constants import inline_table
 from feedlake.operators.details import SILVER_SCHEMA
 from feedlake.plans import chains, checked_load, merges, silver
-from feedlake.plans.raw_load import append_daily, load_raw
+from feedlake.plans.raw_load import SOURCE_COLUMNS, append_daily, load_raw
 from feedlake.plans.typed_load import load_resumable, load_section, load_typed, reload_daily
 from feedlake.scaling.concurrency import side_by_side
 from feedlake.schemas import (
@@ -95,6 +95,22 @@ def raw_append_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.publish(log, "append_log")
 
 
+def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a stored copy of the accounts with those of the feed; the table afterwards."""
+    data = Dataset(spark, data_dir)
+    store = data.working_copy(ACCOUNTS.name)
+    load_typed(spark, data.feed(), store, [ACCOUNTS])
+    return store.read(ACCOUNTS.name)
+
+
+def write_append_routed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the bronze tables straight from the archive; stored rows per table and file."""
+    data = Dataset(spark, data_dir)
+    store = BronzeStore(spark, data.new_location("bronze"))
+    report = load_raw(spark, data.feed(), store)
+    return rows_per_file(spark, store.read_all(report.rows), SOURCE_COLUMNS)
+
+
 def customer_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table: every stored transaction with its account and its customer."""
     data = Dataset(spark, data_dir)

@@ -21,14 +21,13 @@ from feedlake.operators.conform import convert_columns
 from feedlake.operators.records import columns_by_name, infer_column_types
 from feedlake.plans.staging import LoadReport, SplitFeed, split_raw
 from feedlake.scaling.concurrency import run_together, side_by_side
+from feedlake.schemas import DATE, FILE_KEY, TEXT, extended
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.outline import Feed
 from feedlake.sources.stores import TableStore, as_store
 
-SOURCE_FIELDS = (
-    T.StructField("_feed_date", T.DateType()),
-    T.StructField("_file_name", T.StringType()),
-)
+SOURCE_COLUMNS = ("_feed_date", "_file_name")
+SOURCE_FIELDS = tuple(map(T.StructField, SOURCE_COLUMNS, (DATE, TEXT)))
 
 _APPEND_LOG = (
     "feed_date date, table_name string, rows_added bigint, rows_stored bigint, created boolean"
@@ -53,6 +52,8 @@ def load_raw(
     the load before anything is written.
     """
     store = as_store(spark, target, BronzeStore)
+    if load_id is not None and not isinstance(store, BronzeStore):
+        raise ValueError("Only a BronzeStore can recognise a repeated load by its load_id")
     once = {} if load_id is None else {"load_id": load_id}
     with split_raw(spark, feed) as split:
         infer = partial(_inferred_columns, split)
@@ -138,8 +139,8 @@ def _free_name(header: str, fields: Sequence[T.StructField]) -> str:
 
 def _bronze_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows in a bronze schema. An empty value stays empty in text and is null in other types."""
-    fields = feed_fields(schema)
-    source = [f"{field.name.removeprefix('_')} AS {field.name}" for field in SOURCE_FIELDS]
-    texts = columns_by_name(rows, {field.name: header for header, field in fields.items()}, source)
-    typed = [field for field in fields.values() if field.dataType != T.StringType()]
-    return convert_columns(texts, T.StructType(typed)).to(schema)
+    # A header may hold any text, so columns get their names last, and never as part of SQL.
+    slots = {f"value_{n}": named for n, named in enumerate(feed_fields(schema).items())}
+    texts = columns_by_name(rows, {slot: header for slot, (header, _) in slots.items()}, FILE_KEY)
+    types = {slot: field.dataType for slot, (_, field) in slots.items() if field.dataType != TEXT}
+    return convert_columns(texts, extended(T.StructType(), **types)).toDF(*schema.names).to(schema)

@@ -59,6 +59,10 @@ CONTROL_TOTALS = (
 LOADED_TRANSACTIONS = f"""{TYPED_READING}
 SELECT * EXCLUDE (line_no) FROM {typed_rows_of(TRANSACTIONS)}"""
 
+RELOADED_ACCOUNTS = f"""{TYPED_READING}, fed AS {typed_rows_of(ACCOUNTS)}
+SELECT * EXCLUDE (feed_date, file_name, line_no) FROM fed
+UNION ALL SELECT * FROM bank_accounts WHERE NOT EXISTS (FROM fed)"""
+
 RELOAD_LOG = f"""{TYPED_READING},
 loads AS (SELECT feed_date AS source_date, table_name, count(*) AS n FROM typed_rows GROUP BY ALL),
 runs AS (SELECT feed_date, unnest((SELECT list(table_name) FROM declared)) AS table_name
@@ -105,6 +109,9 @@ FROM raw_values
 JOIN (SELECT table_name, count(*) AS row_count FROM raw_rows GROUP BY ALL) USING (table_name)
 GROUP BY table_name, column_name, row_count"""
 
+BRONZE_ROWS_PER_FILE = f"""{RAW_READING}
+SELECT table_name, feed_date, file_name, count(*) AS row_count FROM raw_rows GROUP BY ALL"""
+
 APPEND_LOG = f"""{RAW_READING}
 SELECT *, sum(rows_added) OVER runs::BIGINT AS rows_stored, row_number() OVER runs = 1 AS created
 FROM (SELECT feed_date, table_name, count(*) AS rows_added FROM raw_rows GROUP BY ALL)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression dominates the time it takes to
     # build the wide projections of a load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,12 +22,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int = 4, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with one shuffle partition per core and no web page."""
+    """A session on this machine, with one shuffle partition per core."""
     return get_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }

@@ -10,7 +10,7 @@ from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.scratch import Scratch
 from feedlake.sources.feeds import export_feed, read_archive
 from feedlake.sources.outline import Feed
-from feedlake.sources.stores import FolderStore, SwapStore
+from feedlake.sources.stores import FolderStore, SwapStore, seed_tables
 
 STORED_PREFIX = "bank_"
 
@@ -39,7 +39,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One stored typed table."""
-        return self._read(STORED_PREFIX + name)
+        return self.bank.read(name)
 
     def account_updates(self) -> DataFrame:
         return self._read("account_updates")
@@ -78,7 +78,7 @@ class Dataset:
     def working_copy(self, *names: str) -> SwapStore:
         """A store in scratch space with copies of stored tables, for jobs that change them."""
         store = SwapStore(self.spark, self.new_location("tables"))
-        run_together(self.spark, lambda name: store.overwrite(self.table(name), name), names)
+        seed_tables(self.bank, store, names)
         return store
 
     def publish(self, rows: DataFrame, name: str) -> DataFrame:

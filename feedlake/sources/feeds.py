@@ -6,8 +6,9 @@ import dataclasses
 import datetime
 import re
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, nullcontext, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,9 @@ def _scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     inherited = reading.conf.getAll
     for name, value in {**defaults, **spark.conf.getAll}.items():
         if inherited.get(name) != value:
-            reading.conf.set(name, value)
+            # A session may list settings of the application, which no session can change.
+            with suppress(AnalysisException):
+                reading.conf.set(name, value)
     text = reading.read.text(list(map(_all_pieces, paths)), lineSep="\n", recursiveFileLookup=True)
     lines = text.selectExpr(
         "_metadata.file_path",
@@ -161,8 +164,9 @@ def _place_of_split(folder: Folder, feed_date: datetime.date | None) -> list[Col
     written_date = F.regexp_extract("path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     date = F.when(exported, kept_date).otherwise(written_date).try_cast("date")
 
-    above = folder.uri().rpartition("/")[0] if folder.is_file() else folder.uri().rstrip("/")
-    below = F.replace(F.substr("path", F.lit(len(above) + 2)), F.lit("+"), F.lit("%2B"))
+    levels = folder.encoded_path().rstrip("/").count("/") - folder.is_file()
+    relative = F.regexp_replace("path", f"^[^/]*(//[^/]*)?(/[^/]+){{{levels}}}/", "")
+    below = F.replace(relative, F.lit("+"), F.lit("%2B"))
     name = F.when(exported, F.regexp_replace(kept_name, "~|%25", "%")).otherwise(below)
     start = F.when(exported, F.shiftleft(piece.try_cast("bigint"), _OFFSET_BITS)).otherwise(0)
     return [

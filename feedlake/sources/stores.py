@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlake.files import Folder, escape_glob
+from feedlake.functions.constants import inline_table
 from feedlake.scaling.concurrency import run_together
 
 
@@ -132,7 +133,7 @@ class FolderStore(TableStore):
         writer.partitionBy(column).save(live.path)
         for value, files in old_files.items():
             if any(map(live.exists, files)):
-                nothing = self.spark.createDataFrame([], rows.schema)
+                nothing = inline_table(self.spark, [], rows.schema)
                 self.overwrite_partition(nothing, name, column, value)
 
     def set_property(self, name: str, key: str, value: str) -> None:
@@ -191,6 +192,12 @@ def _is_plain(home: Folder) -> bool:
     return home.is_file() or home.has("{part-*,*=*}")
 
 
+def seed_tables(source: TableStore, target: TableStore, names: Iterable[str]) -> None:
+    """Copy those of the named tables that the target does not have yet."""
+    missing = [name for name in names if not target.exists(name)]
+    run_together(target.spark, lambda name: target.overwrite(source.read(name), name), missing)
+
+
 def as_store(
     spark: SparkSession, location: TableStore | str, kind: type[TableStore] = FolderStore
 ) -> TableStore:

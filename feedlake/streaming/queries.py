@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.audits.loads import rows_per_file
-from feedlake.plans.raw_load import SOURCE_FIELDS
+from feedlake.plans.raw_load import SOURCE_COLUMNS
 from feedlake.plans.silver import SILVER
 from feedlake.schemas import ACCOUNTS, DATE, ID, TRANSACTIONS, extended
 from feedlake.sources.bronze import BronzeStore
@@ -18,8 +18,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = BronzeStore(spark, data.new_location("bronze"))
     jobs.ingest_feed(spark, data.feed_files(), store, data.new_location("checkpoint"))
-    source = [field.name for field in SOURCE_FIELDS]
-    return rows_per_file(spark, store.read_all(store.tables()), source)
+    return rows_per_file(spark, store.read_all(store.tables()), SOURCE_COLUMNS)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from feedlake.operators.sql import FLOWS, RAW_READING
+from feedlake.operators.sql import FLOWS
 from feedlake.plans.sql import after_extracts
 from feedlake.schemas import ACCOUNTS
 
-BRONZE_ROWS_PER_FILE = f"""{RAW_READING}
-SELECT table_name, feed_date, file_name, count(*) AS row_count FROM raw_rows GROUP BY ALL"""
-
 CURRENT_ACCOUNTS = f"""
 SELECT * EXCLUDE (update_no), update_no FROM {after_extracts(ACCOUNTS, "account_updates")}"""
 
