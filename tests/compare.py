@@ -5,30 +5,26 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
 
 
-def connect(data_dir: str | Path):
-    """A DuckDB connection with one view per table of the folder."""
+def connect(data_dir: str | Path, result: pa.Table | None = None, folder: Path | None = None):
+    """A DuckDB connection with a view per table of the data folder, and a result as ``actual``."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+    if result is not None:
+        file = folder / "actual.parquet"
+        pq.write_table(result, file)
+        connection.execute(f"CREATE TABLE actual AS SELECT * FROM '{file}'")
     return connection
 
 
-def register(connection, result: DataFrame, folder: Path) -> None:
-    """Make a Spark result available to DuckDB as the table ``actual``."""
-    file = folder / "actual.parquet"
-    pq.write_table(result.toArrow(), file)
-    connection.execute(f"CREATE OR REPLACE TABLE actual AS SELECT * FROM '{file}'")
-
-
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, folder: Path) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str | Path, folder: Path) -> None:
     """Column names, order and types must agree, and the rows as a bag."""
-    connection = connect(data_dir)
-    register(connection, result, folder)
+    connection = connect(data_dir, result, folder)
     connection.execute(f"CREATE TABLE expected AS {sql}")
     actual, expected = (
         [column[:2] for column in connection.sql(f"DESCRIBE {table}").fetchall()]
