@@ -168,15 +168,11 @@ def resent_files(feed: Feed) -> DataFrame:
     """Every file with the earliest file of the same content, which an append would load twice.
 
     Files are compared by line count and a 128-bit fingerprint. It combines hashes of each line
-    with its place in the file, so order matters and yet no task has to see a whole file. Only
-    the hashes are shuffled.
+    with its place in the file, so order matters and yet no task has to see a whole file.
     """
-    text = strip_carriage_returns(F.col("line_text"))
     halves = ["high_bits", "low_bits"]
-    hashed = feed.lines().select(*LINE_KEY, *[F.xxhash64(F.lit(n), text).alias(n) for n in halves])
-    blocks = in_blocks(feed.scratch.keep(hashed), FILE_KEY, ["line_no"])
     files = feed.scratch.keep(
-        scan(blocks, FILE_KEY, ["line_no"], total={"place": F.lit(1)})
+        _line_hashes(feed, halves)
         .groupBy(*FILE_KEY)
         .agg(
             F.count("*").alias("line_count"),
@@ -208,6 +204,19 @@ def type_drift(feed: Feed) -> DataFrame:
     )
 
 
+def _line_hashes(feed: Feed, names: Sequence[str]) -> DataFrame:
+    """For each line, an independent hash under each name, and its ``place`` in its file."""
+    text = strip_carriage_returns(F.col("line_text"))
+    hashes = [F.xxhash64(F.lit(name), text).alias(name) for name in names]
+    if feed.skips_numbers:
+        hashed = feed.scratch.keep(feed.lines().select(*LINE_KEY, *hashes))
+        blocks = in_blocks(hashed, FILE_KEY, ["line_no"])
+        return scan(blocks, FILE_KEY, ["line_no"], total={"place": F.lit(1)})
+    counted = scan(feed.outline, FILE_KEY, ["line_no"], total={"before": F.col("line_count")})
+    lines = feed.lines(counted.selectExpr("*", "line_no - before AS first_line"), "first_line")
+    return lines.select(*FILE_KEY, *hashes, F.expr("line_no - first_line AS place"))
+
+
 def _lines(condition: str) -> Column:
     """Aggregate: the lines of the stretches that meet a condition."""
     return F.sum(F.expr(f"if({condition}, line_count, 0)"))

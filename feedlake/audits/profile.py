@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.constants import inline_table
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import materialize
 from feedlake.scaling.sizes import estimated_bytes
 
 _FEWEST_LOTS, _MOST_LOTS = 512, 65_536
@@ -75,7 +77,7 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int = 100, seed: in
     lot_count = min(_MOST_LOTS, max(_FEWEST_LOTS, estimated_bytes(rows) // _LOT_BYTES))
     # A hash skips nulls, so their positions are hashed as well.
     ticket = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    drawn = rows.distinct().withColumns(
+    drawn = rows.withColumns(
         {
             "stratum": F.struct(stratum),
             "ticket": ticket,
@@ -85,8 +87,9 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int = 100, seed: in
     lots = Window.partitionBy("stratum")
     wanted = F.ceil(F.sum("count").over(lots).cast("decimal(20,0)") / one_in).cast("bigint")
     taken_before = F.sum("count").over(lots.orderBy("lot")) - F.col("count")
-    quotas = (
-        drawn.groupBy("stratum", "lot")
+    quotas = materialize(
+        drawn.distinct()
+        .groupBy("stratum", "lot")
         .count()
         .select("stratum", "lot", (wanted - taken_before).alias("quota"))
         .where(F.col("quota") > 0)
@@ -94,5 +97,5 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int = 100, seed: in
     place = F.row_number().over(
         Window.partitionBy("stratum", "lot").orderBy("ticket", *rows.columns)
     )
-    ranked = drawn.join(quotas, ["stratum", "lot"]).withColumn("place", place)
+    ranked = skew_join(drawn, quotas, ["stratum", "lot"]).distinct().withColumn("place", place)
     return ranked.where(F.col("place") <= F.col("quota")).select(rows.columns)

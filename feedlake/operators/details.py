@@ -69,8 +69,7 @@ def transaction_details(
         for table, rows in zip(SILVER_INPUTS, (transactions, accounts, customers), strict=True)
     )
     if fits_broadcast(accounts) and fits_broadcast(customers):
-        spread = use_idle_cores(transactions)
-        booked = join_transaction_accounts(spread, accounts, within)
+        booked = join_transaction_accounts(use_idle_cores(transactions), accounts, within)
         joined = join_account_customers(booked, customers, within)
     else:
         holders = join_account_customers(accounts, customers, within)
@@ -78,6 +77,11 @@ def transaction_details(
     return joined.select(*within, *SILVER_SCHEMA.names)
 
 
+def in_storage_order(details: DataFrame, *partition_by: str) -> DataFrame:
+    """Silver rows with each task's accounts together, which shrinks their 24 repeating columns."""
+    return details.sortWithinPartitions(*partition_by, ACCOUNTS.key)
+
+
 def with_silver_weights(
     totals: DataFrame,
     accounts: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.operators.conform import conform_to_schema
-from feedlake.operators.details import transaction_details
+from feedlake.operators.details import in_storage_order, transaction_details
 from feedlake.plans.merges import merge_feed, stored_or_empty
 from feedlake.plans.silver import SILVER
 from feedlake.plans.staging import LoadReport, split_typed
@@ -47,7 +47,7 @@ def feed_to_silver(spark: SparkSession, feed: Feed | str, target: FolderStore |
 
     delivered = F.col("feed_date").isin(deliveries)
     typed = [read_deliveries(store, t.name, t.schema).where(delivered) for t in SILVER_INPUTS]
-    details = transaction_details(*typed, within=["feed_date"])
+    details = in_storage_order(transaction_details(*typed, within=["feed_date"]), "feed_date")
     store.overwrite_partitions(details, SILVER, "feed_date", deliveries)
     return report
 
@@ -65,5 +65,5 @@ def run_daily(spark: SparkSession, feed: Feed | str, target: SwapStore | str) ->
     store = as_store(spark, target, SwapStore)
     report = merge_feed(spark, feed, store, upserted=[ACCOUNTS, CUSTOMERS], appended=[TRANSACTIONS])
     merged = run_together(spark, lambda table: stored_or_empty(store, table), SILVER_INPUTS)
-    store.overwrite(transaction_details(*merged), SILVER)
+    store.overwrite(in_storage_order(transaction_details(*merged)), SILVER)
     return report

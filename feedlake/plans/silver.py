@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from feedlake.operators.details import SILVER_SCHEMA, transaction_details
+from feedlake.operators.details import SILVER_SCHEMA, in_storage_order, transaction_details
 from feedlake.plans.merges import apply_extracts
 from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.joins import skew_join
@@ -28,7 +28,7 @@ _BUCKET_COUNT = "buckets"
 def build_silver(spark: SparkSession, source: TableStore | str, target: TableStore | str) -> None:
     """Overwrite the silver table from the stored transactions, accounts and customers."""
     details = transaction_details(*_inputs(as_store(spark, source)))
-    as_store(spark, target).overwrite(details, SILVER)
+    as_store(spark, target).overwrite(in_storage_order(details), SILVER)
 
 
 def build_bucketed_silver(store: SwapStore, buckets: int) -> None:
@@ -100,4 +100,5 @@ def _bucket(buckets: int) -> Column:
 
 def _bucketed(details: DataFrame, buckets: int) -> DataFrame:
     # Rebalancing avoids a file per task and bucket, and splits the bucket of a hot account.
-    return details.withColumn(_BUCKET, _bucket(buckets)).hint("rebalance", _BUCKET)
+    gathered = details.withColumn(_BUCKET, _bucket(buckets)).hint("rebalance", _BUCKET)
+    return in_storage_order(gathered, _BUCKET)

@@ -11,7 +11,7 @@ from feedlake.functions.money import TOTAL, flows, outflow
 from feedlake.functions.times import day_of, month_of
 from feedlake.operators.ledger import BALANCE_ORDER, last_entry, with_balance, without_nulls
 from feedlake.operators.versions import one_per_id
-from feedlake.scaling.blocks import BLOCK, block_of, in_blocks
+from feedlake.scaling.blocks import BLOCK, find_cuts, in_blocks
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scans import scan
 from feedlake.scaling.scratch import materialize
@@ -104,7 +104,7 @@ def overdraft_spells(
     beyond = F.col("balanceafter") < -F.col("overdraft_limit")
     starts = (beyond & ~F.col("was_beyond").eqNullSafe(True)).cast("int")
     linked = scan(entries, ["accountid"], BALANCE_ORDER, previous={"was_beyond": beyond})
-    in_spells = linked.where(beyond | F.col("was_beyond"))
+    in_spells = materialize(linked.where(beyond | F.col("was_beyond")))
     numbered = scan(in_spells, ["accountid"], BALANCE_ORDER, total={"spells_before": starts})
 
     spell_no = (F.col("spells_before") + starts).cast("int").alias("spell_no")
@@ -131,13 +131,13 @@ def transaction_velocity(transactions: DataFrame) -> DataFrame:
     """Every distinct entry with its account's count and outflow over the 24 hours up to it."""
     order = ["transactiondatetime", "transactionid", "amount"]
     ledger = without_nulls(transactions, "accountid", *order).select("accountid", *order)
-    block = block_of(ledger, ["accountid"], order)
+    cuts = find_cuts(ledger, ["accountid"], order)
     entries = ledger.distinct()
-    if block is None:
+    if cuts is None:
         return _velocity_by_window(entries)
 
-    ordinary = _velocity_by_window(entries.where(block.isNull()))
-    events = _with_movements(entries.where(block.isNotNull())).withColumn(BLOCK, block)
+    ordinary = _velocity_by_window(entries.where(~cuts.is_long()))
+    events = materialize(cuts.apply(_with_movements(entries.where(cuts.is_long()))))
     figures = {name: F.col(name) for name in ("count_24h", "money_out_24h")}
     busy = scan(events, ["accountid"], order, total=figures).where(F.isnotnull("transactionid"))
     return ordinary.unionByName(busy.drop(BLOCK).to(ordinary.schema.toNullable()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import materialize
 from feedlake.schemas import LOAN_PAYMENTS, LOANS
 
 _ENRICHED_COLUMNS = (
@@ -44,7 +45,7 @@ def enriched_transactions(
 ) -> DataFrame:
     """The silver rows with the names of their branch, account type and employee, where known.
 
-    All that depends on the account is looked up before the transactions are joined.
+    All that depends on the account is looked up first, and written so that its size is known.
     """
     branch_names = branches.select("branchid", "branchname", "region")
     type_names = account_types.selectExpr("accounttypeid", "typename AS accounttypename")
@@ -56,7 +57,7 @@ def enriched_transactions(
     book = skew_join(book, type_names, "accounttypeid", "left", keys_like=accounts)
 
     details = transactions.withColumnRenamed("currency", "transactioncurrency")
-    details = skew_join(details, book, "accountid")
+    details = skew_join(details, materialize(book), "accountid")
     details = skew_join(details, staff_names, "employeeid", "left", keys_like=transactions)
     return details.select(*_ENRICHED_COLUMNS)
 
@@ -64,7 +65,7 @@ def enriched_transactions(
 def loan_payment_details(payments: DataFrame, loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Every instalment with its loan and borrower. A null or unknown key drops it."""
     terms = loans.select(LOANS.columns).withColumnRenamed("status", "loanstatus")
-    lent = skew_join(terms, customers.select(*_BORROWER_COLUMNS), "customerid")
+    lent = materialize(skew_join(terms, customers.select(*_BORROWER_COLUMNS), "customerid"))
     return skew_join(payments.select(LOAN_PAYMENTS.columns), lent, "loanid").select(
         *[name for name in LOAN_PAYMENTS.columns if name != "loanid"],
         *[name for name in terms.columns if name != "customerid"],

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,43 @@ BLOCK = "block"
 
 _SAMPLES_PER_BLOCK = 16
 _MAX_CUTS = 32_768
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """The places at which the long groups of a table are cut, as JSON. See :func:`find_cuts`."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    places: str
+    place_type: T.StructType
+
+    def is_long(self) -> Column:
+        """Whether a row belongs to a group that is cut."""
+        groups = sorted({f"{place['group']}L" for place in json.loads(self.places)})
+        return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(groups)})")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``: null in an uncut group, else 0 at first and rising with the order."""
+        cuts = F.sort_array(F.from_json(F.lit(self.places), T.ArrayType(self.place_type), _JSON))
+        place = F.col("block_place")
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+        def within_group(passed: Column) -> Column:
+            return F.when(F.get(cuts, passed - 1)["group"] == place["group"], passed).otherwise(0)
+
+        halvings = [1 << bit for bit in reversed(range(len(json.loads(self.places)).bit_length()))]
+        search = F.aggregate(F.lit(halvings), F.lit(0), advance, within_group)
+        own_place = F.struct(F.xxhash64(*self.keys).alias("group"), *self.order)
+        # Exploding the one result keeps later filters from repeating the search further down.
+        return (
+            rows.withColumn("block_place", F.when(self.is_long(), own_place))
+            .withColumn(BLOCK, F.explode(F.array(F.when(place.isNotNull(), search))))
+            .drop("block_place")
+        )
 
 
 def in_blocks(
@@ -36,16 +73,15 @@ def in_blocks(
 
     ``like`` is sampled in place of rows that are derived from it and costly to compute.
     """
-    block = block_of(rows if like is None else like, keys, order)
-    return rows if block is None else rows.withColumn(BLOCK, block)
+    cuts = find_cuts(rows if like is None else like, keys, order)
+    return rows if cuts is None else cuts.apply(rows)
 
 
-def block_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression for the block that a row falls in; None if no group needs cutting.
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Sample the rows for the places at which to cut; None if no group needs cutting.
 
-    The block is null in a group of ordinary size. In a long group it is 0 for the first block
-    and rises with ``order``. Blocks grow beyond :func:`~feedlake.scaling.sizes.block_rows` where
-    that is needed to keep the list of cuts, which travels with the plan, to about 32,000 entries.
+    Blocks grow beyond :func:`~feedlake.scaling.sizes.block_rows` where that is needed to keep the
+    list of cuts, which travels with the plan, to about 32,000 entries.
     """
     if fits_one_task(rows):
         return None
@@ -63,27 +99,5 @@ def block_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
         thinned = sample.where(F.xxhash64(*sample.columns) % thinning == 0)
         place = F.row_number().over(Window.partitionBy("group").orderBy(*order))
         cuts = thinned.select(F.when(place % per_block == 0, F.struct("*")).alias("cut"))
-        listed = cuts.agg(F.to_json(F.collect_list("cut"), _JSON_OPTIONS)).first()[0]
-    return _block_between(listed, sample.schema, keys, order)
-
-
-def _block_between(
-    listed_cuts: str, cut_type: T.StructType, keys: Sequence[str], order: Sequence[str]
-) -> Column | None:
-    """Binary search for the last cut at or before a row, skipped for rows of uncut groups."""
-    cut_groups = [str(cut["group"]) for cut in json.loads(listed_cuts)]
-    if not cut_groups:
-        return None
-    cuts = F.sort_array(F.from_json(F.lit(listed_cuts), T.ArrayType(cut_type), _JSON_OPTIONS))
-    group = F.xxhash64(*keys)
-    place = F.struct(group.alias("group"), *order)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    def within_group(passed: Column) -> Column:
-        return F.when(F.get(cuts, passed - 1)["group"] == group, passed).otherwise(0)
-
-    steps = F.lit([1 << bit for bit in reversed(range(len(cut_groups).bit_length()))])
-    is_long = f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(sorted(set(cut_groups)))})"
-    return F.when(F.expr(is_long), F.aggregate(steps, F.lit(0), advance, within_group))
+        listed = cuts.agg(F.to_json(F.collect_list("cut"), _JSON)).first()[0]
+    return Cuts(keys, order, listed, sample.schema) if json.loads(listed) else None

@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression dominates the time it takes to
-    # build the wide projections of a load.
+    # A load generates code for ten tables, which is more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

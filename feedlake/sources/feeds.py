@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedlake.files import Folder, escape_glob
 from feedlake.functions.constants import union_all
 from feedlake.functions.text import BYTE_ORDER_MARK, strip_byte_order_mark
-from feedlake.scaling.blocks import block_of
+from feedlake.scaling.blocks import BLOCK, in_blocks
 from feedlake.scaling.scans import scan
 from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import idle_cores
@@ -110,11 +110,11 @@ def export_feed(archive: DataFrame, location: str) -> None:
     """
     # A reader drops a byte-order mark that starts a piece, so only the first may start with one.
     cuttable = archive.where(~F.col("line_text").startswith(BYTE_ORDER_MARK))
-    block = block_of(cuttable, FILE_KEY, ["line_no"])
-    piece = F.lit(0) if block is None else F.coalesce(block, F.lit(0))
+    blocks = in_blocks(archive, FILE_KEY, ["line_no"], like=cuttable)
+    piece = F.coalesce(BLOCK, F.lit(0)) if BLOCK in blocks.columns else F.lit(0)
     plain_name = "replace(url_encode(file_name), '%', '~')"
     ordered = (
-        archive.withColumn("number", piece)
+        blocks.withColumn("number", piece)
         .repartition(*FILE_KEY, "number")
         .withColumn("piece", F.expr(f"concat(lpad(number, 5, '0'), '-', {plain_name})"))
         .sortWithinPartitions("feed_date", "piece", "line_no")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.money import flows
 from feedlake.functions.times import hour_of
-from feedlake.operators.details import transaction_details
+from feedlake.operators.details import in_storage_order, transaction_details
 from feedlake.operators.ledger import last_entry, with_balance, without_nulls
 from feedlake.operators.versions import greatest_per_key, in_id_range, upsert
 from feedlake.plans.raw_load import load_raw
@@ -65,7 +65,8 @@ def grow_silver(
 
     def append(batch: DataFrame, label: str) -> None:
         book = source.read_all([ACCOUNTS.name, CUSTOMERS.name])
-        target.overwrite_partition(transaction_details(batch, *book.values()), SILVER, BATCH, label)
+        details = in_storage_order(transaction_details(batch, *book.values()))
+        target.overwrite_partition(details, SILVER, BATCH, label)
 
     run_stream(transactions, append, checkpoint, every)
 
