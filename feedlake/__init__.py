@@ -11,13 +11,21 @@ from feedlake.schemas import BANK_TABLES, TableSpec, declare
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.feeds import export_feed, read_archive, read_feed
 from feedlake.sources.outline import Feed
-from feedlake.sources.stores import CatalogStore, FolderStore, SwapStore, TableStore, seed_tables
+from feedlake.sources.stores import (
+    CatalogStore,
+    ConnectorStore,
+    FolderStore,
+    SwapStore,
+    TableStore,
+    seed_tables,
+)
 from feedlake.streaming.jobs import ingest_feed
 
 __all__ = [
     "BANK_TABLES",
     "BronzeStore",
     "CatalogStore",
+    "ConnectorStore",
     "Feed",
     "FolderStore",
     "SwapStore",

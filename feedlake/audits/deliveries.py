@@ -13,7 +13,7 @@ from feedlake.functions.money import flows
 from feedlake.functions.times import day_of
 from feedlake.operators.conform import conform_to_schema
 from feedlake.operators.sections import route_typed, typed_rows
-from feedlake.operators.versions import in_id_range, least_per_key, one_per_id
+from feedlake.operators.versions import least_per_key, near_ids, one_per_id
 from feedlake.scaling.joins import skew_join
 from feedlake.schemas import BANK_TABLES, FILE_KEY, LINE_KEY, TRANSACTIONS, TableSpec
 from feedlake.sources.outline import Feed
@@ -95,7 +95,7 @@ def ignored_corrections(feed: Feed, stored: DataFrame, table: TableSpec) -> Data
     key, *values = table.columns
     rows = conform_to_schema(feed.spread(typed_rows(feed, [table])), table.schema, LINE_KEY)
     arriving = feed.scratch.keep(rows).where(F.isnotnull(key))
-    candidates = one_per_id(in_id_range(stored, arriving, key).select(table.columns), key)
+    candidates = one_per_id(near_ids(stored, arriving, key).select(table.columns), key)
     # A stored row has no place in the feed, and nulls sort first.
     firsts = least_per_key(arriving.unionByName(candidates, True), [key], LINE_KEY)
     kept = firsts.select(

@@ -61,14 +61,14 @@ def transaction_details(
     Nothing is filtered or deduplicated, so repeated keys multiply rows. Rows match only if they
     also agree in the columns ``within``, which lead the result.
 
-    The transactions, by far the largest table, move at most once: a small book is broadcast to
-    them, and in a large one the accounts meet their customers first.
+    The transactions, by far the largest table, move at most once: a few accounts are broadcast to
+    them, and many accounts meet their customers first.
     """
     transactions, accounts, customers = (
         rows.select(*table.columns, *within)
         for table, rows in zip(SILVER_INPUTS, (transactions, accounts, customers), strict=True)
     )
-    if fits_broadcast(accounts) and fits_broadcast(customers):
+    if fits_broadcast(accounts):
         booked = join_transaction_accounts(use_idle_cores(transactions), accounts, within)
         joined = join_account_customers(booked, customers, within)
     else:

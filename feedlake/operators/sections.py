@@ -150,7 +150,7 @@ def bind_headers(feed: Feed) -> DataFrame:
     """:func:`route_raw` with the ``header`` of each stretch's section, split into its names."""
     routed = route_raw(feed)
     headers = split_header(read_headers(feed, routed, RAW))
-    return feed.scratch.keep(skew_join(routed, headers, SECTION_KEY, "left"))
+    return feed.scratch.keep_unpacked(skew_join(routed, headers, SECTION_KEY, "left"))
 
 
 def routed_rows(feed: Feed, routed: DataFrame, profile: Profile) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.scaling.joins import skew_join
+from feedlake.scaling.sizes import fits_one_task
+
+_ID_RANGE_BITS = 20
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -56,12 +59,18 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str]
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
-def in_id_range(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
-    """The stored rows that could share an id, or the lack of one, with an arriving row.
+def near_ids(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
+    """At least the stored rows that share an id, or the lack of one, with an arriving row.
 
     Ids rise over time and arriving rows are mostly recent, so file statistics let the scan skip
-    nearly all of a large table.
+    nearly all of a large table. In case a few old ids widen the range, it is also divided into at
+    most a million parts, and only rows in a part with an arriving id go on to be shuffled.
     """
     low, high, any_null = arriving.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
-    wanted = F.lit(False) if low is None else F.col(key).between(low, high)
-    return stored.where(wanted | F.isnull(key) if any_null else wanted)
+    in_range = F.lit(False) if low is None else F.col(key).between(low, high)
+    candidates = stored.where(in_range | F.isnull(key) if any_null else in_range)
+    if not isinstance(low, int) or fits_one_task(stored):
+        return candidates
+    part = F.shiftright(key, max(0, (high - low).bit_length() - _ID_RANGE_BITS))
+    parts = arriving.select(part.alias("arriving_part")).distinct()
+    return candidates.join(F.broadcast(parts), F.equal_null(part, "arriving_part"), "left_semi")

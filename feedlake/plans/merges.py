@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.constants import inline_table
 from feedlake.operators.conform import conform_to_schema
-from feedlake.operators.versions import greatest_per_key, in_id_range, least_per_key, upsert
+from feedlake.operators.versions import greatest_per_key, least_per_key, near_ids, upsert
 from feedlake.plans.staging import LoadReport, split_typed
 from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.sizes import Tally
@@ -84,7 +84,7 @@ def stored_or_empty(store: TableStore, table: TableSpec) -> DataFrame:
 
 
 def _append_new(store: SwapStore, table: TableSpec, arriving: DataFrame) -> int:
-    stored = in_id_range(stored_or_empty(store, table), arriving, table.key)
+    stored = near_ids(stored_or_empty(store, table), arriving, table.key)
     new = arriving.join(stored.select(table.key).distinct(), table.key, "left_anti")
     tally = Tally(new.select(*table.columns, *FILE_KEY), inserted=F.lit(1))
     store.overwrite(tally.rows, table.name + _INSERTED)

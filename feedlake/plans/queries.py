@@ -30,45 +30,45 @@ _BOOK = tuple(table.name for table in SILVER_INPUTS)
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all feed files into the declared tables; control totals for every stored column."""
-    data = Dataset(spark, data_dir)
-    store = data.new_store()
-    report = load_typed(spark, data.feed_files(), store)
-    return control_totals(spark, store.read_all(report.rows))
+    with Dataset(spark, data_dir) as data:
+        store = data.new_store()
+        report = load_typed(spark, data.feed_files(), store)
+        return control_totals(spark, store.read_all(report.rows))
 
 
 def typed_load_transactions(
     spark: SparkSession, data_dir: str, section: str = TRANSACTIONS.section
 ) -> DataFrame:
     """Load only one section's table out of the feed files; the stored rows with their source."""
-    data = Dataset(spark, data_dir)
-    store = data.new_store()
-    table = table_for(section)
-    if load_section(spark, data.feed_files(), store, section).rows:
-        return store.read(table.name)
-    return inline_table(spark, [], f"feed_date date, file_name string, {table.schema.toDDL()}")
+    with Dataset(spark, data_dir) as data:
+        store = data.new_store()
+        table = table_for(section)
+        if load_section(spark, data.feed_files(), store, section).rows:
+            return store.read(table.name)
+        return inline_table(spark, [], f"feed_date date, file_name string, {table.schema.toDDL()}")
 
 
 def typed_reload_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the typed tables delivery by delivery; each table's state after each run."""
-    data = Dataset(spark, data_dir)
-    return data.publish(reload_daily(spark, data.feed_files(), data.new_store()), "reload_log")
+    with Dataset(spark, data_dir) as data:
+        return data.publish(reload_daily(spark, data.feed_files(), data.new_store()), "reload_log")
 
 
 def typed_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a typed load after its first table and restart it; stored rows per table and file."""
-    data = Dataset(spark, data_dir)
-    feed, store, progress = data.feed_files(), data.new_store(), data.new_location("progress")
-    stopped = load_resumable(spark, feed, store, progress, max_tables=1)
-    restarted = load_resumable(spark, feed, store, progress)
-    return rows_per_file(spark, store.read_all([*stopped.rows, *restarted.rows]))
+    with Dataset(spark, data_dir) as data:
+        feed, store, progress = data.feed_files(), data.new_store(), data.new_location("progress")
+        stopped = load_resumable(spark, feed, store, progress, max_tables=1)
+        restarted = load_resumable(spark, feed, store, progress)
+        return rows_per_file(spark, store.read_all([*stopped.rows, *restarted.rows]))
 
 
 def typed_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the feed files without an unreadable value; the verdict on every file."""
-    data = Dataset(spark, data_dir)
-    store = data.new_store()
-    checked_load.load_strict(spark, data.feed_files(), store)
-    return store.read(checked_load.FILE_CHECKS)
+    with Dataset(spark, data_dir) as data:
+        store = data.new_store()
+        checked_load.load_strict(spark, data.feed_files(), store)
+        return store.read(checked_load.FILE_CHECKS)
 
 
 def typed_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +82,17 @@ def typed_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every feed section in a bronze table; the stored columns with their inferred types."""
-    data = Dataset(spark, data_dir)
-    store = BronzeStore(spark, data.new_location("bronze"))
-    report = load_raw(spark, data.feed_files(), store)
-    return bronze_columns(spark, store.read_all(report.rows))
+    with Dataset(spark, data_dir) as data:
+        store = BronzeStore(spark, data.new_location("bronze"))
+        report = load_raw(spark, data.feed_files(), store)
+        return bronze_columns(spark, store.read_all(report.rows))
 
 
 def raw_append_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to bronze tables delivery by delivery; rows added and held per run."""
-    data = Dataset(spark, data_dir)
-    log = append_daily(spark, data.feed_files(), data.new_location("bronze"))
-    return data.publish(log, "append_log")
+    with Dataset(spark, data_dir) as data:
+        log = append_daily(spark, data.feed_files(), data.new_location("bronze"))
+        return data.publish(log, "append_log")
 
 
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,34 +121,34 @@ def customer_transaction_details(spark: SparkSession, data_dir: str) -> DataFram
 
 def feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each delivery from text files through its typed tables to its own silver rows."""
-    data = Dataset(spark, data_dir)
-    store = data.new_store()
-    chains.feed_to_silver(spark, data.feed_files(), store)
-    return chains.read_deliveries(store, silver.SILVER, SILVER_SCHEMA)
+    with Dataset(spark, data_dir) as data:
+        store = data.new_store()
+        chains.feed_to_silver(spark, data.feed_files(), store)
+        return chains.read_deliveries(store, silver.SILVER, SILVER_SCHEMA)
 
 
 def feed_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored book and rebuild the silver table, which is returned."""
-    data = Dataset(spark, data_dir)
-    store, feed = side_by_side(spark, lambda: data.working_copy(*_BOOK), data.feed_files)
-    chains.run_daily(spark, feed, store)
-    return store.read(silver.SILVER)
+    with Dataset(spark, data_dir) as data:
+        store, feed = _copy_and_feed(data, *_BOOK)
+        chains.run_daily(spark, feed, store)
+        return store.read(silver.SILVER)
 
 
 def feed_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's accounts; the merged table, with the date of each row that was fed."""
-    data = Dataset(spark, data_dir)
-    store, feed = side_by_side(spark, lambda: data.working_copy(ACCOUNTS.name), data.feed_files)
-    merges.merge_feed(spark, feed, store, upserted=[ACCOUNTS])
-    return store.read(ACCOUNTS.name, extended(ACCOUNTS.schema, feed_date=DATE))
+    with Dataset(spark, data_dir) as data:
+        store, feed = _copy_and_feed(data, ACCOUNTS.name)
+        merges.merge_feed(spark, feed, store, upserted=[ACCOUNTS])
+        return store.read(ACCOUNTS.name, extended(ACCOUNTS.schema, feed_date=DATE))
 
 
 def feed_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's transactions that are not stored yet; the inserted rows."""
-    data = Dataset(spark, data_dir)
-    store, feed = side_by_side(spark, lambda: data.working_copy(TRANSACTIONS.name), data.feed_files)
-    merges.merge_feed(spark, feed, store, appended=[TRANSACTIONS])
-    return merges.last_inserted(store, TRANSACTIONS).drop("file_name")
+    with Dataset(spark, data_dir) as data:
+        store, feed = _copy_and_feed(data, TRANSACTIONS.name)
+        merges.merge_feed(spark, feed, store, appended=[TRANSACTIONS])
+        return merges.last_inserted(store, TRANSACTIONS).drop("file_name")
 
 
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +166,8 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.build_bucketed_silver(store, buckets=spark.sparkContext.defaultParallelism)
     silver.refresh_silver(store, data.account_updates(), data.customer_updates())
     return silver.read_bucketed_silver(store)
+
+
+def _copy_and_feed(data: Dataset, *names: str) -> list:
+    """What a merge starts from: a store with copies of the named tables, and the feed's files."""
+    return side_by_side(data.spark, lambda: data.working_copy(*names), data.feed_files)

@@ -52,7 +52,8 @@ class SplitFeed:
     def without_files(self, files: DataFrame) -> SplitFeed:
         """The same feed without some files. They leave the outline, so no row is joined to them."""
         others = skew_join(self.routed, files.select(*FILE_KEY), FILE_KEY, "left_anti")
-        return SplitFeed(self._feed, self.scratch.keep(others), self._profile, self.scratch)
+        routed = self.scratch.keep_unpacked(others)
+        return SplitFeed(self._feed, routed, self._profile, self.scratch)
 
     def stage_minor_tables(self) -> None:
         """Copy the smaller tables to scratch space, so that each need not read the whole feed."""
@@ -122,7 +123,7 @@ def split_typed(
 ) -> Iterator[SplitFeed]:
     """The rows that the typed load takes, for the length of a ``with`` block."""
     with open_feed(spark, feed) as opened, Scratch(spark, "staging") as scratch:
-        yield SplitFeed(opened, scratch.keep(route_typed(opened, tables)), TYPED, scratch)
+        yield SplitFeed(opened, scratch.keep_unpacked(route_typed(opened, tables)), TYPED, scratch)
 
 
 @contextmanager

@@ -85,6 +85,8 @@ def frequent_payees(transactions: DataFrame, share: float = 0.001) -> DataFrame:
         .agg(
             F.expr(f"approx_top_k_accumulate(payee, {tracked}) AS sketch"), F.count("*").alias("n")
         )
+        # Without any grouping, a task that got no rows would fail on its empty sketch.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
     )
     return (

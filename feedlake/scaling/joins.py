@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import quoted
+from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import block_rows, fits_broadcast, fits_one_task
 
 _SAMPLES_PER_BLOCK = 32
@@ -25,7 +26,6 @@ def skew_join(
     *,
     condition: Column | None = None,
     keys_like: DataFrame | None = None,
-    size_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed ``left`` to ``right`` on equally named and typed keys.
 
@@ -36,14 +36,13 @@ def skew_join(
     only average block sizes. The sample decides only where rows go, never which rows match.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the
-    match further. ``keys_like`` is sampled in place of a left side that is costly to compute,
-    and ``size_like`` is measured in place of a right side that it is known to bound. The result
-    has the left columns, then the right ones without the keys.
+    match further. ``keys_like`` is sampled in place of a left side that is costly to compute.
+    The result has the left columns, then the right ones without the keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the salted rows of its right side")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right if size_like is None else size_like):
+    if fits_broadcast(right):
         right = F.broadcast(right)
     elif hot := _hot_keys(left if keys_like is None else keys_like, keys):
         salts = _salt_count(hot, keys)
@@ -62,6 +61,17 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(_SALT, *renamed.values())
 
 
+def referred_to(table: DataFrame, rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """A large table cut down to the keys of a few rows, which spares shuffling it to join them.
+
+    If the table is small or the rows are many, it is returned whole.
+    """
+    keys = rows.select(key).distinct()
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return scratch.keep(table.join(F.broadcast(keys), key, "left_semi"))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the commonest keys with over a block of rows, and the salts each needs.
 

@@ -49,16 +49,19 @@ class Scratch(Folder):
         self._fs.delete(self._own, True)
         self._fs.cancelDeleteOnExit(self._own)
 
-    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Compute the rows once and return them as a written table.
 
-        This cuts their lineage, survives the loss of executors, and tells the optimizer their
-        true size.
+        This cuts their lineage, survives the loss of executors, and tells the optimizer their size.
         """
         path = self.child(uuid.uuid4().hex)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
+    def keep_unpacked(self, rows: DataFrame) -> DataFrame:
+        """:meth:`keep` without compression, so that repetitive rows do not pass for small."""
+        return self.keep(rows, **{"compression": "none", "parquet.enable.dictionary": "false"})
+
     def keep_if_large(self, rows: DataFrame) -> DataFrame:
         """:meth:`keep`, unless the rows come from so little data that recomputing is cheaper."""
         return rows if fits_one_task(rows) else self.keep(rows)

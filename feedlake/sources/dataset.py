@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,13 +28,21 @@ class Dataset:
     ``feed_lines.parquet``
         the archive of received feed files, one row per line
 
-    A query that writes does so in scratch space, never in this folder.
+    A query that writes does so in scratch space, never in this folder. Used as a context manager,
+    the dataset removes the feed files that it restored when the block ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.bank = FolderStore(spark, folder, naming=STORED_PREFIX + "{}.parquet")
+        self._restored = ExitStack()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._restored.close()
 
     def stored(self, *names: str) -> list[DataFrame]:
         """The stored typed tables with these names, such as ``"accounts"``."""
@@ -57,7 +68,7 @@ class Dataset:
 
     def feed_files(self) -> str:
         """Restore the archived feed to text files and return their location."""
-        location = self.new_location("feed")
+        location = self._restored.enter_context(Scratch(self.spark, "files")).child("feed")
         export_feed(self.archive(), location)
         return location
 

@@ -57,7 +57,7 @@ def read_feed(
     landmarks = find_landmarks(text, ["path", "offset", "modified"])
     placed = landmarks.select("*", part, *_place_of_split(folder, feed_date))
     counted = scan(
-        link_landmarks(scratch.keep(placed.drop("path", "offset", "modified"))),
+        link_landmarks(scratch.keep_if_large(placed.drop("path", "offset", "modified"))),
         FILE_KEY,
         ["split", "position"],
         total={"lines_before": F.expr("position - run_start + 1")},
@@ -162,7 +162,7 @@ def _place_of_split(folder: Folder, feed_date: datetime.date | None) -> list[Col
     exported = F.col("path").rlike(_PIECE_PATH)
     kept_date, piece, kept_name = (F.regexp_extract("path", _PIECE_PATH, n) for n in (1, 2, 3))
     written_date = F.regexp_extract("path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    date = F.when(exported, kept_date).otherwise(written_date).try_cast("date")
+    dates = [F.when(exported, kept_date), F.lit(feed_date), written_date, F.col("modified")]
 
     levels = folder.encoded_path().rstrip("/").count("/") - folder.is_file()
     relative = F.regexp_replace("path", f"^[^/]*(//[^/]*)?(/[^/]+){{{levels}}}/", "")
@@ -170,7 +170,7 @@ def _place_of_split(folder: Folder, feed_date: datetime.date | None) -> list[Col
     name = F.when(exported, F.regexp_replace(kept_name, "~|%25", "%")).otherwise(below)
     start = F.when(exported, F.shiftleft(piece.try_cast("bigint"), _OFFSET_BITS)).otherwise(0)
     return [
-        F.coalesce(F.lit(feed_date), date, F.col("modified").cast("date")).alias("feed_date"),
+        F.coalesce(*[date.try_cast("date") for date in dates]).alias("feed_date"),
         F.url_decode(name).alias("file_name"),
         (start + F.col("offset")).alias("split"),
     ]

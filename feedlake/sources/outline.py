@@ -10,7 +10,7 @@ done on it. A join on the line's position then carries the outcome back to the l
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,8 @@ from feedlake.scaling.sizes import Tally, fits_broadcast
 from feedlake.schemas import FILE_KEY
 
 _MOST_LINES = 2**63 - 1
+# The usual threshold is meant for compressed files, and an outline is measured uncompressed.
+_BROADCAST_ALLOWANCE = 10
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,9 @@ class Feed:
     """
 
     outline: DataFrame
-    #: The lines as they are read: the columns ``part``, a ``position`` in it, and ``line_text``.
+    #: The lines as they are read: their part of the feed, ``position`` in it and ``line_text``.
     scanned: DataFrame
+    #: The columns that identify such a part, which is an archived file or a split of a text file.
     part: Sequence[str]
     #: The number of positions in an average stretch.
     stretch_length: int
@@ -56,12 +59,12 @@ class Feed:
         """``feed_date``, ``file_name``, ``line_no`` and ``line_text`` of every line.
 
         Given ``stretches``, rows of the outline, only their lines are returned, each with its
-        stretch's ``columns``. Stretches within the broadcast threshold travel to the lines.
+        stretch's ``columns``. The stretches are broadcast unless they are too large for that.
         """
         if stretches is None:
             stretches = self.outline
-        elif not fits_broadcast(stretches):
-            stretches = self.scratch.keep(stretches)
+        elif not fits_broadcast(stretches, _BROADCAST_ALLOWANCE):
+            stretches = self.scratch.keep_unpacked(stretches)
 
         # Matching on cells of an average stretch's length keeps the comparisons in proportion to
         # the lines, however many stretches a file has.
@@ -73,10 +76,13 @@ class Feed:
         )
         lines = self.scanned.selectExpr("*", f"position {cell} AS cell")
         inside = F.expr("position + shift BETWEEN line_no AND last_line")
-        if self.skips_numbers or fits_broadcast(stretches):
-            joined = skew_join(lines, cells, keys, condition=inside, size_like=stretches)
+        if fits_broadcast(stretches, _BROADCAST_ALLOWANCE):
+            joined = lines.join(F.broadcast(cells), keys).where(inside)
+        elif self.skips_numbers:
+            # Skipped numbers make cells long, so one of them may hold most of a file.
+            joined = skew_join(lines, cells, keys, condition=inside)
         else:
-            joined = lines.join(cells.hint("merge"), keys).where(inside)
+            joined = lines.join(cells, keys).where(inside)
         return joined.selectExpr(
             *FILE_KEY,
             "position + shift AS line_no",
@@ -130,31 +136,47 @@ def link_landmarks(landmarks: DataFrame) -> DataFrame:
 
 
 def outlined(linked: DataFrame, scanned: DataFrame, part: Sequence[str], scratch: Scratch) -> Feed:
-    """The feed for the results of :func:`link_landmarks`, given a ``shift`` to line numbers."""
+    """The feed for the results of :func:`link_landmarks`.
+
+    They must have a column ``shift``, which added to a position gives the line's number.
+    """
     kept = [name for name in linked.columns if name in (*part, *FILE_KEY, BLOCK, "shift")]
-    stretches = linked.selectExpr(
-        *kept,
-        f"""stack(2,
-            position + shift, position + shift, 1L, line_text, if(position = first, seen, 0),
-            run_start + shift, try_subtract(position + shift, 1),
-                coalesce(try_subtract(position, run_start), {_MOST_LINES}), NULL, 0L
-        ) AS (line_no, last_line, line_count, line_text, seen)""",
-    )
     tally = Tally(
-        _first_lines_apart(stretches, kept),
+        _first_lines_apart(_stretches_between(linked, kept), kept),
         stretches=F.lit(1),
         positions=F.col("line_count"),
         lines=F.col("seen"),
     )
-    outline = scratch.keep(tally.rows.drop("seen"))
-    length = max(1, tally["positions"] // max(1, tally["stretches"]))
-    feed = Feed(outline, scanned, part, length, tally["positions"] != tally["lines"], scratch)
+    feed = Feed(
+        outline=scratch.keep_unpacked(tally.rows.drop("seen")),
+        scanned=scanned,
+        part=part,
+        stretch_length=max(1, tally["positions"] // max(1, tally["stretches"])),
+        skips_numbers=tally["positions"] != tally["lines"],
+        scratch=scratch,
+    )
     if not feed.skips_numbers:
         return feed
+    measured = _first_lines_apart(_measured_stretches(feed, kept), kept)
+    return replace(feed, outline=scratch.keep_unpacked(measured.drop("seen")))
+
 
-    # Where numbers are skipped, only a second look tells which lines a stretch really has.
-    named = outline.selectExpr("*", "line_no AS stretch", "line_text AS stretch_text")
-    measured = (
+def _stretches_between(linked: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Two stretches per listed line, itself and the run before it, if no position is unused.
+
+    ``seen`` carries the true number of lines along, so that this assumption can be checked.
+    """
+    itself = "position + shift, position + shift, 1L, line_text, if(position = first, seen, 0)"
+    run_length = f"coalesce(try_subtract(position, run_start), {_MOST_LINES})"
+    run = f"run_start + shift, try_subtract(position + shift, 1), {run_length}, NULL, 0L"
+    columns = "line_no, last_line, line_count, line_text, seen"
+    return linked.selectExpr(*kept, f"stack(2, {itself}, {run}) AS ({columns})")
+
+
+def _measured_stretches(feed: Feed, kept: Sequence[str]) -> DataFrame:
+    """The stretches narrowed to the lines that they really have, which takes a second scan."""
+    named = feed.outline.selectExpr("*", "line_no AS stretch", "line_text AS stretch_text")
+    return (
         feed.lines(named, "stretch", "stretch_text", *[n for n in kept if n not in FILE_KEY])
         .groupBy(*kept, "stretch", F.col("stretch_text").alias("line_text"))
         .agg(
@@ -164,19 +186,14 @@ def outlined(linked: DataFrame, scanned: DataFrame, part: Sequence[str], scratch
             F.count("*").alias("seen"),
         )
     )
-    outline = scratch.keep(_first_lines_apart(measured, kept).drop("seen"))
-    return Feed(outline, scanned, part, length, True, scratch)
 
 
 def _first_lines_apart(stretches: DataFrame, kept: Sequence[str]) -> DataFrame:
-    return stretches.selectExpr(
-        *kept,
-        "line_text",
-        """stack(2,
-            line_no, line_no, least(line_count, 1L), seen,
-            try_add(line_no, 1), last_line, line_count - 1, 0L
-        ) AS (line_no, last_line, line_count, seen)""",
-    ).where("line_count > 0")
+    """Make each stretch's first line a stretch of its own, and drop the empty stretches."""
+    first = "line_no, line_no, least(line_count, 1L), seen"
+    rest = "try_add(line_no, 1), last_line, line_count - 1, 0L"
+    halves = f"stack(2, {first}, {rest}) AS (line_no, last_line, line_count, seen)"
+    return stretches.selectExpr(*kept, "line_text", halves).where("line_count > 0")
 
 
 def _is_landmark(line: Column) -> Column:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,7 +70,7 @@ class TableStore(ABC):
 
 
 class CatalogStore(TableStore):
-    """Tables in a namespace of any catalog that the session knows, such as a warehouse."""
+    """Tables in a namespace of any catalog that the session knows."""
 
     def __init__(self, spark: SparkSession, namespace: str, **settings):
         super().__init__(spark, **settings)
@@ -91,6 +93,37 @@ class CatalogStore(TableStore):
         return f"{self.namespace}.`{self.naming.format(name)}`"
 
 
+class ConnectorStore(TableStore):
+    """Tables behind a warehouse connector that takes the table's name as an option.
+
+    ``naming`` gives the full name, such as ``"warehouse.typed.{}"``. Connectors share no way to
+    report a missing table, so one that cannot be read counts as absent.
+    """
+
+    def __init__(self, spark: SparkSession, naming: str, table_option: str = "table", **settings):
+        super().__init__(spark, naming=naming, **settings)
+        self.table_option = table_option
+
+    def exists(self, name: str) -> bool:
+        try:
+            return bool(self.read(name).columns)
+        except (PySparkException, Py4JJavaError):
+            return False
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.format(self.format).load(**self.options, **self._address(name))
+
+    def overwrite(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        writer = self._writer(rows, "overwrite")
+        writer.save(partitionBy=list(partition_by) or None, **self._address(name))
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        self._writer(rows, "append").save(**self._address(name))
+
+    def _address(self, name: str) -> dict[str, str]:
+        return {self.table_option: self.naming.format(name)}
+
+
 class FolderStore(TableStore):
     """One folder of files per table, ``<root>/<table>``, which any Spark reader can load."""
 

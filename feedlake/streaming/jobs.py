@@ -14,9 +14,11 @@ from feedlake.functions.money import flows
 from feedlake.functions.times import hour_of
 from feedlake.operators.details import in_storage_order, transaction_details
 from feedlake.operators.ledger import last_entry, with_balance, without_nulls
-from feedlake.operators.versions import greatest_per_key, in_id_range, upsert
+from feedlake.operators.versions import greatest_per_key, near_ids, upsert
 from feedlake.plans.raw_load import load_raw
 from feedlake.plans.silver import SILVER
+from feedlake.scaling.joins import referred_to
+from feedlake.scaling.scratch import Scratch
 from feedlake.schemas import ACCOUNTS, CUSTOMERS, EXTRACT_ORDER, TableSpec
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.feeds import read_feed, watch_feed
@@ -65,8 +67,11 @@ def grow_silver(
 
     def append(batch: DataFrame, label: str) -> None:
         book = source.read_all([ACCOUNTS.name, CUSTOMERS.name])
-        details = in_storage_order(transaction_details(batch, *book.values()))
-        target.overwrite_partition(details, SILVER, BATCH, label)
+        with Scratch(batch.sparkSession, "book") as scratch:
+            accounts = referred_to(book[ACCOUNTS.name], batch, ACCOUNTS.key, scratch)
+            customers = referred_to(book[CUSTOMERS.name], accounts, CUSTOMERS.key, scratch)
+            details = in_storage_order(transaction_details(batch, accounts, customers))
+            target.overwrite_partition(details, SILVER, BATCH, label)
 
     run_stream(transactions, append, checkpoint, every)
 
@@ -83,7 +88,7 @@ def store_distinct(
     def append(batch: DataFrame, _: str) -> None:
         new = batch.select(table.columns).distinct()
         if store.exists(table.name):
-            stored = in_id_range(store.read(table.name), batch, table.key)
+            stored = near_ids(store.read(table.name), batch, table.key)
             same = [new[name].eqNullSafe(stored[name]) for name in table.columns]
             new = new.join(stored, same, "left_anti")
         store.append(new, table.name)

@@ -15,10 +15,10 @@ from feedlake.streaming import jobs
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append feed files to the bronze tables as they arrive; stored rows per table and file."""
-    data = Dataset(spark, data_dir)
-    store = BronzeStore(spark, data.new_location("bronze"))
-    jobs.ingest_feed(spark, data.feed_files(), store, data.new_location("checkpoint"))
-    return rows_per_file(spark, store.read_all(store.tables()), SOURCE_COLUMNS)
+    with Dataset(spark, data_dir) as data:
+        store = BronzeStore(spark, data.new_location("bronze"))
+        jobs.ingest_feed(spark, data.feed_files(), store, data.new_location("checkpoint"))
+        return rows_per_file(spark, store.read_all(store.tables()), SOURCE_COLUMNS)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

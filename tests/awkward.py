@@ -31,6 +31,14 @@ from feedlake.schemas import (
 )
 
 _ROWS = {"transactions": 600, "loanpayments": 150, "branches": 12, "accounttypes": 12}
+# Unused accounts, idle at the end of 2025 for 90 days, for 89 days and for an unknown time.
+_EDGE_ROWS = {
+    "accounts": [
+        {"accountid": 901, "opendate": datetime(2025, 10, 2, 23, 59)},
+        {"accountid": 902, "opendate": datetime(2025, 10, 3)},
+        {"accountid": 903},
+    ]
+}
 _RARE_IDS = [0, -7, 2**31, 2**63 - 1, -(2**63)]
 _AMOUNTS = ["0", "-5", "-5", "-5", "5", "12.34", "-250", "-1000.01", "900"]
 _RARE_AMOUNTS = ["9999999999999999.99", "-9999999999999999.99"]
@@ -89,7 +97,7 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> None:
     """Write all tables of a data folder."""
     draw = random.Random(seed)
     for table in STORED_TABLES:
-        rows = _rows(draw, table, _ROWS.get(table.name, 40))
+        rows = _rows(draw, table, _ROWS.get(table.name, 40)) + _EDGE_ROWS.get(table.name, [])
         _write(folder / f"bank_{table.name}.parquet", rows, table.schema)
 
     stamp = extended(T.StructType(), update_no=ID, feed_date=DATE)
@@ -114,7 +122,7 @@ def _rows(draw: random.Random, table: TableSpec, count: int) -> list[dict]:
 
 
 def _value(draw: random.Random, field: T.StructField) -> object:
-    if draw.random() < 0.08:
+    if draw.random() < (0.6 if field.name == "closedate" else 0.08):
         return None
     rare = draw.random() < 0.05
     match field.dataType:
@@ -132,7 +140,8 @@ def _value(draw: random.Random, field: T.StructField) -> object:
 
 
 def _id(draw: random.Random, column: str) -> int:
-    return 1 if draw.random() < 0.3 else draw.randint(2, 400 if column == "transactionid" else 25)
+    highest = 400 if column == "transactionid" or draw.random() < 0.15 else 25
+    return 1 if draw.random() < 0.3 else draw.randint(2, highest)
 
 
 def _archive(draw: random.Random) -> list[dict]:
@@ -145,6 +154,12 @@ def _archive(draw: random.Random) -> list[dict]:
     long = files[date(2026, 1, 1), "long.txt"] = _file(draw, sections=25)
     files[date(2026, 1, 2), "copy.txt"] = [line + "\r" for line in long]
     files[date(2026, 1, 2), "shuffled.txt"] = draw.sample(long, len(long))
+    for day in (1, 5):
+        files[date(2026, 1, day), "book.txt"] = [
+            line
+            for table in SILVER_INPUTS
+            for line in [f"HDR|{table.section}", table.key, *(_row(draw, table) for _ in range(12))]
+        ]
     files[date(2026, 1, 9), "note.txt"] = ["no section today"]
 
     rows = []

@@ -15,9 +15,13 @@ from tests.helpers import AS_IF_HUGE, settings, write_feed
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        cores=4,
+        cores=os.cpu_count(),
         settings={
             "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
+            # The tests run thousands of tiny jobs, too short for the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from feedlake.functions.constants import inline_table
 from feedlake.operators.details import SILVER_SCHEMA, transaction_details
+from feedlake.operators.versions import near_ids
 from feedlake.plans.chains import feed_to_silver, read_deliveries, run_daily
 from feedlake.plans.merges import apply_extracts, last_inserted, merge_feed
 from feedlake.plans.silver import (
@@ -127,3 +129,9 @@ def test_running_a_delivery_again_replaces_only_its_own_rows(spark, deliver, tmp
     feed_to_silver(spark, deliver(**{"2026-01-02": section(TRANSACTIONS, "2|1")}), store)
     silver = read_deliveries(store, SILVER, SILVER_SCHEMA)
     assert bag(silver, "feed_date", "transactionid") == bag([(date(2026, 1, 1), 1)])
+
+
+def test_one_old_id_does_not_pull_in_the_whole_stored_table(spark, as_if_huge):
+    stored = spark.range(0, 10**12, 10**9).selectExpr("nullif(id, 0) AS id")
+    arriving = inline_table(spark, [[None], [10**9], [998 * 10**9], [10**12]], "id bigint")
+    assert bag(near_ids(stored, arriving, "id")) == bag([(None,), (10**9,), (998 * 10**9,)])

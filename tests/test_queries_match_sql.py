@@ -138,7 +138,7 @@ def runs(request, spark):
         return physical_plan(result), result.toArrow()
 
     with settings(spark, SETTINGS[request.param]):
-        pool = ThreadPoolExecutor(4)
+        pool = ThreadPoolExecutor(6)
         selected = [test["query"] for test in tests if test["runs"] == request.param]
         yield data_dir, {query: pool.submit(run, query) for query in selected}
         pool.shutdown(cancel_futures=True)

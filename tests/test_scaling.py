@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from feedlake.functions.constants import inline_table
 from feedlake.scaling.blocks import BLOCK, in_blocks
 from feedlake.scaling.graphs import connected_components, resolve_chains
-from feedlake.scaling.joins import skew_join
+from feedlake.scaling.joins import referred_to, skew_join
 from feedlake.scaling.scans import scan
 from feedlake.scaling.scratch import Scratch, materialize, shared_folder
-from feedlake.scaling.sizes import BLOCK_ROWS_SETTING
+from feedlake.scaling.sizes import BLOCK_ROWS_SETTING, estimated_bytes
 from tests.helpers import bag, largest_share, physical_plan, settings
 
 
@@ -83,6 +83,20 @@ def test_a_hot_key_is_spread_when_the_other_side_is_too_large_to_broadcast(spark
         assert largest_share(skew_join(skewed, right, "key")) < 0.2
 
 
+def test_a_large_table_is_cut_down_only_to_keys_that_can_be_broadcast(spark, skewed):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "100"}
+    with settings(spark, small), Scratch(spark, "test") as scratch:
+        few, many = (spark.range(1, end).toDF("key") for end in (3, 300))
+        assert bag(referred_to(skewed, few, "key", scratch)) == bag(skewed.where("key IN (1, 2)"))
+        assert referred_to(skewed, many, "key", scratch) is skewed
+
+
+def test_unpacked_rows_are_measured_at_their_real_size(spark):
+    with Scratch(spark, "test") as scratch:
+        repetitive = spark.range(10_000).selectExpr("repeat('x', 100) AS text")
+        assert estimated_bytes(scratch.keep_unpacked(repetitive)) >= 10_000 * 100
+
+
 def test_an_outer_join_of_the_salted_side_is_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         skew_join(skewed, skewed, "key", "full")

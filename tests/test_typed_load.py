@@ -19,7 +19,7 @@ from feedlake.plans.typed_load import (
     reload_daily,
 )
 from feedlake.schemas import ID, MONEY, TEXT, TIME, declare
-from feedlake.sources.stores import CatalogStore, FolderStore
+from feedlake.sources.stores import CatalogStore, ConnectorStore, FolderStore
 from tests.helpers import bag, files_of, section, write_feed
 
 LEFT, RIGHT = declare("LEFT", id=ID, note=TEXT), declare("RIGHT", id=ID, other=ID)
@@ -112,6 +112,14 @@ def test_tables_can_live_in_a_catalog_in_another_format(spark, deliver):
     assert bag(spark.table("typed.t_right")) == bag([(7, 8)])
 
 
+def test_tables_can_be_addressed_through_a_connector_option(spark, deliver, tmp_path):
+    connector = ConnectorStore(spark, f"{tmp_path}/typed.{{}}", table_option="path", format="orc")
+    load_typed(spark, deliver(a=section(RIGHT, "7|8")), connector, TABLES)
+    connector.append(connector.read("right"), "right")
+    assert (connector.exists("left"), connector.exists("right")) == (False, True)
+    assert bag(spark.read.orc(f"{tmp_path}/typed.right")) == bag([(7, 8)] * 2)
+
+
 def test_a_load_leaves_nothing_in_scratch_space(spark, store, deliver, scratch_contents):
     before = scratch_contents()
     load_typed(spark, deliver(a=BOTH), store, TABLES)
