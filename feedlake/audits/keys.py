@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.money import total
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scratch import Scratch
+from feedlake.scaling.sizes import fits_broadcast, fits_one_task
 from feedlake.schemas import FOREIGN_KEYS, TableSpec
 from feedlake.sources.stores import TableStore
 
@@ -49,10 +50,12 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     A table's key is its first column.
     """
-    variants = [
-        rows.groupBy(rows.columns).count().select(F.lit(name), rows.columns[0], "count")
-        for name, rows in tables.items()
-    ]
+    variants = []
+    for name, rows in tables.items():
+        key = rows.columns[0]
+        if not fits_one_task(rows):
+            _, rows = _set_repeats_apart(rows, key, Scratch(rows.sparkSession, "keys"))
+        variants.append(rows.groupBy(rows.columns).count().select(F.lit(name), key, "count"))
     return (
         reduce(DataFrame.union, variants)
         .toDF("table_name", "key_value", "copies")
@@ -71,14 +74,16 @@ def deduplicate(rows: DataFrame, table: TableSpec, store: TableStore) -> None:
     """
     key, whole_row = table.key, F.struct(*table.columns)
     with Scratch(store.spark, "deduplicate") as scratch:
-        distinct = scratch.keep(rows.groupBy(table.columns).agg(F.count("*").alias("copies")))
+        alone, others = _set_repeats_apart(rows.select(table.columns), key, scratch)
+        distinct = scratch.keep(others.groupBy(table.columns).agg(F.count("*").alias("copies")))
         identified = distinct.where(F.isnotnull(key))
         winners = identified.groupBy(key).agg(
             F.max(whole_row).alias("winner"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),
         )
-        store.overwrite(winners.select("winner.*", "copies", "variants"), table.name)
+        repaired = winners.select("winner.*", "copies", "variants")
+        store.overwrite(repaired.union(alone.selectExpr("*", "1L", "1L")), table.name)
 
         contested = store.read(table.name).where(F.col("variants") > 1)
         kept = scratch.keep(contested.select(key, whole_row.alias("winner")))
@@ -123,3 +128,17 @@ def silver_reconciliation(
             total(F.col("amount") * factor).alias("silver_amount"),
         )
     )
+
+
+def _set_repeats_apart(rows: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows known to have an id of their own, and all the others.
+
+    Counting the ids shuffles nothing else. If few repeat, as is usual, the bulk of the table
+    need not be shuffled at all. If many do, all rows are returned as the others.
+    """
+    counts = rows.groupBy(F.col(key).alias("repeated")).count()
+    repeated = scratch.keep(counts.where("count > 1 OR repeated IS NULL").drop("count"))
+    if not fits_broadcast(repeated):
+        return rows.limit(0), rows
+    same, ids = F.equal_null(key, "repeated"), F.broadcast(repeated)
+    return rows.join(ids, same, "left_anti"), rows.join(ids, same, "left_semi")

@@ -23,14 +23,21 @@ from feedlake.schemas import BANK_TABLES, SILVER_INPUTS, table_for
 from feedlake.session import get_session
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.feeds import read_feed
-from feedlake.sources.stores import CatalogStore, FolderStore, SwapStore, TableStore, seed_tables
+from feedlake.sources.stores import (
+    CatalogStore,
+    ConnectorStore,
+    FolderStore,
+    SwapStore,
+    TableStore,
+    seed_tables,
+)
 from feedlake.streaming.jobs import ingest_feed
 
-_CATALOG_PREFIX = "catalog:"
+_STORE_KINDS = {"catalog": CatalogStore, "connector": ConnectorStore}
 _QUERY_PACKAGES = ("plans", "operators", "audits", "history", "reports", "models", "streaming")
 _FEED_HELP = "a feed file, or a folder of them"
 _FOLDER_HELP = "a folder of tables"
-_STORE_HELP = f"{_FOLDER_HELP}, or {_CATALOG_PREFIX}<namespace>"
+_STORE_HELP = _FOLDER_HELP + ", catalog:<namespace>, or connector:<table name with {}>"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedlake").setLevel(logging.INFO)
-    report = options.run(get_session(), options)
+    report = options.run(get_session(dict(options.conf)), options)
     if report is not None:
         print(json.dumps(report, default=dataclasses.asdict))
 
@@ -83,14 +90,14 @@ def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _feed_to_silver(spark: SparkSession, options: argparse.Namespace) -> object:
     """Give each delivery of a feed its own typed tables and silver table."""
-    store = FolderStore(spark, options.target, format=options.format)
+    store = FolderStore(spark, options.target, **_storage(options))
     with read_feed(spark, options.feed, options.feed_date) as feed:
         return feed_to_silver(spark, feed, store)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> object:
     """Merge a feed into the stored book and rebuild the silver table."""
-    store = SwapStore(spark, options.target, format=options.format)
+    store = SwapStore(spark, options.target, **_storage(options))
     if options.start_from:
         book = [table.name for table in SILVER_INPUTS]
         seed_tables(_store(spark, options.start_from, options), store, book)
@@ -100,7 +107,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> object:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append feed files to the bronze tables as they arrive, each exactly once."""
-    store = BronzeStore(spark, options.target, format=options.format)
+    store = BronzeStore(spark, options.target, **_storage(options))
     ingest_feed(spark, options.inbox, store, options.checkpoint, options.every)
 
 
@@ -125,9 +132,19 @@ def _store(
     options: argparse.Namespace,
     kind: type[TableStore] = FolderStore,
 ) -> TableStore:
-    if location.startswith(_CATALOG_PREFIX):
-        kind, location = CatalogStore, location.removeprefix(_CATALOG_PREFIX)
-    return kind(spark, location, format=options.format)
+    prefix, _, rest = location.partition(":")
+    if rest and prefix in _STORE_KINDS:
+        kind, location = _STORE_KINDS[prefix], rest
+    return kind(spark, location, **_storage(options))
+
+
+def _storage(options: argparse.Namespace) -> dict[str, object]:
+    return {"format": options.format, "options": dict(options.option)}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
         for argument, meaning in positional.items():
             one.add_argument(argument, help=meaning)
         one.add_argument("--format", default="parquet", help="the tables' Spark data source")
+        listed = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
+        one.add_argument("--option", **listed, help="an option for that data source")
+        one.add_argument("--conf", **listed, help="a Spark setting")
         if "feed" in positional:
             meaning = "the date of all files (default: the date in each file's path)"
             one.add_argument("--feed-date", type=datetime.date.fromisoformat, help=meaning)

@@ -27,7 +27,7 @@ from feedlake.schemas import FILE_KEY
 
 _MOST_LINES = 2**63 - 1
 # The usual threshold is meant for compressed files, and an outline is measured uncompressed.
-_BROADCAST_ALLOWANCE = 10
+_BROADCAST_ALLOWANCE = 5
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from feedlake.plans.silver import SILVER
 from feedlake.schemas import SILVER_INPUTS, TRANSACTIONS
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.stores import FolderStore
-from tests.helpers import bag, section
+from tests.helpers import bag, files_of, section
 
 OPENING = "".join(section(table, "1|1") for table in SILVER_INPUTS)
 
@@ -52,5 +52,7 @@ def test_an_audit_counts_its_findings(run, deliver, tmp_path):
 
 
 def test_a_ready_made_query_can_be_stored(spark, run, sample_dir, tmp_path):
-    run("query", "table_preview", sample_dir, "--target", tmp_path, "--format", "json")
+    storage = ["--format", "json", "--option", "compression=gzip"]
+    run("query", "table_preview", sample_dir, "--target", tmp_path, *storage)
+    assert {file.suffix for file in files_of(tmp_path)} == {".gz"}
     assert spark.read.json(str(tmp_path / "table_preview")).count() == 5
