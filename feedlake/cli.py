@@ -193,8 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
     command("audit", _audit, feed=_FEED_HELP, target=_STORE_HELP)
 
-    query = command("query", _query)
-    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
+    query, queries = command("query", _query), ready_made_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
     query.add_argument("data", help="the data folder")
     query.add_argument("--target", help=_STORE_HELP)
     return parser
