@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.money import total
+from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import fits_broadcast, fits_one_task
@@ -50,14 +51,16 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     A table's key is its first column.
     """
-    variants = []
-    for name, rows in tables.items():
-        key = rows.columns[0]
+    spark = next(iter(tables.values())).sparkSession
+
+    def variants(name: str) -> DataFrame:
+        rows, key = tables[name], tables[name].columns[0]
         if not fits_one_task(rows):
-            _, rows = _set_repeats_apart(rows, key, Scratch(rows.sparkSession, "keys"))
-        variants.append(rows.groupBy(rows.columns).count().select(F.lit(name), key, "count"))
+            _, rows = _set_repeats_apart(rows, key, Scratch(spark, "keys"))
+        return rows.groupBy(rows.columns).count().select(F.lit(name), key, "count")
+
     return (
-        reduce(DataFrame.union, variants)
+        reduce(DataFrame.union, run_together(spark, variants, tables))
         .toDF("table_name", "key_value", "copies")
         .groupBy("table_name", "key_value")
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))

@@ -39,17 +39,25 @@ def join_account_customers(
     accounts: DataFrame, customers: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Every account row with its holder. A null or unknown ``customerid`` drops the row."""
-    return skew_join(without_nulls(accounts, CUSTOMERS.key), customers, [CUSTOMERS.key, *within])
+    held = without_nulls(accounts, CUSTOMERS.key)
+    return skew_join(held, customers, [CUSTOMERS.key, *within], right_like=customers)
 
 
 def join_transaction_accounts(
-    transactions: DataFrame, accounts: DataFrame, within: Sequence[str] = ()
+    transactions: DataFrame,
+    accounts: DataFrame,
+    within: Sequence[str] = (),
+    accounts_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Every transaction with its account. A null or unknown ``accountid`` drops it."""
+    """Every transaction with its account. A null or unknown ``accountid`` drops it.
+
+    ``accounts_like`` is searched for repeated ids in place of accounts that are costly to compute.
+    """
     return skew_join(
         without_nulls(transactions, ACCOUNTS.key).withColumnsRenamed(_TRANSACTION_NAMES),
         accounts.withColumnsRenamed(_ACCOUNT_NAMES),
         [ACCOUNTS.key, *within],
+        right_like=accounts if accounts_like is None else accounts_like,
     )
 
 
@@ -73,7 +81,7 @@ def transaction_details(
         joined = join_account_customers(booked, customers, within)
     else:
         holders = join_account_customers(accounts, customers, within)
-        joined = join_transaction_accounts(transactions, holders, within)
+        joined = join_transaction_accounts(transactions, holders, within, accounts_like=accounts)
     return joined.select(*within, *SILVER_SCHEMA.names)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from feedlake.operators.details import join_account_customers, join_transaction_accounts
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scratch import materialize
 from feedlake.schemas import LOAN_PAYMENTS, LOANS
@@ -52,12 +53,11 @@ def enriched_transactions(
     staff_names = employees.selectExpr("employeeid", "lastname AS employeelastname", "jobtitle")
 
     book = accounts.select("accountid", "customerid", "branchid", "accounttypeid")
-    book = skew_join(book, customers.select("customerid", "customersegment"), "customerid")
+    book = join_account_customers(book, customers.select("customerid", "customersegment"))
     book = skew_join(book, branch_names, "branchid", "left", keys_like=accounts)
     book = skew_join(book, type_names, "accounttypeid", "left", keys_like=accounts)
 
-    details = transactions.withColumnRenamed("currency", "transactioncurrency")
-    details = skew_join(details, materialize(book), "accountid")
+    details = join_transaction_accounts(transactions, materialize(book))
     details = skew_join(details, staff_names, "employeeid", "left", keys_like=transactions)
     return details.select(*_ENRICHED_COLUMNS)
 
@@ -65,8 +65,10 @@ def enriched_transactions(
 def loan_payment_details(payments: DataFrame, loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Every instalment with its loan and borrower. A null or unknown key drops it."""
     terms = loans.select(LOANS.columns).withColumnRenamed("status", "loanstatus")
-    lent = materialize(skew_join(terms, customers.select(*_BORROWER_COLUMNS), "customerid"))
-    return skew_join(payments.select(LOAN_PAYMENTS.columns), lent, "loanid").select(
+    borrowers = customers.select(*_BORROWER_COLUMNS)
+    lent = materialize(skew_join(terms, borrowers, "customerid", right_like=borrowers))
+    instalments = payments.select(LOAN_PAYMENTS.columns)
+    return skew_join(instalments, lent, "loanid", right_like=lent).select(
         *[name for name in LOAN_PAYMENTS.columns if name != "loanid"],
         *[name for name in terms.columns if name != "customerid"],
         *_BORROWER_COLUMNS,

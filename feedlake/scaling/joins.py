@@ -15,7 +15,6 @@ from feedlake.scaling.sizes import block_rows, fits_broadcast, fits_one_task
 _SAMPLES_PER_BLOCK = 32
 _MAX_HOT_KEYS = 1024
 _SALTS_PER_PARTITION = 4
-_SALT = "join_salt"
 
 
 def skew_join(
@@ -26,6 +25,7 @@ def skew_join(
     *,
     condition: Column | None = None,
     keys_like: DataFrame | None = None,
+    right_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed ``left`` to ``right`` on equally named and typed keys.
 
@@ -37,28 +37,28 @@ def skew_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the
     match further. ``keys_like`` is sampled in place of a left side that is costly to compute.
-    The result has the left columns, then the right ones without the keys.
+    If keys may be hot on the right of an inner join too, give ``right_like`` to be sampled for
+    them. The result has the left columns, then the right ones without the keys.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the salted rows of its right side")
-    keys = [on] if isinstance(on, str) else list(on)
+    allowed = ("inner", "left", "left_semi", "left_anti") if right_like is None else ("inner",)
+    if how not in allowed:
+        raise ValueError(f"A {how} join would return rows that were repeated for their salts")
+    keys, salts = [on] if isinstance(on, str) else list(on), []
     if fits_broadcast(right):
         right = F.broadcast(right)
-    elif hot := _hot_keys(left if keys_like is None else keys_like, keys):
-        salts = _salt_count(hot, keys)
-        # Unlike a random number, this salt is the same when a lost task is run again. The
-        # partition id spreads even rows that are copies of each other.
-        telling = next((name for name in left.columns if name not in keys), keys[0])
-        spread = F.xxhash64(F.spark_partition_id(), quoted(telling))
-        left = left.withColumn(_SALT, F.pmod(spread, salts).cast("int"))
-        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*keys, _SALT]
-
-    renamed = {key: f"right_{key}" for key in keys}
+    else:
+        if hot := _hot_keys(left if keys_like is None else keys_like, keys):
+            salts.append("join_salt")
+            left, right = _salted(left, right, keys, hot, salts[-1])
+        if right_like is not None and (hot := _hot_keys(right_like, keys)):
+            salts.append("second_join_salt")
+            right, left = _salted(right, left, keys, hot, salts[-1])
+
+    renamed = {key: f"right_{key}" for key in (*keys, *salts)}
     match = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         match.append(condition)
-    return left.join(right.withColumnsRenamed(renamed), match, how).drop(_SALT, *renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), match, how).drop(*salts, *renamed.values())
 
 
 def referred_to(table: DataFrame, rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -95,7 +95,18 @@ def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
 
 
-def _salt_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
-    key, listed = _hash_of(keys), ", ".join(f"{key}L" for key in hot)
-    salts = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    return F.expr(f"if({key} IN ({listed}), map({salts})[{key}], 1)")
+def _salted(
+    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of one side one of its key's salts, and each row of the other all of them."""
+    key, listed = _hash_of(keys), ", ".join(f"{hashed}L" for hashed in hot)
+    counts = ", ".join(f"{hashed}L, {count}" for hashed, count in hot.items())
+    count = F.expr(f"if({key} IN ({listed}), map({counts})[{key}], 1)")
+    # Unlike a random number, this salt is the same when a lost task is run again. The partition
+    # id spreads even rows that are copies of each other.
+    varying = next((name for name in spread.columns if name not in keys), keys[0])
+    draw = F.xxhash64(F.lit(salt), F.spark_partition_id(), quoted(varying))
+    return (
+        spread.withColumn(salt, F.pmod(draw, count).cast("int")),
+        repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))),
+    )

@@ -70,8 +70,8 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
 
 
 def test_a_hot_key_is_spread_when_the_other_side_is_too_large_to_broadcast(spark, skewed):
-    right = spark.range(500).toDF("key")
-    assert "BroadcastHashJoin" in physical_plan(skew_join(skewed, right, "key"))
+    even = spark.range(500).toDF("key")
+    assert "BroadcastHashJoin" in physical_plan(skew_join(skewed, even, "key"))
     limits = {
         BLOCK_ROWS_SETTING: "64",
         "spark.sql.autoBroadcastJoinThreshold": "100",
@@ -79,8 +79,17 @@ def test_a_hot_key_is_spread_when_the_other_side_is_too_large_to_broadcast(spark
         "spark.sql.shuffle.partitions": "16",
     }
     with settings(spark, limits):
-        assert largest_share(skewed.join(right, "key")) > 0.6
-        assert largest_share(skew_join(skewed, right, "key")) < 0.2
+        assert largest_share(skewed.join(even, "key")) > 0.6
+        assert largest_share(skew_join(skewed, even, "key")) < 0.2
+        assert largest_share(skew_join(even, skewed, "key", right_like=skewed)) < 0.2
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(skewed, as_if_huge):
+    left = skewed.where("time < 120")
+    right = left.selectExpr("key", "time AS other")
+    joined = skew_join(left, right, "key", right_like=right)
+    assert "second_join_salt" in physical_plan(joined)
+    assert bag(joined) == bag(left.join(right, "key"))
 
 
 def test_a_large_table_is_cut_down_only_to_keys_that_can_be_broadcast(spark, skewed):
@@ -100,6 +109,8 @@ def test_unpacked_rows_are_measured_at_their_real_size(spark):
 def test_an_outer_join_of_the_salted_side_is_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         skew_join(skewed, skewed, "key", "full")
+    with pytest.raises(ValueError, match="left"):
+        skew_join(skewed, skewed, "key", "left", right_like=skewed)
 
 
 def test_chains_are_followed_to_their_end_or_into_a_circle(spark):
