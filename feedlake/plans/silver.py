@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,8 @@ def refresh_silver(
     Only the transactions of affected accounts are joined again, and only the buckets that hold
     such an account are rewritten; those are returned. Rows appear for transactions whose
     account or customer arrived late, and go where an account lost its holder. The result
-    equals a full rebuild, and repeating the refresh changes nothing.
+    equals a full rebuild, and repeating the refresh changes nothing. A refresh that stopped
+    while replacing buckets may have lost some, so the next one rebuilds them all.
     """
     spark = store.spark
     buckets = int(store.get_property(SILVER, _BUCKET_COUNT) or 0)
@@ -62,6 +64,10 @@ def refresh_silver(
         raise ValueError("Only a table written by build_bucketed_silver can be refreshed")
     extracts = [(ACCOUNTS, account_updates), (CUSTOMERS, customer_updates)]
     run_together(spark, lambda extract: apply_extracts(store, *extract), extracts)
+    if store.count_properties(SILVER, "started") > store.count_properties(SILVER, "finished"):
+        log.warning("An earlier refresh did not finish, so the silver table is rebuilt")
+        build_bucketed_silver(store, buckets)
+        return list(range(buckets))
     transactions, accounts, customers = _inputs(store)
 
     with Scratch(spark, "refresh") as scratch:
@@ -75,7 +81,10 @@ def refresh_silver(
             # The join has then shuffled the kept rows out of their buckets.
             kept = _bucketed(kept, buckets)
         fresh = _bucketed(transaction_details(transactions, affected, customers), buckets)
+        run = uuid.uuid4().hex
+        store.set_property(SILVER, f"started_{run}")
         store.overwrite_partitions(kept.unionByName(fresh), SILVER, _BUCKET, touched)
+        store.set_property(SILVER, f"finished_{run}")
     log.info("Refreshed %d of %d silver buckets", len(touched), buckets)
     return touched
 

@@ -169,14 +169,18 @@ class FolderStore(TableStore):
                 nothing = inline_table(self.spark, [], rows.schema)
                 self.overwrite_partition(nothing, name, column, value)
 
-    def set_property(self, name: str, key: str, value: str) -> None:
-        """Record a fact about the table's layout. It lasts until the table is overwritten."""
+    def set_property(self, name: str, key: str, value: str = "") -> None:
+        """Record a new fact about the table. It lasts until the table is overwritten."""
         self._live(name).create(f"_property_{key}", value)
 
     def get_property(self, name: str, key: str) -> str | None:
         live, file = self._live(name), f"_property_{key}"
         return live.read_text(file) if live.exists(file) else None
 
+    def count_properties(self, name: str, prefix: str) -> int:
+        """How many of the table's properties have a key that starts with the prefix."""
+        return len(self._live(name).glob(f"_property_{prefix}*"))
+
     def _home(self, name: str) -> Folder:
         return Folder(self.spark, self.root.child(self.naming.format(name)))
 

@@ -122,6 +122,22 @@ def test_a_refresh_rewrites_only_affected_buckets_and_equals_a_rebuild(spark, st
     assert len(before & files_of(tmp_path / "book" / SILVER)) == 2
 
 
+def test_a_refresh_repairs_one_that_died_while_replacing_buckets(spark, store):
+    class DyingStore(SwapStore):
+        def overwrite_partitions(self, rows, name, column, values):
+            super().overwrite_partitions(rows.limit(0), name, column, values)
+            raise ConnectionError("lost the cluster")
+
+    build_bucketed_silver(store, buckets=1)
+    late_account = extract(spark, ACCOUNTS, {"accountid": 5, "customerid": 1})
+    with pytest.raises(ConnectionError):
+        refresh_silver(DyingStore(spark, store.root.path), late_account, extract(spark, CUSTOMERS))
+    assert read_bucketed_silver(store).isEmpty()
+
+    refresh_silver(store, late_account, extract(spark, CUSTOMERS))
+    assert bag(read_bucketed_silver(store), "transactionid") == bag([(n,) for n in range(1, 6)])
+
+
 def test_running_a_delivery_again_replaces_only_its_own_rows(spark, deliver, tmp_path):
     whole = "".join(section(table, "1|1") for table in SILVER_INPUTS)
     store = FolderStore(spark, str(tmp_path))
