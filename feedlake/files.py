@@ -28,6 +28,10 @@ class Folder:
         """The location of a file or folder inside this one."""
         return f"{self.path}/{name}" if name else self.path
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, percent-encoded."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def encoded_path(self) -> str:
         """The absolute path, without scheme and host, percent-encoded as Spark reports paths."""
         return self._fs.makeQualified(self._to_path(self.path)).toUri().getRawPath()
@@ -55,13 +59,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Create a small file that appears whole or not at all."""
         final = self._to_path(self.child(name))
         draft = self._to_path(final.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self._fs.rename(draft, final):

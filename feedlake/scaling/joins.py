@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import quoted
 from feedlake.scaling.scratch import Scratch
-from feedlake.scaling.sizes import block_rows, fits_broadcast, fits_one_task
+from feedlake.scaling.sizes import block_rows, fits_broadcast, fits_one_task, shuffle_partitions
 
 _SAMPLES_PER_BLOCK = 32
 _MAX_HOT_KEYS = 1024
@@ -83,7 +83,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     per_block = min(_SAMPLES_PER_BLOCK, block_rows(spark))
     sample = rows.select(*keys).sample(fraction=per_block / block_rows(spark), seed=0)
     counts = sample.groupBy(F.expr(_hash_of(keys))).count().where(F.col("count") > per_block)
-    most = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     return {
         key: min(math.ceil(count / per_block), most)
         for key, count in counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.files import Folder, escape_glob
 from feedlake.scaling.sizes import fits_one_task
+from feedlake.session import session_settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +61,11 @@ class Scratch(Folder):
         rows.write.options(**options).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
+    def keep_and_release(self, rows: DataFrame) -> DataFrame:
+        """:meth:`keep`, then free the disk of its shuffles without waiting for garbage collection."""
+        with session_settings(self.spark, _FREE_SHUFFLES):
+            return self.keep(rows)
+
     def keep_unpacked(self, rows: DataFrame) -> DataFrame:
         """:meth:`keep` without compression, so that repetitive rows do not pass for small."""
         return self.keep(rows, **{"compression": "none", "parquet.enable.dictionary": "false"})

@@ -53,14 +53,14 @@ class Dataset:
         return self.bank.read(name)
 
     def account_updates(self) -> DataFrame:
-        return self._read("account_updates")
+        return self.read("account_updates")
 
     def customer_updates(self) -> DataFrame:
-        return self._read("customer_updates")
+        return self.read("customer_updates")
 
     def archive(self) -> DataFrame:
         """The feed archive as it is stored."""
-        return self._read("feed_lines")
+        return self.read("feed_lines")
 
     def feed(self) -> Feed:
         """The archived feed, whose lines keep their archived numbers."""
@@ -98,5 +98,6 @@ class Dataset:
         store.overwrite(rows, name)
         return store.read(name, rows.schema)
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """Any table of the folder, by its full name."""
         return self.spark.read.parquet(escape_glob(f"{self.folder}/{name}.parquet"))
