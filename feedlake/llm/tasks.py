@@ -35,9 +35,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def map_texts(
-    docs: DataFrame, work: Callable[..., dict[str, object]], schema: str, *also: str
+    docs: DataFrame,
+    work: Callable[..., dict[str, object]],
+    schema: str,
+    *also: str,
+    limit: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``work`` computes for a portion of the texts.
+    """Add the columns of ``schema``, which ``work`` computes for about ``limit`` bytes of texts.
 
     ``work`` gets the texts and the columns in ``also`` as Arrow arrays, and returns an array for
     each new column. No other column leaves the JVM.
@@ -45,8 +49,9 @@ def map_texts(
     supply_executors(docs.sparkSession)
 
     def in_portions(*columns: pa.Array) -> pa.Array:
-        parts = [work(*(column[part] for column in columns)) for part in _portions(columns[0])]
-        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
+        parts = _portions(columns[0], limit)
+        results = [work(*(column[part] for column in columns)) for part in parts]
+        return pa.concat_arrays([pa.record_batch(result).to_struct_array() for result in results])
 
     return with_fields(docs, F.arrow_udf(in_portions, schema)("text", *also))
 

@@ -26,6 +26,8 @@ from feedlake.llm.tasks import map_texts
 from feedlake.llm.words import SPACE
 
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+# In a larger portion, more of the pre-tokens are repeats.
+_PORTION_BYTES = 2**22
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None) -> DataFrame:
@@ -44,7 +46,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None) ->
     if file.suffix not in kinds:
         raise ValueError(f"{file.name} is neither a .model nor a .json file")
     shared = docs.sparkSession.sparkContext.broadcast(_Counter(kinds[file.suffix](file)))
-    return map_texts(docs, lambda texts: shared.value.count(texts), "n_tokens long, n_whole long")
+    schema = "n_tokens long, n_whole long"
+    return map_texts(docs, lambda texts: shared.value.count(texts), schema, limit=_PORTION_BYTES)
 
 
 class _Tokenizer(Protocol):
@@ -70,7 +73,8 @@ class _Counter:
         encoded = pre_tokens.dictionary_encode()
         whole = pc.is_in(encoded.dictionary, self._whole).to_numpy(zero_copy_only=False)
         sizes = np.ones(len(whole), np.int64)
-        sizes[~whole] = self._tokenizer.merge(encoded.dictionary.filter(~whole).to_pylist())
+        others = encoded.dictionary.filter(~whole).to_numpy(zero_copy_only=False)
+        sizes[~whole] = self._tokenizer.merge(others.tolist())
         which = encoded.indices.to_numpy()
         return {
             "n_tokens": np.diff(offsets_of(sizes[which])[offsets]),
