@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -44,33 +45,52 @@ def ragged_rows(feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES) -> DataFr
 
 
 def delivery_volumes(
-    feed: Feed, tables: Sequence[TableSpec] = BANK_TABLES, history: int = 7, factor: float = 2
+    feed: Feed,
+    tables: Sequence[TableSpec] = BANK_TABLES,
+    until: datetime.date | None = None,
+    history: int = 7,
+    min_history: int = 3,
+    factor: float = 2,
 ) -> DataFrame:
-    """Each table's rows per delivery against ``usual_rows``, the median of the deliveries before.
+    """Each table's rows on every day from the first delivery to the last, or to ``until``.
 
-    A file that never arrived leaves no footer to check, but shows here. ``outcome`` is ``first``
-    without a history, ``missing`` for no rows where some are usual, ``low`` or ``high`` beyond
-    ``factor`` times the usual number, else ``ok``.
+    A file that never arrived leaves no footer to check, but shows here. ``usual_rows`` is the
+    median of the last ``history`` deliveries that did come. ``outcome`` is ``missing`` for no rows
+    where some are usual, ``low`` or ``high`` beyond ``factor`` times the usual number, else ``ok``.
+    An opening load is no measure for the days after it, so a delivery with fewer than
+    ``min_history`` before it is ``first``.
     """
     names = constant([table.name for table in tables], "array<string>")
-    loaded = route_typed(feed, tables).groupBy("feed_date", F.col("table_name").alias("loaded"))
-    counts = (
-        loaded.agg(F.sum("line_count").alias("lines"))
+    counts = feed.scratch.keep(
+        route_typed(feed, tables).groupBy("feed_date", "table_name").agg(F.sum("line_count"))
+    ).toDF("feed_date", "table_name", "row_count")
+    days = F.sequence(F.min("feed_date"), F.greatest(F.max("feed_date"), F.lit(until)))
+    came = counts.select("feed_date", F.lit(True).alias("came")).distinct()
+    volumes = (
+        counts.agg(days.alias("days"))
+        .select(F.explode("days").alias("feed_date"))
         .withColumn("table_name", F.explode(names))
-        .groupBy("feed_date", "table_name")
-        .agg(F.sum(F.expr("if(loaded = table_name, lines, 0)")).alias("row_count"))
+        .join(counts, ["feed_date", "table_name"], "left")
+        .join(came, "feed_date", "left")
+        .fillna({"row_count": 0, "came": False})
     )
-    before = Window.partitionBy("table_name").orderBy("feed_date").rowsBetween(-history, -1)
+    before = Window.partitionBy("table_name").orderBy("feed_date")
     rows, usual = F.col("row_count"), F.col("usual_rows")
+    earlier = F.collect_list(F.when(F.col("came"), rows))
+    earlier = earlier.over(before.rowsBetween(Window.unboundedPreceding, -1))
+    middle = "(get(recent, int((size(recent) - 1) / 2)) + get(recent, int(size(recent) / 2))) / 2"
     outcome = (
-        F.when(usual.isNull(), "first")
+        F.when(F.col("came") & (F.size("recent") < min_history), "first")
         .when((rows == 0) & (usual > 0), "missing")
         .when(rows * factor < usual, "low")
         .when(rows > usual * factor, "high")
         .otherwise("ok")
     )
-    median = F.percentile("row_count", 0.5).over(before)
-    return counts.withColumn("usual_rows", median).withColumn("outcome", outcome)
+    return (
+        volumes.withColumn("recent", F.sort_array(F.slice(F.reverse(earlier), 1, history)))
+        .withColumn("usual_rows", F.expr(middle))
+        .select("feed_date", "table_name", rows, usual, outcome.alias("outcome"))
+    )
 
 
 def posting_delays(feed: Feed) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.constants import constant, union_all
-from feedlake.functions.inference import type_name
-from feedlake.plans.raw_load import feed_fields
+from feedlake.functions.inference import fitting_types, preferred_type, type_name
+from feedlake.plans.raw_load import OTHER_VALUES, feed_fields
 from feedlake.schemas import FILE_KEY, TEXT
 
 _CONTROL_TOTALS = (
@@ -50,11 +50,11 @@ def bronze_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         filled = f"count_if({value} <> '')" if data_type == TEXT else f"count({value})"
         return f"count(*), {filled}, '{type_name(data_type)}'"
 
-    parts = [
-        _one_row_each(table, rows, feed_fields(rows.schema), figures)
-        for table, rows in tables.items()
-    ]
-    return union_all(spark, parts, _BRONZE_COLUMNS)
+    def columns(table: str, rows: DataFrame) -> DataFrame:
+        own = _one_row_each(table, rows, feed_fields(rows.schema), figures)
+        return _with_rare_names(own, table, rows) if OTHER_VALUES.name in rows.columns else own
+
+    return union_all(spark, [columns(*table) for table in tables.items()], _BRONZE_COLUMNS)
 
 
 def rows_per_file(
@@ -66,6 +66,26 @@ def rows_per_file(
     return origins.groupBy(origins.columns).agg(F.count("*").alias("row_count"))
 
 
+def _with_rare_names(columns: DataFrame, table: str, rows: DataFrame) -> DataFrame:
+    """Add the names in the table's map of other values, with the type that their texts fit."""
+    rare = (
+        rows.select(F.explode(OTHER_VALUES.name).alias("name", "text"))
+        .groupBy("name")
+        .agg(
+            F.count_if(F.col("text") != "").alias("in_map"),
+            F.bit_and(fitting_types("text")).alias("fitting"),
+        )
+    )
+    both = columns.toDF("table", "name", "rows", "in_column", "stored").join(rare, "name", "full")
+    return both.fillna(0, ["in_column", "in_map"]).select(
+        F.lit(table),
+        "name",
+        F.lit(rows.count()),
+        F.col("in_column") + F.col("in_map"),
+        F.coalesce("stored", preferred_type("fitting")),
+    )
+
+
 def _one_row_each(
     table: str,
     rows: DataFrame,

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.constants import inline_table
+from feedlake.functions.text import quoted
+from feedlake.functions.times import to_seconds_text
+from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scratch import materialize
 from feedlake.scaling.sizes import estimated_bytes
 
 _FEWEST_LOTS, _MOST_LOTS = 512, 65_536
 _LOT_BYTES = 2**20
+_PREVIEW = "table_name string, row_no int, column_name string, field_value string, row_count bigint"
 
 
 def preview_table(rows: DataFrame, n: int = 5, order_by: str | None = None) -> DataFrame:
@@ -23,6 +28,22 @@ def preview_table(rows: DataFrame, n: int = 5, order_by: str | None = None) -> D
     return (rows.orderBy(order_by) if order_by else rows).limit(n)
 
 
+def preview_tables(spark: SparkSession, tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
+    """Each table's ``row_count`` and ``n`` of its rows as text, one result row for each value."""
+
+    def values(table: str) -> list[tuple]:
+        rows = tables[table]
+        listed = preview_table(rows, n).select(*map(_as_text, rows.schema)).collect()
+        size = rows.count()
+        return [
+            (table, number, column, value, size)
+            for number, row in enumerate(listed, start=1)
+            for column, value in zip(rows.columns, row, strict=True)
+        ]
+
+    return inline_table(spark, chain.from_iterable(run_together(spark, values, tables)), _PREVIEW)
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact statistics of every column: nulls, distinct values, skew and text length.
 
@@ -34,6 +55,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
+def _as_text(field: T.StructField) -> Column:
+    value = F.col(quoted(field.name))
+    is_time = isinstance(field.dataType, T.TimestampNTZType | T.TimestampType)
+    return to_seconds_text(value) if is_time else value.cast("string")
+
+
 def _profile(rows: DataFrame) -> DataFrame:
     """Count every value of every column in one scan. Values keep their types, one slot each."""
     slots = {kind: f"slot_{n}" for n, kind in enumerate({f.dataType: 0 for f in rows.schema})}
@@ -88,7 +115,8 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int = 100, seed: in
     wanted = F.ceil(F.sum("count").over(lots).cast("decimal(20,0)") / one_in).cast("bigint")
     taken_before = F.sum("count").over(lots.orderBy("lot")) - F.col("count")
     quotas = materialize(
-        drawn.distinct()
+        drawn.select("stratum", "lot", "ticket", rows.columns[0])
+        .distinct()
         .groupBy("stratum", "lot")
         .count()
         .select("stratum", "lot", (wanted - taken_before).alias("quota"))

@@ -98,9 +98,16 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.silver_reconciliation(*data.stored("transactions", "accounts", "customers"))
 
 
-def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five whole transactions, for a check by eye."""
-    return profile.preview_table(Dataset(spark, data_dir).table("transactions"))
+def table_preview(spark: SparkSession, data_dir: str, table: str = TRANSACTIONS.name) -> DataFrame:
+    """Five whole rows of a stored table, for a check by eye."""
+    return profile.preview_table(Dataset(spark, data_dir).table(table))
+
+
+def loaded_tables_preview(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    """The row count and five whole rows of the named stored tables, by default of all."""
+    stored = Dataset(spark, data_dir).bank.read_all(tables or (t.name for t in STORED_TABLES))
+    named = {STORED_PREFIX + name: rows for name, rows in stored.items()}
+    return profile.preview_tables(spark, named)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

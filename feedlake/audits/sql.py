@@ -111,17 +111,22 @@ SELECT feed_date, file_name, table_name,
 FROM typed_rows JOIN declared USING (table_name) WHERE len(fields) <> len(names) GROUP BY ALL"""
 
 DELIVERY_VOLUMES = f"""{TYPED_READING},
-expected AS (SELECT feed_date, unnest((SELECT list(table_name) FROM declared)) AS table_name
-             FROM (SELECT DISTINCT feed_date FROM feed_lines)),
-volumes AS (SELECT feed_date, table_name, count(line_no) AS row_count
+days AS (SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE
+                    AS feed_date FROM feed_lines),
+expected AS (SELECT feed_date, unnest((SELECT list(table_name) FROM declared)) AS table_name,
+                    feed_date IN (SELECT feed_date FROM feed_lines) AS came FROM days),
+volumes AS (SELECT feed_date, table_name, came, count(line_no) AS row_count
             FROM expected LEFT JOIN typed_rows USING (feed_date, table_name) GROUP BY ALL)
-SELECT *, median(row_count) OVER (PARTITION BY table_name ORDER BY feed_date
-                                  ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
-       CASE WHEN usual_rows IS NULL THEN 'first'
+SELECT feed_date, table_name, row_count, usual_rows,
+       CASE WHEN came AND deliveries < 3 THEN 'first'
             WHEN row_count = 0 AND usual_rows > 0 THEN 'missing'
             WHEN row_count < usual_rows / 2 THEN 'low' WHEN row_count > usual_rows * 2 THEN 'high'
             ELSE 'ok' END AS outcome
-FROM volumes"""
+FROM volumes v, LATERAL (
+    SELECT median(earlier) AS usual_rows, count(*) AS deliveries FROM (
+        SELECT e.row_count AS earlier FROM volumes e
+        WHERE e.came AND e.table_name = v.table_name AND e.feed_date < v.feed_date
+        ORDER BY e.feed_date DESC LIMIT 7))"""
 
 POSTING_DELAYS = f"""{TYPED_READING}
 SELECT feed_date, (feed_date - transactiondatetime::DATE)::INT AS age_days, currency, {FLOWS}

@@ -13,13 +13,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.audits.profile import preview_table
 from feedlake.audits.report import audit_feed
 from feedlake.plans.chains import feed_to_silver, run_daily
 from feedlake.plans.checked_load import load_strict, load_with_quarantine
+from feedlake.plans.export import export_tables
+from feedlake.plans.purge import purge_former_customers
 from feedlake.plans.raw_load import load_raw
 from feedlake.plans.silver import build_silver
 from feedlake.plans.typed_load import load_resumable, load_typed
-from feedlake.schemas import BANK_TABLES, SILVER_INPUTS, table_for
+from feedlake.schemas import BANK_TABLES, LOANS, SILVER_INPUTS, table_for
 from feedlake.session import get_session
 from feedlake.sources.bronze import BronzeStore
 from feedlake.sources.feeds import read_feed
@@ -96,7 +99,7 @@ def _feed_to_silver(spark: SparkSession, options: argparse.Namespace) -> object:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> object:
-    """Merge a feed into the stored book and rebuild the silver table."""
+    """Merge a feed into the stored book and bring the silver table up to date."""
     store = SwapStore(spark, options.target, **_storage(options))
     if options.start_from:
         book = [table.name for table in SILVER_INPUTS]
@@ -117,6 +120,32 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> object:
         return audit_feed(spark, feed, _store(spark, options.target, options))
 
 
+def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the row count and five whole rows of stored tables."""
+    for name, rows in _store(spark, options.source, options).read_all(options.table).items():
+        print(f"{name}: {rows.count()} rows")
+        preview_table(rows).show(truncate=False)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> object:
+    """Write the stored tables out as feed files."""
+    source = _store(spark, options.source, options)
+    return export_tables(spark, source, options.location, options.quarantine)
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> object:
+    """Delete former customers from the stored book and the silver table."""
+    store = SwapStore(spark, options.target, **_storage(options))
+    loans = _store(spark, options.loans, options).read(LOANS.name)
+    return purge_former_customers(store, loans, options.closed_before)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the batches of changes into the tables of a stored book."""
+    for name in options.table:
+        SwapStore(spark, options.target, **_storage(options)).compact(name)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or store its result."""
     result = ready_made_queries()[options.name](spark, options.data)
@@ -192,6 +221,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     ingest.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
     command("audit", _audit, feed=_FEED_HELP, target=_STORE_HELP)
+    preview = command("preview", _preview, source=_STORE_HELP)
+    compact = command("compact", _compact, target=_FOLDER_HELP)
+    for one in (preview, compact):
+        one.add_argument("table", nargs="+", help="the tables' names")
+    command(
+        "export",
+        _export,
+        source=_STORE_HELP,
+        location="the folder to overwrite with feed files",
+        quarantine="the folder to overwrite with rows that a feed cannot carry",
+    )
+    purge = command("purge", _purge, target=_FOLDER_HELP, loans="the store with the loans table")
+    meaning = "customers go if all their accounts were closed before this day"
+    purge.add_argument("closed_before", type=datetime.date.fromisoformat, help=meaning)
 
     query, queries = command("query", _query), ready_made_queries()
     query.formatter_class = argparse.RawDescriptionHelpFormatter

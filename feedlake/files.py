@@ -52,6 +52,20 @@ class Folder:
         paths = (match.getPath().toString() for match in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def hidden(self) -> list[str]:
+        """What Spark's readers pass over below the folder, because of a leading ``_`` or ``.``."""
+        found, above = [], ""
+        while self.has(f"{above}*"):
+            found += self.glob(f"{above}[_.]*")
+            above += "[!_.]*/"
+        return [path for path in found if not re.search(r"(^|/)_[^/]*=[^/]*$", path)]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside this one a name that is still free."""
+        old, new = (self._to_path(self.child(path)) for path in (name, new_name))
+        if self._fs.exists(new) or not self._fs.rename(old, new):
+            raise OSError(f"Could not rename {self.child(name)} to {new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self.child(name)))
         try:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,7 @@ from feedlake.functions.constants import constant
 from feedlake.functions.fields import split_plain
 from feedlake.functions.inference import fitting_types, preferred_type
 from feedlake.functions.text import quoted
+from feedlake.functions.values import read_value
 from feedlake.operators.conform import convert_columns
 from feedlake.operators.sections import split_header
 
@@ -37,27 +38,62 @@ def named_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def columns_by_name(
-    rows: DataFrame, headers: Mapping[str, str], keep: Sequence[str] = ()
+    rows: DataFrame, headers: Mapping[str, str], keep: Sequence[str] = (), others: str | None = None
 ) -> DataFrame:
     """The columns ``keep``, then for each entry of ``headers`` a column with that header's value.
 
     This unites sections whose columns differ in order or number. A value is null where the row
-    has no pair of that name.
+    has no pair of that name. The column ``others``, if named, maps all remaining names to values.
     """
-    # Most sections list their columns in the usual order, which spares the search.
-    values = [
-        f"""get(fields, if(NOT doubled AND get(names, {slot}) = wanted[{slot}],
-                {slot}, int(array_position(names, wanted[{slot}])) - 1)) AS {quoted(column)}"""
+    # Most headers list the first of the wanted names in their order, which spares all searching.
+    columns = [
+        f"""get(fields, CASE WHEN usual THEN if({slot} < size(names), {slot}, -1)
+                WHEN NOT doubled AND get(names, {slot}) = wanted[{slot}] THEN {slot}
+                ELSE int(array_position(names, wanted[{slot}])) - 1 END) AS {quoted(column)}"""
         for slot, column in enumerate(headers)
     ]
-    wanted = constant(list(headers.values()), "array<string>")
-    return _paired(rows).withColumn("wanted", wanted).selectExpr(*keep, *values)
+    if others is not None:
+        remaining = """filter(arrays_zip(names, fields), (pair, slot) -> pair.fields IS NOT NULL
+            AND array_position(names, pair.names) = slot + 1
+            AND NOT array_contains(wanted, pair.names))"""
+        columns.append(f"if(usual, map(), map_from_entries({remaining})) AS {quoted(others)}")
+    in_order = constant(["".join(f"{name}|" for name in headers.values())], "array<string>")[0]
+    known = {
+        "wanted": constant(list(headers.values()), "array<string>"),
+        "usual": in_order.startswith(F.concat("header", F.lit("|"))),
+    }
+    return _paired(rows).withColumns(known).selectExpr(*keep, *columns)
 
 
 def union_sections(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`columns_by_name` for headers that may write the names in any case."""
-    in_lower_case = split_header(rows.withColumn("header", F.lower("header")))
-    return columns_by_name(in_lower_case, {name: name.lower() for name in names}, keep)
+    return columns_by_name(_in_lower_case(rows), {name: name.lower() for name in names}, keep)
+
+
+def fit_to_table(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, a struct ``values`` in a stored table's types, and a ``reason``.
+
+    Names match in any case, and blank values are null. The reason is empty for a row that fits.
+    Otherwise it names the values that are unreadable or for which the table has no column.
+    """
+    slots = {f"value_{place}": field for place, field in enumerate(schema)}
+    headers = {slot: field.name.lower() for slot, field in slots.items()}
+    values = {f"read_{slot}": _read_as_stored(slot, field) for slot, field in slots.items()}
+    unreadable = [
+        F.when(
+            F.isnull(f"read_{slot}") & (F.trim(slot) != ""),
+            F.format_string(
+                "%s: '%s' is not a %s", F.lit(field.name), slot, F.typeof(f"read_{slot}")
+            ),
+        )
+        for slot, field in slots.items()
+    ]
+    homeless = """transform(map_keys(map_filter(others, (name, text) -> trim(text) <> '')),
+        name -> name || ': no such column')"""
+    read = columns_by_name(_in_lower_case(rows), headers, keep, "others").withColumns(values)
+    # Exploding the one reason keeps a filter on it from splitting the line anew for each column.
+    reason = F.explode(F.array(F.concat_ws("; ", *unreadable, F.expr(homeless))))
+    return read.select(*keep, F.struct(*values).alias("values"), reason.alias("reason"))
 
 
 def conform_by_name(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -87,6 +123,18 @@ def infer_column_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _in_lower_case(rows: DataFrame) -> DataFrame:
+    return split_header(rows.withColumn("header", F.lower("header")))
+
+
+def _read_as_stored(column: str, field: T.StructField) -> Column:
+    """By the feed's rules, or by Spark's for a type that the feed lacks, such as ``double``."""
+    try:
+        return read_value(column, field.dataType)
+    except TypeError:
+        return F.col(column).try_cast(field.dataType)
+
+
 def _paired(rows: DataFrame) -> DataFrame:
     """Add ``fields`` beside ``names``, both in an order in which a name's first match counts."""
     named = rows if "names" in rows.columns else split_header(rows)

@@ -136,7 +136,7 @@ def route_raw(feed: Feed) -> DataFrame:
 
 def read_headers(feed: Feed, tagged: DataFrame, profile: Profile) -> DataFrame:
     """The ``header`` of every section that has one, beside the columns of :data:`SECTION_KEY`."""
-    lines = feed.lines(tagged.where("line_role = 'header'"), "section_line")
+    lines = feed.single_lines(tagged.where("line_role = 'header'"), "section_line")
     return clean_lines(lines, profile).selectExpr(*SECTION_KEY, "line_text AS header")
 
 

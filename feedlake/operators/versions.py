@@ -32,6 +32,17 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     return greatest_per_key(rows.where(F.isnotnull(key)), [key])
 
 
+def distinct_by_digest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of the distinct rows. The others are shuffled only as one 64-bit digest.
+
+    With an id among the columns, the digest has to tell apart just the rows that share that id.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    # A hash skips nulls, so their positions are hashed as well.
+    digest = F.xxhash64(F.lit(0), *others, *map(F.isnull, others))
+    return rows.select(*columns, digest).distinct().select(*columns)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

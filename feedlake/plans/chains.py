@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from feedlake.operators.conform import conform_to_schema
 from feedlake.operators.details import in_storage_order, transaction_details
-from feedlake.plans.merges import merge_feed, stored_or_empty
-from feedlake.plans.silver import SILVER
+from feedlake.plans.merges import merge_feed
+from feedlake.plans.silver import SILVER, updating_silver
 from feedlake.plans.staging import LoadReport, split_typed
 from feedlake.scaling.concurrency import run_together
 from feedlake.schemas import (
@@ -31,15 +31,18 @@ def feed_to_silver(spark: SparkSession, feed: Feed | str, target: FolderStore |
 
     A delivery's table is the partition ``feed_date=<date>`` of the stored one, so any number
     of deliveries is processed in one pass, and those not in this feed are left alone. Rows of
-    different deliveries never meet.
+    different deliveries never meet. A target with tables in another layout is refused.
     """
     store = as_store(spark, target)
+    for name in (SILVER, *(table.name for table in BANK_TABLES)):
+        store.require_layout(name, "feed_date")
     with split_typed(spark, feed, BANK_TABLES) as split:
         deliveries = split.deliveries()
 
         def write(table: TableSpec) -> None:
             rows = conform_to_schema(split.rows(table.name), table.schema, ["feed_date"])
-            store.overwrite_partitions(rows, table.name, "feed_date", deliveries)
+            count = split.row_counts().get(table.name, 0)
+            store.overwrite_partitions(rows, table.name, "feed_date", deliveries, expect=count)
 
         split.stage_minor_tables()
         run_together(spark, write, split.largest_first(BANK_TABLES))
@@ -58,12 +61,12 @@ def read_deliveries(store: FolderStore, name: str, schema: T.StructType) -> Data
 
 
 def run_daily(spark: SparkSession, feed: Feed | str, target: SwapStore | str) -> LoadReport:
-    """The daily job: upsert accounts and customers, append new transactions, rewrite silver.
+    """The daily job: upsert accounts and customers, append new transactions, update silver.
 
-    Every step can be repeated, so after a stop the job is simply started again.
+    The rows written follow the day's changes. Every step can be repeated, so after a stop the job
+    is simply started again.
     """
     store = as_store(spark, target, SwapStore)
-    report = merge_feed(spark, feed, store, upserted=[ACCOUNTS, CUSTOMERS], appended=[TRANSACTIONS])
-    merged = run_together(spark, lambda table: stored_or_empty(store, table), SILVER_INPUTS)
-    store.overwrite(in_storage_order(transaction_details(*merged)), SILVER)
-    return report
+    tables = {"upserted": [ACCOUNTS, CUSTOMERS], "appended": [TRANSACTIONS]}
+    with updating_silver(store) as note:
+        return merge_feed(spark, feed, store, **tables, on_change=note)

@@ -51,7 +51,8 @@ def load_strict(
             table.name: conform_to_schema(accepted.rows(table.name), table.schema)
             for table in accepted.with_rows(tables)
         }
-        _overwrite_all(store, {**outputs, FILE_CHECKS: checks, REFUSED_FILES: refused})
+        verdicts = {FILE_CHECKS: checks, REFUSED_FILES: refused}
+        _overwrite_all(store, outputs | verdicts, accepted.row_counts())
         return split.report(accepted.row_counts())
 
 
@@ -81,9 +82,9 @@ def load_with_quarantine(
             for table in split.with_rows(tables)
             if table.name in loaded
         }
-        _overwrite_all(store, {**outputs, QUARANTINE: bad})
+        _overwrite_all(store, {**outputs, QUARANTINE: bad}, loaded)
         log.info("Quarantined %s", quarantined)
-        return QuarantineReport(split.report(loaded).lines_read, loaded, quarantined)
+        return QuarantineReport(**vars(split.report(loaded)), quarantined=quarantined)
 
 
 def _check_files(split: SplitFeed, tables: Sequence[TableSpec]) -> DataFrame:
@@ -116,5 +117,8 @@ def _bad_rows(split: SplitFeed, tables: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def _overwrite_all(store: TableStore, tables: dict[str, DataFrame]) -> None:
-    run_together(store.spark, lambda name: store.overwrite(tables[name], name), tables)
+def _overwrite_all(store: TableStore, tables: dict[str, DataFrame], counts: dict[str, int]) -> None:
+    def write(name: str) -> None:
+        store.overwrite(tables[name], name, expect=counts.get(name))
+
+    run_together(store.spark, write, tables)

@@ -2,12 +2,12 @@
 
 Every merge can be repeated, or stopped and started again, with the same outcome. The tables live
 in a :class:`~feedlake.sources.stores.SwapStore`, so their old contents stay readable until the
-new ones are complete.
+new ones are complete. A small change to a large table writes only the changed rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from feedlake.operators.conform import conform_to_schema
 from feedlake.operators.versions import greatest_per_key, least_per_key, near_ids, upsert
 from feedlake.plans.staging import LoadReport, split_typed
 from feedlake.scaling.concurrency import run_together
-from feedlake.scaling.sizes import Tally
+from feedlake.scaling.joins import skew_join
+from feedlake.scaling.sizes import Tally, estimated_bytes
 from feedlake.schemas import EXTRACT_ORDER, FILE_KEY, LINE_KEY, TableSpec
 from feedlake.sources.outline import Feed
-from feedlake.sources.stores import SwapStore, TableStore, as_store
+from feedlake.sources.stores import REWRITE_SHARE, SwapStore, TableStore, as_store
 
-_INSERTED = "_inserted"
+#: Added to a table's name for the table of the rows that the latest merge appended.
+INSERTED = "_inserted"
 
 
 def merge_feed(
@@ -32,6 +34,7 @@ def merge_feed(
     *,
     upserted: Sequence[TableSpec] = (),
     appended: Sequence[TableSpec] = (),
+    on_change: Callable[[TableSpec, DataFrame], None] = lambda table, rows: None,
 ) -> LoadReport:
     """Merge a feed into stored tables, and report the ids merged or inserted per table.
 
@@ -39,6 +42,7 @@ def merge_feed(
     ``upserted`` table, such as accounts, each id's last row replaces its stored rows and is
     stamped with its ``feed_date`` and ``file_name``. In an ``appended`` table, such as
     transactions, each id's first row is added unless the id is stored; see :func:`last_inserted`.
+    ``on_change`` is told each table's upserted or inserted rows.
     """
     store = as_store(spark, target, SwapStore)
     with split_typed(spark, feed, [*upserted, *appended]) as split:
@@ -49,8 +53,11 @@ def merge_feed(
             winners = pick(rows, [table.key], LINE_KEY).drop("line_no")
             arriving = split.scratch.keep(winners).where(F.isnotnull(table.key))
             if table in appended:
-                return _append_new(store, table, arriving)
+                inserted = _append_new(store, table, arriving)
+                on_change(table, last_inserted(store, table))
+                return inserted
             upsert_table(store, table, arriving.select(*table.columns, *FILE_KEY), FILE_KEY)
+            on_change(table, arriving)
             return arriving.count()
 
         split.stage_minor_tables()
@@ -61,7 +68,7 @@ def merge_feed(
 
 def last_inserted(store: TableStore, table: TableSpec) -> DataFrame:
     """The rows that the latest merge appended to a table, with ``feed_date`` and ``file_name``."""
-    return store.read(table.name + _INSERTED)
+    return store.read(table.name + INSERTED)
 
 
 def apply_extracts(store: SwapStore, table: TableSpec, updates: DataFrame) -> None:
@@ -73,7 +80,34 @@ def upsert_table(
     store: SwapStore, table: TableSpec, updates: DataFrame, order: Sequence[str]
 ) -> None:
     """Apply :func:`feedlake.operators.versions.upsert` to a stored table, creating it if needed."""
-    store.overwrite(upsert(stored_or_empty(store, table), updates, table.key, order), table.name)
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return upsert(stored, changes, table.key, order)
+
+    merge_changes(store, table.name, updates, [table.key], merge)
+
+
+def merge_changes(
+    store: SwapStore,
+    name: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Make a table ``merge(stored, changes)``, which must treat each value of ``keys`` on its own.
+
+    Every later read sees the outcome. Sizes decide only whether the table is amended or rewritten.
+    """
+    if not store.exists(name):
+        store.overwrite(merge(changes.limit(0), changes), name)
+        return
+    stored = store.read(name)
+    if estimated_bytes(changes) >= REWRITE_SHARE * estimated_bytes(stored):
+        store.overwrite(merge(stored, changes), name)
+        return
+    touched, key = changes.select(*keys).distinct(), F.struct(*keys).alias("merge_key")
+    matching = skew_join(stored.select("*", key), touched.select(key), "merge_key", "left_semi")
+    store.amend(merge(matching.drop("merge_key"), changes), name, replacing=touched)
 
 
 def stored_or_empty(store: TableStore, table: TableSpec) -> DataFrame:
@@ -87,6 +121,6 @@ def _append_new(store: SwapStore, table: TableSpec, arriving: DataFrame) -> int:
     stored = near_ids(stored_or_empty(store, table), arriving, table.key)
     new = arriving.join(stored.select(table.key).distinct(), table.key, "left_anti")
     tally = Tally(new.select(*table.columns, *FILE_KEY), inserted=F.lit(1))
-    store.overwrite(tally.rows, table.name + _INSERTED)
+    store.overwrite(tally.rows, table.name + INSERTED)
     store.append(last_inserted(store, table).select(table.columns), table.name)
     return tally["inserted"]

@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.audits.loads import bronze_columns, control_totals, rows_per_file
-from feedlake.functions.constants import inline_table
+from feedlake.functions.constants import constant, inline_table, union_all
 from feedlake.operators.details import SILVER_SCHEMA
+from feedlake.operators.sections import SECTION_KEY, TYPED, read_headers, tag_sections
 from feedlake.plans import chains, checked_load, merges, silver
+from feedlake.plans.export import export_tables
+from feedlake.plans.purge import purge_former_customers
 from feedlake.plans.raw_load import SOURCE_COLUMNS, append_daily, load_raw
 from feedlake.plans.typed_load import load_resumable, load_section, load_typed, reload_daily
 from feedlake.scaling.concurrency import side_by_side
+from feedlake.scaling.joins import skew_join
 from feedlake.schemas import (
     ACCOUNTS,
+    CARDS,
     CUSTOMERS,
     DATE,
     FILE_KEY,
     SILVER_INPUTS,
+    STORED_TABLES,
     TRANSACTIONS,
     extended,
     table_for,
 )
 from feedlake.sources.bronze import BronzeStore
-from feedlake.sources.dataset import Dataset
+from feedlake.sources.dataset import STORED_PREFIX, Dataset
+from feedlake.sources.feeds import read_feed
 
 _BOOK = tuple(table.name for table in SILVER_INPUTS)
+_PURGE_FIGURES = (
+    "table_name string, rows_before bigint, rows_removed bigint, rows_left bigint,"
+    " id_total decimal(38,0)"
+)
 
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +108,56 @@ def raw_append_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         return data.publish(log, "append_log")
 
 
+def raw_append_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed by name to copies of the stored tables; control totals for each column."""
+    with Dataset(spark, data_dir) as data:
+        names = [table.name for table in STORED_TABLES]
+        store, feed = _copy_and_feed(data, *names)
+        report = load_raw(spark, feed, store, quarantine="rejected-rows")
+    added, rejected = (
+        constant({name: counts.get(name, 0) for name in names}, "map<string, bigint>")
+        for counts in (report.rows, report.quarantined)
+    )
+    table = F.col("table_name")
+    return control_totals(spark, store.read_all(names)).select(
+        F.concat(F.lit(STORED_PREFIX), table).alias("table_name"),
+        "column_name",
+        added[table].alias("rows_added"),
+        rejected[table].alias("rows_rejected"),
+        F.col("row_count").alias("rows_stored"),
+        "null_count",
+        "total",
+    )
+
+
+def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored tables as feed files; their rows as read back, with section and header."""
+    data = Dataset(spark, data_dir)
+    location = data.new_location("export")
+    export_tables(spark, data.bank, location, data.new_location("quarantine"))
+    feed = read_feed(spark, location)
+    tagged = tag_sections(feed, TYPED)
+    headed = skew_join(tagged, read_headers(feed, tagged, TYPED), SECTION_KEY)
+    rows = feed.lines(headed.where("line_role = 'row'"), "section_name", "header")
+    return rows.select("section_name", F.lower("header").alias("header_text"), "line_text")
+
+
+def former_customer_purge(
+    spark: SparkSession, data_dir: str, closed_before: date = date(2025, 11, 1)
+) -> DataFrame:
+    """Delete former customers from a copy of the book and its silver table; what each one lost."""
+    data = Dataset(spark, data_dir)
+    store = data.working_copy(*_BOOK, CARDS.name)
+    silver.build_silver(spark, store, store)
+    figures = []
+    for name, removed in purge_former_customers(store, data.table("loans"), closed_before).items():
+        rows, left = store.read(name), F.count("*")
+        ids = F.coalesce(F.sum(rows[0].cast("decimal(28,0)")), F.lit(0))
+        label = "silver" if name == silver.SILVER else name
+        figures.append(rows.agg(F.lit(label), left + removed, F.lit(removed), left, ids))
+    return union_all(spark, figures, _PURGE_FIGURES)
+
+
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a stored copy of the accounts with those of the feed; the table afterwards."""
     data = Dataset(spark, data_dir)
@@ -128,7 +191,7 @@ def feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the stored book and rebuild the silver table, which is returned."""
+    """Merge the feed into the stored book and update the silver table, which is returned."""
     with Dataset(spark, data_dir) as data:
         store, feed = _copy_and_feed(data, *_BOOK)
         chains.run_daily(spark, feed, store)
@@ -163,9 +226,9 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table, then refresh it in place for the account and customer extracts."""
     data = Dataset(spark, data_dir)
     store = data.working_copy(*_BOOK)
-    silver.build_bucketed_silver(store, buckets=spark.sparkContext.defaultParallelism)
+    silver.build_silver(spark, store, store)
     silver.refresh_silver(store, data.account_updates(), data.customer_updates())
-    return silver.read_bucketed_silver(store)
+    return store.read(silver.SILVER)
 
 
 def _copy_and_feed(data: Dataset, *names: str) -> list:

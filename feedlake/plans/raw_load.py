@@ -1,24 +1,32 @@
 """The raw load: every section of a feed is appended to a bronze table named after it.
 
 Columns come from the section's header and types from the values, so nothing has to be declared.
-Each row also records its source as ``_feed_date`` and ``_file_name``. ``feed`` is a location of
-text files or a ``Feed``; ``target`` is a store, or a folder for a ``BronzeStore``.
+Each row also records its source as ``_feed_date`` and ``_file_name``. A section without a header
+turns its first row into names, so dirty data could make a table ever wider. Once a table is wide,
+rare names and their values therefore go into the map ``_other_values``.
+
+A table that something else created keeps its columns and types. Values are matched to them by
+name, in any case. ``feed`` is a location of text files or a ``Feed``; ``target`` is a store, or a
+folder for a ``BronzeStore``.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import datetime
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.functions.constants import inline_table
+from feedlake.functions.constants import inline_table, union_all
 from feedlake.functions.inference import INFERRED_TYPES, common_type
 from feedlake.operators.conform import convert_columns
-from feedlake.operators.records import columns_by_name, infer_column_types
+from feedlake.operators.records import columns_by_name, fit_to_table, infer_column_types
+from feedlake.plans.checked_load import QuarantineReport
 from feedlake.plans.staging import LoadReport, SplitFeed, split_raw
 from feedlake.scaling.concurrency import run_together, side_by_side
 from feedlake.schemas import DATE, FILE_KEY, TEXT, extended
@@ -28,14 +36,26 @@ from feedlake.sources.stores import TableStore, as_store
 
 SOURCE_COLUMNS = ("_feed_date", "_file_name")
 SOURCE_FIELDS = tuple(map(T.StructField, SOURCE_COLUMNS, (DATE, TEXT)))
+OTHER_VALUES = T.StructField("_other_values", T.MapType(TEXT, TEXT))
+
+# A table of fewer columns takes any new name. A wider one takes names that this share of a load's
+# rows fill, up to a limit that bounds what the load collects.
+_WIDE_COLUMNS = 24
+_COMMON_SHARE = 0.01
+_MOST_COLUMNS = 999
 
+_OWN_FIELDS = {field.name: field for field in (*SOURCE_FIELDS, OTHER_VALUES)}
 _APPEND_LOG = (
     "feed_date date, table_name string, rows_added bigint, rows_stored bigint, created boolean"
 )
+_REJECTED = (
+    "feed_date date, file_name string, line_no bigint, table_name string, line_text string,"
+    " reason string"
+)
 
 
 class SchemaChangeError(ValueError):
-    """A feed needs a new column or a wider type in a store whose schemas are fixed."""
+    """A feed needs a new column or a wider type in a table whose schema is fixed."""
 
 
 def load_raw(
@@ -44,27 +64,35 @@ def load_raw(
     target: TableStore | str,
     *,
     load_id: str | None = None,
+    quarantine: str | None = None,
 ) -> LoadReport:
     """Append all rows to their sections' tables, creating those that are missing.
 
     Loading a feed twice stores its rows twice, unless both runs give a ``BronzeStore`` the same
     ``load_id``. That store also follows new columns and types. With any other store they stop
-    the load before anything is written.
+    the load before anything is written. So does a row that does not fit a table made elsewhere,
+    unless ``quarantine`` names a table to which such rows are appended with their reason.
     """
     store = as_store(spark, target, BronzeStore)
     if load_id is not None and not isinstance(store, BronzeStore):
         raise ValueError("Only a BronzeStore can recognise a repeated load by its load_id")
     once = {} if load_id is None else {"load_id": load_id}
     with split_raw(spark, feed) as split:
-        infer = partial(_inferred_columns, split)
+        foreign = _foreign_tables(split, store)
+        infer = partial(_inferred_columns, split, foreign)
         inferred, _ = side_by_side(spark, infer, split.stage_minor_tables)
-        schemas = {name: _schema_for(store, name, inferred[name,]) for name in split.row_counts()}
+        rejected, misfits = _misfits(split, foreign, allowed=quarantine is not None)
+        counts = dict(Counter(split.row_counts()) - Counter(misfits))
+        planned = run_together(spark, lambda name: _landing(split, store, name, inferred), counts)
 
-        def append(name: str) -> None:
-            store.append(_bronze_rows(split.rows(name), schemas[name]), name, **once)
+        def append(name: str, rows: DataFrame) -> None:
+            store.append(rows, name, expect=counts[name], **once)
 
-        run_together(spark, append, schemas)
-        return split.report()
+        run_together(spark, lambda table: append(*table), zip(counts, planned, strict=True))
+        if quarantine is None:
+            return split.report()
+        store.append(rejected, quarantine, **once)
+        return QuarantineReport(**vars(split.report(counts)), quarantined=misfits)
 
 
 def append_daily(spark: SparkSession, feed: Feed | str, target: TableStore | str) -> DataFrame:
@@ -76,16 +104,17 @@ def append_daily(spark: SparkSession, feed: Feed | str, target: TableStore | str
     """
     store = as_store(spark, target, BronzeStore)
     with split_raw(spark, feed) as split:
-        infer = partial(_inferred_columns, split, by=["feed_date"])
+        foreign = _foreign_tables(split, store)
+        infer = partial(_inferred_columns, split, foreign, by_delivery=True)
         inferred, _ = side_by_side(spark, infer, split.stage_by_delivery)
+        _misfits(split, foreign, allowed=False)
 
         def append(name: str) -> Iterator[tuple]:
             exists = store.exists(name)
             stored = store.read(name).count() if exists else 0
             for delivery in split.deliveries():
                 if added := split.row_counts(delivery).get(name):
-                    schema = _schema_for(store, name, inferred[name, delivery])
-                    store.append(_bronze_rows(split.rows(name, delivery), schema), name)
+                    store.append(_landing(split, store, name, inferred, delivery), name, added)
                     stored += added
                     yield delivery, name, added, stored, not exists
                     exists = True
@@ -95,39 +124,98 @@ def append_daily(spark: SparkSession, feed: Feed | str, target: TableStore | str
 
 
 def feed_fields(schema: T.StructType) -> dict[str, T.StructField]:
-    """The fields of a bronze table that hold feed values, by the exact name in the header."""
+    """The fields of a bronze table that hold one name's values, by the exact name in the header."""
     return {
         field.metadata.get("header", field.name): field
-        for field in schema.fields[len(SOURCE_FIELDS) :]
+        for field in schema
+        if field.name not in _OWN_FIELDS
     }
 
 
-def _inferred_columns(split: SplitFeed, by: Sequence[str] = ()) -> dict[tuple, list[Row]]:
-    """The columns of each table and ``by``, in header order. Only schemas are collected."""
+def _is_foreign(stored: T.StructType | None) -> bool:
+    return stored is not None and not {*SOURCE_COLUMNS} <= {*stored.names}
+
+
+def _foreign_tables(split: SplitFeed, store: TableStore) -> dict[str, T.StructType]:
+    """The schemas of the tables that get rows and that something else created."""
+    stored = {name: store.schema(name) for name in split.row_counts()}
+    return {name: schema for name, schema in stored.items() if _is_foreign(schema)}
+
+
+def _misfits(
+    split: SplitFeed, foreign: dict[str, T.StructType], allowed: bool
+) -> tuple[DataFrame, dict[str, int]]:
+    """The rows that those tables cannot take, and their number per table."""
+    *line, reason = T.StructType.fromDDL(_REJECTED).names
+    parts = [
+        fit_to_table(split.rows(name), schema, line).where(F.col(reason) != "").drop("values")
+        for name, schema in foreign.items()
+    ]
+    rejected = union_all(split.scratch.spark, parts, _REJECTED)
+    if not foreign:
+        return rejected, {}
+    rejected = split.scratch.keep(rejected)
+    if not allowed and (row := rejected.first()):
+        raise SchemaChangeError(
+            f"Table {row.table_name!r} cannot take line {row.line_no} of {row.file_name}:"
+            f" {row.reason}"
+        )
+    return rejected, dict(rejected.groupBy("table_name").count().collect())
+
+
+def _inferred_columns(
+    split: SplitFeed, foreign: dict[str, T.StructType], by_delivery: bool = False
+) -> dict[tuple, list[Row]]:
+    """The fullest columns of each table and delivery (else None), up to one more than can fit."""
+    groups = ["table_name", "feed_date"] if by_delivery else ["table_name"]
+    fullest = Window.partitionBy(groups).orderBy(F.desc("value_count"), "place", "column_name")
+    rows = split.all_rows().where(~F.col("table_name").isin(*foreign))
+    ranked = infer_column_types(rows, groups[1:]).withColumn("rank", F.row_number().over(fullest))
     columns = defaultdict(list)
-    found = infer_column_types(split.all_rows(), by).collect()
-    for column in sorted(found, key=lambda column: (column.place, column.column_name)):
-        columns[tuple(column[name] for name in ("table_name", *by))].append(column)
+    for column in ranked.where(F.col("rank") <= _MOST_COLUMNS + 1).collect():
+        columns[column.table_name, column.feed_date if by_delivery else None].append(column)
     return columns
 
 
-def _schema_for(store: TableStore, name: str, arriving: Sequence[Row]) -> T.StructType:
-    """The table's schema, extended and widened as far as the arriving columns require."""
-    stored = store.schema(name)
-    fields = {} if stored is None else feed_fields(stored)
-    for column in arriving:
-        header, data_type = column.column_name, INFERRED_TYPES[column.data_type]
-        if header not in fields:
-            free = _free_name(header, [*SOURCE_FIELDS, *fields.values()])
-            fields[header] = T.StructField(free, data_type, metadata={"header": header})
-        elif column.value_count:
-            old = fields[header]
-            wide = common_type(old.dataType, data_type)
-            fields[header] = T.StructField(old.name, wide, old.nullable, old.metadata)
-    if stored is not None and fields != feed_fields(stored) and not store.evolves_schemas:
-        changed = [header for header in fields if fields[header] not in stored.fields]
+def _landing(
+    split: SplitFeed,
+    store: TableStore,
+    name: str,
+    inferred: dict[tuple, list[Row]],
+    delivery: datetime.date | None = None,
+) -> DataFrame:
+    """A table's rows as they are to be appended."""
+    rows, stored = split.rows(name, delivery), store.schema(name)
+    if _is_foreign(stored):
+        fitting = fit_to_table(rows, stored).where("reason = ''")
+        return fitting.select("values.*").toDF(*stored.names)
+    schema = _schema_for(stored, inferred[name, delivery], split.row_counts(delivery)[name])
+    if stored is not None and schema != stored and not store.evolves_schemas:
+        changed = [field.name for field in schema if field not in stored.fields]
         raise SchemaChangeError(f"Table {name!r} cannot take the feed's columns {changed}")
-    return T.StructType([*SOURCE_FIELDS, *fields.values()])
+    return _bronze_rows(rows, schema)
+
+
+def _schema_for(stored: T.StructType | None, arriving: Sequence[Row], rows: int) -> T.StructType:
+    """The table's schema, extended and widened as far as the arriving columns require."""
+    fields = list(SOURCE_FIELDS if stored is None else stored)
+    known, new = feed_fields(T.StructType(fields)), []
+    for column in sorted(arriving, key=lambda column: column.rank):
+        rare = column.value_count < _COMMON_SHARE * rows
+        if old := known.get(column.column_name):
+            if column.value_count:
+                wide = common_type(old.dataType, INFERRED_TYPES[column.data_type])
+                widened = T.StructField(old.name, wide, old.nullable, old.metadata)
+                fields[fields.index(old)] = widened
+        elif len(known) + len(new) < (_WIDE_COLUMNS if rare else _MOST_COLUMNS):
+            stray = rare and column.value_count > 0
+            new.append((stray, column.place, column.column_name, INFERRED_TYPES[column.data_type]))
+        elif OTHER_VALUES not in fields:
+            fields.append(OTHER_VALUES)
+    for *_, header, data_type in sorted(new):
+        free = _free_name(header, [*_OWN_FIELDS.values(), *fields])
+        fields.append(T.StructField(free, data_type, metadata={"header": header}))
+    return T.StructType(fields)
 
 
 def _free_name(header: str, fields: Sequence[T.StructField]) -> str:
@@ -140,7 +228,11 @@ def _free_name(header: str, fields: Sequence[T.StructField]) -> str:
 def _bronze_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows in a bronze schema. An empty value stays empty in text and is null in other types."""
     # A header may hold any text, so columns get their names last, and never as part of SQL.
-    slots = {f"value_{n}": named for n, named in enumerate(feed_fields(schema).items())}
-    texts = columns_by_name(rows, {slot: header for slot, (header, _) in slots.items()}, FILE_KEY)
-    types = {slot: field.dataType for slot, (_, field) in slots.items() if field.dataType != TEXT}
-    return convert_columns(texts, extended(T.StructType(), **types)).toDF(*schema.names).to(schema)
+    fields = feed_fields(schema)
+    slots = {f"value_{place}": header for place, header in enumerate(fields)}
+    others = [OTHER_VALUES.name] if OTHER_VALUES.name in schema.names else []
+    texts = columns_by_name(rows, slots, FILE_KEY, *others)
+    types = {slot: fields[header].dataType for slot, header in slots.items()}
+    typed = extended(T.StructType(), **{slot: kind for slot, kind in types.items() if kind != TEXT})
+    names = [*SOURCE_COLUMNS, *(field.name for field in fields.values()), *others]
+    return convert_columns(texts, typed).toDF(*names).to(schema)

@@ -1,113 +1,144 @@
-"""Building and refreshing the silver table, ``customer_transaction_details``."""
+"""Building the silver table, ``customer_transaction_details``, and keeping it current.
+
+All jobs share one layout, so they can follow each other in any order. The table notes the state of
+the transactions, accounts and customers that it reflects. A job that finds it *in step* with them
+writes only the rows of its own change. If it is not, because a job stopped half-way or something
+else wrote to those tables, the job rebuilds it.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.operators.details import SILVER_SCHEMA, in_storage_order, transaction_details
-from feedlake.plans.merges import apply_extracts
+from feedlake.functions.constants import inline_table
+from feedlake.operators.details import in_storage_order, transaction_details
+from feedlake.plans.merges import apply_extracts, stored_or_empty
 from feedlake.scaling.concurrency import run_together
-from feedlake.scaling.joins import skew_join
+from feedlake.scaling.joins import referred_to, skew_join
 from feedlake.scaling.scratch import Scratch
-from feedlake.scaling.sizes import fits_broadcast
-from feedlake.schemas import ACCOUNTS, CUSTOMERS, SILVER_INPUTS, extended
-from feedlake.sources.stores import SwapStore, TableStore, as_store
+from feedlake.schemas import ACCOUNTS, CUSTOMERS, SILVER_INPUTS, TRANSACTIONS, TableSpec
+from feedlake.sources.stores import FolderStore, TableStore, as_store
 
 log = logging.getLogger(__name__)
 
 SILVER = "customer_transaction_details"
 
-_BUCKET = "account_bucket"
-_BUCKET_COUNT = "buckets"
-
 
 def build_silver(spark: SparkSession, source: TableStore | str, target: TableStore | str) -> None:
     """Overwrite the silver table from the stored transactions, accounts and customers."""
-    details = transaction_details(*_inputs(as_store(spark, source)))
-    as_store(spark, target).overwrite(in_storage_order(details), SILVER)
+    source = as_store(spark, source)
+    book = source.read_all(table.name for table in SILVER_INPUTS)
+    _rebuild(list(book.values()), source, as_store(spark, target))
 
 
-def build_bucketed_silver(store: SwapStore, buckets: int) -> None:
-    """Overwrite the silver table in a layout that :func:`refresh_silver` can update in part.
+def refresh_silver(
+    store: FolderStore, account_updates: DataFrame, customer_updates: DataFrame
+) -> None:
+    """Apply extracts to the accounts and customers, and carry them into the silver table.
 
-    Each account's rows lie in one of ``buckets`` partitions. More buckets make a small refresh
-    cheaper; aim for a few gigabytes in each.
+    Only the transactions of affected accounts are joined and written again. Rows appear for
+    transactions whose account or customer arrived late, and go where an account lost its holder.
+    The result equals a full rebuild, and repeating the refresh changes nothing.
     """
-    store.overwrite(_bucketed(transaction_details(*_inputs(store)), buckets), SILVER, [_BUCKET])
-    store.set_property(SILVER, _BUCKET_COUNT, str(buckets))
+    with updating_silver(store) as note:
 
+        def apply(extract: tuple[TableSpec, DataFrame]) -> None:
+            apply_extracts(store, *extract)
+            note(*extract)
 
-def read_bucketed_silver(store: SwapStore) -> DataFrame:
-    """The 34 columns of a bucketed silver table."""
-    return store.read(SILVER, SILVER_SCHEMA).drop(_BUCKET)
+        extracts = [(ACCOUNTS, account_updates), (CUSTOMERS, customer_updates)]
+        run_together(store.spark, apply, extracts)
 
 
-def refresh_silver(
-    store: SwapStore, account_updates: DataFrame, customer_updates: DataFrame
-) -> list[int]:
-    """Apply extracts to the accounts and customers, and carry them into the silver table.
+def append_to_silver(
+    transactions: DataFrame, source: TableStore, target: FolderStore, label: str
+) -> None:
+    """Add new transactions, joined to the source's book of the moment, once per ``label``.
 
-    Only the transactions of affected accounts are joined again, and only the buckets that hold
-    such an account are rewritten; those are returned. Rows appear for transactions whose
-    account or customer arrived late, and go where an account lost its holder. The result
-    equals a full rebuild, and repeating the refresh changes nothing. A refresh that stopped
-    while replacing buckets may have lost some, so the next one rebuilds them all.
+    If source and target are one store, its transactions table gets the rows as well, so that a
+    later refresh or rebuild keeps them.
+    """
+    one_store = source.address() == target.address()
+    if one_store and target.has_label(TRANSACTIONS.name, label):
+        return
+    in_step = one_store and target.has_flag(SILVER, _step(target, target))
+    book = source.read_all([ACCOUNTS.name, CUSTOMERS.name])
+    with Scratch(transactions.sparkSession, "book") as scratch:
+        details = _details_of(transactions, *book.values(), scratch)
+        target.amend(in_storage_order(details), SILVER, label=label)
+    if one_store:
+        target.amend(transactions.select(TRANSACTIONS.columns), TRANSACTIONS.name, label=label)
+    if in_step:
+        target.set_flag(SILVER, _step(target, target))
+
+
+@contextmanager
+def updating_silver(store: FolderStore) -> Iterator[Callable[[TableSpec, DataFrame], None]]:
+    """For a ``with`` block that changes the book; afterwards the silver table follows.
+
+    The block gets a function to call once per table, with the accounts or customers that it
+    upserted or the transactions that it appended.
     """
     spark = store.spark
-    buckets = int(store.get_property(SILVER, _BUCKET_COUNT) or 0)
-    if not buckets:
-        raise ValueError("Only a table written by build_bucketed_silver can be refreshed")
-    extracts = [(ACCOUNTS, account_updates), (CUSTOMERS, customer_updates)]
-    run_together(spark, lambda extract: apply_extracts(store, *extract), extracts)
-    if store.count_properties(SILVER, "started") > store.count_properties(SILVER, "finished"):
-        log.warning("An earlier refresh did not finish, so the silver table is rebuilt")
-        build_bucketed_silver(store, buckets)
-        return list(range(buckets))
-    transactions, accounts, customers = _inputs(store)
-
+    store.require_layout(SILVER)
+    in_step = store.has_flag(SILVER, _step(store, store))
+    changed = {table.name: inline_table(spark, [], table.schema) for table in SILVER_INPUTS}
     with Scratch(spark, "refresh") as scratch:
-        affected = scratch.keep(_affected_accounts(accounts, account_updates, customer_updates))
-        touched = sorted(row[0] for row in affected.select(_bucket(buckets)).distinct().collect())
-        stored = store.read(SILVER, extended(SILVER_SCHEMA, **{_BUCKET: IntegerType()}))
-        in_touched = stored.where(F.col(_BUCKET).isin(touched))
-        replaced = affected.select(ACCOUNTS.key).distinct()
-        kept = skew_join(in_touched, replaced, ACCOUNTS.key, "left_anti")
-        if not fits_broadcast(replaced):
-            # The join has then shuffled the kept rows out of their buckets.
-            kept = _bucketed(kept, buckets)
-        fresh = _bucketed(transaction_details(transactions, affected, customers), buckets)
-        run = uuid.uuid4().hex
-        store.set_property(SILVER, f"started_{run}")
-        store.overwrite_partitions(kept.unionByName(fresh), SILVER, _BUCKET, touched)
-        store.set_property(SILVER, f"finished_{run}")
-    log.info("Refreshed %d of %d silver buckets", len(touched), buckets)
-    return touched
-
-
-def _inputs(store: TableStore) -> list[DataFrame]:
-    return run_together(store.spark, store.read, [table.name for table in SILVER_INPUTS])
-
-
-def _affected_accounts(
-    accounts: DataFrame, account_updates: DataFrame, customer_updates: DataFrame
-) -> DataFrame:
-    """All rows of the accounts that were updated or have an updated holder."""
-    holders = customer_updates.select(CUSTOMERS.key).distinct()
-    through_holder = skew_join(accounts, holders, CUSTOMERS.key, "left_semi")
-    ids = through_holder.select(ACCOUNTS.key).union(account_updates.select(ACCOUNTS.key))
-    return skew_join(accounts, ids.distinct(), ACCOUNTS.key, "left_semi")
 
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.hash(ACCOUNTS.key), F.lit(buckets))
+        def note(table: TableSpec, rows: DataFrame) -> None:
+            if in_step:
+                whole = table is TRANSACTIONS
+                changed[table.name] = rows if whole else scratch.keep(rows.select(table.key))
+
+        yield note
+        book = run_together(spark, lambda table: stored_or_empty(store, table), SILVER_INPUTS)
+        if in_step:
+            _amend(store, book, changed, scratch)
+        else:
+            log.info("The silver table does not reflect the stored book, so it is rebuilt")
+            _rebuild(book, store, store)
+
+
+def _rebuild(book: list[DataFrame], source: TableStore, target: TableStore) -> None:
+    if isinstance(target, FolderStore):
+        target.require_layout(SILVER)
+    target.overwrite(in_storage_order(transaction_details(*book)), SILVER)
+    if isinstance(source, FolderStore) and isinstance(target, FolderStore):
+        target.set_flag(SILVER, _step(source, target))
+
+
+def _amend(
+    store: FolderStore, book: list[DataFrame], changed: dict[str, DataFrame], scratch: Scratch
+) -> None:
+    """Replace the rows of accounts that changed or whose holder did, and add other new rows."""
+    transactions, accounts, customers = book
+    held = skew_join(accounts, changed[CUSTOMERS.name].distinct(), CUSTOMERS.key, "left_semi")
+    ids = held.select(ACCOUNTS.key).union(changed[ACCOUNTS.name].select(ACCOUNTS.key))
+    replaced = scratch.keep(ids.distinct())
+    affected = scratch.keep(skew_join(accounts, replaced, ACCOUNTS.key, "left_semi"))
+    holders = referred_to(customers, affected, CUSTOMERS.key, scratch)
+    rows = transaction_details(transactions, affected, holders)
+    if not changed[TRANSACTIONS.name].isEmpty():
+        others = skew_join(changed[TRANSACTIONS.name], replaced, ACCOUNTS.key, "left_anti")
+        rows = rows.union(_details_of(others, accounts, customers, scratch))
+    store.amend(in_storage_order(rows), SILVER, replacing=replaced)
+    store.set_flag(SILVER, _step(store, store))
+
+
+def _details_of(
+    few: DataFrame, accounts: DataFrame, customers: DataFrame, scratch: Scratch
+) -> DataFrame:
+    accounts = referred_to(accounts, few, ACCOUNTS.key, scratch)
+    holders = referred_to(customers, accounts, CUSTOMERS.key, scratch)
+    return transaction_details(few, accounts, holders)
 
 
-def _bucketed(details: DataFrame, buckets: int) -> DataFrame:
-    # Rebalancing avoids a file per task and bucket, and splits the bucket of a hot account.
-    gathered = details.withColumn(_BUCKET, _bucket(buckets)).hint("rebalance", _BUCKET)
-    return in_storage_order(gathered, _BUCKET)
+def _step(source: FolderStore, target: FolderStore) -> str:
+    """A name for the present state of the book and of the silver table."""
+    states = [*(source.state(table.name) for table in SILVER_INPUTS), target.state(SILVER)]
+    return "in-step-" + hashlib.sha256(" ".join(states).encode()).hexdigest()

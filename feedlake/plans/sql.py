@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from feedlake.operators.sql import RAW_READING, TYPED_READING, inferred_type, read_as, typed_rows_of
-from feedlake.schemas import ACCOUNTS, BANK_TABLES, CUSTOMERS, TEXT, TIME, TRANSACTIONS, TableSpec
+from feedlake.schemas import (
+    ACCOUNTS,
+    BANK_TABLES,
+    CUSTOMERS,
+    STORED_TABLES,
+    TEXT,
+    TIME,
+    TRANSACTIONS,
+    TableSpec,
+)
 
 
 def _silver(transactions: str, accounts: str, customers: str, dated: bool = False) -> str:
@@ -148,3 +157,93 @@ DETAILS_AFTER_EXTRACTS = _silver(
     after_extracts(ACCOUNTS, "account_updates"),
     after_extracts(CUSTOMERS, "customer_updates"),
 )
+
+
+def _fed_by_name(table: TableSpec) -> str:
+    """A table's raw rows in its stored types, each with whether it ``fits``."""
+    texts = ", ".join(f"any_value(text) FILTER (name = '{c}') AS raw_{c}" for c in table.columns)
+    values = ", ".join(f"{read_as(f'raw_{f.name}', f.dataType)} AS {f.name}" for f in table.schema)
+    readable = " AND ".join(f"(raw_{name} IS NULL OR {name} IS NOT NULL)" for name in table.columns)
+    return f"""
+    SELECT {values}, homeless = 0 AND {readable} AS fits
+    FROM (SELECT {texts}, count(text) FILTER (name NOT IN {table.columns}) AS homeless
+          FROM named WHERE table_name = '{table.name}' GROUP BY feed_date, file_name, line_no)"""
+
+
+def _appended_total(table: TableSpec, field: T.StructField) -> str:
+    total = f"sum({field.name})" if isinstance(field.dataType, T.NumericType) else "max(NULL::INT)"
+    stored = "FILTER (fits IS NOT false)"
+    return f"""
+    SELECT 'bank_{table.name}' AS table_name, '{field.name}' AS column_name,
+           count(*) FILTER (fits) AS rows_added, count(*) FILTER (NOT fits) AS rows_rejected,
+           count(*) {stored} AS rows_stored,
+           rows_stored - count({field.name}) {stored} AS null_count,
+           ({total} {stored})::DECIMAL(38, 6) AS total
+    FROM offered_{table.name}"""
+
+
+APPENDED_TOTALS = (
+    f"""{RAW_READING},
+named AS MATERIALIZED (
+    SELECT feed_date, file_name, line_no, table_name, lower(column_name) AS name,
+           arg_max_null(if(trim(field_value, ' ') = '', NULL, field_value), place) AS text
+    FROM raw_pairs GROUP BY ALL)"""
+    + "".join(
+        f""", offered_{table.name} AS MATERIALIZED (
+        {_fed_by_name(table)} UNION ALL BY NAME FROM bank_{table.name})"""
+        for table in STORED_TABLES
+    )
+    + " UNION ALL ".join(_appended_total(t, field) for t in STORED_TABLES for field in t.schema)
+)
+
+
+def _exported(table: TableSpec) -> str:
+    def written(name: str, data_type: T.DataType) -> str:
+        if data_type == TEXT:
+            return f"""if(contains({name}, '|'), '"' || {name} || '"', {name})"""
+        if data_type == TIME:
+            whole = f"strftime({name}, '%Y-%m-%d %H:%M:%S.%f')"
+            return rf"regexp_replace({whole}, '( 00:00:00)?\.000000$', '')"
+        return f"{name}::VARCHAR"
+
+    fields = ", ".join(f"coalesce({written(f.name, f.dataType)}, '')" for f in table.schema)
+    unfit = " OR ".join(
+        rf"""regexp_matches({field.name}, '[\r\n]|^"|\|.*"|".*\|')"""
+        for field in table.schema
+        if field.dataType == TEXT
+    )
+    return f"""
+    SELECT '{table.section}' AS section_name, '{"|".join(table.columns)}' AS header_text,
+           concat_ws('|', {fields}) AS line_text
+    FROM bank_{table.name} WHERE ({unfit}) IS NOT true"""
+
+
+EXPORTED_LINES = " UNION ALL ".join(map(_exported, STORED_TABLES))
+
+
+def _purged(label: str, rows: str, first: str, key: str) -> str:
+    return f"""
+    SELECT '{label}' AS table_name, count(*) AS rows_before, count(due) AS rows_removed,
+           rows_before - rows_removed AS rows_left,
+           coalesce(sum({first}) FILTER (due IS NULL), 0)::DECIMAL(38, 0) AS id_total
+    FROM {rows} LEFT JOIN due_by_{key} ON due = {key}"""
+
+
+PURGE_FIGURES = """
+WITH due_by_customerid AS (
+    SELECT customerid AS due
+    FROM bank_accounts SEMI JOIN bank_customers USING (customerid)
+    ANTI JOIN bank_loans USING (customerid)
+    GROUP BY ALL HAVING count(*) = count(*) FILTER (closedate < DATE '2025-11-01')),
+due_by_accountid AS (
+    SELECT accountid AS due FROM bank_accounts LEFT JOIN due_by_customerid c ON c.due = customerid
+    GROUP BY accountid HAVING count(*) = count(c.due))""" + " UNION ALL ".join(
+    _purged(*table)
+    for table in (
+        ("customers", "bank_customers", "customerid", "customerid"),
+        ("accounts", "bank_accounts", "accountid", "customerid"),
+        ("cards", "bank_cards", "cardid", "accountid"),
+        ("transactions", "bank_transactions", "transactionid", "accountid"),
+        ("silver", f"({TRANSACTION_DETAILS})", "transactionid", "customerid"),
+    )
+)

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import copy
 import datetime
 import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.sections import RAW, TYPED, Profile, bind_headers, route_typed, routed_rows
-from feedlake.scaling.joins import skew_join
+from feedlake.scaling.joins import sieve, skew_join
 from feedlake.scaling.scratch import Scratch
 from feedlake.schemas import FILE_KEY, TableSpec
 from feedlake.sources.feeds import open_feed
-from feedlake.sources.outline import Feed
+from feedlake.sources.outline import Feed, reaches_by_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -29,31 +30,46 @@ _SMALLEST_TASK_ROWS = 10_000
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many lines a load read, and how many rows it stored in each table that got any."""
+    """How many lines a load read, and how many rows it stored in each table that got any.
+
+    The rows were counted as they were written. ``skipped`` names the files and folders that the
+    load passed over because they start with ``_`` or ``.``.
+    """
 
     lines_read: int
     rows: dict[str, int]
+    skipped: tuple[str, ...] = field(default=(), kw_only=True)
 
 
 class SplitFeed:
-    """A feed's rows by table. All counts come from its outline, before any row is parsed."""
+    """A feed's rows by table. Its outline says how many to expect, before any row is parsed.
+
+    If the outline is too large to broadcast, the lines are shuffled to it once, and all further
+    work reads the routed rows from scratch space.
+    """
 
     def __init__(self, feed: Feed, routed: DataFrame, profile: Profile, scratch: Scratch):
-        self.routed = routed
         self.scratch = scratch
-        self._feed = feed
+        self.feed = feed
         self._profile = profile
-        self._in_feed = routed_rows(feed, routed, profile)
         self._staged: DataFrame | None = None
         self._staged_tables: set[str] = set()
-        counts = routed.groupBy("table_name", "feed_date").sum("line_count").collect()
-        self._counts = {(table, date): count for table, date, count in counts}
+        self._route(routed)
+        self._shuffled = not reaches_by_broadcast(routed)
+        if self._shuffled:
+            rows = self._in_feed.drop("names", "doubled")
+            self._in_feed = scratch.keep(rows, partition_by=["table_name", "feed_date"])
 
     def without_files(self, files: DataFrame) -> SplitFeed:
-        """The same feed without some files. They leave the outline, so no row is joined to them."""
-        others = skew_join(self.routed, files.select(*FILE_KEY), FILE_KEY, "left_anti")
-        routed = self.scratch.keep_unpacked(others)
-        return SplitFeed(self._feed, routed, self._profile, self.scratch)
+        """The same feed without some files. No line is shuffled again for this."""
+        files, rest = files.select(*FILE_KEY), copy.copy(self)
+        others = skew_join(self.routed, files, FILE_KEY, "left_anti")
+        rest._route(self.scratch.keep_unpacked(others))
+        if self._shuffled:
+            suspect, clear = sieve(self._in_feed, files)
+            doubtful, _ = sieve(suspect, rest.routed.select(*FILE_KEY))
+            rest._in_feed = clear.unionByName(doubtful.join(files, list(FILE_KEY), "left_anti"))
+        return rest
 
     def stage_minor_tables(self) -> None:
         """Copy the smaller tables to scratch space, so that each need not read the whole feed."""
@@ -71,7 +87,7 @@ class SplitFeed:
 
     def all_rows(self) -> DataFrame:
         """The rows of all tables."""
-        return self._feed.spread(self._in_feed)
+        return self.feed.spread(self._in_feed)
 
     def rows(self, table: str, delivery: datetime.date | None = None) -> DataFrame:
         """The rows of one table, from one delivery or from all."""
@@ -81,7 +97,7 @@ class SplitFeed:
         if table in self._staged_tables:
             rows = self._staged.where(chosen)
             return rows.coalesce(self.row_counts(delivery).get(table, 0) // _SMALLEST_TASK_ROWS + 1)
-        rows = self._feed.spread(self._in_feed.where(chosen))
+        rows = self.feed.spread(self._in_feed.where(chosen))
         return rows if table in self.row_counts(delivery) else rows.limit(0)
 
     def row_counts(self, delivery: datetime.date | None = None) -> dict[str, int]:
@@ -107,11 +123,20 @@ class SplitFeed:
 
     def report(self, rows: dict[str, int] | None = None) -> LoadReport:
         """Log and return the outcome of a load that stored ``rows``, by default all of them."""
-        report = LoadReport(sum(self._counts.values()), self.row_counts() if rows is None else rows)
+        stored = self.row_counts() if rows is None else rows
+        report = LoadReport(sum(self._counts.values()), stored, skipped=self.feed.skipped)
         log.info("Read %d lines and stored %s", report.lines_read, report.rows)
         return report
 
+    def _route(self, routed: DataFrame) -> None:
+        self.routed, self._staged_tables = routed, set()
+        self._in_feed = routed_rows(self.feed, routed, self._profile)
+        counts = routed.groupBy("table_name", "feed_date").sum("line_count").collect()
+        self._counts = {(table, date): count for table, date, count in counts}
+
     def _stage(self, tables: set[str], layout: Sequence[str]) -> None:
+        if self._shuffled:
+            return
         rows = self._in_feed.where(F.col("table_name").isin(sorted(tables)))
         self._staged = self.scratch.keep(rows.drop("names", "doubled"), partition_by=layout)
         self._staged_tables = tables

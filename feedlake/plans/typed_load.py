@@ -54,7 +54,7 @@ def load_typed(
         def write(table: TableSpec) -> None:
             keep = FILE_KEY if with_source else ()
             rows = conform_to_schema(split.rows(table.name), table.schema, keep)
-            store.overwrite(rows, table.name)
+            store.overwrite(rows, table.name, expect=split.row_counts()[table.name])
 
         split.stage_minor_tables()
         run_together(spark, write, split.with_rows(tables))
@@ -83,21 +83,20 @@ def load_resumable(
 ) -> LoadReport:
     """A typed load that can be stopped anywhere and started again. Rows name their source file.
 
-    Each finished table is recorded in the folder ``progress``, which belongs to this one load.
-    A restart leaves those tables alone and overwrites the others, including any that was half
-    written. ``max_tables`` ends a run early, to spread a load over several maintenance windows.
+    Each finished table is recorded in the folder ``progress``. A restart leaves those tables alone
+    and overwrites the others. The folder belongs to one feed and one target, and refuses others.
+    ``max_tables`` ends a run early, to spread a load over several maintenance windows.
     """
     store, journal = as_store(spark, target), Folder(spark, progress)
     pending = [table for table in tables if not journal.exists(f"{table.name}.done")]
-    if not pending:
-        return LoadReport(lines_read=0, rows={})
     with split_typed(spark, feed, pending) as split:
+        _claim(journal, f"feed {split.feed.identity()} into {store.address()}")
         counts = split.row_counts()
 
         def complete(table: TableSpec) -> None:
             if table.name in counts:
                 rows = conform_to_schema(split.rows(table.name), table.schema, FILE_KEY)
-                store.overwrite(rows, table.name)
+                store.overwrite(rows, table.name, expect=counts[table.name])
             journal.create(f"{table.name}.done", f"{counts.get(table.name, 0)} rows\n")
 
         chosen = split.with_rows(pending)[:max_tables]
@@ -127,6 +126,13 @@ def reload_daily(
     return inline_table(spark, [entry for log in logs for entry in log], _RELOAD_LOG)
 
 
+def _claim(journal: Folder, load: str) -> None:
+    if not journal.exists("load"):
+        journal.create("load", load)
+    elif (owner := journal.read_text("load")) != load:
+        raise ValueError(f"{journal.path} holds the progress of {owner}, not of {load}")
+
+
 def _reload(split: SplitFeed, store: TableStore, table: TableSpec) -> Iterator[tuple]:
     exists = store.exists(table.name)
     row_count = store.read(table.name).count() if exists else 0
@@ -135,7 +141,7 @@ def _reload(split: SplitFeed, store: TableStore, table: TableSpec) -> Iterator[t
         outcome = "kept" if exists else "absent"
         if arriving := split.row_counts(delivery).get(table.name):
             rows = conform_to_schema(split.rows(table.name, delivery), table.schema)
-            store.overwrite(rows, table.name)
+            store.overwrite(rows, table.name, expect=arriving)
             outcome, exists, source, row_count = "replaced", True, delivery, arriving
         yield delivery, table.name, outcome, source, row_count
 

@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from feedlake.functions.money import TOTAL, flows, outflow
 from feedlake.functions.times import day_of, month_of
 from feedlake.operators.ledger import BALANCE_ORDER, last_entry, with_balance, without_nulls
-from feedlake.operators.versions import one_per_id
+from feedlake.operators.versions import distinct_by_digest, one_per_id
 from feedlake.scaling.blocks import BLOCK, find_cuts, in_blocks
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scans import scan
 from feedlake.scaling.scratch import materialize
 from feedlake.schemas import MONEY
 
+_DAYS_PER_YEAR = 365
+
 
 def monthly_statements(transactions: DataFrame) -> DataFrame:
     """Each account's totals, opening and closing balance per month. Repeated rows count once."""
-    entry = F.struct("transactiondatetime", "transactionid", "amount", "balanceafter")
-    first, last = F.min(entry), F.max(entry)
+    entry = ["transactiondatetime", "transactionid", "amount", "balanceafter"]
+    first, last = F.min(F.struct(*entry)), F.max(F.struct(*entry))
+    booked = without_nulls(transactions, "accountid", "transactiondatetime", "amount")
     return (
-        without_nulls(transactions, "accountid", "transactiondatetime", "amount")
-        .distinct()
+        distinct_by_digest(booked, ["accountid", *entry])
         .groupBy("accountid", month_of("transactiondatetime").alias("month_start"))
         .agg(
             *flows(),
@@ -60,6 +62,41 @@ def daily_balances(transactions: DataFrame, start: datetime.date, end: datetime.
     )
 
 
+def accrued_interest(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    account_types: DataFrame,
+    start: datetime.date,
+    end: datetime.date,
+) -> DataFrame:
+    """Each account's credit interest per month, from its closing balances up to its closing day.
+
+    Positive balances earn the highest rate of the account's type over a year of 365 days, without
+    compounding, and each month is rounded once. Without a rate the interest is null.
+    """
+    rates = account_types.groupBy("accounttypeid").agg(F.max("interestrate").alias("interestrate"))
+    terms = one_per_id(accounts, "accountid").select("accountid", "accounttypeid", "closedate")
+    rated = skew_join(terms, rates, "accounttypeid", "left", keys_like=accounts)
+    balances = daily_balances(transactions, start, end).join(rated, "accountid")
+    credit = F.sum(F.greatest("closing_balance", F.lit(0))).cast("decimal(20,2)")
+    # Whole cents and millionths keep the product exact, which Spark's decimal division is not.
+    earned = F.expr("(credit * 100)::decimal(20,0) * (interestrate * 1000000)::decimal(18,0)")
+    per_cent = _DAYS_PER_YEAR * 1_000_000
+    raised = earned + F.signum(earned).cast("int") * (per_cent // 2)
+    return (
+        balances.where(~(F.col("balance_date") > day_of("closedate")).eqNullSafe(True))
+        .groupBy("accountid", month_of("balance_date").alias("month_start"), "interestrate")
+        .agg(F.count("*").cast("int").alias("day_count"), credit.alias("credit"))
+        .withColumns(
+            {
+                "credit_balance_days": F.col("credit").cast(TOTAL),
+                "interest": ((raised - raised % per_cent) / (100 * per_cent)).cast(TOTAL),
+            }
+        )
+        .drop("credit")
+    )
+
+
 def dormant_accounts(
     accounts: DataFrame, transactions: DataFrame, report_date: datetime.date, idle_days: int = 90
 ) -> DataFrame:

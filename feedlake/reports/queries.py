@@ -53,6 +53,18 @@ def account_daily_balances(
     return data.publish(balances, "account_daily_balances")
 
 
+def account_interest_accrual(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2025, 7, 1),
+    end: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Write each account's credit interest for every month of the period."""
+    data = Dataset(spark, data_dir)
+    tables = data.stored("transactions", "accounts", "accounttypes")
+    return data.publish(accounts.accrued_interest(*tables, start, end), "account_interest_accrual")
+
+
 def dormant_accounts(
     spark: SparkSession, data_dir: str, report_date: date = date(2025, 12, 31)
 ) -> DataFrame:

@@ -64,6 +64,21 @@ days AS (
 SELECT days.accountid, balance_date, balanceafter AS closing_balance, day < balance_date AS carried
 FROM days ASOF JOIN closings ON closings.accountid = days.accountid AND balance_date >= day"""
 
+ACCRUED_INTEREST = f"""
+WITH rates AS (SELECT accounttypeid, max(interestrate) AS interestrate
+               FROM bank_accounttypes GROUP BY ALL),
+months AS (
+    SELECT accountid, date_trunc('month', balance_date)::DATE AS month_start, interestrate,
+           count(*)::INT AS day_count, sum(greatest(closing_balance, 0)) AS credit_balance_days
+    FROM ({DAILY_BALANCES}) JOIN {one_per_id(ACCOUNTS)} USING (accountid)
+    LEFT JOIN rates USING (accounttypeid)
+    WHERE closedate IS NULL OR balance_date <= closedate::DATE GROUP BY ALL),
+scaled AS (SELECT *, (credit_balance_days * 100)::HUGEINT
+                     * (interestrate::DECIMAL(30, 6) * 1000000)::HUGEINT AS units FROM months)
+SELECT * EXCLUDE (units), ((sign(units) * ((abs(units) + 182500000) // 365000000))::DECIMAL(36, 0)
+                           * 0.01)::DECIMAL(38, 2) AS interest
+FROM scaled"""
+
 DORMANT_ACCOUNTS = f"""
 WITH activity AS (
     SELECT accountid, max(transactiondatetime) AS last_transaction FROM bank_transactions

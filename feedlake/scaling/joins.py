@@ -15,6 +15,7 @@ from feedlake.scaling.sizes import block_rows, fits_broadcast, fits_one_task, sh
 _SAMPLES_PER_BLOCK = 32
 _MAX_HOT_KEYS = 1024
 _SALTS_PER_PARTITION = 4
+_SIEVE_WORDS = 2**21
 
 
 def skew_join(
@@ -72,6 +73,21 @@ def referred_to(table: DataFrame, rows: DataFrame, key: str, scratch: Scratch) -
     return scratch.keep(table.join(F.broadcast(keys), key, "left_semi"))
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows that may match a row of ``keys`` from those that cannot.
+
+    Each key sets one of 2**27 bits, so the broadcast has at most 2**21 rows however many keys
+    there are. The columns of ``keys`` must have the same types in both tables.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS).alias("sieve_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("sieve_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "sieve_word", "left")
+    possible = F.coalesce("sieve_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(possible).select(rows.columns), probed.where(~possible).select(rows.columns)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the commonest keys with over a block of rows, and the salts each needs.
 

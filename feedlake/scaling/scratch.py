@@ -62,7 +62,7 @@ class Scratch(Folder):
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def keep_and_release(self, rows: DataFrame) -> DataFrame:
-        """:meth:`keep`, then free the disk of its shuffles without waiting for garbage collection."""
+        """:meth:`keep`, then free its shuffle files without waiting for garbage collection."""
         with session_settings(self.spark, _FREE_SHUFFLES):
             return self.keep(rows)
 

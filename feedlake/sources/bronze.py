@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,22 +58,25 @@ class BronzeStore(TableStore):
         """The table's newest schema, found without listing its files; None if it is absent."""
         return next(reversed(self._schemas(name)), None)
 
-    def overwrite(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    def overwrite(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
         raise TypeError("Bronze tables are append-only")
 
-    def append(self, rows: DataFrame, name: str, load_id: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, name: str, expect: int | None = None, load_id: str | None = None
+    ) -> None:
         """Add rows that have all of the table's columns, in their stored or a wider type."""
         load = f"load-{load_id or uuid.uuid4().hex}"
         schemas = self._schemas(name)
         generations = [self._generation(name, number + 1) for number in range(len(schemas))]
-        if any(self.root.exists(f"{folder}/{load}/_SUCCESS") for folder in generations):
+        if any(self.root.exists(f"{folder}/{load}") for folder in generations):
             return
         schema = rows.schema.toNullable()
         if schemas[-1:] != [schema]:
             schemas.append(schema)
             self.root.create(self._schema_file(name, len(schemas)), schema.json())
         folder = self._generation(name, len(schemas))
-        self._writer(rows, "overwrite").save(self.root.child(f"{folder}/{load}"))
+        self._write_aside(rows, self.root.child(f"{folder}/.{load}"), expect)
+        self.root.rename(f"{folder}/.{load}", f"{folder}/{load}")
 
     def _generation(self, name: str, number: int) -> str:
         return f"{self.naming.format(name)}/schema-{number}"

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlake.files import escape_glob
+from feedlake.files import Folder, escape_glob
 from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.scratch import Scratch
 from feedlake.sources.feeds import export_feed, read_archive
@@ -16,6 +16,9 @@ from feedlake.sources.outline import Feed
 from feedlake.sources.stores import FolderStore, SwapStore, seed_tables
 
 STORED_PREFIX = "bank_"
+BATCH_BYTES_SETTING = "spark.feedlake.batchBytes"
+
+_DEFAULT_BATCH_BYTES = 2**37
 
 
 class Dataset:
@@ -67,16 +70,20 @@ class Dataset:
         return read_archive(self.archive())
 
     def feed_files(self) -> str:
-        """Restore the archived feed to text files and return their location."""
+        """Restore the archived feed and return its location. No lines make one empty file."""
         location = self._restored.enter_context(Scratch(self.spark, "files")).child("feed")
         export_feed(self.archive(), location)
+        if not (restored := Folder(self.spark, location)).has("feed_date=*"):
+            restored.create("empty.txt")
         return location
 
     def stream(self, name: str, schema: StructType) -> DataFrame:
-        """The files of a table as a stream."""
+        """The files of a table as a stream, in batches of at most ``spark.feedlake.batchBytes``."""
         # Braces make it a pattern, which the file source accepts for a single file too.
         pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(schema).parquet(pattern)
+        limit = self.spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+        return reader.parquet(pattern)
 
     def new_location(self, purpose: str) -> str:
         """An unused location in scratch space."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import dataclasses
 import datetime
+import logging
 import re
-from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext, suppress
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +17,20 @@ from feedlake.files import Folder, escape_glob
 from feedlake.functions.constants import union_all
 from feedlake.functions.text import BYTE_ORDER_MARK, strip_byte_order_mark
 from feedlake.scaling.blocks import BLOCK, in_blocks
+from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scans import scan
 from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import idle_cores
 from feedlake.schemas import FILE_KEY
 from feedlake.sources.outline import Feed, find_landmarks, link_landmarks, outlined
 
+log = logging.getLogger(__name__)
+
 # The path of one piece of an exported file: its date, the piece's number and its encoded name.
 _PIECE_PATH = r"/feed_date=([^/]+)/piece=([0-9]{5})-([^/]*)/[^/]+$"
+# An encoded name beyond this length is replaced by a digest, and listed in a table of this name.
+_LONGEST_NAME = 100
+_LONG_NAMES = "_long_names"
 _OFFSET_BITS = 44
 _SCANNED_TEXT = (
     "path string, offset bigint, modified timestamp_ltz, position bigint, line_text string"
@@ -45,17 +52,25 @@ def read_feed(
     A file's name is its path below ``location``. Its date is ``feed_date`` if given, else the
     last ``yyyy-MM-dd`` in its path, else the day it was last modified. Files written by
     :func:`export_feed` keep their archived name and date. Large files are read in parallel, and
-    lines are numbered from 1 in each file. The files must not change while the feed is in use.
+    lines are numbered from 1 in each file.
+
+    Names that start with ``_`` or ``.`` are passed over, logged, and listed in ``Feed.skipped``.
+    A location without any other file is refused.
     """
     folder = Folder(spark, location)
-    if not (folder.is_file() or folder.has("*")):
-        raise ValueError(f"The feed location {location!r} is missing or empty")
-    text = _scan_text(spark, only or [folder.path])
+    paths, hidden = only or [folder.path], [] if only else folder.hidden()
+    skipped = report_skipped(folder, hidden)
+    files = _list_files(spark, paths) if folder.exists() else None
+    if files is None or not len(files._jdf.inputFiles()):
+        aside = f", but for {', '.join(skipped[:5])}" if skipped else ""
+        raise ValueError(f"The feed location {location!r} is missing or empty{aside}")
+    text = _scan_text(spark, paths)
     part = F.xxhash64("path", "offset").alias("part")
 
     scratch = Scratch(spark, "feed")
     landmarks = find_landmarks(text, ["path", "offset", "modified"])
     placed = landmarks.select("*", part, *_place_of_split(folder, feed_date))
+    placed = _with_long_names(placed, [*paths, *map(folder.child, hidden)])
     counted = scan(
         link_landmarks(scratch.keep_if_large(placed.drop("path", "offset", "modified"))),
         FILE_KEY,
@@ -63,7 +78,16 @@ def read_feed(
         total={"lines_before": F.expr("position - run_start + 1")},
     )
     numbered = counted.selectExpr("*", "lines_before + 1 - run_start AS shift")
-    return outlined(numbered, text.select(part, "position", "line_text"), ["part"], scratch)
+    feed = outlined(numbered, text.select(part, "position", "line_text"), ["part"], scratch)
+    return dataclasses.replace(feed, files=files, skipped=skipped)
+
+
+def report_skipped(folder: Folder, hidden: Sequence[str]) -> tuple[str, ...]:
+    """Log and return those hidden entries of a feed location that are not mere bookkeeping."""
+    skipped = tuple(path for path in hidden if path.split("/")[-1] not in ("_SUCCESS", _LONG_NAMES))
+    if skipped:
+        log.warning("Passing over %d names in %s: %s", len(skipped), folder.path, skipped[:20])
+    return skipped
 
 
 def read_archive(archive: DataFrame) -> Feed:
@@ -97,30 +121,72 @@ def watch_feed(spark: SparkSession, location: str, files_per_batch: int) -> Data
     return arrivals.select("path").where(F.regexp_extract("path", _PIECE_PATH, 2).isin("", "00000"))
 
 
-def open_feed(spark: SparkSession, feed: Feed | str) -> AbstractContextManager[Feed]:
-    """For a ``with`` block: the feed itself, which stays usable, or the one at a location."""
-    return nullcontext(feed) if isinstance(feed, Feed) else read_feed(spark, feed)
+@contextmanager
+def open_feed(spark: SparkSession, feed: Feed | str) -> Iterator[Feed]:
+    """For a ``with`` block: the feed itself, which stays usable, or the one at a location.
+
+    The block neither starts nor succeeds if a file has changed since the feed was opened.
+    """
+    if isinstance(feed, Feed):
+        feed.require_unchanged()
+    with nullcontext(feed) if isinstance(feed, Feed) else read_feed(spark, feed) as opened:
+        yield opened
+        opened.require_unchanged()
 
 
 def export_feed(archive: DataFrame, location: str) -> None:
     """Write an archive table back to text files at a new location, byte for byte.
 
     The layout is ``feed_date=<date>/piece=<number>-<name>/``. A long file is written as
-    several pieces in parallel, and :func:`read_feed` reads them as one file again.
+    several pieces in parallel, and :func:`read_feed` reads them as one file again. A name that is
+    too long for a folder is replaced by a digest, which the table ``_long_names`` resolves.
     """
+    folder = Folder(archive.sparkSession, location)
+    if folder.exists():
+        raise FileExistsError(f"{location} exists already")
+    encoded = F.expr("replace(url_encode(file_name), '%', '~')")
+    too_long, digest = F.length(encoded) > _LONGEST_NAME, F.expr("'@' || sha2(file_name, 256)")
+    long_names = archive.select("file_name").distinct().where(too_long)
+    if not long_names.isEmpty():
+        long_names.select(digest.alias("digest"), "*").write.parquet(folder.child(_LONG_NAMES))
+
     # A reader drops a byte-order mark that starts a piece, so only the first may start with one.
     cuttable = archive.where(~F.col("line_text").startswith(BYTE_ORDER_MARK))
     blocks = in_blocks(archive, FILE_KEY, ["line_no"], like=cuttable)
     piece = F.coalesce(BLOCK, F.lit(0)) if BLOCK in blocks.columns else F.lit(0)
-    plain_name = "replace(url_encode(file_name), '%', '~')"
+    name = F.when(too_long, digest).otherwise(encoded)
     ordered = (
         blocks.withColumn("number", piece)
         .repartition(*FILE_KEY, "number")
-        .withColumn("piece", F.expr(f"concat(lpad(number, 5, '0'), '-', {plain_name})"))
+        .withColumn("piece", F.concat(F.lpad("number", 5, "0"), F.lit("-"), name))
         .sortWithinPartitions("feed_date", "piece", "line_no")
         .select("feed_date", "piece", "line_text")
     )
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("feed_date", "piece").text(location)
+    writer = ordered.write.mode("append").option("maxRecordsPerFile", 0)
+    writer.partitionBy("feed_date", "piece").text(location)
+
+
+def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The metadata is that of the listing, while the plain columns are looked up at each scan."""
+    patterns = list(map(_all_pieces, paths))
+    return spark.read.load(patterns, format="binaryFile", recursiveFileLookup=True).selectExpr(
+        "path",
+        "(_metadata.file_size AS length, _metadata.file_modification_time AS time) AS opened",
+        "(length, modificationTime AS time) AS now",
+    )
+
+
+def _with_long_names(placed: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Put the true names in place of their digests, from the exports that the paths lie in."""
+    spark, inside = placed.sparkSession, rf"/({_LONG_NAMES}|feed_date=[^/]+(/piece=.*)?)$"
+    roots = [Folder(spark, root) for root in {re.sub(inside, "", path) for path in paths}]
+    files = f"{_LONG_NAMES}/*.parquet"
+    tables = [f"{escape_glob(root.path)}/{files}" for root in roots if root.has(files)]
+    if not tables:
+        return placed
+    names = spark.read.parquet(*tables).distinct().toDF("file_name", "long_name")
+    named = skew_join(placed, names, "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("long_name", "file_name")).drop("long_name")
 
 
 def _scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.fields import FOOTER, MARKER
 from feedlake.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 from feedlake.scaling.blocks import BLOCK, in_blocks
-from feedlake.scaling.joins import skew_join
+from feedlake.scaling.joins import sieve, skew_join
 from feedlake.scaling.scans import scan
 from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import Tally, fits_broadcast
@@ -28,6 +28,13 @@ from feedlake.schemas import FILE_KEY
 _MOST_LINES = 2**63 - 1
 # The usual threshold is meant for compressed files, and an outline is measured uncompressed.
 _BROADCAST_ALLOWANCE = 5
+# A line is compared with all stretches of its cell. Cells are divided if one has more than these.
+_STRETCHES_PER_CELL = 64
+_CELL_SLOTS = 2**20
+
+
+class FeedChangedError(RuntimeError):
+    """A feed's file was written to after the feed was opened."""
 
 
 @dataclass(frozen=True)
@@ -47,13 +54,19 @@ class Feed:
     scanned: DataFrame
     #: The columns that identify such a part, which is an archived file or a split of a text file.
     part: Sequence[str]
-    #: The number of positions in an average stretch.
-    stretch_length: int
+    #: Positions are grouped in *cells* of ``2**cell_bits``, about as long as an average stretch.
+    cell_bits: int
     #: Whether some positions hold no line.
     skips_numbers: bool
     scratch: Scratch
     #: The tasks that should share the parsing if the source has too few splits; else 0.
     idle_cores: int = 0
+    #: Whether stretches lie so close somewhere that cells have to be divided.
+    crowded: bool = False
+    #: For text files: each ``path`` with its length and time, as ``opened`` and as of ``now``.
+    files: DataFrame | None = None
+    #: Files and folders at the feed's location that were passed over because of their names.
+    skipped: tuple[str, ...] = ()
 
     def lines(self, stretches: DataFrame | None = None, *columns: str) -> DataFrame:
         """``feed_date``, ``file_name``, ``line_no`` and ``line_text`` of every line.
@@ -63,20 +76,18 @@ class Feed:
         """
         if stretches is None:
             stretches = self.outline
-        elif not fits_broadcast(stretches, _BROADCAST_ALLOWANCE):
+        elif not reaches_by_broadcast(stretches):
             stretches = self.scratch.keep_unpacked(stretches)
 
-        # Matching on cells of an average stretch's length keeps the comparisons in proportion to
-        # the lines, however many stretches a file has.
-        cell, keys = f"div {self.stretch_length}", [*self.part, "cell"]
-        cells = stretches.selectExpr(
-            *dict.fromkeys([*self.part, *FILE_KEY, "shift", "line_no", "last_line", *columns]),
+        spans = stretches.selectExpr(
+            *dict.fromkeys([*self.part, *FILE_KEY, "shift", *columns]),
             "line_text AS landmark",
-            f"explode(sequence((line_no - shift) {cell}, (last_line - shift) {cell})) AS cell",
+            "line_no - shift AS low",
+            "last_line - shift AS high",
         )
-        lines = self.scanned.selectExpr("*", f"position {cell} AS cell")
-        inside = F.expr("position + shift BETWEEN line_no AND last_line")
-        if fits_broadcast(stretches, _BROADCAST_ALLOWANCE):
+        lines, cells, keys = self._in_cells(spans)
+        inside = F.expr("position BETWEEN low AND high")
+        if reaches_by_broadcast(stretches):
             joined = lines.join(F.broadcast(cells), keys).where(inside)
         elif self.skips_numbers:
             # Skipped numbers make cells long, so one of them may hold most of a file.
@@ -90,6 +101,28 @@ class Feed:
             *columns,
         )
 
+    def single_lines(self, stretches: DataFrame, *columns: str) -> DataFrame:
+        """:meth:`lines` for stretches of one line each. Other lines are never shuffled."""
+        if not reaches_by_broadcast(stretches):
+            stretches = self.scratch.keep_unpacked(stretches)
+        if reaches_by_broadcast(stretches):
+            return self.lines(stretches, *columns)
+        places = stretches.selectExpr(*self.part, "line_no - shift AS position")
+        candidates, _ = sieve(self.scanned, places)
+        return replace(self, scanned=candidates).lines(stretches, *columns)
+
+    def identity(self) -> str:
+        """A digest of the files' paths, lengths and times, or of all lines of an archive."""
+        facts = self.scanned if self.files is None else self.files.select("path", "opened")
+        return f"{facts.agg(F.bit_xor(F.xxhash64(*facts.columns))).first()[0] or 0:x}"
+
+    def require_unchanged(self) -> None:
+        """Raise :class:`FeedChangedError` unless the outline still describes the files."""
+        if self.files is not None:
+            changed = self.files.agg(F.min(F.expr("if(opened <> now, path, NULL)"))).first()[0]
+            if changed:
+                raise FeedChangedError(f"{changed} changed while the feed was in use")
+
     def spread(self, lines: DataFrame) -> DataFrame:
         """The feed's lines on all cores, ahead of parsing. A large feed is on them already."""
         return lines.repartition(self.idle_cores, "line_no") if self.idle_cores else lines
@@ -100,6 +133,29 @@ class Feed:
     def __exit__(self, *exception: object) -> None:
         self.scratch.remove()
 
+    def _in_cells(self, spans: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Lines and spans of positions with join keys on which a line meets only a few spans.
+
+        In a crowded feed each cell is divided by the average length of its own spans. Those lengths
+        are kept per hash slot, which bounds the table that is broadcast.
+        """
+        keys = [*self.part, "cell"]
+        lines = self.scanned.withColumn("cell", F.shiftright("position", self.cell_bits))
+        cells = _cut_spans(spans, self.cell_bits, "cell")
+        if not self.crowded:
+            return lines, cells, keys
+        slot = F.pmod(F.xxhash64(*keys), _CELL_SLOTS).alias("slot")
+        fine = F.expr("int(log2(avg(high - low + 1)))").alias("fine_bits")
+        lengths = F.broadcast(cells.groupBy(slot).agg(fine))
+        lines, cells = (rows.select("*", slot).join(lengths, "slot") for rows in (lines, cells))
+        lines = lines.withColumn("fine_cell", F.expr("shiftright(position, fine_bits)"))
+        return lines, _cut_spans(cells, "fine_bits", "fine_cell"), [*keys, "fine_cell"]
+
+
+def reaches_by_broadcast(stretches: DataFrame) -> bool:
+    """Whether :meth:`Feed.lines` can find the lines of the stretches without shuffling them."""
+    return fits_broadcast(stretches, _BROADCAST_ALLOWANCE)
+
 
 def find_landmarks(scanned: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group of ``by``: one row per landmark, and one for all its other lines.
@@ -147,11 +203,17 @@ def outlined(linked: DataFrame, scanned: DataFrame, part: Sequence[str], scratch
         positions=F.col("line_count"),
         lines=F.col("seen"),
     )
+    outline = scratch.keep_unpacked(tally.rows.drop("seen"))
+    average = tally["positions"] // max(1, tally["stretches"])
+    bits = min(max(average.bit_length() - 1, 0), 62)
+    per_cell = outline.groupBy(*part, F.shiftright(F.expr("line_no - shift"), bits)).count()
+    crowded = per_cell.where(F.col("count") > _STRETCHES_PER_CELL)
     feed = Feed(
-        outline=scratch.keep_unpacked(tally.rows.drop("seen")),
+        outline=outline,
         scanned=scanned,
         part=part,
-        stretch_length=max(1, tally["positions"] // max(1, tally["stretches"])),
+        cell_bits=bits,
+        crowded=2**bits > _STRETCHES_PER_CELL and not crowded.isEmpty(),
         skips_numbers=tally["positions"] != tally["lines"],
         scratch=scratch,
     )
@@ -196,6 +258,15 @@ def _first_lines_apart(stretches: DataFrame, kept: Sequence[str]) -> DataFrame:
     return stretches.selectExpr(*kept, "line_text", halves).where("line_count > 0")
 
 
+def _cut_spans(spans: DataFrame, bits: int | str, cell: str) -> DataFrame:
+    """Cut spans from ``low`` to ``high`` at the bounds of cells of ``2**bits`` positions."""
+    cells = F.expr(f"sequence(shiftright(low, {bits}), shiftright(high, {bits}))")
+    first, rest = F.expr(f"shiftleft({cell}, {bits})"), F.expr(f"shiftleft(1L, {bits}) - 1")
+    return spans.withColumn(cell, F.explode(cells)).withColumns(
+        {"low": F.greatest("low", first), "high": F.least("high", first + rest)}
+    )
+
+
 def _is_landmark(line: Column) -> Column:
     """Whether any load could take the line for a marker, a footer or a blank line."""
     starts_with_digit = (line >= "0") & (line < ":")

@@ -5,24 +5,48 @@ Each store expects one writer per table at a time.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.files import Folder, escape_glob
 from feedlake.functions.constants import inline_table
 from feedlake.scaling.concurrency import run_together
+from feedlake.scaling.sizes import Tally, estimated_bytes
+from feedlake.sources.changes import Changes
+
+#: Changes that reach this share of a table's size are worth a rewrite of the table.
+REWRITE_SHARE = 0.5
+
+# How Spark and the common connectors say that a table is absent.
+_ABSENT = (
+    r"PATH_NOT_FOUND|TABLE_OR_VIEW_NOT_FOUND|Not found: Table"
+    r"|\b(table|relation|object) \S+ (not found|does not exist|doesn't exist)"
+)
+
+
+class LayoutError(ValueError):
+    """A write expects a table to be partitioned in another way than it is."""
+
+
+class RowCountError(RuntimeError):
+    """A write got another number of rows than it was told to expect."""
 
 
 class TableStore(ABC):
     """Named tables in one Spark data source.
 
     ``naming`` turns a table's name into its stored name, for example ``"bank_{}"``. ``options``
-    are passed to every read and write.
+    are passed to every read and write. A write that is given ``expect`` counts its rows and raises
+    :class:`RowCountError` if there are more or fewer.
     """
 
     #: Whether an append may bring new columns and wider types.
@@ -50,13 +74,17 @@ class TableStore(ABC):
         """The whole table, with its own schema."""
 
     @abstractmethod
-    def overwrite(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    def overwrite(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
         """Replace the table's contents, creating it if needed."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, name: str) -> None:
+    def append(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
         """Add rows to the table, creating it if needed."""
 
+    def address(self) -> str:
+        """Where the tables lie, with ``{}`` for a table's name."""
+        return self.naming
+
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed side by side."""
         return dict(run_together(self.spark, lambda name: (name, self.read(name)), names))
@@ -65,9 +93,19 @@ class TableStore(ABC):
         """The table's schema; None if it has never been written."""
         return self.read(name).schema if self.exists(name) else None
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, mode: str, expect: int | None = None) -> DataFrameWriter:
+        """A writer for rows that go straight into a table, and so are counted beforehand."""
+        if expect is not None:
+            _require_count(rows.count(), expect)
         return rows.write.format(self.format).options(**self.options).mode(mode)
 
+    def _write_aside(self, rows: DataFrame, path: str, expect: int | None = None) -> None:
+        """Overwrite a folder that no reader uses yet, counting the rows on the way."""
+        tally = None if expect is None else Tally(rows, written=F.lit(1))
+        self._writer(rows if tally is None else tally.rows, "overwrite").save(path)
+        if tally is not None:
+            _require_count(tally["written"], expect)
+
 
 class CatalogStore(TableStore):
     """Tables in a namespace of any catalog that the session knows."""
@@ -82,12 +120,14 @@ class CatalogStore(TableStore):
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._identifier(name))
 
-    def overwrite(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = self._writer(rows, "overwrite").partitionBy(*partition_by)
-        writer.saveAsTable(self._identifier(name))
+    def overwrite(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
+        self._writer(rows, "overwrite", expect).saveAsTable(self._identifier(name))
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        self._writer(rows, "append").saveAsTable(self._identifier(name))
+    def append(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
+        self._writer(rows, "append", expect).saveAsTable(self._identifier(name))
+
+    def address(self) -> str:
+        return f"{self.namespace}.{self.naming}"
 
     def _identifier(self, name: str) -> str:
         return f"{self.namespace}.`{self.naming.format(name)}`"
@@ -97,35 +137,50 @@ class ConnectorStore(TableStore):
     """Tables behind a warehouse connector that takes the table's name as an option.
 
     ``naming`` gives the full name, such as ``"warehouse.typed.{}"``. Connectors share no way to
-    report a missing table, so one that cannot be read counts as absent.
+    report a missing table, so it is recognised by the pattern ``absent`` in the error's text. Any
+    other error, such as a timeout, is raised.
     """
 
-    def __init__(self, spark: SparkSession, naming: str, table_option: str = "table", **settings):
+    def __init__(
+        self,
+        spark: SparkSession,
+        naming: str,
+        table_option: str = "table",
+        absent: str = _ABSENT,
+        **settings,
+    ):
         super().__init__(spark, naming=naming, **settings)
         self.table_option = table_option
+        self._absent = re.compile(absent, re.IGNORECASE)
 
     def exists(self, name: str) -> bool:
         try:
             return bool(self.read(name).columns)
-        except (PySparkException, Py4JJavaError):
-            return False
+        except (PySparkException, Py4JJavaError) as error:
+            if self._absent.search(str(error)):
+                return False
+            raise
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.format).load(**self.options, **self._address(name))
 
-    def overwrite(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = self._writer(rows, "overwrite")
-        writer.save(partitionBy=list(partition_by) or None, **self._address(name))
+    def overwrite(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
+        self._writer(rows, "overwrite", expect).save(**self._address(name))
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        self._writer(rows, "append").save(**self._address(name))
+    def append(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
+        self._writer(rows, "append", expect).save(**self._address(name))
 
     def _address(self, name: str) -> dict[str, str]:
         return {self.table_option: self.naming.format(name)}
 
 
 class FolderStore(TableStore):
-    """One folder of files per table, ``<root>/<table>``, which any Spark reader can load."""
+    """One folder of files per table, ``<root>/<table>``, which any Spark reader can load.
+
+    An overwrite is written to ``<root>/_idle/<table>``, and the two folders change places once it
+    is complete. What :meth:`amend` adds is seen by :meth:`read` at once, and by readers outside
+    this library after :meth:`compact`.
+    """
 
     def __init__(self, spark: SparkSession, root: str, **settings):
         super().__init__(spark, **settings)
@@ -137,62 +192,168 @@ class FolderStore(TableStore):
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The whole table. Give ``schema`` if the files may not tell it, as when there are none."""
-        reader = self.spark.read.format(self.format).options(**self.options)
-        return reader.load(escape_glob(self._live(name).path), schema=schema)
+        live = self._live(name)
+        changes = Changes(live)
+        rows = changes.applied_to(self._files(live, schema))
+        return rows.to(schema) if changes and schema is not None else rows
+
+    def overwrite(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
+        with self._next_copy(name) as idle:
+            self._write_aside(rows, idle.path, expect)
+
+    def append(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
+        self.require_layout(name)
+        live = self._live(name)
+        if not self.exists(name):
+            self.overwrite(rows, name, expect)
+            return
+        writer = self._writer(rows, "append", expect)
+        if Changes(live):
+            self.amend(rows, name)
+        else:
+            writer.save(live.path)
 
-    def overwrite(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).save(self._home(name).path)
+    def amend(
+        self,
+        rows: DataFrame,
+        name: str,
+        replacing: DataFrame | None = None,
+        label: str | None = None,
+    ) -> None:
+        """In one commit, drop the rows that match a row of ``replacing`` and add ``rows``.
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        self._writer(rows, "append").save(self._live(name).path)
+        The cost follows the change and not the table. Nulls match each other, and both DataFrames
+        may be derived from the table. A writer that repeats its latest ``label``, which has the
+        form ``<writer>-<number>``, changes nothing.
+        """
+        self.require_layout(name)
+        if not self.exists(name):
+            self._rewrite(rows, name, {label.rpartition("-")[0]: label} if label else {})
+        elif not self.has_label(name, label):
+            live = self._live(name)
+            changes = Changes(live)
+            changes.add(rows, replacing, label)
+            if changes.size() >= REWRITE_SHARE * estimated_bytes(self._files(live, rows.schema)):
+                self.compact(name)
+
+    def has_label(self, name: str, label: str | None) -> bool:
+        """Whether this is the label of a writer's latest :meth:`amend`."""
+        return label in Changes(self._live(name)).labels.values()
+
+    def compact(self, name: str) -> None:
+        """Rewrite the table with its changes folded in. :meth:`read` gives the same rows."""
+        if changes := Changes(self._live(name)):
+            self._rewrite(self.read(name), name, changes.labels)
+
+    def forget_previous(self, name: str) -> None:
+        """Overwrite the table's idle copy, which has its rows of before the last rewrite."""
+        self._write_aside(self.read(name).limit(0), self._idle(name).path)
 
     def overwrite_partition(self, rows: DataFrame, name: str, column: str, value: object) -> None:
         """Replace the one partition ``column=value`` with the rows."""
+        self.require_layout(name, column)
         partition = self._live(name).child(f"{column}={value}")
         self._writer(rows.drop(column), "overwrite").save(partition)
 
     def overwrite_partitions(
-        self, rows: DataFrame, name: str, column: str, values: Iterable[object]
+        self,
+        rows: DataFrame,
+        name: str,
+        column: str,
+        values: Iterable[object],
+        expect: int | None = None,
     ) -> None:
         """Replace the partitions with these values in one job, and leave the others alone.
 
         ``rows`` may be derived from the table. A listed partition that gets no rows is emptied,
         where Spark's dynamic overwrite by itself would keep its old rows.
         """
-        live = self._live(name)
+        self.require_layout(name, column)
+        live, tally = self._live(name), Tally(rows, written=F.lit(1))
         old_files = {value: live.glob(f"{column}={value}/[!_.]*")[:1] for value in values}
-        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(tally.rows, "overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).save(live.path)
+        if expect is not None:
+            _require_count(tally["written"], expect)
         for value, files in old_files.items():
             if any(map(live.exists, files)):
                 nothing = inline_table(self.spark, [], rows.schema)
                 self.overwrite_partition(nothing, name, column, value)
 
-    def set_property(self, name: str, key: str, value: str = "") -> None:
-        """Record a new fact about the table. It lasts until the table is overwritten."""
-        self._live(name).create(f"_property_{key}", value)
+    def require_layout(self, name: str, partition_column: str | None = None) -> None:
+        """Refuse a table with other partitions. Of a mixed folder Spark would read only a part."""
+        live = self._live(name)
+        found = {folder.partition("=")[0] for folder in live.glob("*=*")}
+        if not found and (live.is_file() or live.has("[!_.]*.*")):
+            found = {None}
+        if found - {partition_column}:
+            layout = " and ".join(column or "nothing" for column in found)
+            raise LayoutError(
+                f"{live.path} is partitioned by {layout}, not by {partition_column or 'nothing'}"
+            )
+
+    def address(self) -> str:
+        return f"{self.root.uri()}/{self.naming}"
+
+    def state(self, name: str) -> str:
+        """A short text that changes with every write to the table."""
+        if not self.exists(name):
+            return "absent"
+        live = self._live(name)
+        files = self._files(live, "unread string")._jdf.inputFiles()
+        # One text crosses from the JVM in one call, where a list takes one per file.
+        listed = self.spark._jvm.scala.runtime.ScalaRunTime.stringOf(files)
+        names = sorted(re.findall(r"[^(), ]+", listed))
+        return hashlib.sha256(f"{names} {Changes(live).commits}".encode()).hexdigest()
 
-    def get_property(self, name: str, key: str) -> str | None:
-        live, file = self._live(name), f"_property_{key}"
-        return live.read_text(file) if live.exists(file) else None
+    def set_flag(self, name: str, flag: str) -> None:
+        """Record a fact about the table. It lasts until the table is rewritten."""
+        if not self.has_flag(name, flag):
+            self._live(name).create(f"_flags/{flag}")
 
-    def count_properties(self, name: str, prefix: str) -> int:
-        """How many of the table's properties have a key that starts with the prefix."""
-        return len(self._live(name).glob(f"_property_{prefix}*"))
+    def has_flag(self, name: str, flag: str) -> bool:
+        return self._live(name).exists(f"_flags/{flag}")
+
+    def _files(self, folder: Folder, schema: StructType | str | None) -> DataFrame:
+        reader = self.spark.read.format(self.format).options(**self.options)
+        return reader.load(escape_glob(folder.path), schema=schema)
+
+    def _rewrite(self, rows: DataFrame, name: str, labels: dict[str, str]) -> None:
+        with self._next_copy(name) as idle:
+            self._write_aside(rows, idle.path)
+            Changes(idle).commit(labels)
+
+    @contextmanager
+    def _next_copy(self, name: str) -> Iterator[Folder]:
+        """The folder to fill, which becomes the table if the block ends without an error."""
+        home = self.naming.format(name)
+        idle, leaving = f"_idle/{home}", f"_idle/{home}.leaving"
+        if self.root.exists(leaving) and self.root.exists(home):
+            self.root.rename(leaving, idle)
+        yield self._idle(name)
+        if self.root.exists(home):
+            self.root.rename(home, leaving)
+        self.root.rename(idle, home)
+        if self.root.exists(leaving):
+            self.root.rename(leaving, idle)
 
     def _home(self, name: str) -> Folder:
         return Folder(self.spark, self.root.child(self.naming.format(name)))
 
+    def _idle(self, name: str) -> Folder:
+        return Folder(self.spark, self.root.child(f"_idle/{self.naming.format(name)}"))
+
     def _live(self, name: str) -> Folder:
         """The folder with the table's current files, also if a :class:`SwapStore` wrote them."""
-        home = self._home(name)
+        home, leaving = self._home(name), f"_idle/{self.naming.format(name)}.leaving"
+        if not home.exists() and self.root.exists(leaving):
+            home = Folder(self.spark, self.root.child(leaving))
         _, copy = _newest_copy(home)
         return Folder(self.spark, home.child(copy)) if copy else home
 
 
 class SwapStore(FolderStore):
-    """Folder tables that can be rewritten from their own contents, which merges need.
+    """Folder tables that are rewritten without renaming folders or disturbing running readers.
 
     Each table has a blue and a green copy. An overwrite goes to the idle one, and a version
     marker makes it current only once it is complete. A job that stops before then leaves the
@@ -203,21 +364,24 @@ class SwapStore(FolderStore):
         home = self._home(name)
         return _newest_copy(home)[1] is not None or _is_plain(home)
 
-    def overwrite(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        home = self._home(name)
+    @contextmanager
+    def _next_copy(self, name: str) -> Iterator[Folder]:
+        home, idle = self._home(name), self._idle(name)
         if _is_plain(home):
             raise ValueError(f"{home.path} is a plain table; copy it into a SwapStore first")
-        version, current = _newest_copy(home)
-        idle = "green" if current == "blue" else "blue"
-        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).save(home.child(idle))
-        home.create(f"{idle}/_version_{version + 1}")
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        if self.exists(name):
-            super().append(rows, name)
-        else:
-            self.overwrite(rows, name)
+        version, _ = _newest_copy(home)
+        yield idle
+        idle.create(f"_version_{version + 1}")
+
+    def _idle(self, name: str) -> Folder:
+        home = self._home(name)
+        _, current = _newest_copy(home)
+        return Folder(self.spark, home.child("green" if current == "blue" else "blue"))
+
+
+def _require_count(count: int, expect: int) -> None:
+    if count != expect:
+        raise RowCountError(f"Got {count} rows to write where {expect} were expected")
 
 
 def _newest_copy(home: Folder) -> tuple[int, str | None]:

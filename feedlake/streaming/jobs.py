@@ -10,24 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.files import Folder
 from feedlake.functions.money import flows
 from feedlake.functions.times import hour_of
-from feedlake.operators.details import in_storage_order, transaction_details
 from feedlake.operators.ledger import last_entry, with_balance, without_nulls
 from feedlake.operators.versions import greatest_per_key, near_ids, upsert
 from feedlake.plans.raw_load import load_raw
-from feedlake.plans.silver import SILVER
-from feedlake.scaling.joins import referred_to
-from feedlake.scaling.scratch import Scratch
-from feedlake.schemas import ACCOUNTS, CUSTOMERS, EXTRACT_ORDER, TableSpec
+from feedlake.plans.silver import append_to_silver
+from feedlake.schemas import EXTRACT_ORDER, TableSpec
 from feedlake.sources.bronze import BronzeStore
-from feedlake.sources.feeds import read_feed, watch_feed
+from feedlake.sources.feeds import read_feed, report_skipped, watch_feed
 from feedlake.sources.stores import FolderStore, SwapStore, TableStore
 from feedlake.streaming.sinks import LiveTable, run_stream
 
-#: The partition column by which the streamed silver table tells its micro-batches apart.
-BATCH = "batch"
-
 _HOUR_KEY = ("hour_start", "channel", "currency")
 
 
@@ -43,7 +38,9 @@ def ingest_feed(
 
     Files must appear whole, for example by being moved into the folder. The stream tracks their
     paths, and each micro-batch reads its files as a feed, so no section is cut between batches.
+    Names that start with ``_`` or ``.`` count as unfinished; those present at the start are logged.
     """
+    report_skipped(folder := Folder(spark, inbox), folder.hidden())
 
     def load(arrivals: DataFrame, label: str) -> None:
         if paths := [file.path for file in arrivals.collect()]:
@@ -62,16 +59,12 @@ def grow_silver(
 ) -> None:
     """Append arriving transactions to the silver table, joined to the stored book of the moment.
 
-    Each micro-batch is a partition of its own, so one that is repeated replaces itself.
+    A repeated micro-batch adds nothing. If source and target are one store, the transactions are
+    stored in it too; see :func:`feedlake.plans.silver.append_to_silver`.
     """
 
     def append(batch: DataFrame, label: str) -> None:
-        book = source.read_all([ACCOUNTS.name, CUSTOMERS.name])
-        with Scratch(batch.sparkSession, "book") as scratch:
-            accounts = referred_to(book[ACCOUNTS.name], batch, ACCOUNTS.key, scratch)
-            customers = referred_to(book[CUSTOMERS.name], accounts, CUSTOMERS.key, scratch)
-            details = in_storage_order(transaction_details(batch, accounts, customers))
-            target.overwrite_partition(details, SILVER, BATCH, label)
+        append_to_silver(batch, source, target, label)
 
     run_stream(transactions, append, checkpoint, every)
 
@@ -98,7 +91,11 @@ def store_distinct(
 
 def upserted_table(store: SwapStore, table: TableSpec) -> LiveTable:
     """A stored table, such as the accounts, in which each id's latest extract row wins."""
-    return LiveTable(store, table.name, lambda old, new: upsert(old, new, table.key, EXTRACT_ORDER))
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return upsert(stored, changes, table.key, EXTRACT_ORDER)
+
+    return LiveTable(store, table.name, [table.key], merge)
 
 
 def upsert_extracts(
@@ -119,7 +116,7 @@ def channel_totals_table(store: SwapStore) -> LiveTable:
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return greatest_per_key(stored.unionByName(changes), _HOUR_KEY, ["transaction_count"])
 
-    return LiveTable(store, "channel_totals", merge)
+    return LiveTable(store, "channel_totals", _HOUR_KEY, merge)
 
 
 def total_channels(
@@ -141,7 +138,7 @@ def balances_table(store: SwapStore) -> LiveTable:
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return upsert(stored, changes, "accountid", ["transaction_count"])
 
-    return LiveTable(store, "account_balances", merge)
+    return LiveTable(store, "account_balances", ["accountid"], merge)
 
 
 def track_balances(

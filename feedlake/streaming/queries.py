@@ -26,7 +26,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.new_store()
     jobs.grow_silver(_transactions(data), data.bank, store, data.new_location("checkpoint"))
-    return store.read(SILVER).drop(jobs.BATCH)
+    return store.read(SILVER)
 
 
 def stream_accounts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

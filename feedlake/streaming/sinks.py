@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from feedlake.scaling.sizes import estimated_bytes
+from feedlake.plans.merges import merge_changes
+from feedlake.scaling.scratch import Scratch
+from feedlake.session import session_settings
 from feedlake.sources.stores import SwapStore
 
+# State lies on the executors' disks rather than in their heaps, and each batch uploads only what
+# it changed. A session's own settings win, and a checkpoint keeps the store that it began with.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(
     stream: DataFrame,
@@ -31,60 +42,44 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(write_batch).trigger(**trigger).start().awaitTermination()
+    chosen = stream.sparkSession.conf.getAll
+    defaults = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
+    with session_settings(stream.sparkSession, defaults):
+        running = writer.foreachBatch(write_batch).trigger(**trigger).start()
+    running.awaitTermination()
 
 
 class LiveTable:
     """A large stored table that takes a steady trickle of changed rows.
 
-    Rewriting the table for every micro-batch would cost the same for ten changes as for ten
-    million. Changes are appended to ``<name>_pending`` instead, and folded in once they reach
-    ``fold_share`` of the table's size, which keeps the work in proportion to the changes.
-    :meth:`read` includes the pending ones.
-
-    ``merge(stored, changes)`` must give the same rows however often a change is applied.
+    Every read through the store sees every finished batch, and a batch costs about as much as the
+    rows that it changes. ``merge(stored, changes)`` must treat each value of ``keys`` on its own,
+    and give the same rows however often a change is applied.
     """
 
     def __init__(
         self,
         store: SwapStore,
         name: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame, DataFrame], DataFrame],
-        fold_share: float = 0.1,
     ):
         self.store = store
         self.name = name
-        self._pending = f"{name}_pending"
+        self._keys = keys
         self._merge = merge
-        self._fold_share = fold_share
 
     def follow(
         self, changes: DataFrame, checkpoint: str, every: str | None, output_mode: str = "update"
     ) -> None:
-        """Apply a stream of changes, and leave the stored table complete when it ends."""
+        """Apply a stream of changes."""
         run_stream(changes, lambda batch, _: self.apply(batch), checkpoint, every, output_mode)
-        if self.store.exists(self._pending) and not self.store.read(self._pending).isEmpty():
-            self._fold(*self._parts())
 
     def apply(self, changes: DataFrame) -> None:
-        """Record one batch of changes."""
-        self.store.append(changes, self._pending)
-        stored, pending = self._parts()
-        if estimated_bytes(pending) >= self._fold_share * estimated_bytes(stored):
-            self._fold(stored, pending)
+        """Merge one batch of changes into the table."""
+        with Scratch(self.store.spark, "batch") as scratch:
+            merge_changes(self.store, self.name, scratch.keep(changes), self._keys, self._merge)
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
-        if not self.store.exists(self._pending):
-            return self.store.read(self.name)
-        return self._merge(*self._parts())
-
-    def _parts(self) -> tuple[DataFrame, DataFrame]:
-        # Pending rows are listed first: a fold in between then shows them twice, not never.
-        pending = self.store.read(self._pending)
-        stored = self.store.read(self.name) if self.store.exists(self.name) else pending.limit(0)
-        return stored, pending
-
-    def _fold(self, stored: DataFrame, pending: DataFrame) -> None:
-        self.store.overwrite(self._merge(stored, pending), self.name)
-        self.store.overwrite(pending.limit(0), self._pending)
+        return self.store.read(self.name)

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from feedlake.session import local_session
+from feedlake.session import local_session, session_settings
 from tests.awkward import write_awkward_folder
-from tests.helpers import AS_IF_HUGE, settings, write_feed
+from tests.helpers import AS_IF_HUGE, write_feed
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,7 +53,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,19 +21,30 @@ AS_IF_HUGE = {BLOCK_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that, after the block, holds Spark's event log of all that ran in it."""
+    jvm, context, events = spark._jvm, spark._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    listener.start()
+    context.addSparkListener(listener)
     try:
-        yield
+        yield events
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events.extend(map(json.loads, (folder / "events").read_bytes().splitlines()))
+
+
+def task_total(events: list[dict], group: str, metric: str) -> int:
+    """The sum of one metric over all logged tasks."""
+    return sum(event["Task Metrics"][group][metric] for event in events if "Task Metrics" in event)
 
 
 def write_feed(folder: Path, files: Mapping[str, str | bytes]) -> str:

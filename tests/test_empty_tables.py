@@ -17,4 +17,5 @@ def test_every_query_runs_on_empty_tables(spark, awkward_dir, tmp_path):
     queries = ready_made_queries()
     counts = run_together(spark, lambda name: queries[name](spark, str(tmp_path)).count(), queries)
     with_rows = {name: count for name, count in zip(queries, counts, strict=True) if count}
-    assert with_rows == {"column_profile": 36}
+    per_column = {"column_profile": 36, "raw_append_existing": 78}
+    assert with_rows == {**per_column, "former_customer_purge": 5}

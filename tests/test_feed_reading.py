@@ -9,13 +9,30 @@ from pathlib import Path
 
 import pytest
 
+from feedlake import (
+    BronzeStore,
+    ingest_feed,
+    load_raw,
+    load_strict,
+    load_typed,
+    load_with_quarantine,
+)
 from feedlake.audits.feeds import line_roles
 from feedlake.functions.constants import inline_table
 from feedlake.operators.sections import raw_rows, typed_rows
 from feedlake.schemas import ACCOUNTS, CARDS, TRANSACTIONS
-from feedlake.session import get_session
+from feedlake.session import get_session, session_settings
 from feedlake.sources.feeds import export_feed, read_archive, read_feed
-from tests.helpers import bag, files_of, largest_share, physical_plan, section, settings, write_feed
+from tests.helpers import (
+    bag,
+    files_of,
+    largest_share,
+    logged_events,
+    physical_plan,
+    section,
+    task_total,
+    write_feed,
+)
 
 DAY = date(2026, 1, 2)
 ARCHIVE = "feed_date date, file_name string, line_no bigint, line_text string"
@@ -41,7 +58,7 @@ def numbered(files: dict[str, str]) -> list[tuple]:
 @pytest.mark.parametrize("size", [10, 64, 2**27])
 def test_splits_change_neither_line_numbers_nor_roles(spark, tmp_path, size):
     expected = line_roles(read_archive(inline_table(spark, numbered(FILES), ARCHIVE)))
-    with settings(spark, split_every(size)):
+    with session_settings(spark, split_every(size)):
         feed = read_feed(spark, write_feed(tmp_path, FILES), DAY)
     assert bag(feed.lines()) == bag(numbered(FILES))
     assert bag(line_roles(feed)) == bag(expected)
@@ -49,10 +66,10 @@ def test_splits_change_neither_line_numbers_nor_roles(spark, tmp_path, size):
 
 def test_a_feed_keeps_its_splits_when_the_session_changes(spark, tmp_path):
     before = spark.conf.getAll
-    with settings(spark, split_every(100)):
+    with session_settings(spark, split_every(100)):
         feed = read_feed(spark, write_feed(tmp_path, FILES), DAY)
     assert spark.conf.getAll == before
-    with settings(spark, split_every(37)):
+    with session_settings(spark, split_every(37)):
         assert bag(feed.lines()) == bag(numbered(FILES))
 
 
@@ -84,6 +101,22 @@ def test_an_empty_location_is_refused(spark, tmp_path, location):
         read_feed(spark, location.format(folder=tmp_path))
 
 
+@pytest.mark.parametrize("name", ["_SUCCESS", "_day.txt", "2026-01-01/.partial"])
+def test_a_location_without_a_feed_file_is_refused(spark, deliver, name):
+    with pytest.raises(ValueError, match="empty"):
+        read_feed(spark, deliver(**{name: "HDR|T\nid\n1\n"}))
+
+
+def test_exported_files_keep_names_of_any_length(spark, tmp_path):
+    lines = numbered({"я" * 300 + ".txt": "HDR|T\nid\n1\n", "я" * 301: "2\n", "short": "3\n"})
+    export_feed(inline_table(spark, lines, ARCHIVE), f"{tmp_path}/inbox/export")
+    for location in ("inbox", f"inbox/export/feed_date={DAY}"):
+        assert bag(read_feed(spark, f"{tmp_path}/{location}").lines()) == bag(lines)
+    store = BronzeStore(spark, f"{tmp_path}/bronze")
+    ingest_feed(spark, f"{tmp_path}/inbox", store, f"{tmp_path}/progress")
+    assert bag(store.read("t")) == bag([(*lines[0][:2], 1)])
+
+
 def test_an_archive_is_exported_byte_for_byte_in_pieces(spark, tmp_path, as_if_huge):
     text = "\N{BYTE ORDER MARK}" + "".join(f"{n}\r\n\N{BYTE ORDER MARK}\n\n" for n in range(30))
     name = "../_odd ü*~+%.txt"
@@ -124,8 +157,29 @@ def test_rows_reach_their_sections_without_a_shuffle(spark, tmp_path):
 
 def test_without_a_broadcast_one_long_section_is_still_spread(spark, tmp_path, as_if_huge):
     location = write_feed(tmp_path, {"a": section(TRANSACTIONS, *["1|2"] * 20_000)})
-    with settings(spark, {**split_every(4096), "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {**split_every(4096), "spark.sql.adaptive.enabled": "false"}):
         rows = typed_rows(read_feed(spark, location))
         assert "Broadcast" not in physical_plan(rows)
         assert rows.count() == 20_000
         assert largest_share(rows) < 0.45
+
+
+@pytest.mark.parametrize("load", [load_typed, load_raw, load_strict, load_with_quarantine])
+def test_without_a_broadcast_a_load_shuffles_its_lines_once(spark, deliver, tmp_path, load):
+    good = section(TRANSACTIONS, *["1|2"] * 9000) + section(ACCOUNTS, "1") + section(CARDS, "1")
+    feed = deliver(good=good, bad=section(TRANSACTIONS, "n/a", *["1|2"] * 9000))
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), logged_events(spark, tmp_path) as events:
+        report = load(spark, feed, str(tmp_path / "tables"))
+    shuffled = task_total(events, "Shuffle Write Metrics", "Shuffle Records Written")
+    assert 1 <= shuffled / report.lines_read < 1.1
+
+
+def test_a_double_spaced_file_beside_a_large_one_makes_few_pairs_per_line(spark, deliver):
+    spaced = "HDR|CARDS\ncardid\n" + "1\n\n" * 1000
+    feed = read_feed(spark, deliver(large=section(TRANSACTIONS, *["1"] * 600_000), spaced=spaced))
+    spans = feed.outline.selectExpr("*", "line_no - shift AS low", "last_line - shift AS high")
+    lines, cells, keys = feed._in_cells(spans)
+    assert lines.join(cells, keys).where("file_name = 'spaced'").count() < 2 * spaced.count("\n")
+    counts = typed_rows(feed).groupBy("table_name").count()
+    assert bag(counts) == bag([("transactions", 600_000), ("cards", 1000)])

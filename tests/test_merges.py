@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,15 +14,13 @@ from feedlake.operators.details import SILVER_SCHEMA, transaction_details
 from feedlake.operators.versions import near_ids
 from feedlake.plans.chains import feed_to_silver, read_deliveries, run_daily
 from feedlake.plans.merges import apply_extracts, last_inserted, merge_feed
-from feedlake.plans.silver import (
-    SILVER,
-    build_bucketed_silver,
-    read_bucketed_silver,
-    refresh_silver,
-)
+from feedlake.plans.purge import purge_former_customers
+from feedlake.plans.silver import SILVER, append_to_silver, build_silver, refresh_silver
+from feedlake.plans.typed_load import load_typed
 from feedlake.schemas import ACCOUNTS, CUSTOMERS, DATE, ID, SILVER_INPUTS, TRANSACTIONS, extended
-from feedlake.sources.stores import FolderStore, SwapStore
-from tests.helpers import bag, files_of, section, table_of
+from feedlake.sources.dataset import Dataset
+from feedlake.sources.stores import FolderStore, LayoutError, SwapStore
+from tests.helpers import bag, files_of, logged_events, section, table_of, task_total
 
 LINKS = ("transactionid", "accountid", "customerid")
 
@@ -108,34 +107,94 @@ def test_a_plain_table_is_not_merged_in_place(spark, tmp_path):
         SwapStore(spark, str(tmp_path)).overwrite(rows, "accounts")
 
 
-def test_a_refresh_rewrites_only_affected_buckets_and_equals_a_rebuild(spark, store, tmp_path):
-    build_bucketed_silver(store, buckets=64)
-    before = files_of(tmp_path / "book" / SILVER)
+def assert_silver_equals_a_rebuild(store) -> None:
+    rebuilt = transaction_details(*[store.read(table.name) for table in SILVER_INPUTS])
+    digests = (rows.select(F.xxhash64(*rebuilt.columns)) for rows in (store.read(SILVER), rebuilt))
+    assert bag(next(digests)) == bag(next(digests))
+
+
+def test_a_refresh_can_be_repeated_and_equals_a_rebuild(spark, store):
+    build_silver(spark, store, store)
     accounts = extract(spark, ACCOUNTS, {"accountid": 5, "customerid": 1}, {"accountid": 4})
     customers = extract(spark, CUSTOMERS, {"customerid": 3, "town": "New Town"})
     for _ in range(2):
-        assert len(refresh_silver(store, accounts, customers)) == 3
-        rebuilt = transaction_details(*[store.read(table.name) for table in SILVER_INPUTS])
-        assert bag(read_bucketed_silver(store)) == bag(rebuilt)
-    towns = bag(rebuilt, "transactionid", "town")
+        refresh_silver(store, accounts, customers)
+        assert_silver_equals_a_rebuild(store)
+    towns = bag(store.read(SILVER), "transactionid", "town")
     assert towns == bag([(1, None), (2, None), (3, "New Town"), (5, None)])
-    assert len(before & files_of(tmp_path / "book" / SILVER)) == 2
 
 
-def test_a_refresh_repairs_one_that_died_while_replacing_buckets(spark, store):
+def test_a_refresh_that_dies_leaves_the_old_table_and_the_next_one_catches_up(spark, store):
     class DyingStore(SwapStore):
-        def overwrite_partitions(self, rows, name, column, values):
-            super().overwrite_partitions(rows.limit(0), name, column, values)
-            raise ConnectionError("lost the cluster")
+        def amend(self, rows, name, **more):
+            lost = rows.withColumn("town", F.raise_error("lost the cluster").cast("string"))
+            super().amend(lost if name == SILVER else rows, name, **more)
 
-    build_bucketed_silver(store, buckets=1)
+    build_silver(spark, store, store)
     late_account = extract(spark, ACCOUNTS, {"accountid": 5, "customerid": 1})
-    with pytest.raises(ConnectionError):
+    with pytest.raises(PySparkException):
         refresh_silver(DyingStore(spark, store.root.path), late_account, extract(spark, CUSTOMERS))
-    assert read_bucketed_silver(store).isEmpty()
+    assert store.read(SILVER).count() == 4
+
+    refresh_silver(store, extract(spark, ACCOUNTS), extract(spark, CUSTOMERS))
+    assert bag(store.read(SILVER), "transactionid") == bag([(n,) for n in range(1, 6)])
+
+
+def test_the_silver_jobs_combine_and_write_only_their_changes(spark, sample_dir, deliver, tmp_path):
+    book = Dataset(spark, sample_dir).working_copy(*[table.name for table in SILVER_INPUTS])
+    build_silver(spark, book, book)
+    sizes = book.read(SILVER).groupBy(*LINKS[1:]).count().where("count BETWEEN 5 AND 20")
+    (one, holder, _), (other, *_) = sizes.orderBy("accountid").take(2)
+    streamed = table_of(spark, TRANSACTIONS.schema, {"transactionid": -1, "accountid": one})
+    feed = section(TRANSACTIONS, f"-2|{one}", f"-3|{other}")
+    feed += section(ACCOUNTS, f"{other}|{holder}")
+    moved = extract(spark, CUSTOMERS, {"customerid": holder, "town": "New Town"})
+
+    with logged_events(spark, tmp_path) as events:
+        append_to_silver(streamed, book, book, "stream-0")
+        run_daily(spark, deliver(a=feed), book)
+        assert_silver_equals_a_rebuild(book)
+        refresh_silver(book, extract(spark, ACCOUNTS), moved)
+        for label in ("stream-0", "stream-1"):
+            append_to_silver(streamed, book, book, label)
+    assert_silver_equals_a_rebuild(book)
+    assert book.read("transactions").where("transactionid = -1").count() == 2
+    assert task_total(events, "Output Metrics", "Records Written") < book.read(SILVER).count() / 100
+
+
+def test_tables_in_another_layout_are_refused(spark, store, deliver, tmp_path):
+    feed = deliver(a="".join(section(table, "1|1") for table in SILVER_INPUTS))
+    whole, by_delivery = (FolderStore(spark, f"{tmp_path}/{name}") for name in ("whole", "dated"))
+    load_typed(spark, feed, whole)
+    feed_to_silver(spark, feed, by_delivery)
+    for mismatch in (
+        lambda: feed_to_silver(spark, feed, whole),
+        lambda: whole.overwrite_partition(whole.read("accounts"), "accounts", "batch", 1),
+        lambda: build_silver(spark, store, by_delivery),
+        lambda: append_to_silver(store.read("transactions"), store, by_delivery, "stream-0"),
+    ):
+        with pytest.raises(LayoutError):
+            mismatch()
+
+
+def test_a_purge_survives_a_stop_and_leaves_no_deleted_row_in_any_file(spark, store, tmp_path):
+    class DyingStore(SwapStore):
+        def overwrite(self, rows, name, expect=None):
+            if name == TRANSACTIONS.name:
+                raise ConnectionError("lost the cluster")
+            super().overwrite(rows, name, expect)
+
+    closed = [{**dict.fromkeys(LINKS, n), "closedate": "2025-01-01T00:00:00"} for n in (2, 3)]
+    refresh_silver(store, extract(spark, ACCOUNTS, *closed), extract(spark, CUSTOMERS))
+    loans, day = inline_table(spark, [[3]], "customerid bigint"), date(2025, 11, 1)
+    with pytest.raises(ConnectionError):
+        purge_former_customers(DyingStore(spark, store.root.path), loans, day)
+    assert purge_former_customers(store, loans, day)[TRANSACTIONS.name] == 1
 
-    refresh_silver(store, late_account, extract(spark, CUSTOMERS))
-    assert bag(read_bucketed_silver(store), "transactionid") == bag([(n,) for n in range(1, 6)])
+    assert bag(store.read(SILVER), "customerid") == bag([(1,), (3,), (4,)])
+    assert_silver_equals_a_rebuild(store)
+    rows = (row for file in files_of(tmp_path) for row in pq.read_table(file).to_pylist())
+    assert not any(row.get(name) == 2 for row in rows for name in LINKS)
 
 
 def test_running_a_delivery_again_replaces_only_its_own_rows(spark, deliver, tmp_path):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedlake.audits import queries as audits
 from feedlake.audits import sql as audits_sql
@@ -16,10 +18,11 @@ from feedlake.plans import queries as plans
 from feedlake.plans import sql as plans_sql
 from feedlake.reports import queries as reports
 from feedlake.reports import sql as reports_sql
+from feedlake.session import session_settings
 from feedlake.streaming import queries as streaming
 from feedlake.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
-from tests.helpers import AS_IF_HUGE, physical_plan, settings
+from tests.helpers import AS_IF_HUGE, physical_plan
 
 STATEMENTS = {
     plans.typed_load: plans_sql.CONTROL_TOTALS,
@@ -37,6 +40,9 @@ STATEMENTS = {
     plans.feed_merge_transactions: plans_sql.INSERTED_TRANSACTIONS,
     plans.customers_upsert: plans_sql.CUSTOMERS_AFTER_EXTRACTS,
     plans.silver_incremental_refresh: plans_sql.DETAILS_AFTER_EXTRACTS,
+    plans.raw_append_existing: plans_sql.APPENDED_TOTALS,
+    plans.feed_export: plans_sql.EXPORTED_LINES,
+    plans.former_customer_purge: plans_sql.PURGE_FIGURES,
     plans.write_overwrite: plans_sql.RELOADED_ACCOUNTS,
     plans.write_append_routed: plans_sql.BRONZE_ROWS_PER_FILE,
     operators.scan_feed_lines: operators_sql.NUMBERED_LINES,
@@ -97,6 +103,7 @@ STATEMENTS = {
     reports.loan_arrears: reports_sql.LOAN_ARREARS,
     reports.account_monthly_statements: reports_sql.MONTHLY_STATEMENTS,
     reports.account_daily_balances: reports_sql.DAILY_BALANCES,
+    reports.account_interest_accrual: reports_sql.ACCRUED_INTEREST,
     reports.dormant_accounts: reports_sql.DORMANT_ACCOUNTS,
     reports.overdraft_spells: reports_sql.OVERDRAFT_SPELLS,
     reports.transaction_velocity: reports_sql.TRANSACTION_VELOCITY,
@@ -132,12 +139,20 @@ def runs(request, spark):
     """A data folder and the selected queries' results on it. Small jobs are run a few at a time."""
     data_dir = request.getfixturevalue(request.param)
     tests = [t.callspec.params for t in request.session.items if t.module is request.module]
+    plans_of, start_writer = defaultdict(str), DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans_of[spark.sparkContext.getLocalProperty("query")] += physical_plan(rows)
+        start_writer(writer, rows)
 
     def run(query):
+        """The plans of the result and of every table written on the way, and the result."""
+        spark.sparkContext.setLocalProperty("query", query.__name__)
         result = query(spark, data_dir)
-        return physical_plan(result), result.toArrow()
+        return plans_of.pop(query.__name__, "") + physical_plan(result), result.toArrow()
 
-    with settings(spark, SETTINGS[request.param]):
+    with session_settings(spark, SETTINGS[request.param]), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_plan)
         pool = ThreadPoolExecutor(6)
         selected = [test["query"] for test in tests if test["runs"] == request.param]
         yield data_dir, {query: pool.submit(run, query) for query in selected}

@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 
 from feedlake.audits.loads import bronze_columns
+from feedlake.functions.constants import inline_table
 from feedlake.plans.raw_load import SOURCE_COLUMNS, SchemaChangeError, append_daily, load_raw
 from feedlake.sources.bronze import BronzeStore
-from feedlake.sources.stores import CatalogStore
+from feedlake.sources.stores import CatalogStore, FolderStore
 from tests.helpers import bag
 
 
@@ -80,3 +81,32 @@ def test_a_store_with_fixed_schemas_refuses_a_change_before_writing(spark, deliv
         load_raw(spark, deliver(a="HDR|U\nid\n1\nHDR|T\nid\nn/a\n"), store)
     assert values(store) == bag([(1, "a"), (2, None)])
     assert not store.exists("u")
+
+
+def test_a_table_made_elsewhere_takes_rows_by_name_and_keeps_its_schema(spark, deliver, tmp_path):
+    columns, store = "id int, name string, town string, share double", FolderStore(spark, tmp_path)
+    inline_table(spark, [(1, "Old", "Here", 0.5)], columns).write.parquet(f"{tmp_path}/t")
+    load_raw(spark, deliver(a="HDR|T\nTown|ID|name|share\nThere|2| |0.25\n"), store)
+    mixed = deliver(a="HDR|T\nid|age\n3|\nx|\n4|40\n")
+    with pytest.raises(SchemaChangeError):
+        load_raw(spark, mixed, store)
+    report = load_raw(spark, mixed, store, quarantine="aside")
+
+    assert (report.rows, report.quarantined) == ({"t": 1}, {"t": 2})
+    expected = [(1, "Old", "Here", 0.5), (2, None, "There", 0.25), (3, None, None, None)]
+    assert bag(store.read("t")) == bag(expected)
+    reasons = [("x|", "id: 'x' is not a int"), ("4|40", "age: no such column")]
+    assert bag(store.read("aside"), "line_text", "reason") == bag(reasons)
+
+
+def test_sections_without_a_header_neither_widen_the_table_nor_lose_values(spark, store, deliver):
+    headerless = "".join(f"HDR|T\nid {n}|note {n}\n{n}|text\n" for n in range(1000))
+    load_raw(spark, deliver(a="HDR|T\nid|note\n" + "1|a\n" * 5000 + headerless), store)
+    assert len(store.read("t").columns) < 30
+    kinds = (("id", "bigint"), ("note", "string"))
+    expected = [(name, 5000, kind) for name, kind in kinds]
+    expected += [(f"{name} {n}", 1, kind) for name, kind in kinds for n in range(1000)]
+    columns = bronze_columns(spark, store.read_all(["t"]))
+    assert bag(columns, "column_name", "value_count", "data_type") == bag(expected)
+    last = store.read("t").where("_other_values['id 999'] IS NOT NULL").first()
+    assert last["_other_values"] == {"id 999": "999", "note 999": "text"}

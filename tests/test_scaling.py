@@ -17,7 +17,8 @@ from feedlake.scaling.joins import referred_to, skew_join
 from feedlake.scaling.scans import scan
 from feedlake.scaling.scratch import Scratch, materialize, shared_folder
 from feedlake.scaling.sizes import BLOCK_ROWS_SETTING, estimated_bytes
-from tests.helpers import bag, largest_share, physical_plan, settings
+from feedlake.session import session_settings
+from tests.helpers import bag, largest_share, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def skewed(spark):
 
 
 def test_only_long_groups_are_cut_and_into_even_blocks(spark, skewed):
-    with settings(spark, {BLOCK_ROWS_SETTING: "128"}):
+    with session_settings(spark, {BLOCK_ROWS_SETTING: "128"}):
         sizes = bag(in_blocks(skewed, ["key"], ["time"]), "key", BLOCK)
     assert max(sizes.values()) < 3 * 128
     assert {key for key, block in sizes if block is not None} == {0}
@@ -78,7 +79,7 @@ def test_a_hot_key_is_spread_when_the_other_side_is_too_large_to_broadcast(spark
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
     }
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         assert largest_share(skewed.join(even, "key")) > 0.6
         assert largest_share(skew_join(skewed, even, "key")) < 0.2
         assert largest_share(skew_join(even, skewed, "key", right_like=skewed)) < 0.2
@@ -94,7 +95,7 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(skewed, as_if_hug
 
 def test_a_large_table_is_cut_down_only_to_keys_that_can_be_broadcast(spark, skewed):
     small = {"spark.sql.autoBroadcastJoinThreshold": "100"}
-    with settings(spark, small), Scratch(spark, "test") as scratch:
+    with session_settings(spark, small), Scratch(spark, "test") as scratch:
         few, many = (spark.range(1, end).toDF("key") for end in (3, 300))
         assert bag(referred_to(skewed, few, "key", scratch)) == bag(skewed.where("key IN (1, 2)"))
         assert referred_to(skewed, many, "key", scratch) is skewed

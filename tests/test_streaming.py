@@ -12,14 +12,15 @@ from feedlake.plans import sql as plans_sql
 from feedlake.plans.raw_load import SOURCE_COLUMNS
 from feedlake.plans.silver import SILVER
 from feedlake.schemas import ACCOUNTS, EXTRACT_ORDER, TRANSACTIONS
+from feedlake.session import session_settings
 from feedlake.sources.bronze import BronzeStore
-from feedlake.sources.dataset import Dataset
+from feedlake.sources.dataset import BATCH_BYTES_SETTING, Dataset
 from feedlake.sources.feeds import export_feed
 from feedlake.sources.stores import FolderStore, SwapStore
 from feedlake.streaming import jobs, sql
 from feedlake.streaming.sinks import LiveTable
 from tests.compare import assert_matches_sql
-from tests.helpers import AS_IF_HUGE, bag, files_of, settings, write_feed
+from tests.helpers import AS_IF_HUGE, bag, files_of, table_of, write_feed
 
 
 def forget_last_commit(checkpoint: str) -> None:
@@ -68,7 +69,7 @@ def store(spark, tmp_path):
 def test_silver_grows_by_each_transaction_once(spark, feed_in_parts, check, awkward_dir, tmp_path):
     book, target = Dataset(spark, awkward_dir).bank, FolderStore(spark, str(tmp_path / "tables"))
     feed_in_parts("bank_transactions", lambda rows, at: jobs.grow_silver(rows, book, target, at))
-    check(target.read(SILVER).drop(jobs.BATCH), plans_sql.TRANSACTION_DETAILS)
+    check(target.read(SILVER), plans_sql.TRANSACTION_DETAILS)
 
 
 def test_late_extract_rows_never_replace_newer_ones(spark, feed_in_parts, check, awkward_dir):
@@ -116,7 +117,7 @@ def test_a_file_in_pieces_is_not_cut_between_batches(spark, tmp_path):
         "id AS line_no",
         "if(id = 0, 'HDR|T', string(id)) AS line_text",
     )
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         export_feed(archive, f"{tmp_path}/inbox")
     assert len(files_of(tmp_path / "inbox")) > 2
 
@@ -127,11 +128,37 @@ def test_a_file_in_pieces_is_not_cut_between_batches(spark, tmp_path):
 
 def test_small_changes_are_visible_without_rewriting_the_table(spark, store, tmp_path):
     store.overwrite(spark.range(50_000), "ids")
-    table = LiveTable(store, "ids", lambda stored, changes: stored.union(changes).distinct())
-    before = files_of(tmp_path / "tables" / "ids")
+    table = LiveTable(store, "ids", ["id"], lambda stored, new: stored.union(new).distinct())
+    before = store.read("ids").inputFiles()
     table.apply(spark.range(-1, 1, numPartitions=1))
-    assert files_of(tmp_path / "tables" / "ids") == before
-    assert table.read().count() == 50_001
+    assert set(before) < set(store.read("ids").inputFiles())
+    assert store.read("ids").count() == table.read().count() == 50_001
 
     table.apply(spark.range(50_000, 70_000))
     assert store.read("ids").count() == table.read().count() == 70_001
+
+
+def test_an_account_from_the_last_batch_reaches_silver_in_a_large_book(spark, sample_dir, tmp_path):
+    book, new = Dataset(spark, sample_dir).working_copy("accounts", "customers"), {"accountid": -1}
+    extract = table_of(spark, ACCOUNTS.schema, {**new, "customerid": 1})
+    jobs.upserted_table(book, ACCOUNTS).apply(
+        extract.selectExpr("*", "DATE '2026-01-01' AS feed_date", "1L AS update_no")
+    )
+    table_of(spark, TRANSACTIONS.schema, new).write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(TRANSACTIONS.schema).parquet(f"{tmp_path}/inbox")
+    target = FolderStore(spark, f"{tmp_path}/silver")
+    jobs.grow_silver(stream, book, target, f"{tmp_path}/progress")
+    assert set(bag(target.read(SILVER), "accountid", "customerid")) == {(-1, 1)}
+
+
+def test_a_backlog_runs_in_several_batches_with_its_state_on_disk(
+    spark, awkward_dir, check, store, tmp_path
+):
+    name, checkpoint = "bank_transactions", tmp_path / "progress"
+    in_three_files = Dataset(spark, awkward_dir).read(name).repartition(3)
+    in_three_files.write.parquet(f"{tmp_path}/{name}.parquet")
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        backlog = Dataset(spark, str(tmp_path)).stream(name, TRANSACTIONS.schema)
+    jobs.track_balances(backlog, store, str(checkpoint))
+    assert "RocksDB" in (checkpoint / "offsets" / "2").read_text()
+    check(store.read("account_balances"), sql.ACCOUNT_BALANCES)

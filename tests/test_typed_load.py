@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from feedlake.audits.feeds import footer_reconciliation
+from feedlake.functions.constants import inline_table
 from feedlake.plans.checked_load import QUARANTINE, REFUSED_FILES, load_strict, load_with_quarantine
+from feedlake.plans.export import export_tables
 from feedlake.plans.staging import LoadReport
 from feedlake.plans.typed_load import (
     UnreadableValueError,
@@ -19,7 +24,9 @@ from feedlake.plans.typed_load import (
     reload_daily,
 )
 from feedlake.schemas import ID, MONEY, TEXT, TIME, declare
-from feedlake.sources.stores import CatalogStore, ConnectorStore, FolderStore
+from feedlake.sources.feeds import read_feed
+from feedlake.sources.outline import FeedChangedError
+from feedlake.sources.stores import CatalogStore, ConnectorStore, FolderStore, RowCountError
 from tests.helpers import bag, files_of, section, write_feed
 
 LEFT, RIGHT = declare("LEFT", id=ID, note=TEXT), declare("RIGHT", id=ID, other=ID)
@@ -81,7 +88,7 @@ def test_a_restart_replaces_a_half_written_table_and_spares_finished_ones(
     spark, store, deliver, tmp_path
 ):
     class DyingStore(FolderStore):
-        def overwrite(self, rows, name, partition_by=()):
+        def overwrite(self, rows, name, expect=None):
             super().overwrite(rows.limit(1), name)
             if name == "left":
                 raise ConnectionError("lost the cluster")
@@ -97,6 +104,47 @@ def test_a_restart_replaces_a_half_written_table_and_spares_finished_ones(
     assert load_resumable(spark, feed, store, progress, TABLES).rows == {}
 
 
+def test_a_progress_folder_refuses_another_feed_or_target(spark, store, deliver, tmp_path):
+    feed, progress = deliver(a=BOTH), str(tmp_path / "progress")
+    load_resumable(spark, feed, store, progress, TABLES)
+    for other in ((deliver(a=BOTH), store), (feed, str(tmp_path / "elsewhere"))):
+        with pytest.raises(ValueError, match="holds the progress of"):
+            load_resumable(spark, *other, progress, TABLES)
+
+
+def test_a_file_that_changes_between_scans_stops_the_load(spark, store, deliver):
+    file = Path(deliver(a=section(LEFT, "1|a", "2|b")), "a")
+    feed, opened = read_feed(spark, str(file)), file.stat()
+    file.write_text(file.read_text().replace("\n", " ", 3))
+    with pytest.raises(FeedChangedError):
+        load_typed(spark, feed, store, TABLES)
+
+    os.utime(file, ns=(opened.st_atime_ns, opened.st_mtime_ns))
+    with pytest.raises(RowCountError):
+        load_typed(spark, feed, store, TABLES)
+    assert not store.exists("left")
+
+
+def test_files_with_hidden_names_are_reported(spark, store, deliver):
+    names = ("a", "_day.txt", "sub/.partial", "_SUCCESS")
+    report = load_typed(spark, deliver(**dict.fromkeys(names, section(LEFT, "1"))), store, TABLES)
+    assert (report.rows, report.skipped) == ({"left": 1}, ("_day.txt", "sub/.partial"))
+
+
+def test_exported_tables_load_back_from_files_with_true_footers(spark, store, tmp_path):
+    fit = [(1, "a|b"), (None, None), (2, '12" pan'), *[(3, "copy")] * 30]
+    unfit = [(4, "two\nlines"), (5, '"quoted'), (6, 'a|"b')]
+    store.overwrite(inline_table(spark, fit + unfit, LEFT.schema), "left")
+    store.overwrite(inline_table(spark, [(7, 8)], RIGHT.schema), "right")
+    feed, aside, again = (str(tmp_path / name) for name in ("feed", "aside", "again"))
+    for rows_per_file in (5, 20):
+        report = export_tables(spark, store, feed, aside, TABLES, rows_per_file)
+    assert load_typed(spark, feed, again, TABLES).rows == report.rows == {"left": 33, "right": 1}
+    assert bag(spark.read.parquet(f"{again}/left")) == bag(fit)
+    assert spark.read.parquet(aside).count() == report.set_aside["left"] == 3
+    assert bag(footer_reconciliation(read_feed(spark, feed)), "outcome") == bag([("ok",)] * 3)
+
+
 def test_deliveries_are_reloaded_in_date_order(spark, store, deliver):
     feed = deliver(**{"2026-01-10": section(LEFT, "3|c"), "2026-01-09": BOTH})
     log = reload_daily(spark, feed, store, TABLES).where("feed_date = '2026-01-10'")

@@ -15,7 +15,8 @@ from feedlake.functions.text import WHITE_SPACE, strip_white_space
 from feedlake.functions.values import read_value
 from feedlake.operators.records import infer_column_types
 from feedlake.schemas import DATE, ID, MONEY, TEXT, TIME
-from tests.helpers import settings
+from feedlake.session import session_settings
+from tests.helpers import 
 
 READINGS = {
     ID: {
@@ -102,7 +103,8 @@ def applied(spark, texts, expression):
 @pytest.mark.parametrize("data_type", READINGS, ids=lambda kind: kind.simpleString())
 def test_text_is_read_the_same_in_any_session(spark, data_type, ansi, zone):
     expected = READINGS[data_type]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}):
+    chosen = {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}
+    with session_settings(spark, chosen):
         assert applied(spark, expected, read_value("text", data_type)) == expected
 
 
