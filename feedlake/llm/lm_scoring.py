@@ -99,11 +99,12 @@ def score_documents(docs: DataFrame, model: CorpusModel, frequent: int = 2**18)
         )
         # Each copy of a repeated row has added its own parts under the same key.
         copies, size = F.count("n_tokens"), F.max("n_tokens")
+        unknown_word = -math.log10(2 * tokens + kinds + 1)
         scores = parts.groupBy(KEY).agg(
             size.alias("n_tokens"),
             (F.sum("n_known") / copies).cast("long").alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.sum("gain") / copies - size * math.log10(2 * tokens + kinds + 1)).alias("base_score"),
+            (F.sum("gain") / copies + size * unknown_word).alias("base_score"),
             (F.sum("bits") / copies * -math.log10(2)).alias("score"),
         )
         return attach(docs, materialize(scores))
@@ -199,7 +200,7 @@ def _branch_depth(model: CorpusModel) -> int:
 
 
 def _trunk(model: CorpusModel) -> list[ppm.Counts]:
-    """The trie's upper half. Its grams have at most three symbols, so 257**3 bounds their number."""
+    """The trie's upper half. It has at most 257**3 grams, as none is over three symbols long."""
     depth = _branch_depth(model)
     short = F.col("gram").bitwiseAND(ppm.gram_mask(depth - 1)).alias("gram")
     table = model.grams.groupBy(short).agg(F.sum("count").alias("count")).toArrow()

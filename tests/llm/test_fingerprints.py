@@ -29,7 +29,8 @@ def test_samples_collide_at_the_weighted_similarity(spark):
     docs = documents(spark, list(enumerate(text for pair in PAIRS for text in pair)))
     prints = dict(fingerprint_documents(docs, samples).drop("doc_id").collect())
     columns = [likeness(F.lit(prints[one]), F.lit(prints[other])) for one, other in PAIRS]
-    for pair, estimate in zip(PAIRS, spark.range(1).select(F.array(*columns).alias("all")).first()[0]):
+    estimates = spark.range(1).select(F.array(*columns).alias("all")).first()["all"]
+    for pair, estimate in zip(PAIRS, estimates):
         one, other = (Counter(corpus.plain_words(text)) for text in pair)
         exact = (one & other).total() / (one | other).total()
         assert estimate == pytest.approx(exact, abs=4 * math.sqrt(exact * (1 - exact) / samples))

@@ -46,9 +46,10 @@ def test_the_automaton_finds_every_longest_match(sequences, text):
 
 def test_every_place_of_a_phrase_in_long_and_odd_texts(spark):
     draw = random.Random(0)
-    parts = "CC-BY|cc|by|General\nPublic|LICENSE|all|rights reserved|éby|the GNU|. |copyleft".split("|")
-    rows = [(n, " ".join(draw.choices(parts, k=n))) for n in range(200)]
-    rows += [(200, "ends in cc"), (201, "by itself"), (202, prose(1, 300_000) + " cc_by"), *ODD_ROWS]
+    parts = "CC-BY|cc|by|General\nPublic|LICENSE|all|rights reserved|éby|the GNU|. |copyleft"
+    rows = [(n, " ".join(draw.choices(parts.split("|"), k=n))) for n in range(200)]
+    rows += [(200, "ends in cc"), (201, "by itself"), (202, prose(1, 300_000) + " cc_by")]
+    rows += ODD_ROWS
     phrases = [*PHRASES, ("left", "copyleft"), ("twice", "cc cc")]
     docs = corpus.with_clashes(documents(spark, rows, parts=1).sortWithinPartitions("doc_id"))
     found = scan_licenses(docs, phrases=phrases).collect()
@@ -60,7 +61,7 @@ def test_every_place_of_a_phrase_in_long_and_odd_texts(spark):
 
 
 def test_each_template_is_told_from_its_relatives(spark):
-    rows = [(n, f"{prose(n, 7)}\n{text.upper()}\n", label) for n, (label, text) in enumerate(TEMPLATES)]
+    rows = [(1, f"{prose(label, 7)}\n{text.upper()}\n", label) for label, text in TEMPLATES]
     for row in scan_licenses(documents(spark, rows, "label")).collect():
         assert row.notices == [(row.label, 7, row.n_words, 1.0)]
 

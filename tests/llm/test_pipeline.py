@@ -62,7 +62,8 @@ def test_the_run_ends_in_a_mix_with_repeats(spark, folder):
     assert all(taken.pop(n) == 2 for n in CLEAN) and 22 in taken and taken.keys() <= {22, 25, 26}
 
 
-@pytest.mark.parametrize(("stage", "kept"), list(zip(dict(STAGES).values(), (2, 8, 11, 13, None))))
+# Beside the two long texts, the short "one id" passes for the invented language.
+@pytest.mark.parametrize(("stage", "kept"), list(zip(dict(STAGES).values(), (3, 8, 11, 13, None))))
 def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, folder, stage, kept):
     docs = corpus.with_clashes(full_documents(spark, [*ODD_ROWS, *[(None, prose(0, 50_000))] * 2]))
     docs = docs.withColumns({"lang_pred": F.lit(1), "a.b": F.lit(2), "map": F.create_map()})

@@ -35,7 +35,7 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 
 def close_groups(prints: Iterable[int], distance: int = 2) -> dict[int, frozenset]:
     prints = set(prints)
-    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
     return components(prints, close)
 
 

@@ -40,7 +40,8 @@ def assert_exact(spark, rows: list[tuple], length: int, bucket_size: int) -> Non
     found = remove_repeats(docs, length, bucket_size).collect()
     corpus.assert_passed_through(found, "spans")
     expected = zip(rows, by_counting([text for _, text in rows], length))
-    assert Counter((row[:2], (row.kept_bytes, len(row.spans))) for row in found) == Counter(expected)
+    outcomes = ((row[:2], (row.kept_bytes, len(row.spans))) for row in found)
+    assert Counter(outcomes) == Counter(expected)
 
 
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=3, max_size=3), max_size=60))

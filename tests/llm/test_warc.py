@@ -14,6 +14,7 @@ from pyspark.errors import PythonException
 from feedlake.llm.queries import archived_pages
 from feedlake.llm.seekable import SeekableReader
 from feedlake.llm.warc import WarcArchive
+from tests.helpers import bag
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, prose
 
@@ -47,7 +48,7 @@ def small_archive(spark, tmp_path):
 @pytest.mark.parametrize("from_bytes", [0, 5])
 def test_copies_and_odd_rows(spark, tmp_path, as_if_huge, from_bytes):
     # Made-up content that imitates the framing of a record.
-    tricky = (70, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "https://example.org/a b\r\nX: é")
+    tricky = (70, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "http://example.org/a b\r\nX: é")
     rows = [(n, f"<p>{n % 2}</p>") for n in range(40)] + [tricky, (71, "x" * 3_000_000), *ODD_ROWS]
     archive = WarcArchive(spark, str(tmp_path))
     archive.write(pages(spark, rows), from_bytes)
@@ -55,7 +56,7 @@ def test_copies_and_odd_rows(spark, tmp_path, as_if_huge, from_bytes):
     assert found == expected_contents(rows, from_bytes)
     read = {row.page_id: row for row in archive.records().collect()}
     assert (read[70].payload.decode(), read[71].url) == (tricky[1], "about:blank")
-    assert read[70].url == "https://example.org/a%20b%0D%0AX:%20%C3%A9"
+    assert read[70].url == "http://example.org/a%20b%0D%0AX:%20%C3%A9"
 
 
 def test_bundles_are_plain_zstandard_and_the_index_points_into_frames(small_archive):
@@ -86,7 +87,7 @@ def test_a_lookup_reads_only_its_frame_and_damage_is_noticed(small_archive):
 
 def test_the_query_on_sample_pages(spark, sample_dir):
     rows = [(page["page_id"], page["html"]) for page in corpus.sample_table(sample_dir, "pages")]
-    assert Counter(map(tuple, archived_pages(spark, sample_dir).collect())) == expected_contents(rows)
+    assert bag(archived_pages(spark, sample_dir)) == expected_contents(rows)
 
 
 def test_an_empty_archive_is_readable_and_not_overwritten(spark, tmp_path):
