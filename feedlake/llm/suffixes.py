@@ -15,14 +15,14 @@ from functools import cached_property
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from feedlake.llm.arrays import spread
+from feedlake.llm.arrays import portions, spread
 from feedlake.llm.documents import KEY_BYTES
 
 LEAD_BYTES = 32
 #: The two directions in which a suffix can be read from its anchor.
 AHEAD, BEHIND = "ahead", "behind"
 
-_WINDOWS_AT_ONCE = 2**16
+_PIECE_BYTES = 2**16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = 2**32 - 1
 
@@ -66,26 +66,33 @@ class Windows:
     def suffixes(
         self, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """The suffixes of texts that lie end to end. Each window belongs to exactly one of them."""
-        stops = offsets[1:] - self.length + 1
+        """The suffixes of texts that lie end to end. Each window belongs to exactly one of them.
+
+        Long texts are taken in pieces counted from their own start. A text's suffixes therefore do
+        not depend on its neighbours, and a task that is run again deals them to the same buckets.
+        """
+        sizes = np.diff(offsets)
+        text_of, number = spread(np.zeros_like(sizes), -(-sizes // _PIECE_BYTES))
+        pieces = np.append(offsets[text_of] + number * _PIECE_BYTES, len(data))
+        stops = offsets[text_of + 1] - self.length + 1
         margin = self.suffix_type.itemsize
         padded = np.pad(data, margin)
-        for begin in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
-            anchors = self._anchors(data[begin : begin + _WINDOWS_AT_ONCE + self.length - 1])
-            end = begin + len(anchors)
-            moves = begin + np.flatnonzero(np.diff(anchors, prepend=-1))
-            cuts = np.unique(np.concatenate([moves, offsets, stops]).clip(begin, end))
-            text = np.searchsorted(offsets, cuts[:-1], "right") - 1
-            inside = cuts[:-1] < stops[text]
-            first, last, text = cuts[:-1][inside], cuts[1:][inside] - 1, text[inside]
-            anchor = begin + anchors[first - begin]
+        for part in portions(np.diff(pieces), _PIECE_BYTES):
+            begin, end = pieces[part.start], pieces[part.stop]
+            anchors = self._anchors(padded[margin + begin : margin + end + self.length - 1])
+            moves = begin + np.flatnonzero(np.diff(anchors, prepend=-1, append=-1))
+            cuts = np.unique(np.concatenate([moves, pieces[part], stops[part]]).clip(begin, end))
+            piece = np.searchsorted(pieces, cuts[:-1], "right") - 1
+            inside = cuts[:-1] < stops[piece]
+            first, last, piece = cuts[:-1][inside], cuts[1:][inside] - 1, piece[inside]
+            text, anchor = text_of[piece], begin + anchors[first - begin]
 
             found = np.zeros(len(first), self.suffix_type)
             found["key"], found["anchor"] = keys[text], anchor - offsets[text]
             found["near"], found["far"] = anchor - last, anchor - first
             _copy(found[AHEAD], padded, margin + anchor, self.length - found["near"])
             _copy(found[BEHIND], padded[::-1], len(padded) - margin - anchor, found["far"])
-            yield self._without_periods(found, text)
+            yield self._without_periods(found, piece)
 
     def search(
         self, bucket: np.ndarray, side: str, splitters: np.ndarray
@@ -134,8 +141,8 @@ class Windows:
     def _ends(self, suffixes: np.ndarray) -> np.ndarray:
         return suffixes["anchor"] - suffixes["near"] + self.length
 
-    def _without_periods(self, found: np.ndarray, text: np.ndarray) -> np.ndarray:
-        echoes = 1 + np.flatnonzero(np.diff(text) == 0)
+    def _without_periods(self, found: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        echoes = 1 + np.flatnonzero(np.diff(piece) == 0)
         for field in ("near", "far", AHEAD, BEHIND):
             same = found[field][echoes] == found[field][echoes - 1]
             echoes = echoes[same if same.ndim == 1 else same.all(axis=1)]

@@ -8,14 +8,17 @@ from collections import Counter
 from itertools import compress, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from feedlake.llm import suffix_dedup
+from feedlake.llm.arrays import buffers
+from feedlake.llm.documents import KEY_BYTES
 from feedlake.llm.queries import repeated_strings
 from feedlake.llm.suffix_dedup import remove_repeats
-from feedlake.llm.suffixes import multikey_quicksort
+from feedlake.llm.suffixes import Windows, multikey_quicksort
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -50,6 +53,20 @@ def test_multikey_quicksort_sorts(rows):
     assert strings[multikey_quicksort(strings)].tolist() == sorted(strings.tolist())
 
 
+def test_suffixes_cover_each_window_once_whatever_the_order_of_the_texts():
+    texts = [prose(n, words) for n, words in enumerate((25_000, 0, 10, 9000, 40))] + ["-" * 70_000]
+
+    def suffixes(order: list[int]) -> np.ndarray:
+        keys = np.repeat(np.array(order, np.uint8)[:, None], KEY_BYTES, axis=1)
+        data, offsets = buffers(pa.array(texts).take(order))
+        return np.concatenate(list(Windows(200).suffixes(data, offsets, keys)))
+
+    one, other = suffixes([0, 1, 2, 3, 4, 5]), suffixes([3, 5, 1, 4, 0, 2])
+    assert sorted(map(bytes, one)) == sorted(map(bytes, other))
+    windows = np.bincount(one["key"][:, 0], one["far"] - one["near"] + 1)
+    assert windows[:5].tolist() == [max(len(text) - 199, 0) for text in texts[:5]]
+
+
 @pytest.mark.parametrize("bucket_size", [3, 2**15])
 def test_passages_copies_periods_and_odd_rows(spark, as_if_huge, bucket_size):
     passage, draw = prose("shared", 100, "bb"), random.Random(1)
