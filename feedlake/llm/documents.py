@@ -1,13 +1,30 @@
-"""Bringing results back to the documents that they were computed from."""
+"""Reading documents, and bringing results back to the rows that they were computed from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.scaling.sizes import estimated_bytes
+from feedlake.sources.dataset import Dataset
+
 KEY = "doc_key"
 KEY_BYTES = 12
 
+# A Parquet file of up to this size may be a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 2**27
+_SMALLEST_TASK_BYTES = 2**20
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of a data folder. Work on text is costly, so one small file is spread over cores."""
+    table = Dataset(spark, data_dir).read(name)
+    size = estimated_bytes(table)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    if tasks > 1 and size <= _ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
+        return table.repartition(tasks, table.columns[0])
+    return table
+
 
 def document_key(identifier: str = "doc_id", text: str = "text") -> Column:
     """A 96-bit digest of a document's id and text.

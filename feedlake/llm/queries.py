@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.decontamination import find_leaks
+from feedlake.llm.documents import read_texts
 from feedlake.llm.language import identify_languages, train_languages
 from feedlake.llm.licenses import scan_licenses
 from feedlake.llm.lm_scoring import score_documents, train_model
@@ -32,23 +33,22 @@ CONTEXT_TOKENS = 4096
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of the labels."""
-    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
+    docs = read_texts(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
     models = train_languages(docs.where("NOT held_out"))
     return identify_languages(docs, models).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to a WARC archive, each payload once, and list what it reads back."""
-    data = Dataset(spark, data_dir)
-    archive = WarcArchive(spark, data.new_location("warc"))
-    archive.write(data.read("pages"))
+    archive = WarcArchive(spark, Dataset(spark, data_dir).new_location("warc"))
+    archive.write(read_texts(spark, data_dir, "pages"))
     return archive.contents().drop("record_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of each document the training mix takes."""
     weights = cycling_weights(SOURCE_WEIGHTS)
-    plan = plan_mix(_documents(spark, data_dir), weights, MIX_BUDGET, quality=prose_share())
+    plan = plan_mix(read_texts(spark, data_dir), weights, MIX_BUDGET, quality=prose_share())
     taken = (F.col("size") * F.col("repeats")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken)
 
@@ -60,7 +60,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
     coverage = F.array_max(F.concat("phrases.coverage", "notices.coverage"))
-    return scan_licenses(_documents(spark, data_dir)).select(
+    return scan_licenses(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),
@@ -74,33 +74,33 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a byte-level model of four fifths of the corpus."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
     docs = docs.withColumn("held_out", _in_fold(1, of=5))
     return score_documents(docs, train_model(docs.where("NOT held_out"))).drop("text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the lowest id among its near copies."""
-    groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_distance=2)
+    groups = near_duplicate_groups(read_texts(spark, data_dir), shingle_words=3, max_distance=2)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return groups.select("doc_id", digits, "component_id")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, and mark those that overflow the context window."""
-    return count_tokens(_documents(spark, data_dir), TOKENIZER).select(
+    return count_tokens(read_texts(spark, data_dir), TOKENIZER).select(
         "doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds benchmark items, and how much of them."""
-    data = Dataset(spark, data_dir)
+    benchmark = Dataset(spark, data_dir).read("benchmark")
     overlaps = [
         F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name)
         for name in ("question_overlap", "answer_overlap")
     ]
-    return find_leaks(data.read("documents"), data.read("benchmark")).select(
+    return find_leaks(read_texts(spark, data_dir), benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
@@ -110,7 +110,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated strings of 200 bytes or more, and sum up what each document keeps."""
-    return remove_repeats(_documents(spark, data_dir), min_bytes=200).select(
+    return remove_repeats(read_texts(spark, data_dir), min_bytes=200).select(
         "doc_id",
         _n_bytes(),
         (_n_bytes() - F.length("kept_bytes")).alias("n_removed"),
@@ -119,10 +119,6 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).read("documents")
-
-
 def _in_fold(number: int, of: int) -> Column:
     """Whether a document belongs to one of several folds by id. A null id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(number)
