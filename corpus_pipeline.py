@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import quoted
 from feedlake.llm.decontamination import find_leaks
+from feedlake.llm.documents import read_texts
 from feedlake.llm.language import UNDETERMINED, identify_languages, train_languages
 from feedlake.llm.mixing import cycling_weights, mix_sources, prose_share
 from feedlake.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS
@@ -28,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Languages are learnt from the folder's documents, so a document's own label may be null.
     """
-    models = train_languages(Dataset(spark, sf_dir).read("documents"))
+    models = train_languages(read_texts(spark, sf_dir))
     judged = identify_languages(_set_aside(docs, "text"), models)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restore(judged.where(known), docs)
@@ -86,8 +87,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet table of the one before."""
-    docs, previous = Dataset(spark, sf_dir).read("documents"), None
+    """Apply the stages to the folder's documents. Each reads what the one before it wrote."""
+    docs, previous = read_texts(spark, sf_dir), None
     for name, stage in STAGES:
         output = Scratch(spark, name)
         docs = output.keep_and_release(stage(spark, docs, sf_dir))
@@ -106,5 +107,5 @@ def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
 def _restore(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     """The inverse of :func:`_set_aside`, without the operator's results other than ``added``."""
     packed = rows.schema["others"].dataType.names
-    own = [F.col("others")[name].alias(name) if name in packed else name for name in docs.columns]
+    own = [f"others.{quoted(name)}" if name in packed else name for name in docs.columns]
     return rows.select(*own, *added)
