@@ -49,7 +49,7 @@ def customer_overview(
         )
     )
     carded = (
-        skew_join(cards.select("cardid", "accountid"), holdings, "accountid")
+        skew_join(cards.select("cardid", "accountid"), holdings, "accountid", right_like=accounts)
         .groupBy("customerid")
         .agg(F.count_distinct("cardid").alias("card_count"))
     )

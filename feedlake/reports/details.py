@@ -54,12 +54,13 @@ def enriched_transactions(
 
     book = accounts.select("accountid", "customerid", "branchid", "accounttypeid")
     book = join_account_customers(book, customers.select("customerid", "customersegment"))
-    book = skew_join(book, branch_names, "branchid", "left", keys_like=accounts)
-    book = skew_join(book, type_names, "accounttypeid", "left", keys_like=accounts)
+    for names, key in ((branch_names, "branchid"), (type_names, "accounttypeid")):
+        book = skew_join(book, names, key, "left", keys_like=accounts, spread_right=True)
 
     details = join_transaction_accounts(transactions, materialize(book))
-    details = skew_join(details, staff_names, "employeeid", "left", keys_like=transactions)
-    return details.select(*_ENRICHED_COLUMNS)
+    return skew_join(
+        details, staff_names, "employeeid", "left", keys_like=transactions, spread_right=True
+    ).select(*_ENRICHED_COLUMNS)
 
 
 def loan_payment_details(payments: DataFrame, loans: DataFrame, customers: DataFrame) -> DataFrame:

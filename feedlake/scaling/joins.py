@@ -27,6 +27,7 @@ def skew_join(
     condition: Column | None = None,
     keys_like: DataFrame | None = None,
     right_like: DataFrame | None = None,
+    spread_right: bool = False,
 ) -> DataFrame:
     """Join a large, possibly skewed ``left`` to ``right`` on equally named and typed keys.
 
@@ -39,27 +40,35 @@ def skew_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows the
     match further. ``keys_like`` is sampled in place of a left side that is costly to compute.
     If keys may be hot on the right of an inner join too, give ``right_like`` to be sampled for
-    them. The result has the left columns, then the right ones without the keys.
+    them. ``spread_right`` samples the right side itself, which also suits a left join without a
+    condition. The result has the left columns, then the right ones without the keys.
     """
     allowed = ("inner", "left", "left_semi", "left_anti") if right_like is None else ("inner",)
+    if spread_right:
+        right_like, allowed = right, ("inner", "left") if condition is None else ("inner",)
     if how not in allowed:
         raise ValueError(f"A {how} join would return rows that were repeated for their salts")
-    keys, salts = [on] if isinstance(on, str) else list(on), []
+    keys, salts, surely_matched = [on] if isinstance(on, str) else list(on), [], None
     if fits_broadcast(right):
         right = F.broadcast(right)
     else:
         if hot := _hot_keys(left if keys_like is None else keys_like, keys):
             salts.append("join_salt")
             left, right = _salted(left, right, keys, hot, salts[-1])
-        if right_like is not None and (hot := _hot_keys(right_like, keys)):
+        if right_like is not None and (hot := _hot_keys(right_like.dropna(subset=keys), keys)):
             salts.append("second_join_salt")
             right, left = _salted(right, left, keys, hot, salts[-1])
+            surely_matched = F.expr(_hash_of(keys)).isin(*hot)
 
     renamed = {key: f"right_{key}" for key in (*keys, *salts)}
     match = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         match.append(condition)
-    return left.join(right.withColumnsRenamed(renamed), match, how).drop(*salts, *renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), match, how)
+    if how == "left" and surely_matched is not None:
+        # A row that was repeated for its salts has a match under some of them, if not under all.
+        joined = joined.where(~surely_matched | F.isnotnull(renamed[keys[0]]))
+    return joined.drop(*salts, *renamed.values())
 
 
 def referred_to(table: DataFrame, rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:

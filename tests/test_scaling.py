@@ -156,3 +156,11 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_left_join_spreads_a_hot_lookup_key_and_keeps_its_rows(spark, as_if_huge):
+    rows = spark.range(6).selectExpr("nullif(id, 5) AS key")
+    lookup = spark.range(3000).selectExpr("if(id < 2, id + 1, nullif(id % 2, 1)) AS key", "0 AS x")
+    joined = skew_join(rows, lookup, "key", "left", spread_right=True)
+    assert "second_join_salt" in physical_plan(joined)
+    assert bag(joined) == bag(rows.join(lookup, "key", "left"))
