@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -22,9 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlake-"))
+    made = tempfile.TemporaryDirectory(prefix="feedlake-", ignore_cleanup_errors=True, delete=False)
+    atexit.register(made.cleanup)
+    context.setCheckpointDir(made.name)
     return context.getCheckpointDir()
 
 
