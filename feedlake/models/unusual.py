@@ -1,10 +1,10 @@
 """How far each transaction departs from the habits of its account and customer segment.
 
-A habit has three parts: the *kind* of payment (its channel and direction), the usual size of
-that kind, and the time of day. Each part gives a surprise, the negative logarithm of how likely
-the transaction is. An account's habits are learnt from its *other* transactions, so that an odd
-one cannot vouch for itself, and are blended with its segment's, which matter most while the
-account has little history.
+A habit has five parts: the *kind* of payment (its channel and direction), the usual size of that
+kind, the time of day, the currency, and the *pace*, the number of payees in one day. Each part
+gives a surprise, the negative logarithm of how likely the transaction is. An account's habits are
+learnt from its *other* transactions, so that an odd one cannot vouch for itself. The first three
+are blended with its segment's, which matter most while the account has little history.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import code_word
+from feedlake.functions.times import day_of
 from feedlake.models.behaviour import CHANNEL_SHARES
 from feedlake.operators.ledger import without_nulls
 from feedlake.operators.versions import one_per_id
@@ -23,7 +24,12 @@ from feedlake.scaling.scratch import Scratch, materialize
 _PRIOR_TRANSACTIONS = 5.0
 # Sizes are logarithms; even an account that always pays the same may vary by about a quarter.
 _MIN_VARIANCE = 0.25**2
+# Until an account shows otherwise: the chance of yet another payee on a day, and the weight of a
+# currency that it has not used.
+_FURTHER_PAYEE = 0.2
+_UNSEEN_CURRENCY = 0.1
 _HOURS_PER_DAYPART = 6
+_OCCASION = ("accountid", "day", "unit")
 _CELL = ("kind", "daypart")
 _SHOWN = ("transactionid", "accountid", "transactiondatetime", "amount", "channel")
 
@@ -31,19 +37,20 @@ _SHOWN = ("transactionid", "accountid", "transactiondatetime", "amount", "channe
 def score_transactions(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Every transaction with its ``score``, the sum of its three surprises; higher is odder.
+    """Every transaction with its ``score``, the sum of its five surprises; higher is odder.
 
     ``usual_amount`` is the typical size of such a payment on the account, and ``main_reason``
     names the largest surprise. Only sizes above the usual one are surprising. A transaction
     without account or amount has no score.
     """
-    events = transactions.select(*_SHOWN).withColumns(_features())
+    events = transactions.withColumns(_features()).select(*_SHOWN, *_features())
     with Scratch(transactions.sparkSession, "habits") as scratch:
         cells = scratch.keep(_account_cells(events, accounts, customers))
         totals = [F.sum(name).alias(name) for name in ("count", "sum", "squares")]
         segments = scratch.keep(_habits(cells.groupBy("segment", *_CELL).agg(*totals), "segment"))
         own = _habits(cells, "accountid", "customerid", "segment").withColumnRenamed("habit", "own")
         habits = materialize(skew_join(own, segments, ["segment", *_CELL], keys_like=cells))
+    occasions = materialize(_occasions(events))
 
     size = F.col("size")
     mean = _blend("sum", size, "of_kind")
@@ -53,11 +60,14 @@ def score_transactions(
         "amount_surprise": excess**2 / (2 * variance),
         "channel_surprise": F.abs(F.log(_blend("of_kind", 1, "overall"))),
         "time_surprise": F.abs(F.log(_blend("at_daypart", 1, "overall"))),
+        "currency_surprise": F.col("currency_surprise"),
+        "pace_surprise": F.when(F.col("amount") < 0, F.col("pace_surprise")).otherwise(0.0),
     }
     named = [F.struct(name, F.lit(name.removesuffix("_surprise"))) for name in surprises]
     largest = F.greatest(*[pair.cast("struct<value double, name string>") for pair in named])
+    known = skew_join(events, habits, ["accountid", *_CELL], "left")
     return (
-        skew_join(events, habits, ["accountid", *_CELL], "left")
+        skew_join(known, occasions, _OCCASION, "left", keys_like=events)
         .withColumns({"usual_amount": F.round(F.expm1(mean), 2), **surprises})
         .select(*_SHOWN, "customerid", "segment", "usual_amount", *surprises)
         .withColumn("score", sum(map(F.col, surprises)))
@@ -70,13 +80,39 @@ def _features() -> dict[str, Column]:
     channels = [channel.lower() for group in CHANNEL_SHARES.values() for channel in group]
     channel = F.coalesce(F.array_position(F.lit(channels), code_word("channel")), F.lit(0))
     daypart = F.floor(F.hour("transactiondatetime") / _HOURS_PER_DAYPART)
+    by_hand = F.isnotnull("transactiondatetime") & ~code_word("channel").eqNullSafe("automated")
     return {
         "kind": 2 * channel + (F.col("amount") < 0).cast("int"),
         "daypart": F.coalesce(daypart, F.lit(-1)),
         "size": F.log1p(F.abs("amount")),
+        "day": F.coalesce(day_of("transactiondatetime").cast("string"), F.lit("")),
+        "unit": F.coalesce(code_word("currency"), F.lit("")),
+        "payee": F.when(by_hand & (F.col("amount") < 0), F.xxhash64(code_word("description"))),
     }
 
 
+def _occasions(events: DataFrame) -> DataFrame:
+    """The surprises that all of an account's transactions of one day and currency share."""
+    cells = without_nulls(events, "accountid").groupBy(*_OCCASION)
+    payees, account = F.col("payees"), Window.partitionBy("accountid")
+    further = F.greatest(payees - 1, F.lit(0))
+
+    def elsewhere(figure: Column) -> Column:
+        return F.sum(figure).over(account) - figure
+
+    def others(*same: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("accountid", *same)) - 1 + _UNSEEN_CURRENCY
+
+    chance = (elsewhere(further) + _PRIOR_TRANSACTIONS * _FURTHER_PAYEE) / (
+        elsewhere(payees) + _PRIOR_TRANSACTIONS
+    )
+    return cells.agg(F.count("*").alias("count"), F.count_distinct("payee").alias("payees")).select(
+        *_OCCASION,
+        F.log(others() / others("unit")).alias("currency_surprise"),
+        (further * F.abs(F.log(chance))).alias("pace_surprise"),
+    )
+
+
 def _account_cells(events: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     holders = one_per_id(accounts.select("accountid", "customerid"), "accountid")
     segments = customers.groupBy("customerid").agg(

@@ -130,6 +130,15 @@ def test_a_payment_is_unusual_only_against_its_own_accounts_habits(spark):
     assert bag(oddest) == bag([(1, "amount"), (2, "channel"), (3, "time")])
 
 
+def test_confirmed_fraud_scores_higher_than_other_payments(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    confirmed = data.read("fraud_cases").where("lower(trim(outcome)) = 'confirmed'").toPandas()
+    scored = queries.unusual_transactions(spark, data.folder).where("amount < 0")
+    payments = scored.select("transactionid", "score").dropna().toPandas()
+    percentiles = payments.score.rank(pct=True)
+    assert percentiles[payments.transactionid.isin(confirmed.transactionid)].mean() > 0.8
+
+
 def test_every_transaction_keeps_its_row_and_gets_a_finite_score(
     spark, awkward_dir, as_if_huge, tmp_path
 ):
