@@ -53,7 +53,8 @@ def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> Da
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     name = unused_name(docs)
-    wide = docs.withColumn(name, struct)
+    # Exploding the one value keeps a later filter on a field from computing the struct again.
+    wide = docs.withColumn(name, F.explode(F.array(struct)))
     return wide.drop(*wide.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 

@@ -24,13 +24,15 @@ Batches = Iterable[pa.RecordBatch]
 #: Texts are worked on in portions of this many bytes, which bounds a task's temporary arrays.
 PORTION_BYTES = 2**20
 
+# Each task holds a batch several times over outside the heap, and Spark's default is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * PORTION_BYTES
 _PACKAGE = __name__.partition(".")[0]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that may use this library."""
-    supply_executors(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -46,7 +48,7 @@ def map_texts(
     ``work`` gets the texts and the columns in ``also`` as Arrow arrays, and returns an array for
     each new column. No other column leaves the JVM.
     """
-    supply_executors(docs.sparkSession)
+    _prepare(docs.sparkSession)
 
     def in_portions(*columns: pa.Array) -> pa.Array:
         parts = _portions(columns[0], limit)
@@ -63,8 +65,10 @@ def text_portions(batches: Batches, limit: int = PORTION_BYTES) -> Iterator[pa.R
             yield batch[part]
 
 
-def supply_executors(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so they need not install it."""
+def _prepare(spark: SparkSession) -> None:
+    """Bound Arrow batches unless the session does, and send this library to the executors once."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from feedlake.scaling.scratch import materialize
+from tests.helpers import physical_plan
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -68,6 +69,7 @@ def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, folder, stage,
     docs = corpus.with_clashes(full_documents(spark, [*ODD_ROWS, *[(None, prose(0, 50_000))] * 2]))
     docs = docs.withColumns({"lang_pred": F.lit(1), "a.b": F.lit(2), "map": F.create_map()})
     result = stage(spark, docs, folder)
+    assert physical_plan(result).count("ArrowEvalPython") <= 1
     rows = result.collect()
     corpus.assert_passed_through(rows)
     assert result.drop("epoch").dtypes == docs.dtypes and kept in (None, len(rows))
