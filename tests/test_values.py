@@ -16,7 +16,6 @@ from feedlake.functions.values import read_value
 from feedlake.operators.records import infer_column_types
 from feedlake.schemas import DATE, ID, MONEY, TEXT, TIME
 from feedlake.session import session_settings
-from tests.helpers import 
 
 READINGS = {
     ID: {
