@@ -7,7 +7,8 @@ there with the at most 64 fingerprints whose home it is. No link can be missed,
 fingerprints travel as one, no anchor can be crowded.
 
 At a threshold of 2 that makes about 680 visits. Anchors with the same leading bits form a *zone*
-that one task handles, so a fingerprint is shuffled once per zone and not once per visit.
+that one task handles, so a fingerprint is shuffled once per zone and not once per visit. A zone
+that draws a crowd is split by a hash of its anchors.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import quoted
-from feedlake.llm.arrays import offsets_of, portions, run_offsets, spread, whole_groups
+from feedlake.llm.arrays import find, offsets_of, portions, run_offsets, spread, whole_groups
 from feedlake.llm.documents import KEY, attach, document_key, unused_name
 from feedlake.llm.tasks import Batches, map_batches, map_texts
 from feedlake.llm.words import BETWEEN_SPACES, split_words
@@ -39,6 +40,8 @@ COVERING_RADIUS = 1
 
 _FEWEST_ZONE_BITS = 8
 _HOMES_PER_ZONE = 2**13
+_VISITS_PER_ZONE = 2**25
+_MOST_SPLIT_ZONES = 2**16
 _SHINGLES_AT_ONCE = 2**15
 _VISITS_AT_ONCE = 2**17
 
@@ -89,28 +92,28 @@ def fingerprint_links(fingerprints: DataFrame, count: int, max_distance: int = 2
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be from 0 to 3: each bit multiplies the visits by 15")
     zone_bits = max(_FEWEST_ZONE_BITS, (count // _HOMES_PER_ZONE).bit_length())
+    radius, distinct = COVERING_RADIUS + max_distance, fingerprints.select("fingerprint")
+    crowded = _crowded_zones(distinct, radius, zone_bits)
 
     def replicate(batches: Batches) -> Batches:
-        anchors = _anchors(COVERING_RADIUS + max_distance, zone_bits)
+        anchors = _anchors(radius, zone_bits)
         for batch in batches:
-            zones, visitors = anchors.zones_to_visit(batch["fingerprint"].to_numpy())
-            order = np.argsort(zones)
-            bounds = run_offsets(zones[order])
+            places, visitors = anchors.places_to_visit(batch["fingerprint"].to_numpy(), crowded)
+            order = np.argsort(places)
+            bounds = run_offsets(places[order])
             lists = pa.ListArray.from_arrays(bounds.astype(np.int32), visitors[order])
-            yield pa.record_batch({"zone": zones[order[bounds[:-1]]], "visitors": lists})
+            yield pa.record_batch({"place": places[order[bounds[:-1]]], "visitors": lists})
 
     def compare(batches: Batches) -> Batches:
-        anchors = _anchors(COVERING_RADIUS + max_distance, zone_bits)
-        for rows in whole_groups(batches, "zone"):
-            visitors = pc.list_flatten(rows["visitors"]).to_numpy()
-            high, low = anchors.compare(rows["zone"][0].as_py(), visitors, max_distance)
+        anchors = _anchors(radius, zone_bits)
+        for rows in whole_groups(batches, "place"):
+            zone, visitors = rows["place"][0].as_py() % 2**zone_bits, rows["visitors"]
+            high, low = anchors.compare(zone, pc.list_flatten(visitors).to_numpy(), max_distance)
             yield pa.record_batch({"high": high, "low": low})
 
-    visits = map_batches(
-        fingerprints.select("fingerprint"), replicate, "zone long, visitors array<long>"
-    )
-    by_zone = visits.repartition(shuffle_partitions(visits.sparkSession), "zone")
-    return map_batches(by_zone.sortWithinPartitions("zone"), compare, "high long, low long")
+    visits = map_batches(distinct, replicate, "place long, visitors array<long>")
+    dealt = visits.repartition(shuffle_partitions(visits.sparkSession), "place")
+    return map_batches(dealt.sortWithinPartitions("place"), compare, "high long, low long")
 
 
 def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -162,6 +165,20 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         return materialize(skew_join(rows.drop("doc_id"), led, "fingerprint"))
 
 
+def _crowded_zones(fingerprints: DataFrame, radius: int, zone_bits: int) -> np.ndarray:
+    """The most visited zones in order, and below them the number of parts that each needs."""
+
+    def count_visits(batches: Batches) -> Batches:
+        for batch in batches:
+            zones, visits = _anchors(radius, zone_bits).visits(batch["fingerprint"].to_numpy())
+            yield pa.record_batch({"zone": zones, "visits": visits})
+
+    visits = map_batches(fingerprints, count_visits, "zone long, visits double")
+    parts = visits.groupBy("zone").agg(F.ceil(F.sum("visits") / _VISITS_PER_ZONE).alias("parts"))
+    fullest = parts.where("parts > 1").orderBy(F.desc("parts")).limit(_MOST_SPLIT_ZONES)
+    return np.array(sorted(fullest.collect()), np.int64).reshape(-1, 2).T.copy()
+
+
 class _Anchors:
     """The 64-bit words whose set bits have positions that XOR to zero.
 
@@ -181,12 +198,31 @@ class _Anchors:
         self._begins = offsets_of(self._sizes)
         self._by_syndrome = np.searchsorted(self._routes, np.arange(BITS + 1) << zone_bits)
 
-    def zones_to_visit(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a zone and a fingerprint that has an anchor to visit there."""
-        syndromes = _syndromes(fingerprints)
-        visitor, route = spread(self._by_syndrome[syndromes], np.diff(self._by_syndrome)[syndromes])
-        change = self._routes[route] % (1 << self._zone_bits)
-        return self._zones(fingerprints)[visitor] ^ change, fingerprints[visitor]
+    def visits(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The zones that the fingerprints visit, and the number of visits to each."""
+        _, route, zones = self._routes_of(fingerprints)
+        visited, which = np.unique(zones, return_inverse=True)
+        return visited, np.bincount(which, self._sizes[route])
+
+    def places_to_visit(
+        self, fingerprints: np.ndarray, crowded: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a place and a fingerprint that has an anchor to visit there.
+
+        A place is a zone, with the number of a part in the bits above if the zone is crowded.
+        """
+        visitor, route, zones = self._routes_of(fingerprints)
+        split, which = find(crowded[0], zones)
+        places, visitors = [zones[~split]], [visitor[~split]]
+        visitor, route, parts = visitor[split], route[split], crowded[1][which]
+        for some in portions(self._sizes[route], _VISITS_AT_ONCE):
+            trip, flip = spread(self._begins[route[some]], self._sizes[route[some]])
+            anchors = fingerprints[visitor[some][trip]] ^ self._flips[flip]
+            part = pd.util.hash_array(anchors).view(np.int64) % parts[some][trip]
+            _, once = np.unique(trip << 32 | part, return_index=True)
+            places.append(part[once] << self._zone_bits | self._zones(anchors[once]))
+            visitors.append(visitor[some][trip[once]])
+        return np.concatenate(places), fingerprints[np.concatenate(visitors)]
 
     def compare(
         self, zone: int, visitors: np.ndarray, max_distance: int
@@ -202,7 +238,7 @@ class _Anchors:
 
         wanted = syndromes << self._zone_bits | self._zones(visitors) ^ zone
         route = np.searchsorted(self._routes, wanted)
-        roots = np.arange(len(visitors))
+        parents = np.arange(len(visitors))
         for part in portions(self._sizes[route], _VISITS_AT_ONCE):
             guest, flip = spread(self._begins[route[part]], self._sizes[route[part]])
             anchor = inhabited.get_indexer(visitors[part][guest] ^ self._flips[flip])
@@ -210,9 +246,16 @@ class _Anchors:
             visit, host = spread(households[anchor], np.diff(households)[anchor])
             guest, host = guest[visit], residents[host]
             close = _bits_set(visitors[guest] ^ visitors[host]) <= max_distance
-            _unite(roots, guest[close], host[close])
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        return visitors[linked], visitors[_find(roots, linked)]
+            _unite(parents, guest[close], host[close])
+        linked = np.flatnonzero(parents != np.arange(len(parents)))
+        return visitors[linked], visitors[_roots(parents, linked)]
+
+    def _routes_of(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each route of each fingerprint: the numbers of both, and the zone that it leads to."""
+        syndromes = _syndromes(fingerprints)
+        visitor, route = spread(self._by_syndrome[syndromes], np.diff(self._by_syndrome)[syndromes])
+        change = self._routes[route] % (1 << self._zone_bits)
+        return visitor, route, self._zones(fingerprints)[visitor] ^ change
 
     def _zones(self, words: np.ndarray) -> np.ndarray:
         return (words.view(np.uint64) >> (BITS - self._zone_bits)).view(np.int64)
@@ -235,7 +278,7 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
     return syndromes
 
 
-def _find(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The roots of the nodes in a union-find forest, halving the paths on the way."""
     while ((above := parents[nodes]) != nodes).any():
         parents[nodes] = parents[above]
@@ -245,7 +288,7 @@ def _find(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     while len(left):
-        left, right = _find(parents, left), _find(parents, right)
+        left, right = _roots(parents, left), _roots(parents, right)
         left, right = np.minimum(left, right), np.maximum(left, right)
         left, right = left[left < right], right[left < right]
         np.minimum.at(parents, right, left)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from feedlake.llm import simhash as anchor_join
 from feedlake.llm.queries import near_duplicates
 from feedlake.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm import corpus
@@ -63,6 +64,18 @@ def test_anchors_lose_no_link_and_add_none(spark, distance):
     assert components(prints, unsigned) == close_groups(prints, distance)
 
 
+def test_a_crowded_zone_is_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(anchor_join, "_VISITS_PER_ZONE", 300)
+    draw = random.Random(0)
+    prints = sorted({draw.getrandbits(15) << 20 for _ in range(400)})
+    table = spark.createDataFrame(pa.table({"fingerprint": prints}))
+    crowded = anchor_join._crowded_zones(table, radius=3, zone_bits=8)
+    places, _ = anchor_join._anchors(3, 8).places_to_visit(np.array(prints), crowded)
+    assert max(Counter(places[places % 2**8 == 0]).values()) < 0.75 * len(prints)
+    edges = fingerprint_links(table, len(prints)).collect()
+    assert components(prints, edges) == close_groups(prints)
+
+
 def test_near_copies_a_long_text_and_odd_rows(spark, as_if_huge):
     rows = [(n, f"{prose(n % 3, 900)} {prose(n, n // 6)}") for n in range(45)]
     rows += [(50, prose(0, 900).upper()), (51, prose("long", 70_000)), (52, "a tie of four")]
