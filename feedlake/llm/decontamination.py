@@ -80,7 +80,7 @@ def find_leaks(
     answer = F.lit(None).cast("string") if answer is None else answer
     items = items.select("item_id", question, answer).toDF("item_id", "question", "answer")
     items = items.withColumn("text", F.concat_ws(" ", "question", "answer"))
-    items = items.where(F.col("text").rlike(r"[\p{Alnum}\P{ASCII}]"))
+    items = items.where(F.col("text").rlike(r"[\p{Alnum}\P{ASCII}]")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes)
     schema = (
         f"{KEY} binary, item_id {items.schema['item_id'].dataType.simpleString()},"
