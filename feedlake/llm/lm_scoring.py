@@ -28,7 +28,7 @@ from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scratch import Scratch, materialize
 
 _GRAMS_PER_TREE = 2**18
-_COUNTS_PER_SHIPMENT = 2**19
+_COUNTS_PER_SHIPMENT = 2**20
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,12 @@ def train_model(docs: DataFrame, order: int = 5) -> CorpusModel:
     """
     ppm.check_order(order)
 
-    def grams(words: Words) -> Iterator[pa.Array]:
-        return (pa.array(grams) for _, grams in ppm.text_grams(words.texts(), order))
+    def grams(words: Words) -> Iterator[Sequence]:
+        for _, found in ppm.text_grams(words.texts(), order):
+            yield np.unique(found, return_counts=True)
 
-    def tokens(words: Words) -> list[pa.Array]:
-        return [words.values().cast(pa.binary()), pa.repeat(b"", len(words.offsets) - 1)]
+    def tokens(words: Words) -> Iterator[Sequence]:
+        yield _tokens(words).value_counts().flatten()
 
     return CorpusModel(
         order, _count(docs, grams, "gram", "long"), _count(docs, tokens, "word", "binary")
@@ -70,13 +71,13 @@ def score_documents(docs: DataFrame, model: CorpusModel, frequent: int = 2**18)
     with half a count added to each word and to one unknown word. A null or blank text is scored as
     one end. A model of no texts finds all 257 symbols equally likely.
 
-    At most ``frequent`` words and as many grams are broadcast; this does not affect the scores.
+    At most ``frequent`` words and twice as many grams are broadcast, which affects no score.
     See :mod:`feedlake.llm` for the rules on ids, repeated rows and columns.
     """
     context = docs.sparkSession.sparkContext
     tokens, kinds = model.words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     trunk = context.broadcast(_trunk(model))
-    common_grams = _code_lengths(model, trunk, _most_frequent(model.grams, frequent))
+    common_grams = _code_lengths(model, trunk, _most_frequent(model.grams, 2 * frequent))
     common_words = _most_frequent(model.words, frequent)
     head = context.broadcast(_Head(model.order, common_words.toArrow(), common_grams.toArrow()))
 
@@ -133,8 +134,7 @@ class _Head:
 
     def _by_word(self, words: Words) -> dict[str, object]:
         count = len(words.offsets) - 1
-        tokens = pa.concat_arrays([words.values().cast(pa.binary()), pa.repeat(b"", count)])
-        text = np.concatenate([owners(words.offsets), np.arange(count)])
+        tokens, text = _tokens(words), np.concatenate([owners(words.offsets), np.arange(count)])
         places = pc.index_in(tokens, self._words).fill_null(-1).to_numpy()
         rare = np.flatnonzero(places < 0)
         rare = rare[np.argsort(text[rare], kind="stable")]
@@ -157,21 +157,27 @@ class _Head:
         return {"bits": bits, "rare_grams": lists_of(grams, text, count)}
 
 
+def _tokens(words: Words) -> pa.Array:
+    """All words of a portion of texts, and then the end of each text."""
+    ends = pa.repeat(b"", len(words.offsets) - 1)
+    return pa.concat_arrays([words.values().cast(pa.binary()), ends])
+
+
 def _count(
-    docs: DataFrame, values_of: Callable[[Words], Iterable[pa.Array]], name: str, kind: str
+    docs: DataFrame, tallies: Callable[[Words], Iterable[Sequence]], name: str, kind: str
 ) -> DataFrame:
-    """Count values over all texts. Each task adds up a bounded table before it sends anything."""
+    """Add up the values and counts of all texts, first in a bounded table within each task."""
 
-    def added_up(held: list[pa.Array]) -> Batches:
-        table = pa.Table.from_struct_array(pa.chunked_array(held))
-        sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return sums.select(["values", "counts_sum"]).rename_columns([name, "count"]).to_batches()
+    def added_up(held: list[pa.RecordBatch]) -> Batches:
+        groups = pa.Table.from_batches(held).group_by(name, use_threads=False)
+        sums = groups.aggregate([("count", "sum")]).select([name, "count_sum"])
+        return sums.rename_columns([name, "count"]).to_batches()
 
     def count(batches: Batches) -> Batches:
         held = []
         for part in text_portions(batches, 2 * PORTION_BYTES):
-            for values in values_of(split_words(part["text"], BETWEEN_SPACES)):
-                held.append(values.value_counts())
+            for values, counts in tallies(split_words(part["text"], BETWEEN_SPACES)):
+                held.append(pa.record_batch({name: values, "count": counts}))
                 if sum(map(len, held)) >= _COUNTS_PER_SHIPMENT:
                     yield from added_up(held)
                     held = []
