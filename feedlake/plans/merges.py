@@ -98,6 +98,7 @@ def merge_changes(
 
     Every later read sees the outcome. Sizes decide only whether the table is amended or rewritten.
     """
+    store.require_own(name)
     if not store.exists(name):
         store.overwrite(merge(changes.limit(0), changes), name)
         return

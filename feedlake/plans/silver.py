@@ -61,11 +61,13 @@ def append_to_silver(
     """Add new transactions, joined to the source's book of the moment, once per ``label``.
 
     If source and target are one store, its transactions table gets the rows as well, so that a
-    later refresh or rebuild keeps them.
+    later refresh or rebuild keeps them, and a missing silver table is built first.
     """
     one_store = source.address() == target.address()
     if one_store and target.has_label(TRANSACTIONS.name, label):
         return
+    if one_store and not target.exists(SILVER):
+        _rebuild([stored_or_empty(target, table) for table in SILVER_INPUTS], target, target)
     in_step = one_store and target.has_flag(SILVER, _step(target, target))
     book = source.read_all([ACCOUNTS.name, CUSTOMERS.name])
     with Scratch(transactions.sparkSession, "book") as scratch:
@@ -105,10 +107,13 @@ def updating_silver(store: FolderStore) -> Iterator[Callable[[TableSpec, DataFra
 
 
 def _rebuild(book: list[DataFrame], source: TableStore, target: TableStore) -> None:
-    if isinstance(target, FolderStore):
-        target.require_layout(SILVER)
-    target.overwrite(in_storage_order(transaction_details(*book)), SILVER)
-    if isinstance(source, FolderStore) and isinstance(target, FolderStore):
+    details = in_storage_order(transaction_details(*book))
+    if not isinstance(target, FolderStore):
+        target.overwrite(details, SILVER)
+        return
+    target.require_layout(SILVER)
+    target.rewrite(details, SILVER)
+    if isinstance(source, FolderStore):
         target.set_flag(SILVER, _step(source, target))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.files import Folder, escape_glob
 from feedlake.scaling.sizes import fits_one_task
-from feedlake.session import session_settings
+from feedlake.session import session_defaults
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -66,7 +66,7 @@ class Scratch(Folder):
 
     def keep_and_release(self, rows: DataFrame) -> DataFrame:
         """:meth:`keep`, then free its shuffle files without waiting for garbage collection."""
-        with session_settings(self.spark, _FREE_SHUFFLES):
+        with session_defaults(self.spark, _FREE_SHUFFLES):
             return self.keep(rows)
 
     def keep_unpacked(self, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +49,9 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def session_defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:
+    """:func:`session_settings` for just those settings that the session has not chosen itself."""
+    unset = {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)

@@ -44,8 +44,8 @@ class Changes:
                 step //= 2
         state = json.loads(self._folder.read_text(f"commit-{self.commits}")) if self.commits else {}
         self._batches = [_Batch(*batch) for batch in state.get("batches", ())]
-        #: Each writer's latest label, by the part of it before the last hyphen.
-        self.labels: dict[str, str] = state.get("labels", {})
+        #: The latest label of each writer, whose name is the part before the last hyphen.
+        self.labels: list[str] = state.get("labels", [])
 
     def __bool__(self) -> bool:
         return bool(self._batches)
@@ -73,10 +73,11 @@ class Changes:
             keys = None if listed is None else listed.drop("batch_no").distinct()
             merged = self._write(self._resolve([], last).hint("rebalance"), keys, last[0].level + 1)
             batches[-_BATCHES_PER_LEVEL:] = [merged]
-        self.commit(self.labels | ({label.rpartition("-")[0]: label} if label else {}), batches)
+        self.commit([*self.labels, label] if label else self.labels, batches)
 
-    def commit(self, labels: dict[str, str], batches: Sequence[_Batch] = ()) -> None:
+    def commit(self, labels: Sequence[str], batches: Sequence[_Batch] = ()) -> None:
         """Write the next marker, which states all that counts from now on."""
+        labels = list({label.rpartition("-")[0]: label for label in labels}.values())
         state = json.dumps({"batches": batches, "labels": labels})
         self._folder.create(f"commit-{self.commits + 1}", state)
         self.commits, self._batches, self.labels = self.commits + 1, list(batches), labels

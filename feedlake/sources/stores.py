@@ -198,9 +198,17 @@ class FolderStore(TableStore):
         return rows.to(schema) if changes and schema is not None else rows
 
     def overwrite(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
+        self.require_own(name)
         with self._next_copy(name) as idle:
             self._write_aside(rows, idle.path, expect)
 
+    def rewrite(self, rows: DataFrame, name: str, labels: Iterable[str] = ()) -> None:
+        """Overwrite a table of either kind of folder store, as if amended under ``labels``."""
+        with self._next_copy(name) as idle:
+            self._write_aside(rows, idle.path)
+            if labels := list(labels):
+                Changes(idle).commit(labels)
+
     def append(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
         self.require_layout(name)
         live = self._live(name)
@@ -228,7 +236,7 @@ class FolderStore(TableStore):
         """
         self.require_layout(name)
         if not self.exists(name):
-            self._rewrite(rows, name, {label.rpartition("-")[0]: label} if label else {})
+            self.rewrite(rows, name, [label] if label else [])
         elif not self.has_label(name, label):
             live = self._live(name)
             changes = Changes(live)
@@ -238,12 +246,12 @@ class FolderStore(TableStore):
 
     def has_label(self, name: str, label: str | None) -> bool:
         """Whether this is the label of a writer's latest :meth:`amend`."""
-        return label in Changes(self._live(name)).labels.values()
+        return label in Changes(self._live(name)).labels
 
     def compact(self, name: str) -> None:
         """Rewrite the table with its changes folded in. :meth:`read` gives the same rows."""
         if changes := Changes(self._live(name)):
-            self._rewrite(self.read(name), name, changes.labels)
+            self.rewrite(self.read(name), name, changes.labels)
 
     def forget_previous(self, name: str) -> None:
         """Overwrite the table's idle copy, which has its rows of before the last rewrite."""
@@ -280,6 +288,9 @@ class FolderStore(TableStore):
                 nothing = inline_table(self.spark, [], rows.schema)
                 self.overwrite_partition(nothing, name, column, value)
 
+    def require_own(self, name: str) -> None:
+        """Refuse a table that this kind of store should not merge into. This one takes any."""
+
     def require_layout(self, name: str, partition_column: str | None = None) -> None:
         """Refuse a table with other partitions. Of a mixed folder Spark would read only a part."""
         live = self._live(name)
@@ -318,14 +329,14 @@ class FolderStore(TableStore):
         reader = self.spark.read.format(self.format).options(**self.options)
         return reader.load(escape_glob(folder.path), schema=schema)
 
-    def _rewrite(self, rows: DataFrame, name: str, labels: dict[str, str]) -> None:
-        with self._next_copy(name) as idle:
-            self._write_aside(rows, idle.path)
-            Changes(idle).commit(labels)
-
     @contextmanager
     def _next_copy(self, name: str) -> Iterator[Folder]:
         """The folder to fill, which becomes the table if the block ends without an error."""
+        if self._has_two_colours(name):
+            version, _ = _newest_copy(self._home(name))
+            yield (other := self._idle(name))
+            other.create(f"_version_{version + 1}")
+            return
         home = self.naming.format(name)
         idle, leaving = f"_idle/{home}", f"_idle/{home}.leaving"
         if self.root.exists(leaving) and self.root.exists(home):
@@ -340,7 +351,13 @@ class FolderStore(TableStore):
     def _home(self, name: str) -> Folder:
         return Folder(self.spark, self.root.child(self.naming.format(name)))
 
+    def _has_two_colours(self, name: str) -> bool:
+        return _newest_copy(self._home(name))[1] is not None
+
     def _idle(self, name: str) -> Folder:
+        if self._has_two_colours(name):
+            _, current = _newest_copy(home := self._home(name))
+            return Folder(self.spark, home.child("green" if current == "blue" else "blue"))
         return Folder(self.spark, self.root.child(f"_idle/{self.naming.format(name)}"))
 
     def _live(self, name: str) -> Folder:
@@ -364,19 +381,12 @@ class SwapStore(FolderStore):
         home = self._home(name)
         return _newest_copy(home)[1] is not None or _is_plain(home)
 
-    @contextmanager
-    def _next_copy(self, name: str) -> Iterator[Folder]:
-        home, idle = self._home(name), self._idle(name)
-        if _is_plain(home):
+    def require_own(self, name: str) -> None:
+        if _is_plain(home := self._home(name)):
             raise ValueError(f"{home.path} is a plain table; copy it into a SwapStore first")
-        version, _ = _newest_copy(home)
-        yield idle
-        idle.create(f"_version_{version + 1}")
 
-    def _idle(self, name: str) -> Folder:
-        home = self._home(name)
-        _, current = _newest_copy(home)
-        return Folder(self.spark, home.child("green" if current == "blue" else "blue"))
+    def _has_two_colours(self, name: str) -> bool:
+        return not _is_plain(self._home(name))
 
 
 def _require_count(count: int, expect: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from feedlake.plans.merges import merge_changes
 from feedlake.scaling.scratch import Scratch
-from feedlake.session import session_settings
+from feedlake.session import session_defaults
 from feedlake.sources.stores import SwapStore
 
 # State lies on the executors' disks rather than in their heaps, and each batch uploads only what
@@ -42,9 +42,7 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    chosen = stream.sparkSession.conf.getAll
-    defaults = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
-    with session_settings(stream.sparkSession, defaults):
+    with session_defaults(stream.sparkSession, _STATE_SETTINGS):
         running = writer.foreachBatch(write_batch).trigger(**trigger).start()
     running.awaitTermination()
 

@@ -162,6 +162,23 @@ def test_the_silver_jobs_combine_and_write_only_their_changes(spark, sample_dir,
     assert task_total(events, "Output Metrics", "Records Written") < book.read(SILVER).count() / 100
 
 
+@pytest.mark.parametrize("order", ["build stream daily refresh", "stream refresh build daily"])
+def test_the_silver_jobs_follow_each_other_in_any_order(spark, store, deliver, order):
+    new = table_of(spark, TRANSACTIONS.schema, {"transactionid": 6, "accountid": 1})
+    feed = deliver(a=section(TRANSACTIONS, "7|2") + section(ACCOUNTS, "5|2", "1|3"))
+    moved = extract(spark, CUSTOMERS, {"customerid": 3, "town": "New Town"})
+    jobs = {
+        "build": lambda: build_silver(spark, store.root.path, store.root.path),
+        "stream": lambda: append_to_silver(new, store, store, "stream-0"),
+        "daily": lambda: run_daily(spark, feed, store.root.path),
+        "refresh": lambda: refresh_silver(store, extract(spark, ACCOUNTS), moved),
+    }
+    for name in order.split():
+        jobs[name]()
+        assert_silver_equals_a_rebuild(store)
+    assert store.read(SILVER).count() == 7
+
+
 def test_tables_in_another_layout_are_refused(spark, store, deliver, tmp_path):
     feed = deliver(a="".join(section(table, "1|1") for table in SILVER_INPUTS))
     whole, by_delivery = (FolderStore(spark, f"{tmp_path}/{name}") for name in ("whole", "dated"))
