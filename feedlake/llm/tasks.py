@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +29,7 @@ PORTION_BYTES = 2**20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * PORTION_BYTES
 _PACKAGE = __name__.partition(".")[0]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -69,15 +71,19 @@ def _prepare(spark: SparkSession) -> None:
     """Bound Arrow batches unless the session does, and send this library to the executors once."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
-    if spark.sparkContext in _supplied:
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            _send_sources(spark)
+            _supplied.add(spark.sparkContext)
+
+
+def _send_sources(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, files(_PACKAGE), _PACKAGE)
     folder, name = Scratch(spark, "code"), f"{_PACKAGE}-sources.zip"
     folder.create(name, content.getvalue())
     spark.sparkContext.addPyFile(folder.child(name))
-    _supplied.add(spark.sparkContext)
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
