@@ -33,7 +33,7 @@ def test_an_opening_load_followed_by_a_daily_run(spark, run, deliver, tmp_path):
 
     next_day = deliver(a=section(TRANSACTIONS, "1|1", "2|1"))
     report = run("daily", next_day, tmp_path / "book", "--start-from", tmp_path / "typed")
-    assert report == {"lines_read": 6, "rows": {"transactions": 1}}
+    assert report == {"lines_read": 6, "rows": {"transactions": 1}, "skipped": []}
     silver = FolderStore(spark, str(tmp_path / "book")).read(SILVER)
     assert bag(silver, "transactionid") == bag([(1,), (2,)])
 
