@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from feedlake.files import Folder, escape_glob
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.sizes import estimated_bytes
 
+_FOLDER = "_changes"
 # So many batches of one level become one of the next, which keeps a reader's plan short.
 _BATCHES_PER_LEVEL = 8
 
@@ -32,10 +33,14 @@ class _Batch(NamedTuple):
 
 
 class Changes:
-    """The committed changes of the table in a folder, as of this object's making."""
+    """The committed changes of the table in a folder, as of this object's making.
 
-    def __init__(self, table: Folder):
-        self._folder = Folder(table.spark, table.child("_changes"))
+    ``storage`` has the ``format`` and the options with which the table's files are written.
+    """
+
+    def __init__(self, table: Folder, storage: Mapping[str, str]):
+        self._table, self._storage = table, storage
+        self._folder = Folder(table.spark, table.child(_FOLDER))
         self.commits, step = 0, 1
         while step:
             if self._folder.exists(f"commit-{self.commits + step}"):
@@ -75,6 +80,14 @@ class Changes:
             batches[-_BATCHES_PER_LEVEL:] = [merged]
         self.commit([*self.labels, label] if label else self.labels, batches)
 
+    def publish(self) -> None:
+        """If the batches only add rows, move their files among the table's own."""
+        if self and not any("keys" in batch.schemas for batch in self._batches):
+            for batch in self._batches:
+                for file in self._table.glob(f"{_FOLDER}/{batch.name}/rows/[!_.]*"):
+                    self._table.rename(file, file.rpartition("/")[2])
+            self.commit(self.labels)
+
     def commit(self, labels: Sequence[str], batches: Sequence[_Batch] = ()) -> None:
         """Write the next marker, which states all that counts from now on."""
         labels = list({label.rpartition("-")[0]: label for label in labels}.values())
@@ -101,13 +114,13 @@ class Changes:
         batch = _Batch(uuid.uuid4().hex, level, {})
         for part, table in (("rows", rows), ("keys", keys)):
             if table is not None:
-                table.write.parquet(self._folder.child(f"{batch.name}/{part}"))
+                table.write.save(self._folder.child(f"{batch.name}/{part}"), **self._storage)
                 batch.schemas[part] = table.schema.jsonValue()
         return batch
 
     def _read(self, batch: _Batch, part: str) -> DataFrame:
         reader = self._folder.spark.read.schema(StructType.fromJson(batch.schemas[part]))
-        return reader.parquet(escape_glob(self._folder.child(f"{batch.name}/{part}")))
+        return reader.load(escape_glob(self._folder.child(f"{batch.name}/{part}")), **self._storage)
 
 
 def _numbered(parts: dict[int, DataFrame]) -> DataFrame:

@@ -178,8 +178,8 @@ class FolderStore(TableStore):
     """One folder of files per table, ``<root>/<table>``, which any Spark reader can load.
 
     An overwrite is written to ``<root>/_idle/<table>``, and the two folders change places once it
-    is complete. What :meth:`amend` adds is seen by :meth:`read` at once, and by readers outside
-    this library after :meth:`compact`.
+    is complete. Once :meth:`amend` has replaced rows, only :meth:`read` gives the current table,
+    until :meth:`compact` folds the changes in.
     """
 
     def __init__(self, spark: SparkSession, root: str, **settings):
@@ -193,7 +193,7 @@ class FolderStore(TableStore):
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The whole table. Give ``schema`` if the files may not tell it, as when there are none."""
         live = self._live(name)
-        changes = Changes(live)
+        changes = self._changes(live)
         rows = changes.applied_to(self._files(live, schema))
         return rows.to(schema) if changes and schema is not None else rows
 
@@ -207,16 +207,15 @@ class FolderStore(TableStore):
         with self._next_copy(name) as idle:
             self._write_aside(rows, idle.path)
             if labels := list(labels):
-                Changes(idle).commit(labels)
+                self._changes(idle).commit(labels)
 
     def append(self, rows: DataFrame, name: str, expect: int | None = None) -> None:
         self.require_layout(name)
-        live = self._live(name)
         if not self.exists(name):
             self.overwrite(rows, name, expect)
             return
-        writer = self._writer(rows, "append", expect)
-        if Changes(live):
+        live, writer = self._live(name), self._writer(rows, "append", expect)
+        if self._changes(live):
             self.amend(rows, name)
         else:
             writer.save(live.path)
@@ -239,18 +238,19 @@ class FolderStore(TableStore):
             self.rewrite(rows, name, [label] if label else [])
         elif not self.has_label(name, label):
             live = self._live(name)
-            changes = Changes(live)
+            changes = self._changes(live)
             changes.add(rows, replacing, label)
+            changes.publish()
             if changes.size() >= REWRITE_SHARE * estimated_bytes(self._files(live, rows.schema)):
                 self.compact(name)
 
     def has_label(self, name: str, label: str | None) -> bool:
         """Whether this is the label of a writer's latest :meth:`amend`."""
-        return label in Changes(self._live(name)).labels
+        return label in self._changes(self._live(name)).labels
 
     def compact(self, name: str) -> None:
         """Rewrite the table with its changes folded in. :meth:`read` gives the same rows."""
-        if changes := Changes(self._live(name)):
+        if changes := self._changes(self._live(name)):
             self.rewrite(self.read(name), name, changes.labels)
 
     def forget_previous(self, name: str) -> None:
@@ -315,7 +315,7 @@ class FolderStore(TableStore):
         # One text crosses from the JVM in one call, where a list takes one per file.
         listed = self.spark._jvm.scala.runtime.ScalaRunTime.stringOf(files)
         names = sorted(re.findall(r"[^(), ]+", listed))
-        return hashlib.sha256(f"{names} {Changes(live).commits}".encode()).hexdigest()
+        return hashlib.sha256(f"{names} {self._changes(live).commits}".encode()).hexdigest()
 
     def set_flag(self, name: str, flag: str) -> None:
         """Record a fact about the table. It lasts until the table is rewritten."""
@@ -325,6 +325,9 @@ class FolderStore(TableStore):
     def has_flag(self, name: str, flag: str) -> bool:
         return self._live(name).exists(f"_flags/{flag}")
 
+    def _changes(self, folder: Folder) -> Changes:
+        return Changes(folder, {"format": self.format, **self.options})
+
     def _files(self, folder: Folder, schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**self.options)
         return reader.load(escape_glob(folder.path), schema=schema)

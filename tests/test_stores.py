@@ -55,6 +55,14 @@ def test_merging_and_compacting_changes_alters_no_row(spark, tmp_path, kind):
     assert not any("_changes" in file for file in store.read("t").inputFiles())
 
 
+def test_rows_that_are_only_added_reach_any_reader_once(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path), format="orc")
+    store.overwrite(spark.range(100_000).selectExpr("xxhash64(id) AS id"), "ids")
+    for label in ("stream-0", "stream-0", "stream-1"):
+        store.amend(spark.range(1), "ids", label=label)
+    assert spark.read.orc(f"{tmp_path}/ids").count() == store.read("ids").count() == 100_002
+
+
 def test_a_connector_error_is_not_taken_for_a_missing_table(spark, tmp_path):
     # A deliberately corrupt file stands for a connector that fails.
     (tmp_path / "broken").write_text("not a table")
