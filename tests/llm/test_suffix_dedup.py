@@ -108,7 +108,7 @@ def test_the_query_on_sample_documents(spark, data_root):
     docs = corpus.sample_table(folder)
     expected = []
     for doc, (kept, spans) in zip(docs, by_counting([doc["text"] for doc in docs], 200)):
-        size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
+        size, digest = len((doc["text"] or "").encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc["doc_id"], size, size - len(kept), spans, digest))
     assert sorted(repeated_strings(spark, folder).collect()) == sorted(expected)
 
