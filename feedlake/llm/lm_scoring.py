@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from feedlake.llm import ppm
 from feedlake.llm.arrays import lists_of, owners, whole_groups
 from feedlake.llm.documents import KEY, attach, keyed_texts
-from feedlake.llm.tasks import PORTION_BYTES, Batches, map_batches, text_portions
+from feedlake.llm.tasks import Batches, map_batches, text_portions
 from feedlake.llm.words import BETWEEN_SPACES, Words, split_words
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scratch import Scratch, materialize
 
 _GRAMS_PER_TREE = 2**18
-_COUNTS_PER_SHIPMENT = 2**20
+_COUNTS_PER_SHIPMENT = 2**19
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def score_documents(docs: DataFrame, model: CorpusModel, frequent: int = 2**18)
     head = context.broadcast(_Head(model.order, common_words.toArrow(), common_grams.toArrow()))
 
     def settle(batches: Batches) -> Batches:
-        return map(head.value.settle, text_portions(batches, 2 * PORTION_BYTES))
+        return map(head.value.settle, text_portions(batches))
 
     with Scratch(docs.sparkSession, "scores") as scratch:
         settled = scratch.keep(map_batches(keyed_texts(docs), settle, _Head.SCHEMA))
@@ -175,7 +175,7 @@ def _count(
 
     def count(batches: Batches) -> Batches:
         held = []
-        for part in text_portions(batches, 2 * PORTION_BYTES):
+        for part in text_portions(batches):
             for values, counts in tallies(split_words(part["text"], BETWEEN_SPACES)):
                 held.append(pa.record_batch({name: values, "count": counts}))
                 if sum(map(len, held)) >= _COUNTS_PER_SHIPMENT:

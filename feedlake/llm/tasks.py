@@ -65,6 +65,8 @@ def text_portions(batches: Batches, limit: int = PORTION_BYTES) -> Iterator[pa.R
     for batch in batches:
         for part in _portions(batch["text"], limit):
             yield batch[part]
+        # Arrow would keep the memory of all temporary arrays for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def _prepare(spark: SparkSession) -> None:
