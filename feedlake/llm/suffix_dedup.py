@@ -3,7 +3,8 @@
 1. Splitters drawn from a sample cut the suffixes (see :mod:`feedlake.llm.suffixes`) into ranges
    by their leading bytes. Ranges are equally full even if one passage fills a third of the corpus,
    because a splitter may fall between its copies.
-2. Each bucket is sorted by multikey quicksort, and neighbours give the repeats inside it.
+2. Each bucket is sorted by multikey quicksort, and neighbours give the repeats inside it. One that
+   is overfull with copies is sorted in parts, so memory follows only its distinct strings.
 3. Suffixes that begin like a splitter may have an equal across the boundary. They go through both
    steps again, now ranged by the bytes before them.
 4. What touches a splitter on both sides is a handful of strings, which are compared in full.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.arrays import as_bytes, buffers, matrix_rows, run_offsets, whole_groups
+from feedlake.llm.arrays import as_bytes, buffers, matrix_rows, run_offsets
 from feedlake.llm.documents import KEY, KEY_BYTES, attach, keyed_texts
 from feedlake.llm.suffixes import AHEAD, BEHIND, Windows, multikey_quicksort, sort_keys
 from feedlake.llm.tasks import Batches, map_batches, map_texts, text_portions
@@ -34,6 +35,8 @@ from feedlake.scaling.sizes import Tally, shuffle_partitions
 #: Bounds the broadcast splitters to 7 MB. Beyond that, ranges are divided by a hash of the lead.
 MAX_RANGES = 2**15
 
+# A bucket of so many times its planned size cannot be put down to the sample.
+_OVERFULL = 2
 _SAMPLES_PER_BUCKET = 128
 _SAMPLES_PER_SPLITTER = 16
 _SUFFIXES_PER_SHIPMENT = 2**16
@@ -102,7 +105,7 @@ class _SuffixSort:
 
     def run(self, source: DataFrame, read: SuffixReader, side: str) -> DataFrame:
         """Rows with either a repeated span of a document or a ``block`` of border suffixes."""
-        spark, windows = source.sparkSession, self.windows
+        spark, windows, room = source.sparkSession, self.windows, _OVERFULL * self.bucket_size
         buckets = spark.sparkContext.broadcast(self._choose_buckets(source, read, side))
 
         def deal(batches: Batches) -> Batches:
@@ -114,14 +117,11 @@ class _SuffixSort:
                 yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]], "block": blocks})
 
         def search(batches: Batches) -> Batches:
-            for blocks in whole_groups(batches, "bucket"):
-                splitters = buckets.value.splitters_around(blocks["bucket"][0].as_py())
-                suffixes = np.concatenate(list(_from_blocks(windows, blocks.to_batches())))
-                (keys, starts, ends), border = windows.search(suffixes, side, splitters)
-                spans = _span_rows(keys, starts, ends, block=pa.nulls(len(keys), pa.binary()))
-                yield spans
-                if len(border):
-                    yield pa.RecordBatch.from_pylist([{"block": _pack(border)}], spans.schema)
+            rows = (row for batch in batches for row in zip(batch["bucket"], batch["block"]))
+            for bucket, own in groupby(rows, lambda row: row[0].as_py()):
+                parts = _unpack(windows, (block for _, block in own))
+                splitters = buckets.value.splitters_around(bucket)
+                yield from _search_bucket(windows, parts, side, splitters, room)
 
         dealt = (
             map_batches(source, deal, "bucket long, block binary")
@@ -157,6 +157,28 @@ class _SuffixSort:
         return _Buckets(keys[chosen], math.ceil(needed / ranges))
 
 
+def _search_bucket(
+    windows: Windows, parts: Iterable[np.ndarray], side: str, splitters: np.ndarray, room: int
+) -> Batches:
+    """Search a bucket that arrives in parts. Copies are condensed whenever ``room`` runs out."""
+
+    def span_rows(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        return _span_rows(keys, starts, ends, block=pa.nulls(len(keys), pa.binary()))
+
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size > room:
+            spans, distinct = windows.condense(np.concatenate(held))
+            yield span_rows(*spans)
+            held, size, room = [distinct], len(distinct), max(room, 2 * len(distinct))
+    spans, border = windows.search(np.concatenate(held), side, splitters)
+    yield (rows := span_rows(*spans))
+    if len(border):
+        yield pa.RecordBatch.from_pylist([{"block": _pack(border)}], rows.schema)
+
+
 def _from_texts(windows: Windows, batches: Batches) -> Iterator[np.ndarray]:
     for docs in text_portions(batches):
         keys = buffers(docs[KEY])[0].reshape(-1, KEY_BYTES)
@@ -164,10 +186,13 @@ def _from_texts(windows: Windows, batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _from_blocks(windows: Windows, batches: Batches) -> Iterator[np.ndarray]:
+    return _unpack(windows, (block for batch in batches for block in batch["block"]))
+
+
+def _unpack(windows: Windows, blocks: Iterable[pa.BinaryScalar]) -> Iterator[np.ndarray]:
     unpacker = zstandard.ZstdDecompressor()
-    for batch in batches:
-        for block in batch["block"]:
-            yield np.frombuffer(unpacker.decompress(block.as_py()), windows.suffix_type)
+    for block in blocks:
+        yield np.frombuffer(unpacker.decompress(block.as_py()), windows.suffix_type)
 
 
 def _pack(suffixes: np.ndarray) -> bytes:

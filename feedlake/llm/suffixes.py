@@ -113,10 +113,16 @@ class Windows:
         hopeful = paired | (on_splitter >= shortest)
 
         repeated, border = self._compare(bucket[hopeful], side, on_splitter[hopeful])
-        periodic = bucket[bucket["periodic_end"] > 0]
-        covering = np.concatenate([repeated, periodic])
-        ends = np.concatenate([self._ends(repeated), periodic["periodic_end"]])
-        return [covering["key"], covering["anchor"] - covering["far"], ends], border
+        return self._spans(repeated, bucket), border
+
+    def condense(self, suffixes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The spans of :meth:`search` for a part of a bucket, and a suffix per distinct window.
+
+        Those suffixes can stand in for the whole part when the rest of the bucket is searched.
+        """
+        ordered = suffixes[multikey_quicksort(suffixes[AHEAD])]
+        repeated, distinct = self._compare(ordered, AHEAD, np.full(len(ordered), self.length))
+        return self._spans(repeated, ordered), distinct
 
     def spelled_out(self, suffixes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The keys, starts and bytes of all windows of the suffixes."""
@@ -141,6 +147,12 @@ class Windows:
     def _ends(self, suffixes: np.ndarray) -> np.ndarray:
         return suffixes["anchor"] - suffixes["near"] + self.length
 
+    def _spans(self, repeated: np.ndarray, searched: np.ndarray) -> list[np.ndarray]:
+        periodic = searched[searched["periodic_end"] > 0]
+        covering = np.concatenate([repeated, periodic])
+        ends = np.concatenate([self._ends(repeated), periodic["periodic_end"]])
+        return [covering["key"], covering["anchor"] - covering["far"], ends]
+
     def _without_periods(self, found: np.ndarray, piece: np.ndarray) -> np.ndarray:
         echoes = 1 + np.flatnonzero(np.diff(piece) == 0)
         for field in ("near", "far", AHEAD, BEHIND):

@@ -15,10 +15,10 @@ from hypothesis import strategies as st
 
 from feedlake.llm import suffix_dedup
 from feedlake.llm.arrays import buffers
-from feedlake.llm.documents import KEY_BYTES
+from feedlake.llm.documents import KEY, KEY_BYTES
 from feedlake.llm.queries import repeated_strings
 from feedlake.llm.suffix_dedup import remove_repeats
-from feedlake.llm.suffixes import Windows, multikey_quicksort
+from feedlake.llm.suffixes import AHEAD, Windows, multikey_quicksort
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -89,6 +89,32 @@ def test_texts_of_two_letters_in_tiny_buckets(spark, monkeypatch, length, most_r
     assert_exact(spark, list(enumerate(texts)), length, bucket_size=8)
 
 
+def test_copies_that_no_splitter_divides_are_searched_in_bounded_memory(monkeypatch):
+    windows, text, sorted_at_once = Windows(200), prose("copied", 150), []
+    keys = np.arange(600 * KEY_BYTES // 4, dtype=np.uint32).view(np.uint8).reshape(600, -1)
+    parts = (next(windows.suffixes(*buffers(pa.array([text])), key[None])) for key in keys)
+
+    def watched_sort(strings: np.ndarray) -> np.ndarray:
+        sorted_at_once.append(len(strings))
+        return multikey_quicksort(strings)
+
+    monkeypatch.setattr("feedlake.llm.suffixes.multikey_quicksort", watched_sort)
+    found = pa.Table.from_batches(suffix_dedup._search_bucket(windows, parts, AHEAD, [], room=100))
+    covered = found.group_by(KEY).aggregate([("start", "min"), ("end", "max")]).drop(KEY)
+    assert covered.to_pylist() == [{"start_min": 0, "end_max": len(text)}] * len(keys)
+    assert max(sorted_at_once) < 150
+
+
+def test_overfull_buckets_give_the_same_spans(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", 2)
+    passages, draw = [prose(n, 60, "bb") for n in range(4)], random.Random(2)
+    texts = [
+        f"{prose(n, 9)}{draw.choice(passages)[draw.randrange(120) :]}{prose(-n, 9)}"
+        for n in range(1, 120)
+    ]
+    assert_exact(spark, list(enumerate([*texts, *["ab" * 300] * 20])), 200, bucket_size=4)
+
+
 def test_a_very_long_text_that_repeats_itself(spark):
     start = prose("long", 30_000)
     assert_exact(spark, [(1, start + "-" * 150_000 + start[65_400:65_700] + ".")], 200, 500)
