@@ -19,13 +19,14 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.constants import union_all
 from feedlake.llm.arrays import offsets_of, owners, portions, run_offsets, spread
-from feedlake.llm.documents import KEY, attach, keyed_texts
-from feedlake.llm.tasks import Batches, map_batches, text_portions
+from feedlake.llm.documents import KEY, attach, keyed_texts, unused_name
+from feedlake.llm.tasks import map_texts
 from feedlake.llm.wand import BlockMaxIndex
 from feedlake.llm.words import ALPHANUMERIC, split_words
 from feedlake.scaling.scratch import Scratch, materialize
@@ -72,42 +73,47 @@ def find_leaks(
     Case (A to Z), punctuation and spacing are ignored. The list is sorted, and empty for a clean,
     null or empty text. Items without words match nothing, and repeated items are listed once.
 
-    One broadcast index holds about ``index_bytes`` of items. A larger benchmark is searched in
-    several passes, with the same result. See :mod:`feedlake.llm` for the rules on ids, repeated
-    rows and columns.
+    One broadcast index holds about ``index_bytes`` of items, and is searched as the documents are
+    read, without a shuffle. A larger benchmark takes one more pass per index and a join, with the
+    same result. See :mod:`feedlake.llm` for the rules on ids, repeated rows and columns.
     """
     spark = docs.sparkSession
     answer = F.lit(None).cast("string") if answer is None else answer
     items = items.select("item_id", question, answer).toDF("item_id", "question", "answer")
-    items = items.withColumn("text", F.concat_ws(" ", "question", "answer"))
-    items = items.where(F.col("text").rlike(r"[\p{Alnum}\P{ASCII}]")).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes)
-    schema = (
-        f"{KEY} binary, item_id {items.schema['item_id'].dataType.simpleString()},"
-        " question_overlap double, answer_overlap double"
+    leak = (
+        f"struct<item_id: {items.schema['item_id'].dataType.simpleString()},"
+        " question_overlap: double, answer_overlap: double>"
     )
 
-    with Scratch(spark, "leaks") as scratch:
-        found = []
-        for block in range(blocks):
-            some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-            if len(some):
-                found.append(_search(docs, _ItemIndex(some, rule), schema, scratch))
-        leak = F.struct("item_id", "question_overlap", "answer_overlap")
-        leaks = F.sort_array(F.collect_set(leak)).alias("leaks")
-        listed = materialize(union_all(spark, found, schema).groupBy(KEY).agg(leaks))
-    return attach(docs, listed).withColumn("leaks", F.coalesce("leaks", F.array()))
-
-
-def _search(docs: DataFrame, index: _ItemIndex, schema: str, scratch: Scratch) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    def search(rows: DataFrame, index: Broadcast[_ItemIndex]) -> DataFrame:
+        return map_texts(rows, lambda texts: index.value.leaks(texts), f"leaks array<{leak}>")
 
-    def search(batches: Batches) -> Batches:
-        return map(shared.value.leaks, text_portions(batches))
-
-    found = scratch.keep(map_batches(keyed_texts(docs), search, schema))
-    shared.destroy()
-    return found
+    indexes = map(spark.sparkContext.broadcast, _indexes(items, rule, index_bytes))
+    if (first := next(indexes, None)) is None:
+        return docs.drop("leaks").withColumn("leaks", F.array().cast(f"array<{leak}>"))
+    checked, further, more = search(docs, first), [], unused_name(docs, "more_leaks")
+    with Scratch(spark, "leaks") as scratch:
+        for index in indexes:
+            found = search(keyed_texts(docs), index).select(KEY, F.explode("leaks").alias("leak"))
+            further.append(scratch.keep(found))
+            index.destroy()
+        if not further:
+            return checked.withColumn("leaks", F.sort_array("leaks"))
+        found = union_all(spark, further, f"{KEY} binary, leak {leak}")
+        listed = materialize(found.groupBy(KEY).agg(F.collect_set("leak").alias(more)))
+    leaks = F.sort_array(F.concat("leaks", F.coalesce(more, F.array())))
+    return attach(checked, listed).withColumn("leaks", leaks).drop(more)
+
+
+def _indexes(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[_ItemIndex]:
+    """Indexes, built one at a time, that together hold each distinct item with words once."""
+    items = items.withColumn("text", F.concat_ws(" ", "question", "answer"))
+    items = items.where(F.col("text").rlike(r"[\p{Alnum}\P{ASCII}]")).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes)
+    for block in range(blocks):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
+        if len(some):
+            yield _ItemIndex(some, rule)
 
 
 class _ItemIndex:
@@ -125,23 +131,21 @@ class _ItemIndex:
         hashes = _run_hashes(self._ids, begins, self._runs[item])
         self._run_hashes = pd.Index(np.unique(hashes + item))
 
-    def leaks(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """One row for each document of a portion and each item that it holds."""
-        words = split_words(docs["text"], ALPHANUMERIC)
+    def leaks(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """For each text of a portion, the list of the items that it holds."""
+        words = split_words(texts, ALPHANUMERIC)
         ids = words.ids(self._vocabulary)
         leaks = []
         for doc, pairs in groupby(sorted(set(self._suspects(ids, words.offsets))), itemgetter(0)):
             text = ids[words.offsets[doc] : words.offsets[doc + 1]].tolist()
             leaks += [(doc, *leak) for leak in self._verify(text, [item for _, item in pairs])]
         doc, item, question, answer = np.array(leaks).reshape(-1, 4).T.copy()
-        return pa.record_batch(
-            {
-                KEY: docs[KEY].take(doc.astype(int)),
-                "item_id": self._item_ids.take(item.astype(int)),
-                "question_overlap": question,
-                "answer_overlap": answer,
-            }
+        found = pa.StructArray.from_arrays(
+            [self._item_ids.take(item.astype(int)), question, answer],
+            ["item_id", "question_overlap", "answer_overlap"],
         )
+        offsets = np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)
+        return {"leaks": pa.ListArray.from_arrays(offsets, found)}
 
     def _build_index(self, run_item: np.ndarray, run_begins: np.ndarray) -> BlockMaxIndex:
         """BM25 weights, scaled for each item so that its weakest run just reaches the threshold."""

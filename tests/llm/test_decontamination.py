@@ -10,6 +10,7 @@ import pytest
 from feedlake.llm.decontamination import find_leaks
 from feedlake.llm.queries import benchmark_leaks
 from feedlake.llm.wand import BlockMaxIndex
+from tests.helpers import physical_plan
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, alphanumeric_words, documents, prose
 
@@ -79,6 +80,14 @@ def test_questions_and_answers_are_measured_apart(spark):
     assert leaks == [[(7, 1.0, 0.0)], [(7, 0.0, 1.0)], [(7, 1.0, 1.0)]]
 
 
+def test_one_index_is_searched_in_one_scan_without_a_shuffle(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    checked = find_leaks(docs, items_of(spark, [(1, prose("item", 20))]))
+    plan = physical_plan(checked.where("size(leaks) = 0"))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
+
+
 def test_the_query_on_sample_documents(spark, sample_dir):
     items = [tuple(item.values()) for item in corpus.sample_table(sample_dir, "benchmark")]
     docs = corpus.sample_table(sample_dir)
