@@ -1,10 +1,10 @@
-"""White space and letter case, as the feed format defines them."""
+"""White space and letter case, as the feed format defines them, and column names."""
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -54,3 +54,11 @@ def code_word(text: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A column name in backticks, so that its dots and spaces mean nothing to Spark."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(wish: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with none of the tables' own."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import quoted
+from feedlake.functions.text import quoted, unused_name
 from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import block_rows, fits_broadcast, fits_one_task, shuffle_partitions
 
@@ -53,14 +54,14 @@ def skew_join(
         right = F.broadcast(right)
     else:
         if hot := _hot_keys(left if keys_like is None else keys_like, keys):
-            salts.append("join_salt")
+            salts.append(unused_name("join_salt", left, right))
             left, right = _salted(left, right, keys, hot, salts[-1])
         if right_like is not None and (hot := _hot_keys(right_like.dropna(subset=keys), keys)):
-            salts.append("second_join_salt")
+            salts.append(unused_name("second_join_salt", left, right))
             right, left = _salted(right, left, keys, hot, salts[-1])
             surely_matched = F.expr(_hash_of(keys)).isin(*hot)
 
-    renamed = {key: f"right_{key}" for key in (*keys, *salts)}
+    renamed = {key: unused_name(f"right_{key}", left, right) for key in (*keys, *salts)}
     match = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         match.append(condition)
@@ -129,7 +130,8 @@ def _salted(
     count = F.expr(f"if({key} IN ({listed}), map({counts})[{key}], 1)")
     # Unlike a random number, this salt is the same when a lost task is run again. The partition
     # id spreads even rows that are copies of each other.
-    varying = next((name for name in spread.columns if name not in keys), keys[0])
+    hashable = (name for name, kind in spread.dtypes if not re.search("map<|variant", kind))
+    varying = next((name for name in hashable if name not in keys), keys[0])
     draw = F.xxhash64(F.lit(salt), F.spark_partition_id(), quoted(varying))
     return (
         spread.withColumn(salt, F.pmod(draw, count).cast("int")),

@@ -70,6 +70,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
     assert bag(joined) == bag(left.join(right, "key", how))
 
 
+def test_a_salted_join_keeps_columns_of_any_name_and_type(spark, skewed, as_if_huge):
+    own = ["map(1, 2) AS tags", "key", "time AS Join_Salt", "mark AS right_key"]
+    left = skewed.selectExpr(*own)
+    joined = skew_join(left, spark.range(500).toDF("key"), "key")
+    assert "join_salt_" in physical_plan(joined) and joined.columns == left.columns
+    assert bag(joined.drop("tags")) == bag(skewed)
+
+
 def test_a_hot_key_is_spread_when_the_other_side_is_too_large_to_broadcast(spark, skewed):
     even = spark.range(500).toDF("key")
     assert "BroadcastHashJoin" in physical_plan(skew_join(skewed, even, "key"))
