@@ -90,12 +90,14 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     there are. The columns of ``keys`` must have the same types in both tables.
     """
     hashed = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS).alias("sieve_word")
+    place, bits = (unused_name(name, rows, keys) for name in ("sieve_word", "sieve_bits"))
+    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS).alias(place)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("sieve_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bitmap), "sieve_word", "left")
-    possible = F.coalesce("sieve_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return probed.where(possible).select(rows.columns), probed.where(~possible).select(rows.columns)
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias(bits))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), place, "left")
+    possible = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0
+    own = list(map(quoted, rows.columns))
+    return probed.where(possible).select(own), probed.where(~possible).select(own)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
