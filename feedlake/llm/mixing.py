@@ -3,6 +3,9 @@
 A source whose target is 2.4 times its size gives every document twice. The other 0.4 is drawn
 without replacement as by Efraimidis and Spirakis (2006): each document gets an exponential key
 divided by its quality, and documents are taken in the order of their keys until the budget is met.
+
+Only keys and sizes are sorted. That gives each source's last key taken, against which a document
+is then judged where it lies, so no text is shuffled while the sources are few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.constants import inline_table
-from feedlake.llm.documents import KEY, attach, document_key, uniform
+from feedlake.functions.text import unused_name
+from feedlake.llm.documents import KEY, document_key, uniform
 from feedlake.scaling.blocks import BLOCK, in_blocks
 from feedlake.scaling.joins import skew_join
 from feedlake.scaling.scans import scan
@@ -77,35 +81,44 @@ def plan_mix(
     other sources by weight. A source then misses its target by at most half a document.
 
     A null source is a source of its own, and one without words or without a positive weight gives
-    nothing. Copies of one row are drawn together, as one document of their total size and highest
-    quality. Equal keys are ordered by content, so reruns agree however the input is partitioned.
-    See :mod:`feedlake.llm` for the rules on ids and columns.
+    nothing. Copies of one row are drawn together, as one document of their total size. Equal keys
+    are ordered by content, so reruns agree however the input is partitioned. For that, ``quality``
+    must follow from the row alone. See :mod:`feedlake.llm` for the rules on ids and columns.
     """
-    sized = docs.select(
-        _row_key().alias(KEY),
-        "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (F.lit(1) if quality is None else quality).cast("double").alias("quality"),
-    )
-    distinct = sized.groupBy(KEY, "source", "size").agg(
-        F.sum("size").alias("words"), F.max(F.nanvl("quality", F.lit(0.0))).alias("quality")
-    )
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    lot, source_key = _lot(F.lit(1) if quality is None else quality, seed), F.expr(_SOURCE_KEY)
+    lots = docs.groupBy("source", lot.alias("lot")).agg(F.sum(size).alias("words"))
     with Scratch(docs.sparkSession, "mix") as scratch:
-        rows = scratch.keep(distinct.withColumn("source_key", F.expr(_SOURCE_KEY)))
-        sources = rows.groupBy("source", "source_key").agg(
+        lots = scratch.keep(lots.withColumn("source_key", source_key))
+        sources = lots.groupBy("source", "source_key").agg(
             F.sum("words").alias("source_size"), F.count("*").alias("documents")
         )
         weighted = scratch.keep(weights(scratch.keep(sources)))
-        targets = _with_targets(weighted, budget, max_epochs).drop("source")
-        drawn = _draw(skew_join(rows, targets, "source_key"), seed)
-        plan = materialize(drawn.select(KEY, "size", "source_size", "target", "repeats"))
-    return attach(docs, plan, _row_key())
+        quotas = materialize(_quotas(lots, _with_targets(weighted, budget, max_epochs)))
+
+    key, name = unused_name("source_key", docs), unused_name("quota", docs)
+    quota = F.col(name)
+    figures = {
+        "size": size,
+        "source_size": quota["source_size"],
+        "target": quota["target"],
+        "repeats": quota["epochs"] + F.when(quota["last_lot"] >= lot, 1).otherwise(0),
+    }
+    judged = skew_join(docs.withColumn(key, source_key), quotas.toDF(key, name), key)
+    return judged.withColumns(figures).drop(key, name)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options: object) -> DataFrame:
     """The rows of :func:`plan_mix`, each as often as it is taken, with its ``epoch`` from 0."""
-    taken = plan_mix(docs, weights, **options).where("repeats > 0")
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)))
+    epochs = F.slice(F.sequence(F.lit(0), "repeats"), 1, F.col("repeats"))
+    return plan_mix(docs, weights, **options).withColumn("epoch", F.explode(epochs))
+
+
+def _lot(quality: Column, seed: int) -> Column:
+    """A document's exponential key, ``draw``, and a digest that orders equal ones."""
+    known = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LOWEST_QUALITY))
+    draw = -F.log(uniform(F.lit(seed), _row_key())) / F.least(known, F.lit(1 / LOWEST_QUALITY))
+    return F.struct(draw.alias("draw"), _row_key().alias(KEY))
 
 
 def _row_key() -> Column:
@@ -129,14 +142,17 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
         level = raised
 
 
-def _draw(rows: DataFrame, seed: int) -> DataFrame:
-    quality = F.least(F.greatest("quality", F.lit(LOWEST_QUALITY)), F.lit(1 / LOWEST_QUALITY))
-    keyed = rows.withColumn("draw", -F.log(uniform(F.lit(seed), KEY)) / quality)
-    # A source of n documents falls into some multiple of √n blocks, each with under √n of them.
-    blocked = keyed.withColumn(BLOCK, F.floor(F.log("draw") * F.sqrt("documents")))
-    summed = scan(blocked, ["source_key"], ["draw", KEY], total={"before": F.col("words")})
-
+def _quotas(lots: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each source's key and ``quota``: its figures, whole ``epochs`` and ``last_lot`` taken."""
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    remainder = F.col("target") - epochs * F.col("source_size")
-    chosen = F.col("before") + F.col("words") / 2 < remainder
-    return summed.withColumn("repeats", (epochs + chosen.cast("int")).cast("int"))
+    targets = targets.drop("source").withColumn("epochs", epochs.cast("int"))
+    # A source of n documents falls into some multiple of √n blocks, each with under √n of them.
+    block = F.floor(F.log("lot.draw") * F.sqrt("documents"))
+    blocked = skew_join(lots, targets, "source_key").withColumn(BLOCK, block)
+    summed = scan(blocked, ["source_key"], ["lot"], total={"before": F.col("words")})
+
+    remainder = F.col("target") - F.col("epochs") * F.col("source_size")
+    chosen = summed.where(F.col("before") + F.col("words") / 2 < remainder)
+    last = chosen.groupBy("source_key").agg(F.max("lot").alias("last_lot"))
+    quota = F.struct("source_size", "target", "epochs", "last_lot").alias("quota")
+    return targets.join(last, "source_key", "left").select("source_key", quota)

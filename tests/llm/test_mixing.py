@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.mixing import cycling_weights, fixed_weights, mix_sources, plan_mix, prose_share
 from feedlake.llm.queries import source_mix
-from tests.helpers import bag
+from feedlake.scaling.scratch import materialize
+from feedlake.session import session_settings
+from tests.helpers import bag, physical_plan
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -83,5 +85,16 @@ def test_quality_sets_the_odds_of_the_partial_epoch(spark):
     assert 3 < taken[1, "web", "4"] / taken[1, "web", "1"] < 5
 
 
+def test_the_mix_follows_the_plan_and_shuffles_no_text(spark):
+    rows = [(n, prose(n, 1 + n % 7), "abc"[n % 3]) for n in range(3000)]
+    docs, weights = materialize(documents(spark, rows, "source")), cycling_weights((3, 1, 2))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        mixed = mix_sources(docs, weights, budget=1.2)
+        assert "hashpartitioning" not in physical_plan(mixed)
+        taken = bag(mixed, "doc_id", "epoch")
+    plan = plan_mix(docs, weights, budget=1.2).collect()
+    assert taken == bag([(row.doc_id, epoch) for row in plan for epoch in range(row.repeats)])
+
+
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, [], "source"), cycling_weights([1])).collect() == []
