@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.constants import union_all
+from feedlake.functions.text import unused_name
 from feedlake.llm.arrays import offsets_of, owners, portions, run_offsets, spread
-from feedlake.llm.documents import KEY, attach, keyed_texts, unused_name
+from feedlake.llm.documents import KEY, attach, keyed_texts
 from feedlake.llm.tasks import map_texts
 from feedlake.llm.wand import BlockMaxIndex
 from feedlake.llm.words import ALPHANUMERIC, split_words
@@ -91,7 +92,7 @@ def find_leaks(
     indexes = map(spark.sparkContext.broadcast, _indexes(items, rule, index_bytes))
     if (first := next(indexes, None)) is None:
         return docs.drop("leaks").withColumn("leaks", F.array().cast(f"array<{leak}>"))
-    checked, further, more = search(docs, first), [], unused_name(docs, "more_leaks")
+    checked, further, more = search(docs, first), [], unused_name("more_leaks", docs)
     with Scratch(spark, "leaks") as scratch:
         for index in indexes:
             found = search(keyed_texts(docs), index).select(KEY, F.explode("leaks").alias("leak"))

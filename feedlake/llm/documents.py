@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import unused_name
+from feedlake.scaling.joins import skew_join
 from feedlake.scaling.sizes import estimated_bytes
 from feedlake.sources.dataset import Dataset
 
@@ -41,31 +43,25 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), "text")
 
 
-def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
-    """Add results that have at most one row per key; they are null for a document without one."""
-    name = unused_name(docs)
-    keyed = docs.withColumn(name, document_key() if key is None else key)
-    results = results.withColumnRenamed(KEY, name)
-    added = [column for column in results.columns if column != name]
-    return keyed.drop(*added).join(results, name, "left").drop(name)
+def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add results that have at most one row per key; they are null for a document without one.
+
+    The copies of a much repeated row share a key, and are spread over several tasks.
+    """
+    name = unused_name("key", docs, results)
+    added = [column for column in results.columns if column != KEY]
+    keyed = docs.withColumn(name, document_key()).drop(*added)
+    return skew_join(keyed, results.withColumnRenamed(KEY, name), name, "left").drop(name)
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    name = unused_name(docs)
+    name = unused_name("working", docs)
     # Exploding the one value keeps a later filter on a field from computing the struct again.
     wide = docs.withColumn(name, F.explode(F.array(struct)))
     return wide.drop(*wide.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def unused_name(rows: DataFrame, wish: str = "working") -> str:
-    """A name for a working column that clashes with none of the rows' own."""
-    taken = {name.lower() for name in rows.columns}
-    while wish in taken:
-        wish += "_"
-    return wish
-
-
 def uniform(*values: Column | str) -> Column:
     """A repeatable draw from the open interval (0, 1), determined by the values."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) * 2.0**-52

@@ -24,13 +24,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import quoted
+from feedlake.functions.text import quoted, unused_name
 from feedlake.llm.arrays import find, offsets_of, portions, run_offsets, spread, whole_groups
-from feedlake.llm.documents import KEY, attach, document_key, unused_name
+from feedlake.llm.documents import KEY, attach, document_key
 from feedlake.llm.tasks import Batches, map_batches, map_texts
 from feedlake.llm.words import BETWEEN_SPACES, split_words
 from feedlake.scaling.graphs import connected_components
-from feedlake.scaling.joins import skew_join
+from feedlake.scaling.joins import sieve, skew_join
 from feedlake.scaling.scratch import Scratch, materialize
 from feedlake.scaling.sizes import Tally, shuffle_partitions
 
@@ -70,18 +70,27 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of :func:`near_duplicate_groups`, with its own columns.
 
     It is the row with the lowest id, null last. Rows that tie are decided by their content.
+    While under about 10**8 rows are dropped, a bitmap of them spares most other texts the shuffle.
     """
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    groups = _groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col(KEY) == F.col(f"leader.{KEY}")).select(F.col(KEY).alias(key))
+    key, place = unused_name("key", docs), unused_name("place", docs)
+    groups = _groups(docs, shingle_words, max_distance).select(
+        F.col(KEY).alias(key), (F.col(KEY) == F.col(f"leader.{KEY}")).alias("leads")
+    )
+    contested = materialize(groups.groupBy(key, "leads").count().where("NOT leads OR count > 1"))
+    suspects, clear = sieve(docs.withColumn(key, document_key()), contested.select(key))
+    cleared = skew_join(suspects, contested.select(key), key, "left_anti", keys_like=groups)
+    kept = clear.union(cleared)
+
+    repeated_leaders = contested.where("leads").select(key)
+    if repeated_leaders.isEmpty():
+        return kept.drop(key)
     rest = F.struct(*[quoted(name) for name in docs.columns if name != "text"]).cast("string")
-    return (
-        docs.withColumn(key, document_key())
-        .join(leaders, key, "left_semi")
+    first_copies = (
+        skew_join(suspects, materialize(repeated_leaders), key, "left_semi", keys_like=groups)
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
         .where(F.col(place) == 1)
-        .drop(key, place)
     )
+    return kept.union(first_copies.drop(place)).drop(key)
 
 
 def fingerprint_links(fingerprints: DataFrame, count: int, max_distance: int = 2) -> DataFrame:

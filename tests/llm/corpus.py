@@ -20,6 +20,7 @@ SYLLABLES = {
 #: Names that the operators use for results or for their own work.
 CLASHING = (
     "score spans leaks size target fingerprint doc_key working key place block others weight draw"
+    " lot quota source_key more_leaks join_salt right_key"
 ).split()
 
 #: Pairs of id and text: nulls, blanks, a repeated row, a shared id and unusual characters.

@@ -15,6 +15,9 @@ import xxhash
 from feedlake.llm import simhash as anchor_join
 from feedlake.llm.queries import near_duplicates
 from feedlake.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from feedlake.scaling.scratch import materialize
+from feedlake.session import session_settings
+from tests.helpers import largest_share, logged_events, task_total
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -92,6 +95,23 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept) == Counter([-3, -4, -5, -6, -6, None, 2**63 - 1])
 
 
+def test_only_the_texts_of_dropped_copies_are_shuffled(spark, as_if_huge, tmp_path):
+    docs = materialize(documents(spark, [(n, prose(n % 200, 50)) for n in range(205)]))
+    kept = drop_near_duplicates(docs)
+    with logged_events(spark, tmp_path) as events:
+        assert sorted(row.doc_id for row in kept.collect()) == [*range(200)]
+    assert task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") <= 4 * 5
+
+
+def test_a_much_repeated_row_does_not_meet_in_one_task(spark, as_if_huge):
+    docs = documents(spark, [(n, prose(n, 9)) for n in range(300)] + [(-1, "said often")] * 900)
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    docs = materialize(docs.repartition(24))
+    with session_settings(spark, many_tasks):
+        assert largest_share(near_duplicate_groups(docs)) < 0.5
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [*range(-1, 300)]
+
+
 def test_the_query_on_sample_documents(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in corpus.sample_table(sample_dir)]
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in expected_groups(rows)]
