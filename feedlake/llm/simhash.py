@@ -243,7 +243,7 @@ class _Anchors:
         residents = np.flatnonzero(self._zones(homes) == zone)
         residents = residents[np.argsort(homes[residents])]
         households = run_offsets(homes[residents])
-        inhabited = pd.Index(homes[residents][households[:-1]])
+        inhabited, hosts = pd.Index(homes[residents][households[:-1]]), np.diff(households)
 
         wanted = syndromes << self._zone_bits | self._zones(visitors) ^ zone
         route = np.searchsorted(self._routes, wanted)
@@ -252,10 +252,11 @@ class _Anchors:
             guest, flip = spread(self._begins[route[part]], self._sizes[route[part]])
             anchor = inhabited.get_indexer(visitors[part][guest] ^ self._flips[flip])
             guest, anchor = guest[anchor >= 0] + part.start, anchor[anchor >= 0]
-            visit, host = spread(households[anchor], np.diff(households)[anchor])
-            guest, host = guest[visit], residents[host]
-            close = _bits_set(visitors[guest] ^ visitors[host]) <= max_distance
-            _unite(parents, guest[close], host[close])
+            for some in portions(hosts[anchor], _VISITS_AT_ONCE):
+                visit, host = spread(households[anchor[some]], hosts[anchor[some]])
+                one, other = guest[some][visit], residents[host]
+                close = _bits_set(visitors[one] ^ visitors[other]) <= max_distance
+                _unite(parents, one[close], other[close])
         linked = np.flatnonzero(parents != np.arange(len(parents)))
         return visitors[linked], visitors[_roots(parents, linked)]
 

@@ -35,7 +35,12 @@ _supplying = threading.Lock()
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that may use this library."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def map_texts(
@@ -55,6 +60,7 @@ def map_texts(
     def in_portions(*columns: pa.Array) -> pa.Array:
         parts = _portions(columns[0], limit)
         results = [work(*(column[part] for column in columns)) for part in parts]
+        _release_memory()
         return pa.concat_arrays([pa.record_batch(result).to_struct_array() for result in results])
 
     return with_fields(docs, F.arrow_udf(in_portions, schema)("text", *also))
@@ -65,8 +71,14 @@ def text_portions(batches: Batches, limit: int = PORTION_BYTES) -> Iterator[pa.R
     for batch in batches:
         for part in _portions(batch["text"], limit):
             yield batch[part]
-        # Arrow would keep the memory of all temporary arrays for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would each keep the memory of their largest temporary arrays."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, where NumPy's arrays lay.
+    pa.system_memory_pool().release_unused()
 
 
 def _prepare(spark: SparkSession) -> None:
