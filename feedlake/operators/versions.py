@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.scaling.joins import skew_join
+from feedlake.scaling.joins import sieve, skew_join
+from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import fits_one_task
 
 _ID_RANGE_BITS = 20
@@ -70,6 +71,23 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str]
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
+def new_rows(
+    stored: DataFrame, arriving: DataFrame, key: str, order: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The first arriving row, by ``order``, of each non-null id that is not stored.
+
+    The ids are shuffled on their own to find those that are repeated or stored. Little more than
+    the rows of those ids is shuffled whole. ``arriving`` is read several times.
+    """
+    arriving = arriving.where(F.isnotnull(key))
+    known = near_ids(stored, arriving, key).select(key, F.lit(True).alias("is_stored")).distinct()
+    ids = arriving.groupBy(key).agg((F.count("*") > 1).alias("is_repeated"))
+    contested = scratch.keep(ids.join(known, key, "left").where("is_repeated OR is_stored"))
+    suspect, clear = sieve(arriving, contested.select(key))
+    firsts = least_per_key(suspect, [key], order)
+    return clear.unionByName(firsts.join(contested.where("is_stored"), key, "left_anti"))
+
+
 def near_ids(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
     """At least the stored rows that share an id, or the lack of one, with an arriving row.
 

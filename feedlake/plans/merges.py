@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.constants import inline_table
 from feedlake.operators.conform import conform_to_schema
-from feedlake.operators.versions import greatest_per_key, least_per_key, near_ids, upsert
+from feedlake.operators.versions import greatest_per_key, new_rows, upsert
 from feedlake.plans.staging import LoadReport, split_typed
 from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.joins import skew_join
+from feedlake.scaling.scratch import Scratch
 from feedlake.scaling.sizes import Tally, estimated_bytes
 from feedlake.schemas import EXTRACT_ORDER, FILE_KEY, LINE_KEY, TableSpec
 from feedlake.sources.outline import Feed
@@ -49,13 +50,12 @@ def merge_feed(
 
         def merge(table: TableSpec) -> int:
             rows = conform_to_schema(split.rows(table.name), table.schema, LINE_KEY)
-            pick = greatest_per_key if table in upserted else least_per_key
-            winners = pick(rows, [table.key], LINE_KEY).drop("line_no")
-            arriving = split.scratch.keep(winners).where(F.isnotnull(table.key))
             if table in appended:
-                inserted = _append_new(store, table, arriving)
+                inserted = _append_new(store, table, rows, split.scratch)
                 on_change(table, last_inserted(store, table))
                 return inserted
+            winners = greatest_per_key(rows, [table.key], LINE_KEY).drop("line_no")
+            arriving = split.scratch.keep_packed(winners).where(F.isnotnull(table.key))
             upsert_table(store, table, arriving.select(*table.columns, *FILE_KEY), FILE_KEY)
             on_change(table, arriving)
             return arriving.count()
@@ -118,9 +118,9 @@ def stored_or_empty(store: TableStore, table: TableSpec) -> DataFrame:
     return inline_table(store.spark, [], table.schema)
 
 
-def _append_new(store: SwapStore, table: TableSpec, arriving: DataFrame) -> int:
-    stored = near_ids(stored_or_empty(store, table), arriving, table.key)
-    new = arriving.join(stored.select(table.key).distinct(), table.key, "left_anti")
+def _append_new(store: SwapStore, table: TableSpec, rows: DataFrame, scratch: Scratch) -> int:
+    arriving = scratch.keep_packed(rows)
+    new = new_rows(stored_or_empty(store, table), arriving, table.key, LINE_KEY, scratch)
     tally = Tally(new.select(*table.columns, *FILE_KEY), inserted=F.lit(1))
     store.overwrite(tally.rows, table.name + INSERTED)
     store.append(last_inserted(store, table).select(table.columns), table.name)

@@ -233,4 +233,6 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy_and_feed(data: Dataset, *names: str) -> list:
     """What a merge starts from: a store with copies of the named tables, and the feed's files."""
-    return side_by_side(data.spark, lambda: data.working_copy(*names), data.feed_files)
+    return side_by_side(
+        data.spark, lambda: data.working_copy(*names), lambda: data.feed_files("gzip")
+    )

@@ -58,7 +58,7 @@ class SplitFeed:
         self._shuffled = not reaches_by_broadcast(routed)
         if self._shuffled:
             rows = self._in_feed.drop("names", "doubled")
-            self._in_feed = scratch.keep(rows, partition_by=["table_name", "feed_date"])
+            self._in_feed = scratch.keep_packed(rows, partition_by=["table_name", "feed_date"])
 
     def without_files(self, files: DataFrame) -> SplitFeed:
         """The same feed without some files. No line is shuffled again for this."""
@@ -138,7 +138,7 @@ class SplitFeed:
         if self._shuffled:
             return
         rows = self._in_feed.where(F.col("table_name").isin(sorted(tables)))
-        self._staged = self.scratch.keep(rows.drop("names", "doubled"), partition_by=layout)
+        self._staged = self.scratch.keep_packed(rows.drop("names", "doubled"), partition_by=layout)
         self._staged_tables = tables
 
 

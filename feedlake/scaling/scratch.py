@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.files import Folder, escape_glob
 from feedlake.scaling.sizes import fits_one_task
-from feedlake.session import session_defaults
+from feedlake.session import dense_parquet, session_defaults
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -69,6 +69,10 @@ class Scratch(Folder):
         with session_defaults(self.spark, _FREE_SHUFFLES):
             return self.keep(rows)
 
+    def keep_packed(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """:meth:`keep` for bulky rows, compressed as tightly as a stored table."""
+        return self.keep(rows, partition_by, **dense_parquet(self.spark))
+
     def keep_unpacked(self, rows: DataFrame) -> DataFrame:
         """:meth:`keep` without compression, so that repetitive rows do not pass for small."""
         return self.keep(rows, **{"compression": "none", "parquet.enable.dictionary": "false"})

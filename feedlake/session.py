@@ -35,6 +35,12 @@ def local_session(cores: int = 4, settings: Mapping[str, str] | None = None) ->
     )
 
 
+def dense_parquet(spark: SparkSession) -> dict[str, str]:
+    """Write options for Zstandard, which packs tighter than Snappy, unless a codec is set."""
+    chosen = spark.conf.get("spark.sql.parquet.compression.codec", None)
+    return {} if chosen else {"compression": "zstd"}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings for the length of a ``with`` block."""

@@ -69,10 +69,10 @@ class Dataset:
         """The archived feed, whose lines keep their archived numbers."""
         return read_archive(self.archive())
 
-    def feed_files(self) -> str:
+    def feed_files(self, compression: str | None = None) -> str:
         """Restore the archived feed and return its location. No lines make one empty file."""
         location = self._restored.enter_context(Scratch(self.spark, "files")).child("feed")
-        export_feed(self.archive(), location)
+        export_feed(self.archive(), location, compression)
         if not (restored := Folder(self.spark, location)).has("feed_date=*"):
             restored.create("empty.txt")
         return location

@@ -134,12 +134,13 @@ def open_feed(spark: SparkSession, feed: Feed | str) -> Iterator[Feed]:
         opened.require_unchanged()
 
 
-def export_feed(archive: DataFrame, location: str) -> None:
+def export_feed(archive: DataFrame, location: str, compression: str | None = None) -> None:
     """Write an archive table back to text files at a new location, byte for byte.
 
     The layout is ``feed_date=<date>/piece=<number>-<name>/``. A long file is written as
     several pieces in parallel, and :func:`read_feed` reads them as one file again. A name that is
     too long for a folder is replaced by a digest, which the table ``_long_names`` resolves.
+    ``compression``, such as ``"gzip"``, applies to each piece, so reading stays parallel.
     """
     folder = Folder(archive.sparkSession, location)
     if folder.exists():
@@ -163,7 +164,7 @@ def export_feed(archive: DataFrame, location: str) -> None:
         .select("feed_date", "piece", "line_text")
     )
     writer = ordered.write.mode("append").option("maxRecordsPerFile", 0)
-    writer.partitionBy("feed_date", "piece").text(location)
+    writer.partitionBy("feed_date", "piece").text(location, compression=compression)
 
 
 def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

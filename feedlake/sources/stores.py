@@ -21,6 +21,7 @@ from feedlake.files import Folder, escape_glob
 from feedlake.functions.constants import inline_table
 from feedlake.scaling.concurrency import run_together
 from feedlake.scaling.sizes import Tally, estimated_bytes
+from feedlake.session import dense_parquet
 from feedlake.sources.changes import Changes
 
 #: Changes that reach this share of a table's size are worth a rewrite of the table.
@@ -179,12 +180,16 @@ class FolderStore(TableStore):
 
     An overwrite is written to ``<root>/_idle/<table>``, and the two folders change places once it
     is complete. Once :meth:`amend` has replaced rows, only :meth:`read` gives the current table,
-    until :meth:`compact` folds the changes in.
+    until :meth:`compact` folds the changes in. Parquet files are compressed with Zstandard unless
+    the options or the session name a codec.
     """
 
     def __init__(self, spark: SparkSession, root: str, **settings):
         super().__init__(spark, **settings)
         self.root = Folder(spark, root)
+        has_codec = any(option.lower().endswith("compression") for option in self.options)
+        if self.format == "parquet" and not has_codec:
+            self.options |= dense_parquet(spark)
 
     def exists(self, name: str) -> bool:
         live = self._live(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from feedlake.functions.constants import inline_table
 from feedlake.operators.details import SILVER_SCHEMA, transaction_details
 from feedlake.operators.versions import near_ids
+from feedlake.plans import queries
 from feedlake.plans.chains import feed_to_silver, read_deliveries, run_daily
 from feedlake.plans.merges import apply_extracts, last_inserted, merge_feed
 from feedlake.plans.purge import purge_former_customers
 from feedlake.plans.silver import SILVER, append_to_silver, build_silver, refresh_silver
 from feedlake.plans.typed_load import load_typed
 from feedlake.schemas import ACCOUNTS, CUSTOMERS, DATE, ID, SILVER_INPUTS, TRANSACTIONS, extended
+from feedlake.session import session_settings
 from feedlake.sources.dataset import Dataset
 from feedlake.sources.stores import FolderStore, LayoutError, SwapStore
 from tests.helpers import bag, files_of, logged_events, section, table_of, task_total
@@ -227,3 +230,49 @@ def test_one_old_id_does_not_pull_in_the_whole_stored_table(spark, as_if_huge):
     stored = spark.range(0, 10**12, 10**9).selectExpr("nullif(id, 0) AS id")
     arriving = inline_table(spark, [[None], [10**9], [998 * 10**9], [10**12]], "id bigint")
     assert bag(near_ids(stored, arriving, "id")) == bag([(None,), (10**9,), (998 * 10**9,)])
+
+
+def test_an_append_shuffles_whole_rows_only_for_repeated_or_stored_ids(
+    spark, store, deliver, tmp_path
+):
+    # Made-up descriptions that do not compress, so that they dominate any shuffle they pass.
+    texts = {n: random.Random(n).randbytes(1000).hex() for n in range(1, 1001)}
+    rows = [f"{n}|1|||||||{text}" for n, text in texts.items()]
+    feed = deliver(a=section(TRANSACTIONS, *rows, "5|2", "6|2", "|2"))
+    with logged_events(spark, tmp_path) as events:
+        merge_feed(spark, feed, store, appended=[TRANSACTIONS])
+
+    inserted = bag(last_inserted(store, TRANSACTIONS), "transactionid", "description")
+    assert inserted == bag([(n, text) for n, text in texts.items() if n > 5])
+    shuffled = task_total(events, "Shuffle Write Metrics", "Shuffle Bytes Written")
+    assert shuffled < sum(map(len, rows)) / 10
+
+
+@pytest.mark.parametrize(
+    ("options", "settings", "codec"),
+    [
+        ({}, {}, "ZSTD"),
+        ({"compression": "gzip"}, {}, "GZIP"),
+        ({}, {"spark.sql.parquet.compression.codec": "snappy"}, "SNAPPY"),
+    ],
+)
+def test_the_daily_run_stores_zstandard_unless_a_codec_is_chosen(
+    spark, deliver, tmp_path, options, settings, codec
+):
+    feed = deliver(a="".join(section(table, "1|1") for table in SILVER_INPUTS))
+    with session_settings(spark, settings):
+        run_daily(spark, feed, SwapStore(spark, str(tmp_path), options=options))
+    footers = [footer for footer in map(pq.read_metadata, files_of(tmp_path)) if footer.num_rows]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {codec}
+
+
+def test_a_merge_from_an_archive_writes_less_than_the_plain_text(spark, tmp_path):
+    text = section(TRANSACTIONS, *[f"{n}|1|||||||{'rent ' * 400}" for n in range(500)])
+    lines = [("2026-01-01", "a.txt", n, line) for n, line in enumerate(text.splitlines())]
+    archive = "feed_date date, file_name string, line_no bigint, line_text string"
+    inline_table(spark, lines, archive).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    table_of(spark, TRANSACTIONS.schema).write.parquet(f"{tmp_path}/bank_transactions.parquet")
+    with logged_events(spark, tmp_path) as events:
+        inserted = queries.feed_merge_transactions(spark, str(tmp_path))
+    assert bag(inserted, "transactionid") == bag([(n,) for n in range(500)])
+    assert task_total(events, "Output Metrics", "Bytes Written") < len(text) / 4
