@@ -5,6 +5,9 @@ kind, the time of day, the currency, and the *pace*, the number of payees in one
 gives a surprise, the negative logarithm of how likely the transaction is. An account's habits are
 learnt from its *other* transactions, so that an odd one cannot vouch for itself. The first three
 are blended with its segment's, which matter most while the account has little history.
+
+Transactions are shuffled to their accounts once, and windows find the habits there. Accounts too
+busy for one task are summed up instead, and the sums are joined to their transactions.
 """
 
 from __future__ import annotations
@@ -17,8 +20,8 @@ from feedlake.functions.times import day_of
 from feedlake.models.behaviour import CHANNEL_SHARES
 from feedlake.operators.ledger import without_nulls
 from feedlake.operators.versions import one_per_id
-from feedlake.scaling.joins import skew_join
-from feedlake.scaling.scratch import Scratch, materialize
+from feedlake.scaling.joins import has_hot_key, skew_join
+from feedlake.scaling.scratch import materialize
 
 # The segment's habits weigh as much as this many of the account's own transactions.
 _PRIOR_TRANSACTIONS = 5.0
@@ -29,7 +32,8 @@ _MIN_VARIANCE = 0.25**2
 _FURTHER_PAYEE = 0.2
 _UNSEEN_CURRENCY = 0.1
 _HOURS_PER_DAYPART = 6
-_OCCASION = ("accountid", "day", "unit")
+_NO_SEGMENT = {"segment": "unknown"}
+_OCCASION = ("accountid", "unit", "day")
 _CELL = ("kind", "daypart")
 _SHOWN = ("transactionid", "accountid", "transactiondatetime", "amount", "channel")
 
@@ -43,16 +47,17 @@ def score_transactions(
     names the largest surprise. Only sizes above the usual one are surprising. A transaction
     without account or amount has no score.
     """
-    events = transactions.withColumns(_features()).select(*_SHOWN, *_features())
-    with Scratch(transactions.sparkSession, "habits") as scratch:
-        cells = scratch.keep(_account_cells(events, accounts, customers))
-        totals = [F.sum(name).alias(name) for name in ("count", "sum", "squares")]
-        segments = scratch.keep(_habits(cells.groupBy("segment", *_CELL).agg(*totals), "segment"))
-        own = _habits(cells, "accountid", "customerid", "segment").withColumnRenamed("habit", "own")
-        habits = materialize(skew_join(own, segments, ["segment", *_CELL], keys_like=cells))
-    occasions = materialize(_occasions(events))
-
-    size = F.col("size")
+    events = transactions.select(*_SHOWN, *_unit_and_payee())
+    owners = materialize(_owners(accounts, customers))
+    priced = without_nulls(events, "accountid", "amount").withColumns(_features())
+    owned = skew_join(priced, owners, "accountid", "left").fillna(_NO_SEGMENT)
+    segments = materialize(_habits(owned, "segment").withColumnRenamed("own", "habit"))
+
+    apart = has_hot_key(transactions, ["accountid"]) | F.isnull("accountid")
+    ordinary = _by_windows(events.where(~apart), owners)
+    known = ordinary.unionByName(_by_joins(events.where(apart), owners))
+
+    size = _size()
     mean = _blend("sum", size, "of_kind")
     variance = F.greatest(_blend("squares", size**2, "of_kind") - mean**2, F.lit(_MIN_VARIANCE))
     excess = F.when(size > mean, size - mean).when(size <= mean, 0.0)
@@ -65,9 +70,8 @@ def score_transactions(
     }
     named = [F.struct(name, F.lit(name.removesuffix("_surprise"))) for name in surprises]
     largest = F.greatest(*[pair.cast("struct<value double, name string>") for pair in named])
-    known = skew_join(events, habits, ["accountid", *_CELL], "left")
     return (
-        skew_join(known, occasions, _OCCASION, "left", keys_like=events)
+        skew_join(known, segments, ["segment", *_CELL], "left", keys_like=owned)
         .withColumns({"usual_amount": F.round(F.expm1(mean), 2), **surprises})
         .select(*_SHOWN, "customerid", "segment", "usual_amount", *surprises)
         .withColumn("score", sum(map(F.col, surprises)))
@@ -80,72 +84,117 @@ def _features() -> dict[str, Column]:
     channels = [channel.lower() for group in CHANNEL_SHARES.values() for channel in group]
     channel = F.coalesce(F.array_position(F.lit(channels), code_word("channel")), F.lit(0))
     daypart = F.floor(F.hour("transactiondatetime") / _HOURS_PER_DAYPART)
-    by_hand = F.isnotnull("transactiondatetime") & ~code_word("channel").eqNullSafe("automated")
     return {
         "kind": 2 * channel + (F.col("amount") < 0).cast("int"),
         "daypart": F.coalesce(daypart, F.lit(-1)),
-        "size": F.log1p(F.abs("amount")),
         "day": F.coalesce(day_of("transactiondatetime").cast("string"), F.lit("")),
-        "unit": F.coalesce(code_word("currency"), F.lit("")),
-        "payee": F.when(by_hand & (F.col("amount") < 0), F.xxhash64(code_word("description"))),
     }
 
 
-def _occasions(events: DataFrame) -> DataFrame:
-    """The surprises that all of an account's transactions of one day and currency share."""
-    cells = without_nulls(events, "accountid").groupBy(*_OCCASION)
-    payees, account = F.col("payees"), Window.partitionBy("accountid")
-    further = F.greatest(payees - 1, F.lit(0))
+def _unit_and_payee() -> list[Column]:
+    by_hand = F.isnotnull("transactiondatetime") & ~code_word("channel").eqNullSafe("automated")
+    payee = F.when(by_hand & (F.col("amount") < 0), F.xxhash64(code_word("description")))
+    return [F.coalesce(code_word("currency"), F.lit("")).alias("unit"), payee.alias("payee")]
 
-    def elsewhere(figure: Column) -> Column:
-        return F.sum(figure).over(account) - figure
 
-    def others(*same: str) -> Column:
-        return F.sum("count").over(Window.partitionBy("accountid", *same)) - 1 + _UNSEEN_CURRENCY
-
-    chance = (elsewhere(further) + _PRIOR_TRANSACTIONS * _FURTHER_PAYEE) / (
-        elsewhere(payees) + _PRIOR_TRANSACTIONS
-    )
-    return cells.agg(F.count("*").alias("count"), F.count_distinct("payee").alias("payees")).select(
-        *_OCCASION,
-        F.log(others() / others("unit")).alias("currency_surprise"),
-        (further * F.abs(F.log(chance))).alias("pace_surprise"),
-    )
+def _size() -> Column:
+    return F.log1p(F.abs("amount"))
 
 
-def _account_cells(events: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def _owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     holders = one_per_id(accounts.select("accountid", "customerid"), "accountid")
     segments = customers.groupBy("customerid").agg(
         F.max(code_word("customersegment")).alias("segment")
     )
-    owners = skew_join(holders, segments, "customerid", "left", keys_like=accounts)
+    return skew_join(holders, segments, "customerid", "left", keys_like=accounts)
+
+
+def _by_windows(events: DataFrame, owners: DataFrame) -> DataFrame:
+    """The events with their owner, their account's habit and their occasion's surprises."""
+    payee, priced = F.col("payee"), F.isnotnull("amount")
+    before = F.lag(payee).over(Window.partitionBy(*_OCCASION).orderBy(payee))
+    tallies = {
+        "count": F.lit(1),
+        "payees": (payee.isNotNull() & ~payee.eqNullSafe(F.col("before"))).cast("int"),
+        "further": F.when(payee != F.col("before"), 1).otherwise(0),
+    }
     return (
-        without_nulls(events, "accountid", "amount")
-        .groupBy("accountid", *_CELL)
-        .agg(
-            F.count("*").alias("count"),
-            F.sum("size").alias("sum"),
-            F.sum(F.col("size") ** 2).alias("squares"),
-        )
+        events.repartition("accountid")
+        .withColumns(_features())
+        .withColumn("before", before)
+        .withColumns(tallies)
+        .withColumns(_occasion_surprises())
+        .withColumn("own", _habit("accountid", F.when(priced, 1), _size(), _size() ** 2))
         .join(owners, "accountid", "left")
-        .fillna("unknown", ["segment"])
+        .fillna(_NO_SEGMENT)
+        .withColumns({name: F.when(priced, F.col(name)) for name in ("customerid", "segment")})
+        .drop("before", *tallies)
     )
 
 
-def _habits(cells: DataFrame, owner: str, *kept: str) -> DataFrame:
-    """Give each of an owner's cells the totals of its kind, of its daypart and of all cells."""
+def _by_joins(events: DataFrame, owners: DataFrame) -> DataFrame:
+    """:func:`_by_windows` for accounts of any size, and for events without an account."""
+    events = events.withColumns(_features())
+    cells = _habits(without_nulls(events, "accountid", "amount"), "accountid")
+    habits = materialize(cells.join(owners, "accountid", "left").fillna(_NO_SEGMENT))
+    occasions = materialize(
+        without_nulls(events, "accountid")
+        .groupBy(*_OCCASION)
+        .agg(F.count("*").alias("count"), F.count_distinct("payee").alias("payees"))
+        .withColumn("further", F.greatest(F.col("payees") - 1, F.lit(0)))
+        .withColumns(_occasion_surprises())
+        .drop("count", "payees", "further")
+    )
+    known = skew_join(events, habits, ["accountid", *_CELL], "left")
+    return skew_join(known, occasions, _OCCASION, "left", keys_like=events)
 
-    def across(figure: str, *same: str) -> Column:
-        return F.sum(figure).over(Window.partitionBy(owner, *same))
 
-    habit = F.struct(
-        across("count").alias("overall"),
-        across("count", "daypart").alias("at_daypart"),
-        across("count", "kind").alias("of_kind"),
-        across("sum", "kind").alias("sum"),
-        across("squares", "kind").alias("squares"),
+def _occasion_surprises() -> dict[str, Column]:
+    """The surprises that all of an account's transactions of one day and currency share.
+
+    Over the rows of such an occasion, ``count`` must add up to its transactions, ``payees`` to its
+    distinct payees, and ``further`` to those beyond the first.
+    """
+
+    def elsewhere(figure: str) -> Column:
+        return _across(figure, "accountid") - _across(figure, *_OCCASION)
+
+    def others(*same: str) -> Column:
+        return _across("count", "accountid", *same) - 1 + _UNSEEN_CURRENCY
+
+    chance = (elsewhere("further") + _PRIOR_TRANSACTIONS * _FURTHER_PAYEE) / (
+        elsewhere("payees") + _PRIOR_TRANSACTIONS
+    )
+    return {
+        "currency_surprise": F.log(others() / others("unit")),
+        "pace_surprise": _across("further", *_OCCASION) * F.abs(F.log(chance)),
+    }
+
+
+def _habits(events: DataFrame, owner: str) -> DataFrame:
+    """The :func:`_habit` of each of an owner's cells, as ``own``."""
+    cells = events.groupBy(owner, *_CELL).agg(
+        F.count("*").alias("count"),
+        F.sum(_size()).alias("sum"),
+        F.sum(_size() ** 2).alias("squares"),
     )
-    return cells.select(owner, *kept, *_CELL, habit.alias("habit"))
+    habit = _habit(owner, F.col("count"), F.col("sum"), F.col("squares"))
+    return cells.select(owner, *_CELL, habit.alias("own"))
+
+
+def _habit(owner: str, count: Column, sizes: Column, squares: Column) -> Column:
+    """The totals of the owner's rows of this kind, of this daypart and of all."""
+    return F.struct(
+        _across(count, owner).alias("overall"),
+        _across(count, owner, "daypart").alias("at_daypart"),
+        _across(count, owner, "kind").alias("of_kind"),
+        _across(sizes, owner, "kind").alias("sum"),
+        _across(squares, owner, "kind").alias("squares"),
+    )
+
+
+def _across(figure: Column | str, *same: str) -> Column:
+    return F.sum(figure).over(Window.partitionBy(*same))
 
 
 def _blend(figure: str, this: Column | int, per: str) -> Column:

@@ -100,6 +100,12 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return probed.where(possible).select(own), probed.where(~possible).select(own)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is among those that :func:`skew_join` would spread. It is never null."""
+    hot = _hot_keys(rows, keys)
+    return F.expr(_hash_of(keys)).isin(*hot) if hot else F.lit(False)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the commonest keys with over a block of rows, and the salts each needs.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,10 +12,14 @@ from feedlake.models.behaviour import CHANNEL_SHARES, behaviour_groups
 from feedlake.models.loan_default import report_quality, score_loans
 from feedlake.models.merchant_category import fill_categories, report_accuracy
 from feedlake.models.unusual import score_transactions
+from feedlake.scaling.joins import has_hot_key
+from feedlake.scaling.scratch import materialize
+from feedlake.scaling.sizes import BLOCK_ROWS_SETTING
 from feedlake.schemas import ACCOUNTS, CUSTOMERS, LOANS, TRANSACTIONS
+from feedlake.session import session_settings
 from feedlake.sources.dataset import Dataset
 from tests.compare import assert_matches_sql
-from tests.helpers import bag, table_of
+from tests.helpers import bag, largest_share, logged_events, table_of, task_total
 
 SHARES = """
 SELECT customerid, avg(if(channel = 'POS', 1, 0)) AS pos_share,
@@ -148,3 +153,43 @@ def test_every_transaction_keeps_its_row_and_gets_a_finite_score(
         if(accountid IS NULL OR amount IS NULL, NULL, true) AS scored FROM bank_transactions"""
     result = scored.select("transactionid", "accountid", "amount", finite).toArrow()
     assert_matches_sql(result, expected, awkward_dir, tmp_path)
+
+
+def made_up_book(spark, rows, account):
+    """Transactions on the given accounts, with nulls in every column, and 1,000 holders."""
+
+    def one_of(name, *values):
+        return f"get(array({', '.join(values)}), pmod(hash(id, '{name}'), {len(values) + 1}))"
+
+    hours = one_of("time", *map(str, range(0, 200, 7)))
+    transactions = spark.range(rows).selectExpr(
+        "id AS transactionid",
+        f"{account} AS accountid",
+        f"timestampadd(HOUR, {hours}, TIMESTAMP_NTZ '2025-07-01') AS transactiondatetime",
+        one_of("amount", "-(id % 97) - 0.37", "-9.99", "-id * 0.01", "id * 1.01") + " AS amount",
+        one_of("currency", "'GBP'", "'gbp '", "'EUR'") + " AS currency",
+        one_of("channel", "'POS'", "'ATM'", "'Automated'") + " AS channel",
+        one_of("payee", "'Baker'", "'Grocer'", "'Garage'") + " AS description",
+    )
+    holders = spark.range(1000).selectExpr(
+        "id AS accountid", "id AS customerid", one_of("group", "'A'", "'B'") + " AS customersegment"
+    )
+    return [materialize(table) for table in (transactions, holders, holders)]
+
+
+def test_scoring_shuffles_few_rows_per_transaction(spark, tmp_path):
+    book = made_up_book(spark, 50_000, "id % 1100")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
+    with session_settings(spark, small), logged_events(spark, tmp_path) as events:
+        assert score_transactions(*book).toArrow().num_rows == 50_000
+    assert task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") < 1.5 * 50_000
+
+
+def test_a_busy_account_is_spread_over_tasks_and_scored_like_any_other(spark):
+    book = made_up_book(spark, 4000, "if(id % 4 > 0, 1, nullif(id % 90, 0) * 20)")
+    together = score_transactions(*book).orderBy("transactionid").toPandas()
+    with session_settings(spark, {BLOCK_ROWS_SETTING: "128"}):
+        assert set(bag(book[0].where(has_hot_key(book[0], ["accountid"])), "accountid")) == {(1,)}
+        spread = score_transactions(*book)
+        assert largest_share(spread) < 0.5
+    pd.testing.assert_frame_equal(spread.orderBy("transactionid").toPandas(), together, rtol=1e-9)
